@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 
 from reelpulse.session import build_session
+from tests.odd_tables import write_odd_tables
 
 
 @pytest.fixture(scope="session")
@@ -34,3 +35,9 @@ def sample_dir() -> str:
 def large_dir() -> str:
     """A folder with all input tables at a size on which models can be judged."""
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.1"))
+
+
+@pytest.fixture(scope="session")
+def odd_dir(spark, tmp_path_factory) -> str:
+    """A folder with small input tables in which almost every row is odd in some way."""
+    return write_odd_tables(tmp_path_factory.mktemp("odd"))

@@ -29,3 +29,8 @@ def check(spark, name, data_dir):
 @pytest.mark.parametrize("name", STATED)
 def test_sample_tables(spark, sample_dir, name):
     check(spark, name, sample_dir)
+
+
+@pytest.mark.parametrize("name", STATED)
+def test_odd_tables(spark, odd_dir, name):
+    check(spark, name, odd_dir)
