@@ -12,7 +12,8 @@ SPACE = r"\p{IsWhite_Space}"
 
 # The look-behind keeps the search linear in a text with long inner runs of white space.
 _TRAILING_SPACE = rf"(?<!{SPACE}){SPACE}++\z"
-_WORD = r"(?<![\p{L}\p{N}_])[a-z]{3,}+(?![\p{L}\p{N}_])"
+# Matches each whole run of letters, numbers and underscores, and captures it if it is a word.
+_RUN = r"([a-z]{3,}+)(?![\p{L}\p{N}_])|[\p{L}\p{N}_]++"
 
 
 def words_of(text: Column | str, stop_words: Sequence[str] = STOP_WORDS) -> Column:
@@ -21,9 +22,8 @@ def words_of(text: Column | str, stop_words: Sequence[str] = STOP_WORDS) -> Colu
     A word is three or more letters a-z, after lower-casing, that touch no other letter, number
     or underscore of any script. ``Bot-4`` gives ``bot``; ``bot4`` and ``café`` give nothing.
     """
-    found = F.regexp_extract_all(F.lower(text), F.lit(_WORD), 0)
-    stopped = F.split(F.lit(" ".join(stop_words)), " ")
-    return F.filter(found, lambda word: ~F.array_contains(stopped, word))
+    found = F.regexp_extract_all(F.lower(text), F.lit(_RUN), 1)
+    return F.filter(found, lambda word: ~word.isin("", *stop_words))
 
 
 def word_set(text: Column | str, stop_words: Sequence[str] = STOP_WORDS) -> Column:

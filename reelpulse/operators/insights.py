@@ -35,9 +35,9 @@ def insights_documents(
     """One document per group, stamped ``generated_at`` or now. Every section reads ``videos``, so cache them."""
     facts = side_by_side(
         by,
-        *trends.summary_parts(videos, by, settings),
+        *trends.summary_parts(videos, by, *recommendations.rule_totals(settings)),
         *_list_parts(videos, by, settings),
-        *recommendations.fact_parts(videos, by),
+        recommendations.best_rated(videos, by),
     )
     return facts.select(
         *by,

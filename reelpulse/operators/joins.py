@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelpulse.functions.expressions import exprs
+from reelpulse.settings import DAY
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -23,6 +24,11 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     return rows.join(table.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
+def few_per_group(table: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Mark a table that has a handful of rows per group for broadcast, if the calendar bounds the groups."""
+    return F.broadcast(table) if tuple(by) == DAY else table
+
+
 def stack(*tables: DataFrame) -> DataFrame:
     """All rows of the tables, matched by column name; a column that a table lacks is null."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tables)

@@ -11,10 +11,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelpulse.functions.expressions import exprs
-from reelpulse.operators.joins import lookup
+from reelpulse.operators.joins import few_per_group, lookup
 
-# Bands grow by 1/128 each, so the whole range of a BIGINT falls into about 11,000 of them.
-_VALUE_BAND = "coalesce(floor(signum(value) * log1p(abs(double(value))) * 128), 0)"
+# Bands grow by 1/64 each, so all positive BIGINT values fall into 2,800 of them.
+_VALUE_BAND = "coalesce(floor(signum(value) * log1p(abs(double(value))) * 64), 0)"
 
 
 def top_per_group(rows: DataFrame, by: Sequence[str], order: str, limit: int) -> DataFrame:
@@ -40,7 +40,7 @@ def near_the_top(rows: DataFrame, by: Sequence[str], column: str, limit: int) ->
     """
     greatest = top_per_group(rows.select(*by, column).distinct(), by, f"{column} DESC", limit)
     cuts = greatest.groupBy(*by).agg(F.expr(f"min({column}) AS cut"))
-    return lookup(rows, cuts, by).where(f"{column} >= cut").drop("cut")
+    return lookup(rows, few_per_group(cuts, by), by).where(f"{column} >= cut").drop("cut")
 
 
 def with_running_total(
@@ -60,7 +60,8 @@ def with_running_total(
 
 def rank_table(rows: DataFrame, by: Sequence[str], column: str, name: str) -> DataFrame:
     """Per group and value of ``column``, the rank ``name``: 1 plus the number of rows with a greater value."""
-    totals = with_running_total(_value_counts(rows, by, column), by, direction="DESC")
+    counts = _weighted_values(rows, by, column).groupBy(*by, "value").agg(F.expr("sum(amount) AS amount"))
+    totals = with_running_total(counts, by, direction="DESC")
     return totals.selectExpr(*by, f"value AS {column}", f"IF(value IS NULL, NULL, running - amount + 1) AS {name}")
 
 
@@ -76,34 +77,34 @@ def quantile(rows: DataFrame, by: Sequence[str], column: str, fraction: float, w
     """Each group's exact quantile of ``column``, interpolated linearly. Nulls do not count.
 
     A row stands for ``weight`` equal rows. Beside ``quantile``, the result has the two values it lies
-    between, ``lower`` and ``upper``, the ``total`` of rows and the number ``above`` it. Only the one
-    or two bands that hold those values are ever sorted.
+    between, ``lower`` and ``upper``, the ``total`` of rows and the number ``above`` it. A first pass
+    counts the bands, and a second looks only into the one or two that hold those values.
     """
     group = ", ".join(by)
-    banded = _value_counts(rows, by, column, weight).withColumn("band", F.expr(_VALUE_BAND))
+    banded = _weighted_values(rows, by, column, weight).withColumn("band", F.expr(_VALUE_BAND))
     wanted = (
         _band_starts(banded, by, "ASC")
         .withColumn("total", F.expr(f"sum(band_amount) OVER (PARTITION BY {group})"))
         .withColumn("place", F.expr(f"{fraction} * (total - 1)"))
         .where("band_start <= ceil(place) AND band_start + band_amount > floor(place)")
     )
-    so_far = f"(PARTITION BY {group} ORDER BY band, value ROWS UNBOUNDED PRECEDING)"
-    running = F.expr(f"min(band_start) OVER {so_far} + sum(amount) OVER {so_far}")
+    so_far = f"(PARTITION BY {group} ORDER BY band_start, value ROWS UNBOUNDED PRECEDING)"
     bounds = (
-        lookup(banded, wanted, [*by, "band"])
-        .withColumn("running", running)
-        .groupBy(*by)
+        lookup(banded, few_per_group(wanted, by), [*by, "band"])
+        .groupBy(*by, "total", "place", "band_start", "value")
+        .agg(F.expr("sum(amount) AS amount"))
+        .withColumn("running", F.expr(f"min(band_start) OVER {so_far} + sum(amount) OVER {so_far}"))
+        .groupBy(*by, "total", "place")
         .agg(
             *exprs(
                 "min(value) FILTER (WHERE running > floor(place)) AS lower",
                 "min(value) FILTER (WHERE running > ceil(place)) AS upper",
                 "max(total - running) FILTER (WHERE running > floor(place)) AS above",
-                "max(double(place - floor(place))) AS share",
-                "max(total) AS total",
             )
         )
     )
-    return bounds.withColumn("quantile", F.expr("lower + (double(upper) - lower) * share")).drop("share")
+    between = F.expr("lower + (double(upper) - lower) * (place - floor(place))")
+    return bounds.withColumn("quantile", between).drop("place")
 
 
 def median(rows: DataFrame, by: Sequence[str], column: str, name: str, weight: str = "1") -> DataFrame:
@@ -111,9 +112,8 @@ def median(rows: DataFrame, by: Sequence[str], column: str, name: str, weight: s
     return quantile(rows, by, column, 0.5, weight).selectExpr(*by, f"(double(lower) + upper) / 2 AS {name}")
 
 
-def _value_counts(rows: DataFrame, by: Sequence[str], column: str, weight: str = "1") -> DataFrame:
-    amount = F.expr(f"sum(IF({column} IS NULL, 0, {weight})) AS amount")
-    return rows.groupBy(*by, F.expr(f"{column} AS value")).agg(amount)
+def _weighted_values(rows: DataFrame, by: Sequence[str], column: str, weight: str = "1") -> DataFrame:
+    return rows.selectExpr(*by, f"{column} AS value", f"IF({column} IS NULL, 0, {weight}) AS amount")
 
 
 def _band_starts(banded: DataFrame, by: Sequence[str], direction: str) -> DataFrame:

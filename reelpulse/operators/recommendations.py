@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from reelpulse.functions.display import grouped_count, rate_text
 from reelpulse.functions.expressions import exprs
-from reelpulse.functions.numbers import fixed_text
+from reelpulse.functions.numbers import fixed_text, mean_rate, whole_mean
 from reelpulse.functions.text import join_text
 from reelpulse.operators import trends
 from reelpulse.operators.joins import side_by_side
@@ -38,7 +38,7 @@ _LIFT = f"tutorial_mean / greatest(other_mean, {LEAST_BASE_RATE}D)"
 
 def tutorial_lift(videos: DataFrame, by: Sequence[str] = DAY, settings: Settings = DEFAULTS) -> DataFrame:
     """The groups in which enough tutorials draw clearly more engagement than the other videos."""
-    cohorts = trends.tutorial_cohorts(videos, by).where(_tutorials_lead(settings))
+    cohorts = videos.groupBy(*by).agg(*_cohorts()).where(_tutorials_lead(settings))
     return cohorts.withColumns({"lift": F.expr(_LIFT), "message": _tutorial_message()})
 
 
@@ -68,9 +68,10 @@ def engagement_outlier(videos: DataFrame, by: Sequence[str] = DAY, settings: Set
     )
 
 
-def fact_parts(videos: DataFrame, by: Sequence[str] = DAY) -> list[DataFrame]:
-    """What the rules need beyond the totals and the lists of top videos and keywords."""
-    return [trends.tutorial_cohorts(videos, by), best_rated(videos, by)]
+def rule_totals(settings: Settings = DEFAULTS) -> list[Column]:
+    """The aggregates that the rules need beside the number of videos."""
+    recent_views = whole_mean("view_count", f"days_since_published <= {settings.recent_days}")
+    return [*_cohorts(), recent_views.alias("recent_views")]
 
 
 def fired_rules(settings: Settings = DEFAULTS) -> Column:
@@ -101,10 +102,10 @@ def content_recommendations(videos: DataFrame, by: Sequence[str] = DAY, settings
     top_video = top_per_group(videos, by, trends.MOST_VIEWED, 1).select(*by, "position", "channel_title", "view_count")
     facts = side_by_side(
         by,
-        trends.totals(videos, by, settings),
+        trends.totals(videos, by, *rule_totals(settings)),
         trends.as_list(top_video, by, "top_videos_by_views"),
         trends.as_list(trends.trending_keywords(videos, by, settings), by, "trending_keywords"),
-        *fact_parts(videos, by),
+        best_rated(videos, by),
     )
     fired = facts.select(*by, F.posexplode(fired_rules(settings)).alias("place", "advice"))
     return fired.selectExpr(*by, "place + 1 AS position", "advice.*")
@@ -117,6 +118,14 @@ def _message(rule: str, **values: Column | str) -> Column:
     return join_text(*parts)
 
 
+def _cohorts() -> list[Column]:
+    return [
+        *exprs("count_if(is_tutorial) AS tutorial_count", "count_if(NOT is_tutorial) AS other_count"),
+        mean_rate("engagement_rate", "is_tutorial").alias("tutorial_mean"),
+        mean_rate("engagement_rate", "NOT is_tutorial").alias("other_mean"),
+    ]
+
+
 def _tutorials_lead(settings: Settings) -> Column:
     return F.expr(f"tutorial_count >= {settings.min_tutorials} AND tutorial_mean > other_mean * {settings.lift_factor}D")
 

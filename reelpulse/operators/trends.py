@@ -6,13 +6,13 @@ from another: the day, or the niche and the day.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelpulse.functions.expressions import exprs
 from reelpulse.functions.numbers import mean_rate, rounded_mean_rate, whole_mean
 from reelpulse.functions.text import words_of
-from reelpulse.operators.joins import side_by_side
+from reelpulse.operators.joins import few_per_group, lookup, side_by_side
 from reelpulse.operators.ordering import quantile, top_per_group
 from reelpulse.settings import DAY, DEFAULTS, RECENCY_DAYS, Settings
 
@@ -58,13 +58,22 @@ def title_words(videos: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
 
 
 def trending_keywords(videos: DataFrame, by: Sequence[str] = DAY, settings: Settings = DEFAULTS) -> DataFrame:
-    """The most frequent title words. Of equally frequent ones, that met first in the most viewed title leads."""
-    counts = (
-        title_words(videos, settings)
-        .groupBy("word", *by)
-        .agg(*exprs("count(*) AS count", f"min(struct({MOST_VIEWED_FIELDS}, position)) AS first_met"))
+    """The most frequent title words. Of equally frequent ones, that met first in the most viewed title leads.
+
+    Carrying a video's id through the count would make Spark sort every mention instead of hashing
+    it. So words are counted with their greatest views only, and what still ties is settled by
+    reading again just the titles that have the views of a leading word.
+    """
+    counts = title_words(videos, settings).groupBy(*by, "word").agg(*exprs("count(*) AS count", "max(view_count) AS views"))
+    leading = top_per_group(counts, by, "count DESC, views DESC", settings.top_keywords).selectExpr(*by, "views AS view_count")
+    deciding = lookup(videos, few_per_group(leading, by), [*by, "view_count"], "semi")
+    first_met = (
+        title_words(deciding, settings)
+        .groupBy(*by, "word")
+        .agg(F.expr(f"min(struct({MOST_VIEWED_FIELDS}, position)) AS first_met"))
     )
-    top = top_per_group(counts, by, "count DESC, first_met, word", settings.top_keywords)
+    ranked = counts.join(first_met, [*by, "word"], "left")
+    top = top_per_group(ranked, by, "count DESC, views DESC, first_met, word", settings.top_keywords)
     return top.selectExpr(*by, "position", "word", "count")
 
 
@@ -96,31 +105,22 @@ def upload_trend(videos: DataFrame, by: Sequence[str] = DAY, settings: Settings
     )
 
 
-def totals(videos: DataFrame, by: Sequence[str] = DAY, settings: Settings = DEFAULTS) -> DataFrame:
-    """Every plain sum, count and mean of the summary and the recommendations, in one pass."""
+def totals(videos: DataFrame, by: Sequence[str], *more: Column) -> DataFrame:
+    """The plain counts and means of the summary, with any ``more`` aggregates taken in the same pass."""
     return videos.groupBy(*by).agg(
         *exprs("count(*) AS total_videos", "max(view_count) AS max_views"),
         *exprs(*(f"count_if(days_since_published <= {days}) AS last_{days}_days" for days in RECENCY_DAYS)),
         whole_mean("view_count").alias("avg_views"),
-        whole_mean("view_count", f"days_since_published <= {settings.recent_days}").alias("recent_views"),
         rounded_mean_rate("engagement_rate").alias("avg_engagement_rate"),
+        *more,
     )
 
 
-def tutorial_cohorts(videos: DataFrame, by: Sequence[str] = DAY) -> DataFrame:
-    """The number and mean engagement of the tutorials and of the other videos."""
-    return videos.groupBy(*by).agg(
-        *exprs("count_if(is_tutorial) AS tutorial_count", "count_if(NOT is_tutorial) AS other_count"),
-        mean_rate("engagement_rate", "is_tutorial").alias("tutorial_mean"),
-        mean_rate("engagement_rate", "NOT is_tutorial").alias("other_mean"),
-    )
-
-
-def summary_parts(videos: DataFrame, by: Sequence[str] = DAY, settings: Settings = DEFAULTS) -> list[DataFrame]:
-    """The totals, the median views and the number of channels, each with one row per group."""
+def summary_parts(videos: DataFrame, by: Sequence[str], *more: Column) -> list[DataFrame]:
+    """The :func:`totals`, the median views and the number of channels, each with one row per group."""
     middle = quantile(videos, by, "view_count", 0.5)
     return [
-        totals(videos, by, settings),
+        totals(videos, by, *more),
         middle.selectExpr(*by, "(CAST(lower AS DECIMAL(20, 0)) + upper) div 2 AS median_views"),
         videos.groupBy(*by).agg(F.expr("count(DISTINCT channel_title) AS total_unique_channels")),
     ]

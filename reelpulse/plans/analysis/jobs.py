@@ -8,7 +8,7 @@ from reelpulse.operators.ordering import near_the_top
 from reelpulse.settings import DAY, DEFAULTS, Settings
 from reelpulse.sources.outputs import JSON, publish_days
 from reelpulse.sources.tables import read_snapshots, read_table
-from reelpulse.sources.workspace import cached, output_folder
+from reelpulse.sources.workspace import output_folder, staged
 
 
 def build_insights_document(
@@ -16,7 +16,7 @@ def build_insights_document(
 ) -> DataFrame:
     """Build each day's nested insights document and write it to ``insights`` as JSON."""
     path = f"{output_folder(spark, output_dir)}/insights"
-    with cached(_videos(spark, data_dir, *DOCUMENT_INPUTS)) as videos:
+    with staged(_videos(spark, data_dir, *DOCUMENT_INPUTS)) as videos:
         return publish_days(insights_documents(videos, DAY, settings), path, file_format=JSON)
 
 
@@ -26,7 +26,7 @@ def niche_insights_documents(
     """Build one insights document per niche and day, and write them to ``niche_insights`` as JSON."""
     path = f"{output_folder(spark, output_dir)}/niche_insights"
     snapshots, keywords = read_snapshots(spark, data_dir), read_table(spark, data_dir, "search_keywords")
-    with cached(niches.niche_videos(snapshots, keywords, *DOCUMENT_INPUTS)) as videos:
+    with staged(niches.niche_videos(snapshots, keywords, *DOCUMENT_INPUTS)) as videos:
         return publish_days(insights_documents(videos, niches.NICHE_DAY, settings), path, snapshots, JSON)
 
 

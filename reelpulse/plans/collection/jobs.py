@@ -7,7 +7,7 @@ from reelpulse.settings import DEFAULTS, Settings
 from reelpulse.sources.outputs import publish_days, report_problems
 from reelpulse.sources.raw_csv import publish_csv
 from reelpulse.sources.responses import all_calls, parse_responses, read_parsed, read_responses, unusable_responses
-from reelpulse.sources.workspace import cached, output_folder
+from reelpulse.sources.workspace import output_folder, staged
 
 
 def collect_raw_videos(
@@ -20,7 +20,7 @@ def collect_raw_videos(
     """
     output = output_folder(spark, output_dir)
     responses = read_responses(spark, data_dir)
-    with cached(parse_responses(responses).drop("body")) as parsed:
+    with staged(parse_responses(responses).drop("body")) as parsed:
         report_problems(unusable_responses(parsed), f"{output}/skipped_responses", "failed or malformed responses")
         stored = publish_csv(collection.raw_videos(parsed, settings), f"{output}/raw_videos", all_calls(responses))
     # The raw table has no nulls, so an empty CSV field stands for empty text.

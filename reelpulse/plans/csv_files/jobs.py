@@ -8,7 +8,7 @@ from reelpulse.settings import DEFAULTS, Settings
 from reelpulse.sources import raw_csv
 from reelpulse.sources.outputs import JSON, publish_days, report_problems
 from reelpulse.sources.tables import read_snapshots, read_table, require_rows
-from reelpulse.sources.workspace import cached, output_folder
+from reelpulse.sources.workspace import output_folder, staged
 
 
 def load_raw_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -40,7 +40,7 @@ def analyze_raw_videos(
     """
     output = output_folder(spark, output_dir)
     csv_files = read_table(spark, data_dir, "raw_csv_files")
-    with cached(metrics.with_metrics(load_raw_csv(spark, data_dir, output).drop("file_id"))) as videos:
+    with staged(metrics.with_metrics(load_raw_csv(spark, data_dir, output).drop("file_id"))) as videos:
         publish_days(insights_documents(videos, settings=settings), f"{output}/insights", csv_files, JSON)
         return raw_csv.publish_csv(metrics.analyzed_table(videos), f"{output}/analyzed_videos", csv_files)
 

@@ -19,7 +19,7 @@ from reelpulse.settings import DAY, DEFAULTS, Settings
 from reelpulse.sources import files, schemas
 from reelpulse.sources.outputs import JSON, DatedTable, days_of, publish, report_problems
 from reelpulse.sources.responses import Responses, all_calls, parse_responses, read_responses, unusable_responses
-from reelpulse.sources.workspace import cached, output_folder
+from reelpulse.sources.workspace import output_folder, staged
 
 log = logging.getLogger(__name__)
 
@@ -126,7 +126,7 @@ def _of_days(responses: Responses, days: Collection[date]) -> Responses:
 
 @contextmanager
 def _collected(responses: Responses, days: list[date], output: str, settings: Settings) -> Iterator[DataFrame]:
-    with cached(parse_responses(_of_days(responses, days)).drop("body")) as parsed:
+    with staged(parse_responses(_of_days(responses, days)).drop("body")) as parsed:
         report_problems(unusable_responses(parsed), f"{output}/skipped_responses", "failed or malformed responses")
         yield collection.raw_videos(parsed, settings)
 

@@ -16,7 +16,7 @@ from reelpulse.sources import documents
 from reelpulse.sources.outputs import publish, publish_days, report_problems
 from reelpulse.sources.schemas import INSIGHTS_LISTS
 from reelpulse.sources.tables import read_snapshots, read_table
-from reelpulse.sources.workspace import cached, output_folder
+from reelpulse.sources.workspace import output_folder, staged
 
 # Names the function that answers a prompt, as ``package.module:function``.
 MODEL_SETTING = "spark.reelpulse.briefingModel"
@@ -30,7 +30,7 @@ def read_insights_documents(
     With ``strict``, a missing or malformed document is an error and nothing is written.
     """
     output = output_folder(spark, output_dir)
-    with cached(_parsed_documents(spark, data_dir)) as parsed:
+    with staged(_parsed_documents(spark, data_dir)) as parsed:
         unreadable = documents.unreadable_documents(parsed).orderBy("document_id").first() if strict else None
         if unreadable:
             raise MissingInputError(f"Insights document {unreadable['document_id']} is {unreadable['verdict']}.")
@@ -98,7 +98,7 @@ def briefing_keyword_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 def latest_dated_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Add the documents to the store of dated reports, and read back each niche's latest."""
     store = ReportStore(spark, output_folder(spark, output_dir))
-    with cached(documents.parse_documents(_stored_documents(spark, data_dir)).where(documents.READABLE)) as readable:
+    with staged(documents.parse_documents(_stored_documents(spark, data_dir)).where(documents.READABLE)) as readable:
         store.add(readable)
     return store.latest().select(
         *NICHE_DAY, "document_id", "written_at", "total_videos", "report_days", "replaced_reports"
@@ -115,7 +115,7 @@ def email_digest(
     """
     output = output_folder(spark, output_dir)
     stored = _stored_documents(spark, data_dir)
-    with cached(reports.latest_documents(documents.parse_documents(stored).where(documents.READABLE))) as latest:
+    with staged(reports.latest_documents(documents.parse_documents(stored).where(documents.READABLE))) as latest:
         unreported = stored.select("niche").distinct().join(latest, "niche", "anti")
         report_problems(unreported, f"{output}/niches_without_report", "niches without a readable report")
         entries = reports.digest(latest, read_table(spark, data_dir, "briefings"), url_prefix)
@@ -134,7 +134,7 @@ def report_feed(
 ) -> DataFrame:
     """Write each archived day's top lists, cut to every report profile, to the dashboard table ``report_feed``."""
     path = f"{output_folder(spark, output_dir)}/report_feed"
-    with cached(metrics.daily_videos(read_snapshots(spark, data_dir), *DOCUMENT_INPUTS)) as videos:
+    with staged(metrics.daily_videos(read_snapshots(spark, data_dir), *DOCUMENT_INPUTS)) as videos:
         return publish_days(reports.feed(top_lists(videos, DAY, settings), DAY), path)
 
 
@@ -149,7 +149,7 @@ def _parsed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 @contextmanager
 def _readable_documents(spark: SparkSession, data_dir: str, output: str) -> Iterator[DataFrame]:
     """Each readable document once. The others are listed in ``unreadable_documents``."""
-    with cached(_parsed_documents(spark, data_dir)) as parsed:
+    with staged(_parsed_documents(spark, data_dir)) as parsed:
         unreadable = documents.unreadable_documents(parsed)
         report_problems(unreadable, f"{output}/unreadable_documents", "missing or malformed documents")
         yield parsed.where(documents.READABLE)

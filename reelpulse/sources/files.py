@@ -1,5 +1,9 @@
 """The few file operations the jobs need, on any file system that Spark can reach."""
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 
@@ -32,3 +36,15 @@ def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file, unless it exists."""
     system, location = _locate(spark, path)
     system.createNewFile(location)
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """A new folder with a random name inside ``parent``. That folder alone is removed when the block ends."""
+    folder = f"{parent}/temporary-{uuid.uuid4().hex}"
+    system, location = _locate(spark, folder)
+    system.mkdirs(location)
+    try:
+        yield folder
+    finally:
+        system.delete(location, True)

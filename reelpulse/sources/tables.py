@@ -1,21 +1,30 @@
-"""The input tables: Parquet files or folders named ``<table>.parquet`` in one data folder."""
+"""The input tables: Parquet files or folders named ``<table>.parquet`` in one data folder.
+
+Two of them may instead be a folder ``<table>`` of the plain files they stand for:
+``raw_csv_files/report_date=2025-06-01/*.csv`` and ``insight_documents/niche=robots/report_date=2025-06-01/*.json``.
+"""
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from reelpulse.errors import EmptyInputError, MissingInputError
+from reelpulse.sources import files
 from reelpulse.sources.schemas import INPUT_TABLES
 
+# For each table that plain files can stand for: the columns its folders name, and where a file's id, time and text go.
+_PLAIN_FILES = {
+    "raw_csv_files": ("report_date DATE", "file_id", "landed_at", "content"),
+    "insight_documents": ("niche STRING, report_date DATE", "document_id", "written_at", "body"),
+}
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table with its declared schema."""
-    path = f"{data_dir}/{name}.parquet"
-    try:
-        return spark.read.schema(INPUT_TABLES[name]).parquet(path)
-    except AnalysisException as error:
-        if error.getCondition() == "PATH_NOT_FOUND":
-            raise MissingInputError(f"The input table {name} was not found at {path}.") from error
-        raise
+    path = f"{data_dir}/{name}"
+    if files.exists(spark, f"{path}.parquet"):
+        return spark.read.schema(INPUT_TABLES[name]).parquet(f"{path}.parquet")
+    if name in _PLAIN_FILES and files.exists(spark, path):
+        return _read_plain_files(spark, path, *_PLAIN_FILES[name])
+    raise MissingInputError(f"The input table {name} was not found at {path}.parquet.")
 
 
 def read_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,3 +37,13 @@ def require_rows(rows: DataFrame, problem: str) -> DataFrame:
     if rows.isEmpty():
         raise EmptyInputError(problem)
     return rows
+
+
+def _read_plain_files(spark: SparkSession, folder: str, layout: str, key: str, time: str, text: str) -> DataFrame:
+    whole_files = spark.read.schema(f"value STRING, {layout}").text(folder, wholetext=True)
+    return whole_files.selectExpr(
+        f"xxhash64(_metadata.file_path, _metadata.file_modification_time) AS {key}",
+        "* EXCEPT (value)",
+        f"_metadata.file_modification_time AS {time}",
+        f"value AS {text}",
+    )

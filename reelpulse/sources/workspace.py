@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 
 from reelpulse.errors import ConfigurationError
 from reelpulse.functions.expressions import exprs
+from reelpulse.sources import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -55,3 +56,15 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
+
+
+@contextmanager
+def staged(rows: DataFrame) -> Iterator[DataFrame]:
+    """Hold rows that many branches read in a Parquet table of their own, which is removed when the block ends.
+
+    Unlike a cache it needs no memory and outlives any executor, and each branch reads only its own columns.
+    """
+    spark = rows.sparkSession
+    with files.temporary_folder(spark, shared_folder(spark)) as folder:
+        rows.write.parquet(f"{folder}/rows")
+        yield spark.read.schema(rows.schema).parquet(f"{folder}/rows")

@@ -16,7 +16,7 @@ from reelpulse.settings import DAY
 from reelpulse.sources import schemas
 from reelpulse.sources.outputs import JSON, DatedTable
 from reelpulse.sources.responses import SOURCES, parse_responses, table_of
-from reelpulse.sources.workspace import cached
+from reelpulse.sources.workspace import staged
 from reelpulse.streaming.base import StreamJob, Streams
 
 
@@ -47,7 +47,7 @@ class DailyRefresh(JournalJob):
     def store(self, batch: DataFrame, batch_id: int) -> None:
         days, snapshots = self.record(batch)
         if days:
-            with cached(metrics.daily_videos(snapshots, *DOCUMENT_INPUTS)) as videos:
+            with staged(metrics.daily_videos(snapshots, *DOCUMENT_INPUTS)) as videos:
                 self.insights.replace_days(insights_documents(videos, DAY, self.settings))
 
     def result(self) -> DataFrame:

@@ -15,9 +15,9 @@ from reelpulse.sources.schemas import RAW_COLUMNS
 from tests.support import channel, day, instant, land, response, search, snapshot
 
 WORDS = ["Robot", "robot", "agents", "DRONE", "how to", "dubstep", "the", "ai", "bot4", "Bot-4", "café", "snake_case"]
-WORDS += ["İstanbul", "guİde", "café", "speed²", "обзор", "🤖", "Kelvin", "camera", "solder", "budget"]
+WORDS += ["İstanbul", "guİde", "cafe\u0301", "speed²", "обзор", "🤖", "\u212aelvin", "camera", "solder", "budget"]
 AWKWARD_TEXT = [None, "", " ", "NA", "null", 'say "hi", then', '"', '""', "back\\slash\\", "two\nlines", "cr\ralone"]
-AWKWARD_TEXT += ["crlf\r\ninside", " padded\t", "#hash", "x" * 44 + " tail", "🤖" * 50, "100%s", "﻿mark", "end\r"]
+AWKWARD_TEXT += ["crlf\r\ninside", " padded\t", "#hash", "x" * 44 + "\u00a0tail", "🤖" * 50, "100%s", "\ufeffmark", "end\r"]
 CHANNEL_IDS = [None, "", "c1", "c1", "c1", "c1", "c1", "C1", *(f"c{number}" for number in range(2, 16))]
 CHANNEL_NAMES = [None, "", "Alpha", "alpha", "Alpha ", "￮", "𐀀", "n" * 29 + " long channel name"]
 KEYWORDS = [None, "", "unlisted", *(f"keyword {number}" for number in range(8))]
@@ -33,7 +33,7 @@ CSV_NUMBERS += ["1e18", "1e-999999999", "1d", "0x10", "1,204"]
 BROKEN_JSON = [None, "", "<html>", "null", "[]", '"text"', '{"items": [{"id": "v1"}', "{'items': []}", "{} {}", "{}}"]
 BARE_JSON = ["{}", ' {"items": null} ', '{"items": []}', '{"items": "none"}', '{"items": {"id": "v1"}}', '{"Items": [1]}']
 BRIEFING_LINES = ["• **Head** — body robot", "•• **Two**- Agents ", "  • indented. Drone", "•", "• One. Two. Three", ""]
-BRIEFING_LINES += ["• **open. rest", "• ***** x", "Prose line. Next", "- dash", " ", "• v1.2 robots", "• ** ** —— y"]
+BRIEFING_LINES += ["• **open. rest", "• ***** x", "Prose line.\u00a0Next", "- dash", "\u2003", "• v1.2 robots", "• ** ** —— y"]
 
 
 def write_odd_tables(folder: Path, seed: int = 7) -> str:
@@ -151,7 +151,7 @@ def _csv_files(rng: random.Random) -> list[dict]:
 
     header = ",".join(RAW_COLUMNS)
     contents = [table() for _ in range(12)]
-    contents += [None, "", "\r\n\n", " ", header, f"\n{header}\r\n\r\n", f"{header},extra\nv1", f"﻿{table()}", '"video_id']
+    contents += [None, "", "\r\n\n", " ", header, f"\n{header}\r\n\r\n", f"{header},extra\nv1", f"\ufeff{table()}", '"video_id']
     contents += [table() + 'v1,"left open', table() + "," * 12, f"\r\n{table()}\n\n \n,\n" + 'v1,a "quoted" word\\,c1']
     return [
         {"file_id": number, "report_date": day(rng.choice([1, 2, 20])), "landed_at": instant(21), "content": content}
@@ -191,7 +191,7 @@ def _documents(rng: random.Random) -> list[dict]:
 
 
 def _briefings(rng: random.Random) -> list[dict]:
-    breaks = ["\n", "\r\n", "\r", "\v", "\f", "\x85", " ", " "]
+    breaks = ["\n", "\r\n", "\r", "\v", "\f", "\x85", "\u2028", "\u2029"]
     texts = [rng.choice(breaks).join(rng.choices(BRIEFING_LINES, k=rng.randint(0, 5))) for _ in range(90)]
     return [
         {"briefing_id": number, "document_id": rng.choice([None, *range(45)]), "written_at": instant(rng.randint(5, 6)), "text": text}

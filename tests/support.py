@@ -1,5 +1,7 @@
 """Builders of small input tables, and comparison of results. All rows built here are made up for the tests."""
 
+import csv
+import io
 import json
 import math
 from collections.abc import Iterable, Mapping
@@ -87,6 +89,17 @@ def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
     return sorted(values, key=lambda row: [(value is not None, value) for value in row])
 
 
+def stored_files(folder: Path) -> set[Path]:
+    """The data files under a folder. Every write names its files anew, so an equal set means nothing was written."""
+    return set(folder.rglob("part-*"))
+
+
+def csv_records(folder: Path) -> list[dict]:
+    """The records of a folder's CSV files in name order, read without Spark."""
+    texts = (path.read_bytes().decode() for path in sorted(stored_files(folder)))
+    return [record for text in texts for record in csv.DictReader(io.StringIO(text, newline=""))]
+
+
 def evaluate(spark: SparkSession, expression: Column, kind: str, values: Iterable) -> list:
     """An expression over the column ``value``, for each of the values in turn."""
     rows = frame(spark, f"place INT, value {kind}", enumerate(values))
