@@ -4,7 +4,6 @@ A ridge regression on the logarithm of the rate: each title word, the channel, i
 magnitude and the tutorial format multiply the expected rate by a learned factor.
 """
 
-import math
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -35,7 +34,8 @@ class EngagementModel:
 
     def predict(self, videos: DataFrame) -> DataFrame:
         """Add ``baseline_rate`` and ``predicted_rate`` to rows that have ``traits``."""
-        rate = f"greatest(expm1({math.log1p(max(self.median_rate, 0))}D + least(prediction, {2 * MAX_LOG_DEVIATION})), 0)"
+        centre = _log_rate(f"{self.median_rate}D")
+        rate = f"greatest(expm1({centre} + least(prediction, {2 * MAX_LOG_DEVIATION})), 0)"
         return self.regression.transform(videos).selectExpr(
             *videos.columns, f"{self.median_rate}D AS baseline_rate", f"{rate} AS predicted_rate"
         )
@@ -54,8 +54,9 @@ def with_traits(videos: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
 
 def fit(training: DataFrame, size: int) -> EngagementModel:
     """Learn from ``size`` rows that have ``traits`` and an ``actual_rate``."""
-    middle = median(training.withColumn("everything", F.lit(True)), ["everything"], "actual_rate", "rate").first()["rate"]
-    deviation = f"log1p(greatest(actual_rate, 0)) - {math.log1p(max(middle, 0))}D"
+    as_one_group = training.withColumn("cohort", F.lit("training"))
+    middle = median(as_one_group, ["cohort"], "actual_rate", "rate").first()["rate"]
+    deviation = _log_rate("actual_rate") + " - " + _log_rate(f"{middle}D")
     label = F.expr(f"greatest(least({deviation}, {MAX_LOG_DEVIATION}D), -{MAX_LOG_DEVIATION}D)")
     stages = [
         CountVectorizer(inputCol="traits", outputCol="features", vocabSize=MAX_TRAITS, binary=True),
@@ -67,7 +68,10 @@ def fit(training: DataFrame, size: int) -> EngagementModel:
 def score_recent_videos(videos: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Train on the older videos with enough views and predict the recent ones. Without older ones, predict null."""
     watched = with_traits(videos.where(f"view_count >= {settings.view_floor}"), settings).selectExpr(
-        "video_id", "engagement_rate AS actual_rate", "traits", f"days_since_published > {settings.recent_days} AS older"
+        "video_id",
+        "engagement_rate AS actual_rate",
+        "traits",
+        f"days_since_published > {settings.recent_days} AS older",
     )
     watched, sizes = measured_checkpoint(watched, "count_if(older) AS older")
     recent = watched.where("NOT older")
@@ -85,3 +89,7 @@ def prediction_errors(scored: DataFrame) -> DataFrame:
         "avg(abs(predicted_rate - actual_rate)) AS model_error",
         "avg(abs(baseline_rate - actual_rate)) AS baseline_error",
     )
+
+
+def _log_rate(rate: str) -> str:
+    return f"log1p(greatest({rate}, 0))"

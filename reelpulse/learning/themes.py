@@ -44,10 +44,12 @@ def title_themes(videos: DataFrame, settings: Settings = DEFAULTS, themes: int =
     titles = checkpoint(videos.select("video_id", "title"))
     assigned = checkpoint(assign_themes(checkpoint(word_sets(titles, settings)), themes))
     sizes = assigned.groupBy("theme_id").agg(F.expr("sum(videos) AS theme_size"))
-    counts = assigned.withColumn("word", F.explode("words")).groupBy("theme_id", "word").agg(F.expr("sum(videos) AS videos"))
+    mentions = assigned.withColumn("word", F.explode("words"))
+    counts = mentions.groupBy("theme_id", "word").agg(F.expr("sum(videos) AS videos"))
     commonest = top_per_group(counts, ["theme_id"], "videos DESC, word", THEME_WORDS)
     summaries = side_by_side(["theme_id"], sizes, as_list(commonest, ["theme_id"], "commonest"))
     worded = titles.select("video_id", word_set("title", settings.stop_words).alias("words"))
+    # The summaries have one row per theme.
     return (
         lookup(worded, assigned.select("words", "theme_id"), ["words"])
         .join(F.broadcast(summaries), "theme_id")

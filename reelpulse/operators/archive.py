@@ -1,7 +1,6 @@
 """Keeping the snapshot archive: its quality from day to day, and the catalog of videos made from it."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from reelpulse.functions.expressions import exprs
 from reelpulse.functions.times import wall_clock

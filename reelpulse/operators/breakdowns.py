@@ -25,7 +25,9 @@ def performance_cube(videos: DataFrame) -> DataFrame:
     ``level`` has a bit for each dimension that is summed over (4, 2 and 1), which tells a subtotal from
     a null keyword. Videos are summed per channel first, so only those sums are multiplied by eight.
     """
-    bands = " ".join(f"WHEN days_since_published <= {days} THEN '{name}'" for days, name in zip(RECENCY_DAYS, RECENCY_NAMES))
+    bands = " ".join(
+        f"WHEN days_since_published <= {days} THEN '{name}'" for days, name in zip(RECENCY_DAYS, RECENCY_NAMES)
+    )
     cells = (
         videos.withColumn("recency", F.expr(f"CASE {bands} ELSE 'older' END"))
         .groupBy(*DAY, *_DIMENSIONS, "channel_title")
@@ -52,7 +54,9 @@ def by_publish_time(videos: DataFrame) -> DataFrame:
     slots = checkpoint(slots).where("hour IS NOT NULL")
     figures = side_by_side(
         _SLOT,
-        slots.groupBy(*_SLOT).agg(F.expr("count(*) AS video_count"), mean_rate("engagement_rate").alias("mean_engagement")),
+        slots.groupBy(*_SLOT).agg(
+            F.expr("count(*) AS video_count"), mean_rate("engagement_rate").alias("mean_engagement")
+        ),
         median(slots, _SLOT, "views_per_day", "median_views_per_day"),
     )
     return figures.selectExpr(*_SLOT, "video_count", "median_views_per_day", "mean_engagement")

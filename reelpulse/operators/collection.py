@@ -10,13 +10,15 @@ from pyspark.sql import functions as F
 from reelpulse.functions.expressions import exprs
 from reelpulse.functions.numbers import digits_to_count, round_exact
 from reelpulse.functions.times import days_between, parse_instant
-from reelpulse.operators.joins import lookup, side_by_side
-from reelpulse.operators.ordering import first_per_group
+from reelpulse.operators.joins import lookup, side_by_side, stack
+from reelpulse.operators.ordering import first_per_group, with_row_numbers
 from reelpulse.settings import DAY, DEFAULTS, Settings
 from reelpulse.sources.responses import UNUSABLE
 from reelpulse.sources.schemas import RAW_COLUMNS
 
 MINIMUM_AGE = 0.1
+# The most ids that the service accepts in one video or channel call.
+IDS_PER_CALL = 50
 
 _VIDEO = ["report_date", "video_id"]
 _CHANNEL = ["report_date", "channel_id"]
@@ -133,6 +135,24 @@ def channel_lookups(parsed: DataFrame) -> DataFrame:
     return _channels_of(video_details(parsed), parsed).where("channel_id != ''")
 
 
+def outstanding_ids(parsed: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """Each day's video and channel ids, told apart by ``source``, for which no answer has landed yet."""
+    videos = video_lookups(parsed, settings).where("NOT has_details")
+    channels = channel_lookups(parsed).where("NOT answered")
+    return stack(
+        videos.selectExpr("report_date", "'video' AS source", "video_id AS id"),
+        channels.selectExpr("report_date", "'channel' AS source", "channel_id AS id"),
+    )
+
+
+def request_batches(ids: DataFrame, size: int = IDS_PER_CALL) -> DataFrame:
+    """Pack each day's ids of a source into as few calls as possible, since every call costs quota."""
+    numbered = with_row_numbers(ids, [*DAY, "source"], "id")
+    return numbered.groupBy(*DAY, "source", F.expr(f"(number - 1) div {size} + 1 AS batch")).agg(
+        F.expr("sort_array(collect_list(id)) AS ids")
+    )
+
+
 def funnel(parsed: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Per day, how many searches, hits, videos and channels are left after each step of collection."""
     searches = parsed.groupBy(*DAY).agg(F.expr("count(DISTINCT keyword_ord) AS searches"))

@@ -16,7 +16,7 @@ _REPAIRS = {"STRING": "IF({0} = '', NULL, {0})", "BIGINT": "coalesce({0}, 0)", "
 def repair(raw: DataFrame) -> DataFrame:
     """Give the raw columns their defaults. The id and all other columns stay as they are."""
     repairs = {name: _REPAIRS[kind].format(name) for name, kind in RAW_VIDEO.items() if name != "video_id"}
-    return raw.selectExpr(*(f"{repairs.get(name, name)} AS {name}" for name in raw.columns))
+    return raw.selectExpr(*(f"{repairs[name]} AS {name}" if name in repairs else name for name in raw.columns))
 
 
 def with_metrics(raw: DataFrame) -> DataFrame:

@@ -15,6 +15,7 @@ from reelpulse.operators.joins import few_per_group, lookup
 
 # Bands grow by 1/64 each, so all positive BIGINT values fall into 2,800 of them.
 _VALUE_BAND = "coalesce(floor(signum(value) * log1p(abs(double(value))) * 64), 0)"
+_HASH_BANDS = 4096
 
 
 def top_per_group(rows: DataFrame, by: Sequence[str], order: str, limit: int) -> DataFrame:
@@ -48,7 +49,8 @@ def with_running_total(
 ) -> DataFrame:
     """Add ``running``, the sum of ``amount`` over the group's rows up to and including this ``value``.
 
-    ``amounts`` has one row per group and value. ``band`` is a SQL formula that never falls as the value rises.
+    ``amounts`` has one row per group and value. Rows are ordered by the SQL formula ``band`` first, so
+    it must never fall as the value rises unless any order will do.
     """
     group = ", ".join(by)
     banded = amounts.withColumn("band", F.expr(band))
@@ -58,6 +60,13 @@ def with_running_total(
     return joined.selectExpr(*amounts.columns, "band_start + within AS running")
 
 
+def with_row_numbers(rows: DataFrame, by: Sequence[str], key: str) -> DataFrame:
+    """Give each group's distinct values of ``key`` a ``number`` from 1 without gaps, in a fixed but arbitrary order."""
+    keyed = rows.selectExpr(*by, f"{key} AS value", "1 AS amount")
+    numbered = with_running_total(keyed, by, band=f"pmod(xxhash64(value), {_HASH_BANDS})")
+    return numbered.selectExpr(*by, f"value AS {key}", "running AS number")
+
+
 def rank_table(rows: DataFrame, by: Sequence[str], column: str, name: str) -> DataFrame:
     """Per group and value of ``column``, the rank ``name``: 1 plus the number of rows with a greater value."""
     counts = _weighted_values(rows, by, column).groupBy(*by, "value").agg(F.expr("sum(amount) AS amount"))

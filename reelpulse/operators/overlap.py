@@ -64,8 +64,9 @@ def contending_pairs(sized: DataFrame, keep: int) -> DataFrame:
     partners = shared.join(passed_over, ["owner", "item"], "anti")
     met = _meet(shared, partners).where("owner != other").groupBy(*_PAIR).agg(F.expr("count(*) AS shared"))
     unmet = lookup(met, passed_over.withColumnRenamed("owner", "other"), ["other"])
-    also_shared = lookup(unmet, shared.select("owner", "item"), ["owner", "item"], "semi").withColumn("shared", F.lit(1))
-    return with_jaccard(stack(met, also_shared).groupBy(*_PAIR).agg(F.expr("sum(shared) AS shared")))
+    also_shared = lookup(unmet, shared.select("owner", "item"), ["owner", "item"], "semi")
+    tallies = stack(met, also_shared.withColumn("shared", F.lit(1)))
+    return with_jaccard(tallies.groupBy(*_PAIR).agg(F.expr("sum(shared) AS shared")))
 
 
 def most_similar(memberships: DataFrame, limit: int) -> DataFrame:

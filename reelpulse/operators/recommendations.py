@@ -127,7 +127,9 @@ def _cohorts() -> list[Column]:
 
 
 def _tutorials_lead(settings: Settings) -> Column:
-    return F.expr(f"tutorial_count >= {settings.min_tutorials} AND tutorial_mean > other_mean * {settings.lift_factor}D")
+    return F.expr(
+        f"tutorial_count >= {settings.min_tutorials} AND tutorial_mean > other_mean * {settings.lift_factor}D"
+    )
 
 
 def _tutorial_message() -> Column:

@@ -29,6 +29,19 @@ PROFILES = {
     "briefing": {"views": 10, "engagement": 10, "keywords": 10},
 }
 
+ADVICE_CARDS = 5
+NO_ADVICE = "This report has no recommendations."
+
+# The sections of a digest message in the order they are read, with their headings.
+DIGEST_HEADINGS = {
+    "news": "News",
+    "views": "Most viewed",
+    "engagement": "Most engaging",
+    "keywords": "Title keywords",
+    "channels": "Leading channels",
+    "advice": "Recommendations",
+}
+
 LAST_WRITTEN = "written_at DESC, document_id DESC"
 
 # The common shape of all sections' entries, with the value a field has where a section or an entry lacks it.
@@ -137,6 +150,15 @@ def deck_summary(documents: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
+def deck_recommendations(documents: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The cards of the recommendations slide. A report without advice gets one card that says so."""
+    advice = F.col("content_recommendations")
+    filled = documents.withColumn(
+        "content_recommendations", F.when(F.size(advice) > 0, advice).otherwise(F.lit([NO_ADVICE]))
+    )
+    return entries(filled, keys, {"advice": ADVICE_CARDS}).selectExpr(*keys, "position", "name AS message")
+
+
 def digest(documents: DataFrame, briefings: DataFrame, url_prefix: str = WATCH_URL_PREFIX) -> DataFrame:
     """The entries of each document's digest, with the news of its last briefing if it has one."""
     channel, rate = F.col("channel"), F.col("rate")
@@ -158,6 +180,26 @@ def digest(documents: DataFrame, briefings: DataFrame, url_prefix: str = WATCH_U
     return stack(lists, news)
 
 
+def digest_messages(digests: DataFrame) -> DataFrame:
+    """One ``subject`` and plain-text ``body`` per niche, from digest entries that carry the headline figures."""
+    figures = "%s videos · %s channels · %s average views · %s average engagement"
+    sections = (
+        digests.withColumn(
+            "figures", F.format_string(figures, "videos_text", "channels_text", "avg_views_text", "engagement_text")
+        )
+        .withColumn("text", F.expr(r"concat_ws('\n   ', concat(position, '. ', headline), nullif(detail, ''), link)"))
+        .groupBy(*NICHE_DAY, "figures")
+        .pivot("section", list(DIGEST_HEADINGS))
+        .agg(F.expr(r"array_join(sort_array(collect_list(struct(position, text))).text, '\n')"))
+    )
+    blocks = [
+        F.when(F.col(section) != "", join_text(f"{heading}\n", F.col(section)))
+        for section, heading in DIGEST_HEADINGS.items()
+    ]
+    subject = join_text("Video trends in ", F.col("niche"), ", ", F.date_format("report_date", "MMMM dd, yyyy"))
+    return sections.select(*NICHE_DAY, subject.alias("subject"), F.concat_ws("\n\n", "figures", *blocks).alias("body"))
+
+
 def feed(documents: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One long table of every profile's entries, labelled the way that profile shows them."""
     widest = {section: max(limits.get(section, 0) for limits in PROFILES.values()) for section in PROFILES["chart"]}

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelpulse.functions.expressions import exprs
-from reelpulse.functions.numbers import mean_rate, rounded_mean_rate, whole_mean
+from reelpulse.functions.numbers import rounded_mean_rate, whole_mean
 from reelpulse.functions.text import words_of
 from reelpulse.operators.joins import few_per_group, lookup, side_by_side
 from reelpulse.operators.ordering import quantile, top_per_group
@@ -64,9 +64,11 @@ def trending_keywords(videos: DataFrame, by: Sequence[str] = DAY, settings: Sett
     it. So words are counted with their greatest views only, and what still ties is settled by
     reading again just the titles that have the views of a leading word.
     """
-    counts = title_words(videos, settings).groupBy(*by, "word").agg(*exprs("count(*) AS count", "max(view_count) AS views"))
-    leading = top_per_group(counts, by, "count DESC, views DESC", settings.top_keywords).selectExpr(*by, "views AS view_count")
-    deciding = lookup(videos, few_per_group(leading, by), [*by, "view_count"], "semi")
+    words = title_words(videos, settings)
+    counts = words.groupBy(*by, "word").agg(*exprs("count(*) AS count", "max(view_count) AS views"))
+    leading = top_per_group(counts, by, "count DESC, views DESC", settings.top_keywords)
+    leading_views = few_per_group(leading.selectExpr(*by, "views AS view_count"), by)
+    deciding = lookup(videos, leading_views, [*by, "view_count"], "semi")
     first_met = (
         title_words(deciding, settings)
         .groupBy(*by, "word")

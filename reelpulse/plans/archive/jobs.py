@@ -37,7 +37,9 @@ def snapshot_archive_merge(
     return store.table.read().select("report_date", "video_id", "source", "view_count")
 
 
-def video_catalog_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None, loads: int = 2) -> DataFrame:
+def video_catalog_upsert(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, loads: int = 2
+) -> DataFrame:
     """Apply the snapshots to the stored ``video_catalog`` in order of arrival, and return the catalog."""
     catalog = VideoCatalog(spark, output_folder(spark, output_dir))
     snapshots = read_snapshots(spark, data_dir)

@@ -1,6 +1,7 @@
 """The stored snapshot archive and video catalog, and how new rows are merged into them."""
 
 from collections.abc import Mapping
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,12 +21,16 @@ class SnapshotArchive:
     def __init__(self, spark: SparkSession, folder: str):
         self.table = DatedTable(spark, f"{folder}/snapshot_archive", f"{RAW_TABLE}, source STRING")
 
+    def sources_by_day(self) -> dict[date, str]:
+        """Where each stored day came from."""
+        return dict(self.table.read().select("report_date", "source").distinct().collect())
+
     def merge(self, sources: Mapping[str, DataFrame]) -> None:
         """Replace the days that each source has rows for, unless a stronger source holds them.
 
         No day is written twice and none is computed from what is stored, so a stopped merge is simply run again.
         """
-        held = {row["report_date"]: row["source"] for row in self.table.read().select("report_date", "source").distinct().collect()}
+        held = self.sources_by_day()
         for source in sorted(sources, key=PRECEDENCE.index):
             stronger = PRECEDENCE[: PRECEDENCE.index(source)]
             taken = [day for day, holder in held.items() if holder in stronger]

@@ -52,6 +52,18 @@ def channel_lookup_list(spark: SparkSession, data_dir: str) -> DataFrame:
     return collection.channel_lookups(read_parsed(spark, data_dir, "video", "channel"))
 
 
+def lookup_batches(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Write the video and channel calls that each day still needs, 50 ids apiece, to ``lookup_batches``."""
+    path = f"{output_folder(spark, output_dir)}/lookup_batches"
+    with (
+        staged(read_parsed(spark, data_dir).drop("body")) as parsed,
+        staged(collection.outstanding_ids(parsed, settings)) as ids,
+    ):
+        return publish_days(collection.request_batches(ids), path, parsed)
+
+
 def video_age_lookback(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Give each video its publish time and its age when fetched, and say whether it is recent enough."""
     aged = collection.with_age(video_details(spark, data_dir), settings)
@@ -59,7 +71,7 @@ def video_age_lookback(spark: SparkSession, data_dir: str, settings: Settings =
 
 
 def response_audit(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Judge every landed response, and set the unusable ones aside, unchanged, in ``response_quarantine``."""
+    """Validate every landed response, and set the unusable ones aside, unchanged, in ``response_quarantine``."""
     responses = read_responses(spark, data_dir)
     parsed = parse_responses(responses)
     quarantine = f"{output_folder(spark, output_dir)}/response_quarantine"

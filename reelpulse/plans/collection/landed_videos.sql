@@ -6,8 +6,10 @@ SELECT report_date,
        coalesce(item ->> '$.snippet.channelTitle', '') AS channel_title,
        coalesce(item ->> '$.snippet.publishedAt', '') AS published_at,
        coalesce(item ->> '$.snippet.thumbnails.high.url', '') AS thumbnail_url,
-       coalesce(TRY_CAST(regexp_extract(item ->> '$.statistics.viewCount', '^[0-9]{1,18}$') AS BIGINT), 0) AS view_count,
-       coalesce(TRY_CAST(regexp_extract(item ->> '$.statistics.likeCount', '^[0-9]{1,18}$') AS BIGINT), 0) AS like_count,
+       coalesce(TRY_CAST(regexp_extract(item ->> '$.statistics.viewCount', '^[0-9]{1,18}$') AS BIGINT), 0)
+           AS view_count,
+       coalesce(TRY_CAST(regexp_extract(item ->> '$.statistics.likeCount', '^[0-9]{1,18}$') AS BIGINT), 0)
+           AS like_count,
        coalesce(TRY_CAST(regexp_extract(item ->> '$.statistics.commentCount', '^[0-9]{1,18}$') AS BIGINT), 0)
            AS comment_count,
        fetched_at, response_id, place

@@ -6,6 +6,7 @@ SELECT source, response_id, report_date,
        count(*) AS copies
 FROM landed_calls
 LEFT JOIN (SELECT source, response_id, count(*) AS entries,
-                  count(*) FILTER (coalesce(item ->> IF(source = 'search', '$.id.videoId', '$.id'), '') = '') AS nameless
+                  count(*) FILTER (coalesce(item ->> IF(source = 'search', '$.id.videoId', '$.id'), '') = '')
+                      AS nameless
            FROM landed_items GROUP BY ALL) USING (source, response_id)
 GROUP BY ALL

@@ -24,7 +24,7 @@ def load_raw_csv(spark: SparkSession, data_dir: str, output_dir: str | None = No
 
 
 def csv_file_audit(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Judge every raw CSV file, count the values that need repair, and set rejects aside in ``csv_quarantine``."""
+    """Check every raw CSV file, count the values that need repair, and set rejects aside in ``csv_quarantine``."""
     csv_files = read_table(spark, data_dir, "raw_csv_files")
     checked = raw_csv.check_files(csv_files)
     quarantine = f"{output_folder(spark, output_dir)}/csv_quarantine"

@@ -1,6 +1,7 @@
 WITH counted AS (
     SELECT report_date, video_id, rank_by_views
-    FROM video_ranks SEMI JOIN (SELECT * FROM video_snapshots WHERE view_count IS NOT NULL) USING (report_date, video_id))
+    FROM video_ranks SEMI JOIN (SELECT * FROM video_snapshots
+        WHERE view_count IS NOT NULL) USING (report_date, video_id))
 SELECT report_date, direction,
        (row_number() OVER (PARTITION BY report_date, direction ORDER BY abs(places) DESC, current_rank, video_id))::INT
            AS position,

@@ -9,11 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from reelpulse.errors import ConfigurationError, MissingInputError
 from reelpulse.operators import briefings, metrics, reports
 from reelpulse.operators.insights import DOCUMENT_INPUTS, top_lists
+from reelpulse.operators.joins import stack
 from reelpulse.operators.niches import NICHE_DAY
 from reelpulse.plans.reports.store import ReportStore
 from reelpulse.settings import DAY, DEFAULTS, WATCH_URL_PREFIX, Settings
 from reelpulse.sources import documents
-from reelpulse.sources.outputs import publish, publish_days, report_problems
+from reelpulse.sources.outputs import DatedTable, publish, publish_days, report_problems
 from reelpulse.sources.schemas import INSIGHTS_LISTS
 from reelpulse.sources.tables import read_snapshots, read_table
 from reelpulse.sources.workspace import output_folder, staged
@@ -21,6 +22,8 @@ from reelpulse.sources.workspace import output_folder, staged
 # Names the function that answers a prompt, as ``package.module:function``.
 MODEL_SETTING = "spark.reelpulse.briefingModel"
 
+_BRIEFINGS_TABLE = "document_id BIGINT, niche STRING, report_date DATE, text STRING, status STRING"
+
 
 def read_insights_documents(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, strict: bool = False
@@ -57,11 +60,19 @@ def deck_tables(spark: SparkSession, data_dir: str, output_dir: str | None = Non
 def deck_summary(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the headline figures of each niche and day's slides to ``deck_summary``."""
     stored = _stored_documents(spark, data_dir)
-    current = reports.current_documents(documents.parse_documents(stored).where(documents.READABLE))
+    current = reports.current_documents(documents.readable_documents(stored))
     path = f"{output_folder(spark, output_dir)}/deck_summary"
     return publish_days(reports.deck_summary(current, NICHE_DAY), path, stored)
 
 
+def deck_recommendations(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write the numbered cards of each niche and day's recommendations slide to ``deck_recommendations``."""
+    stored = _stored_documents(spark, data_dir)
+    current = reports.current_documents(documents.readable_documents(stored))
+    path = f"{output_folder(spark, output_dir)}/deck_recommendations"
+    return publish_days(reports.deck_recommendations(current, NICHE_DAY), path, stored)
+
+
 def briefing_prompt_inputs(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Turn each document into the prompt for its news briefing, and write these to ``briefing_prompts``."""
     output = output_folder(spark, output_dir)
@@ -75,13 +86,18 @@ def generate_briefing(
     """Have a language model write a briefing on each document, and store them in ``generated_briefings``.
 
     ``model`` is any function from a prompt to its answer; by default it is the one that
-    ``spark.reelpulse.briefingModel`` names. Without a model every briefing is stored as empty text.
+    ``spark.reelpulse.briefingModel`` names. The text is empty without a model, after a failed call and for
+    an unreadable document, and ``status`` says which. A rerun asks only for what is not written yet.
     """
     model = model or _configured_model(spark)
-    output = output_folder(spark, output_dir)
-    with _readable_documents(spark, data_dir, output) as readable:
-        written = briefings.write_briefings(briefings.prompt_inputs(readable, "document_id", *NICHE_DAY), model)
-        return publish_days(written, f"{output}/generated_briefings", _stored_documents(spark, data_dir))
+    table = DatedTable(spark, f"{output_folder(spark, output_dir)}/generated_briefings", _BRIEFINGS_TABLE)
+    with staged(_parsed_documents(spark, data_dir)) as parsed:
+        readable = parsed.where(documents.READABLE)
+        done = table.read().where("status = 'written'").join(readable, "document_id", "semi")
+        prompts = briefings.prompt_inputs(readable.join(done, "document_id", "anti"), "document_id", *NICHE_DAY)
+        skipped = documents.unreadable_documents(parsed).withColumnRenamed("verdict", "status")
+        rows = stack(done, briefings.write_briefings(prompts, model), skipped).fillna("", "text")
+        return table.read(table.replace_days(rows))
 
 
 def briefing_items(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,14 +107,14 @@ def briefing_items(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def briefing_keyword_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check which news items mention a trending keyword of the document they were written from."""
-    readable = documents.parse_documents(_stored_documents(spark, data_dir)).where(documents.READABLE)
+    readable = documents.readable_documents(_stored_documents(spark, data_dir))
     return briefings.keyword_coverage(read_table(spark, data_dir, "briefings"), readable)
 
 
 def latest_dated_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Add the documents to the store of dated reports, and read back each niche's latest."""
     store = ReportStore(spark, output_folder(spark, output_dir))
-    with staged(documents.parse_documents(_stored_documents(spark, data_dir)).where(documents.READABLE)) as readable:
+    with staged(_parsed_documents(spark, data_dir).where(documents.READABLE)) as readable:
         store.add(readable)
     return store.latest().select(
         *NICHE_DAY, "document_id", "written_at", "total_videos", "report_days", "replaced_reports"
@@ -113,14 +129,17 @@ def email_digest(
     The stored ``email_digest`` also carries the report's four headline figures on every row. Niches
     that have no readable report are listed in ``niches_without_report``.
     """
+    entries = _stored_digest(spark, data_dir, output_folder(spark, output_dir), url_prefix)
+    return entries.select(*NICHE_DAY, "section", "position", "headline", "detail", "link")
+
+
+def digest_messages(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, url_prefix: str = WATCH_URL_PREFIX
+) -> DataFrame:
+    """Write each niche's digest as a subject and a plain-text body to ``digest_messages``, ready for a mailer."""
     output = output_folder(spark, output_dir)
-    stored = _stored_documents(spark, data_dir)
-    with staged(reports.latest_documents(documents.parse_documents(stored).where(documents.READABLE))) as latest:
-        unreported = stored.select("niche").distinct().join(latest, "niche", "anti")
-        report_problems(unreported, f"{output}/niches_without_report", "niches without a readable report")
-        entries = reports.digest(latest, read_table(spark, data_dir, "briefings"), url_prefix)
-        headed = entries.join(latest.select("niche", *reports.headline_figures()), "niche")
-        return publish(headed, f"{output}/email_digest").select(*entries.columns)
+    messages = reports.digest_messages(_stored_digest(spark, data_dir, output, url_prefix))
+    return publish(messages, f"{output}/digest_messages")
 
 
 def video_display_columns(spark: SparkSession, data_dir: str, url_prefix: str = WATCH_URL_PREFIX) -> DataFrame:
@@ -155,6 +174,16 @@ def _readable_documents(spark: SparkSession, data_dir: str, output: str) -> Iter
         yield parsed.where(documents.READABLE)
 
 
+def _stored_digest(spark: SparkSession, data_dir: str, output: str, url_prefix: str) -> DataFrame:
+    stored = _stored_documents(spark, data_dir)
+    with staged(reports.latest_documents(documents.readable_documents(stored))) as latest:
+        unreported = stored.select("niche").distinct().join(latest, "niche", "left").where("document_id IS NULL")
+        report_problems(unreported.select("niche"), f"{output}/niches_without_report", "niches without a report")
+        entries = reports.digest(latest, read_table(spark, data_dir, "briefings"), url_prefix)
+        headed = entries.join(latest.select("niche", *reports.headline_figures()), "niche")
+        return publish(headed, f"{output}/email_digest")
+
+
 def _configured_model(spark: SparkSession) -> briefings.LanguageModel | None:
     name = spark.conf.get(MODEL_SETTING, None)
     try:

@@ -5,36 +5,36 @@ from pyspark.sql import DataFrame, SparkSession
 from reelpulse.functions.expressions import exprs
 from reelpulse.operators.reports import current_documents, latest_documents
 from reelpulse.sources.outputs import DatedTable, days_of
-from reelpulse.sources.schemas import INSIGHTS, ddl
+from reelpulse.sources.schemas import INSIGHTS_TABLE
 from reelpulse.sources.tables import require_rows
 
-_RECEIPT = "niche STRING, report_date DATE, document_id BIGINT"
+_SCHEMA = f"niche STRING, document_id BIGINT, written_at TIMESTAMP_LTZ, {INSIGHTS_TABLE}"
 
 
 class ReportStore:
-    """Reports laid out by day, and a receipt for every document ever stored, by which reruns are counted."""
+    """The current ``reports`` laid out by day, beside a ``history`` of every document that was ever stored."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.reports = DatedTable(spark, f"{folder}/reports", f"{_RECEIPT}, written_at TIMESTAMP_LTZ, {ddl(INSIGHTS)}")
-        self.receipts = DatedTable(spark, f"{folder}/report_receipts", _RECEIPT)
+        self.reports = DatedTable(spark, f"{folder}/reports", _SCHEMA)
+        self.history = DatedTable(spark, f"{folder}/report_history", _SCHEMA)
 
     def add(self, documents: DataFrame) -> None:
-        """Store parsed documents. Each replaces only an earlier one of its own niche and day.
+        """Store distinct parsed documents. Each replaces only an earlier one of its own niche and day.
 
-        Both steps can be repeated without effect, so after a stop the same call finishes the work.
+        The history only ever grows and the touched days are rebuilt from it, so a stop at any point
+        loses nothing and the same call finishes the work.
         """
         days = days_of(documents)
-        stored = self.reports.read(days)
-        self.reports.replace_days(current_documents(stored.union(documents.select(*stored.columns))))
-        known = self.receipts.read(days)
-        self.receipts.append(documents.select(*known.columns).distinct().join(known, "document_id", "anti"))
+        known = self.history.read(days)
+        self.history.append(documents.join(known, "document_id", "anti").select(*known.columns))
+        self.reports.replace_days(current_documents(self.history.read(days)))
 
     def latest(self) -> DataFrame:
         """Each niche's report of the greatest day, with its number of ``report_days`` and ``replaced_reports``."""
         reports = require_rows(self.reports.read(), f"The store at {self.reports.path} holds no report.")
-        history = (
-            self.receipts.read()
+        counts = (
+            self.history.read()
             .groupBy("niche")
             .agg(*exprs("count(DISTINCT report_date) AS report_days", "count(*) - report_days AS replaced_reports"))
         )
-        return latest_documents(reports).join(history, "niche")
+        return latest_documents(reports).join(counts, "niche")

@@ -1,6 +1,7 @@
 WITH found AS (
     SELECT *, count(*) OVER (PARTITION BY channel_id) AS keywords
-    FROM (SELECT DISTINCT channel_id, search_keyword FROM video_snapshots WHERE channel_id <> '' AND search_keyword <> ''))
+    FROM (SELECT DISTINCT channel_id, search_keyword FROM video_snapshots
+        WHERE channel_id <> '' AND search_keyword <> ''))
 SELECT channel_id,
        (row_number() OVER (PARTITION BY channel_id ORDER BY similarity DESC, shared_keywords DESC, competitor_id))::INT
            AS position,

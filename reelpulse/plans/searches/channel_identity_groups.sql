@@ -1,5 +1,6 @@
 WITH RECURSIVE
-names AS (SELECT DISTINCT channel_id, channel_title FROM video_snapshots WHERE channel_id <> '' AND channel_title <> ''),
+names AS (SELECT DISTINCT channel_id, channel_title FROM video_snapshots
+    WHERE channel_id <> '' AND channel_title <> ''),
 reached AS (
     SELECT channel_id, channel_id AS origin FROM names
     UNION

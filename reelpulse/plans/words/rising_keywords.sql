@@ -5,7 +5,8 @@ WITH dated AS (
     FROM video_metrics WHERE days_since_published > 0 AND days_since_published <= 90)
 SELECT report_date,
        (row_number() OVER (PARTITION BY report_date
-                           ORDER BY recent_videos / (older_videos + 1) DESC, recent_videos DESC, word))::INT AS position,
+                           ORDER BY recent_videos / (older_videos + 1) DESC, recent_videos DESC, word))::INT
+                               AS position,
        word, recent_videos, older_videos, (recent_videos / all_recent) / ((older_videos + 1) / (all_older + 1)) AS lift
 FROM (SELECT report_date, all_recent, all_older, word,
              count(DISTINCT video_id) FILTER (recent) AS recent_videos,

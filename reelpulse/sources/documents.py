@@ -26,6 +26,11 @@ def parse_documents(documents: DataFrame) -> DataFrame:
     )
 
 
+def readable_documents(documents: DataFrame) -> DataFrame:
+    """The documents whose body is a JSON object, parsed."""
+    return parse_documents(documents).where(READABLE)
+
+
 def unreadable_documents(parsed: DataFrame) -> DataFrame:
     """Each missing or malformed document, once."""
     return parsed.where(f"NOT {READABLE}").select("document_id", "niche", "report_date", "verdict").distinct()

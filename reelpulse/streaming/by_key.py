@@ -41,7 +41,11 @@ class LatestDetails(UpsertJob):
                 )
             )
             .selectExpr(
-                "video_id", "newest.details.*", "first_fetched_at", "newest.fetched_at AS last_fetched_at", "fetch_count"
+                "video_id",
+                "newest.details.*",
+                "first_fetched_at",
+                "newest.fetched_at AS last_fetched_at",
+                "fetch_count",
             )
         )
 
@@ -66,7 +70,8 @@ class ViewMilestones(UpsertJob):
 
     def transform(self, streams: Streams) -> DataFrame:
         firsts = ", ".join(
-            f"min(struct({views}L AS milestone, report_date AS reached_on, view_count)) FILTER (WHERE view_count >= {views})"
+            f"min(struct({views}L AS milestone, report_date AS reached_on, view_count))"
+            f" FILTER (WHERE view_count >= {views})"
             for views in MILESTONES
         )
         return (
@@ -97,6 +102,7 @@ class ListingSpells(UpsertJob):
             gap = f"abs(datediff(days[place].report_date, get(days, {neighbour}).report_date))"
             return f"filter(sequence(0, size(days) - 1), place -> coalesce({gap} > {MAX_SPELL_GAP}, true))"
 
+        openings, closings = places_far_from("place - 1"), places_far_from("place + 1")
         spell = """(opening, closing) -> struct(
             days[opening].report_date AS first_date, days[closing].report_date AS last_date,
             bigint(closing - opening + 1) AS days_seen,
@@ -105,9 +111,7 @@ class ListingSpells(UpsertJob):
             streams["video_snapshots"]
             .groupBy("video_id")
             .agg(F.expr("sort_array(collect_set(struct(report_date, view_count))) AS days"))
-            .selectExpr(
-                "video_id", f"zip_with({places_far_from('place - 1')}, {places_far_from('place + 1')}, {spell}) AS spells"
-            )
+            .selectExpr("video_id", f"zip_with({openings}, {closings}, {spell}) AS spells")
         )
 
     def result(self) -> DataFrame:

@@ -33,7 +33,7 @@ def sample_dir() -> str:
 
 @pytest.fixture(scope="session")
 def large_dir() -> str:
-    """A folder with all input tables at a size on which models can be judged."""
+    """A folder with all input tables at a size on which models can be evaluated."""
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.1"))
 
 

@@ -17,7 +17,9 @@ from tests.support import channel, day, instant, land, response, search, snapsho
 WORDS = ["Robot", "robot", "agents", "DRONE", "how to", "dubstep", "the", "ai", "bot4", "Bot-4", "café", "snake_case"]
 WORDS += ["İstanbul", "guİde", "cafe\u0301", "speed²", "обзор", "🤖", "\u212aelvin", "camera", "solder", "budget"]
 AWKWARD_TEXT = [None, "", " ", "NA", "null", 'say "hi", then', '"', '""', "back\\slash\\", "two\nlines", "cr\ralone"]
-AWKWARD_TEXT += ["crlf\r\ninside", " padded\t", "#hash", "x" * 44 + "\u00a0tail", "🤖" * 50, "100%s", "\ufeffmark", "end\r"]
+AWKWARD_TEXT += [
+    "crlf\r\ninside", " padded\t", "#hash", "x" * 44 + "\u00a0tail", "🤖" * 50, "100%s", "\ufeffmark", "end\r"
+]
 CHANNEL_IDS = [None, "", "c1", "c1", "c1", "c1", "c1", "C1", *(f"c{number}" for number in range(2, 16))]
 CHANNEL_NAMES = [None, "", "Alpha", "alpha", "Alpha ", "￮", "𐀀", "n" * 29 + " long channel name"]
 KEYWORDS = [None, "", "unlisted", *(f"keyword {number}" for number in range(8))]
@@ -25,15 +27,21 @@ AGES = [None, math.nan, 0.0, 0.1, 0.9, 1.0, 1.9, 2.0, 6.9, 7.0, 7.1, 29.9, 30.0,
 VIEWS = [None, 0, -1, 5, 999, 1000, 1000, 2500, 4000, 4000, 10_000, 999_999, 1_250_000, 3_000_000_000]
 REACTIONS = [None, 0, 0, 1, 7, 100, 100, 5000]
 PUBLISHED = [None, "", "unknown", "2025-05-01", "2025-02-30T10:00:00Z", "2025-05-01 10:00:00", "2025-05-01T24:00:00Z"]
-PUBLISHED += ["2025-05-01T10:00:00Z", "2025-05-01T10:00:00", "2025-05-01T15:30:00+05:30", "2025-05-01T10:20:00.1234567Z"]
+PUBLISHED += [
+    "2025-05-01T10:00:00Z", "2025-05-01T10:00:00", "2025-05-01T15:30:00+05:30", "2025-05-01T10:20:00.1234567Z"
+]
 PUBLISHED += ["2025-05-01T10:00:00Z\n", "2025-03-09T02:30:00", "2025-01-01T00:00:00-07:00", "2026-01-01T00:00:00Z"]
 SENT_COUNTS = [None, "", "0", "12", "1000", "4000", "1,204", "n/a", "-1", "1.0", " 7", "٣", "12\n", "9" * 19]
 CSV_NUMBERS = ["", "0", "7", "1000", "4000", "12.9", "-12.9", "1.5e3", " 42 ", "+3", ".5", "5.", "NaN", "inf", "1.2K"]
 CSV_NUMBERS += ["1e18", "1e-999999999", "1d", "0x10", "1,204"]
 BROKEN_JSON = [None, "", "<html>", "null", "[]", '"text"', '{"items": [{"id": "v1"}', "{'items': []}", "{} {}", "{}}"]
-BARE_JSON = ["{}", ' {"items": null} ', '{"items": []}', '{"items": "none"}', '{"items": {"id": "v1"}}', '{"Items": [1]}']
+BARE_JSON = [
+    "{}", ' {"items": null} ', '{"items": []}', '{"items": "none"}', '{"items": {"id": "v1"}}', '{"Items": [1]}'
+]
 BRIEFING_LINES = ["• **Head** — body robot", "•• **Two**- Agents ", "  • indented. Drone", "•", "• One. Two. Three", ""]
-BRIEFING_LINES += ["• **open. rest", "• ***** x", "Prose line.\u00a0Next", "- dash", "\u2003", "• v1.2 robots", "• ** ** —— y"]
+BRIEFING_LINES += [
+    "• **open. rest", "• ***** x", "Prose line.\u00a0Next", "- dash", "\u2003", "• v1.2 robots", "• ** ** —— y"
+]
 
 
 def write_odd_tables(folder: Path, seed: int = 7) -> str:
@@ -59,7 +67,9 @@ def write_odd_tables(folder: Path, seed: int = 7) -> str:
 
 def _keywords() -> list[dict]:
     entries = [(f"keyword {number}", f"niche {number % 2}") for number in range(6)]
-    entries += [("keyword 6", None), ("keyword 6", "shadowed"), ("keyword 0", "shadowed"), ("", "blank"), ("keyword 7", "")]
+    entries += [
+        ("keyword 6", None), ("keyword 6", "shadowed"), ("keyword 0", "shadowed"), ("", "blank"), ("keyword 7", "")
+    ]
     return [{"keyword_ord": 2 * place, "keyword": text, "niche": niche} for place, (text, niche) in enumerate(entries)]
 
 
@@ -99,7 +109,9 @@ def _some_videos(rng: random.Random, most: int) -> list[str | None]:
 
 def _searches(rng: random.Random) -> list[dict]:
     return [
-        search(number, rng.randrange(40), _some_videos(rng, 70 if number % 20 == 0 else 6), rng.choice([1, 1, 1, 1, 4, 9]))
+        search(
+            number, rng.randrange(40), _some_videos(rng, 70 if number % 20 == 0 else 6), rng.choice([1, 1, 1, 1, 4, 9])
+        )
         for number in range(190)
     ]
 
@@ -114,14 +126,18 @@ def _details(rng: random.Random) -> list[dict]:
             "thumbnails": rng.choice([None, {}, {"high": {"url": "https://img.example/a.jpg"}}]),
         }
         statistics = {name: rng.choice(SENT_COUNTS) for name in ("viewCount", "likeCount", "commentCount")}
-        return {"id": video_id, "snippet": snippet, "statistics": statistics} if rng.random() < 0.9 else {"id": video_id}
+        return {"id": video_id} | ({"snippet": snippet, "statistics": statistics} if rng.random() < 0.9 else {})
 
     return [response(number, list(map(item, _some_videos(rng, 30))), rng.choice([1, 4, 10])) for number in range(50)]
 
 
 def _channels(rng: random.Random) -> list[dict]:
     return [
-        response(number, [channel(rng.choice(CHANNEL_IDS), rng.choice(SENT_COUNTS)) for _ in range(5)], rng.choice([1, 4, 11]))
+        response(
+            number,
+            [channel(rng.choice(CHANNEL_IDS), rng.choice(SENT_COUNTS)) for _ in range(5)],
+            rng.choice([1, 4, 11]),
+        )
         for number in range(20)
     ]
 
@@ -145,13 +161,17 @@ def _csv_files(rng: random.Random) -> list[dict]:
 
     def table() -> str:
         text = io.StringIO()
-        writer = csv.writer(text, quoting=rng.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL]), lineterminator=rng.choice(["\n", "\r\n"]))
+        writer = csv.writer(
+            text, quoting=rng.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL]), lineterminator=rng.choice(["\n", "\r\n"])
+        )
         writer.writerows([RAW_COLUMNS, *(record() for _ in range(rng.randint(1, 25)))])
         return text.getvalue()
 
     header = ",".join(RAW_COLUMNS)
     contents = [table() for _ in range(12)]
-    contents += [None, "", "\r\n\n", " ", header, f"\n{header}\r\n\r\n", f"{header},extra\nv1", f"\ufeff{table()}", '"video_id']
+    contents += [
+        None, "", "\r\n\n", " ", header, f"\n{header}\r\n\r\n", f"{header},extra\nv1", f"\ufeff{table()}", '"video_id'
+    ]
     contents += [table() + 'v1,"left open', table() + "," * 12, f"\r\n{table()}\n\n \n,\n" + 'v1,a "quoted" word\\,c1']
     return [
         {"file_id": number, "report_date": day(rng.choice([1, 2, 20])), "landed_at": instant(21), "content": content}
@@ -174,8 +194,12 @@ def _documents(rng: random.Random) -> list[dict]:
             "summary_stats": {"avg_views": rng.choice(VIEWS), "avg_engagement_rate": rng.choice(rates), "max_views": 3},
             "top_videos_by_views": some(24, **shown),
             "top_videos_by_engagement": some(12, **shown),
-            "trending_keywords": some(18, word=[None, "robot", "agents", "drone", "Drone", "the", "two"], count=REACTIONS),
-            "channel_leaderboard": some(12, channel_title=CHANNEL_NAMES, total_views=VIEWS, video_count=REACTIONS, avg_engagement=rates),
+            "trending_keywords": some(
+                18, word=[None, "robot", "agents", "drone", "Drone", "the", "two"], count=REACTIONS
+            ),
+            "channel_leaderboard": some(
+                12, channel_title=CHANNEL_NAMES, total_views=VIEWS, video_count=REACTIONS, avg_engagement=rates
+            ),
             "upload_trend": [None, *some(20, label=[None, "This week"], upload_count=REACTIONS)],
             "content_recommendations": rng.choices(AWKWARD_TEXT, k=rng.randint(0, 7)),
         }
@@ -185,7 +209,13 @@ def _documents(rng: random.Random) -> list[dict]:
     bodies = [body() for _ in range(30)] + ["{}", *BROKEN_JSON]
     niches = [rng.choice(["robots", "Robots", "", "a/b=c", "drones", "chess"]) for _ in bodies[1:]] + ["unreadable"]
     return [
-        {"document_id": number, "niche": niche, "report_date": day(rng.randint(1, 3)), "written_at": instant(rng.randint(3, 5)), "body": text}
+        {
+            "document_id": number,
+            "niche": niche,
+            "report_date": day(rng.randint(1, 3)),
+            "written_at": instant(rng.randint(3, 5)),
+            "body": text,
+        }
         for number, (niche, text) in enumerate(zip(niches, bodies))
     ]
 
@@ -194,6 +224,11 @@ def _briefings(rng: random.Random) -> list[dict]:
     breaks = ["\n", "\r\n", "\r", "\v", "\f", "\x85", "\u2028", "\u2029"]
     texts = [rng.choice(breaks).join(rng.choices(BRIEFING_LINES, k=rng.randint(0, 5))) for _ in range(90)]
     return [
-        {"briefing_id": number, "document_id": rng.choice([None, *range(45)]), "written_at": instant(rng.randint(5, 6)), "text": text}
+        {
+            "briefing_id": number,
+            "document_id": rng.choice([None, *range(45)]),
+            "written_at": instant(rng.randint(5, 6)),
+            "text": text,
+        }
         for number, text in enumerate([None, *texts])
     ]

@@ -29,7 +29,9 @@ TEN_VIDEOS = {
 @pytest.fixture
 def ten_videos(spark, tmp_path):
     rows = [snapshot(video_id, **dict(zip(COLUMNS, values))) for video_id, values in TEN_VIDEOS.items()]
-    return land(tmp_path / "in", video_snapshots=[row | {"subscriber_count": int(row["channel_id"][1])} for row in rows * 2])
+    return land(
+        tmp_path / "in", video_snapshots=[row | {"subscriber_count": int(row["channel_id"][1])} for row in rows * 2]
+    )
 
 
 def test_ranks(spark, ten_videos):

@@ -27,7 +27,9 @@ def test_each_day_comes_whole_from_its_strongest_source(spark, tmp_path):
     data = land(
         tmp_path / "in",
         video_snapshots=[snapshot("archived", on) for on in (1, 2, 3, 3)],
-        raw_csv_files=[(on, day(on), instant(on), text) for on, text in enumerate([backfill, backfill, f"{header}\n,no id"], 1)],
+        raw_csv_files=[
+            (on, day(on), instant(on), text) for on, text in enumerate([backfill, backfill, f"{header}\n,no id"], 1)
+        ],
         search_responses=[search(on, 1, ["fetched"], on) for on in (1, 2)],
         video_responses=[response(1, [video("fetched")])],
         channel_responses=[],
@@ -39,7 +41,9 @@ def test_each_day_comes_whole_from_its_strongest_source(spark, tmp_path):
     before = stored_files(tmp_path / "snapshot_archive")
     archive = SnapshotArchive(spark, str(tmp_path))
     archive.merge({"csv": frame(spark, "video_snapshots", [snapshot("late", 1), snapshot("late", 3)])})
-    assert tuples(archive.table.read(), "report_date", "video_id") == [(day(1), "fetched"), (day(2), "filed"), (day(3), "late")]
+    assert tuples(archive.table.read(), "report_date", "video_id") == [
+        (day(1), "fetched"), (day(2), "filed"), (day(3), "late")
+    ]
     assert {path.parent.name for path in before - stored_files(tmp_path)} == {"report_date=2025-06-03"}
 
 

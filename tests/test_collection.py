@@ -42,7 +42,9 @@ def test_raw_table_and_its_files(spark, landed, tmp_path):
     ]
     written = csv_records(tmp_path / "raw_videos" / "report_date=2025-06-01")
     assert tuple(written[0]) == RAW_COLUMNS
-    assert [(row["video_id"], row["title"]) for row in written] == [("b", ""), ("c", ""), ("a", ' "quoted",\nsecond line ')]
+    assert [(row["video_id"], row["title"]) for row in written] == [
+        ("b", ""), ("c", ""), ("a", ' "quoted",\nsecond line ')
+    ]
     assert tuples(spark.read.parquet(f"{tmp_path}/skipped_responses"), "source", "response_id", "verdict") == [
         ("channel", 2, "no_answer"),
         ("search", 3, "failed"),
@@ -58,7 +60,9 @@ def test_hits_and_lookback_are_parameters(spark, landed):
 def test_a_rerun_that_finds_nothing_empties_its_day_only(spark, landed, tmp_path):
     jobs.collect_raw_videos(spark, landed, tmp_path)
     first_day = stored_files(tmp_path / "raw_videos" / "report_date=2025-06-01")
-    rerun = land(tmp_path / "rerun", search_responses=[search(9, 3, [], on=2)], video_responses=[], channel_responses=[])
+    rerun = land(
+        tmp_path / "rerun", search_responses=[search(9, 3, [], on=2)], video_responses=[], channel_responses=[]
+    )
 
     assert jobs.collect_raw_videos(spark, rerun, tmp_path).isEmpty()
     assert stored_files(tmp_path / "raw_videos" / "report_date=2025-06-01") == first_day
@@ -72,11 +76,27 @@ def test_quarantine_keeps_bodies_unchanged(spark, landed, tmp_path):
     assert quarantined[1][1] == '{"items": ['
 
 
+def test_outstanding_ids_fill_as_few_calls_as_possible(spark, tmp_path):
+    found = [f"v{number:03}" for number in range(121)]
+    data = land(
+        tmp_path,
+        search_responses=[search(number, number, found[number * 40 :]) for number in range(4)],
+        video_responses=[response(1, [video(found[0], channelId="c1")])],
+        channel_responses=[],
+    )
+    batches = tuples(jobs.lookup_batches(spark, data), "source", "batch", "ids")
+    sizes = [(source, batch, len(ids)) for source, batch, ids in batches]
+    assert sizes == [("channel", 1, 1), ("video", 1, 50), ("video", 2, 50), ("video", 3, 20)]
+    assert sorted(name for *_, ids in batches for name in ids) == ["c1", *found[1:]]
+
+
 def test_allowance_is_exceeded_only_above_it_and_resets_at_pacific_midnight(spark, tmp_path):
     data = land(
         tmp_path,
         search_responses=[search(number, 1, []) for number in range(100)] * 2,
-        video_responses=[response(1, fetched_at=instant(2, 6.5), http_status=403), response(2, fetched_at=instant(2, 7))],
+        video_responses=[
+            response(1, fetched_at=instant(2, 6.5), http_status=403), response(2, fetched_at=instant(2, 7))
+        ],
         channel_responses=[],
     )
     assert tuples(jobs.quota_usage(spark, data)) == [

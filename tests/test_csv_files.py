@@ -24,7 +24,7 @@ def number_in(text: str | None) -> Decimal | None:
         return None
 
 
-def judge(content: str | None) -> tuple[str, list[dict]]:
+def read_file(content: str | None) -> tuple[str, list[dict]]:
     """A file's verdict and, if it is accepted, its records."""
     if content is None:
         return "missing", []
@@ -43,14 +43,16 @@ def judge(content: str | None) -> tuple[str, list[dict]]:
     return verdict, [dict(zip(RAW_COLUMNS, line)) for line in lines[1:] if verdict == "ok"]
 
 
-def judged_files(data_dir: str) -> list[tuple[dict, str, list[dict]]]:
+def checked_files(data_dir: str) -> list[tuple[dict, str, list[dict]]]:
     files = {row["file_id"]: row for row in pq.read_table(f"{data_dir}/raw_csv_files.parquet").to_pylist()}
-    return [({"file_id": key, "report_date": row["report_date"]}, *judge(row["content"])) for key, row in files.items()]
+    return [
+        ({"file_id": key, "report_date": row["report_date"]}, *read_file(row["content"])) for key, row in files.items()
+    ]
 
 
 def loaded_rows(data_dir: str) -> list[dict]:
     rows = []
-    for keys, _, lines in judged_files(data_dir):
+    for keys, _, lines in checked_files(data_dir):
         for line in lines:
             age = number_in(line.get("days_since_published"))
             row = keys | {name: line.get(name) or None for name in RAW_COLUMNS}
@@ -66,7 +68,7 @@ def data_dir(request):
 
 def test_load(spark, data_dir, tmp_path):
     assert_same_rows(jobs.load_raw_csv(spark, data_dir, tmp_path), loaded_rows(data_dir))
-    rejected = [keys | {"verdict": verdict} for keys, verdict, _ in judged_files(data_dir) if verdict != "ok"]
+    rejected = [keys | {"verdict": verdict} for keys, verdict, _ in checked_files(data_dir) if verdict != "ok"]
     assert_same_rows(spark.read.parquet(f"{tmp_path}/rejected_files"), rejected)
 
 
@@ -83,12 +85,14 @@ def test_audit(spark, data_dir, tmp_path):
             "defaulted_counts": unreadable(lines, *COUNT_COLUMNS),
             "defaulted_ages": unreadable(lines, "days_since_published"),
         }
-        for keys, verdict, lines in judged_files(data_dir)
+        for keys, verdict, lines in checked_files(data_dir)
     ]
     assert_same_rows(jobs.csv_file_audit(spark, data_dir, tmp_path), expected)
     contents = dict(tuples(spark.read.parquet(f"{data_dir}/raw_csv_files.parquet"), "file_id", "content"))
     quarantined = tuples(spark.read.parquet(f"{tmp_path}/csv_quarantine"), "file_id", "content")
-    assert quarantined == sorted((row["file_id"], contents[row["file_id"]]) for row in expected if row["verdict"] != "ok")
+    assert quarantined == sorted(
+        (row["file_id"], contents[row["file_id"]]) for row in expected if row["verdict"] != "ok"
+    )
 
 
 def test_analysis_keeps_repeats_and_ranks_over_all_files_of_a_day(spark, odd_dir, tmp_path):

@@ -6,7 +6,18 @@ import pytest
 
 from reelpulse.errors import EmptyInputError
 from reelpulse.plans import daily_run
-from tests.support import assert_same_rows, by_plain_sql, day, instant, land, response, search, stored_files, tuples, video
+from tests.support import (
+    assert_same_rows,
+    by_plain_sql,
+    day,
+    instant,
+    land,
+    response,
+    search,
+    stored_files,
+    tuples,
+    video,
+)
 
 
 def expected_series(data_dir, folder):

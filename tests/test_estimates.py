@@ -29,8 +29,12 @@ def about(rows, column):
 def test_summary(spark, data_dir):
     days = by_day("video_metrics", data_dir)
     estimates = records(jobs.approx_summary_stats(spark, data_dir))
-    assert {row["report_date"]: row["total_videos"] for row in estimates} == {on: len(rows) for on, rows in days.items()}
-    quantiles = [("median_views", "view_count", 0.5), ("p99_views", "view_count", 0.99), ("p90_rate", "engagement_rate", 0.9)]
+    assert {row["report_date"]: row["total_videos"] for row in estimates} == {
+        on: len(rows) for on, rows in days.items()
+    }
+    quantiles = [
+        ("median_views", "view_count", 0.5), ("p99_views", "view_count", 0.99), ("p90_rate", "engagement_rate", 0.9)
+    ]
     for estimate in estimates:
         rows = days[estimate["report_date"]]
         assert estimate["unique_channels"] == about(rows, "channel_title")
@@ -67,7 +71,9 @@ def test_rolling_reach(spark, data_dir):
 
 
 def test_reach_needs_only_the_stored_sketches_of_earlier_days(spark, tmp_path):
-    jobs.approx_rolling_reach(spark, land(tmp_path / "1", video_snapshots=[snapshot("a", 1), snapshot("b", 1)]), tmp_path)
+    jobs.approx_rolling_reach(
+        spark, land(tmp_path / "1", video_snapshots=[snapshot("a", 1), snapshot("b", 1)]), tmp_path
+    )
     reach = jobs.approx_rolling_reach(spark, land(tmp_path / "8", video_snapshots=[snapshot("c", 8)]), tmp_path)
     assert tuples(reach) == [(day(1), 1, 2, 0, 2, 0), (day(8), 1, 1, 0, 3, 0)]
     assert tuples(reach_between(spark.read.parquet(f"{tmp_path}/reach_sketches"), day(1), day(7))) == [(2, 0)]

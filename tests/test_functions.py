@@ -58,18 +58,27 @@ def test_strip_and_shorten_know_unicode(spark):
 
 
 def test_display_texts(spark):
-    counts = {999: "999", 1500: "2K", 2500: "2K", 999_999: "1000K", 1_250_000: "1.2M", 2 * 10**9: "2000.0M", -5000: "-5000"}
+    counts = {
+        999: "999", 1500: "2K", 2500: "2K", 999_999: "1000K", 1_250_000: "1.2M", 2 * 10**9: "2000.0M", -5000: "-5000"
+    }
     check(spark, display.compact_count, "BIGINT", counts)
     check(spark, display.rate_label, "DOUBLE", {0.05: "0.1%", 0.25: "0.2%", 0.35: "0.3%", 5.0: "5.0%"})
     check(spark, display.rate_text, "DOUBLE", {0.0: "0.0%", 2.67: "2.67%", 1e7: "10000000.0%", 0.0002: "0.0002%"})
-    check(spark, display.age_label, "DOUBLE", {-3.0: "today", 0.9: "today", 1.9: "yesterday", 29.9: "29d ago", 30.0: "4w ago"})
+    check(
+        spark,
+        display.age_label,
+        "DOUBLE",
+        {-3.0: "today", 0.9: "today", 1.9: "yesterday", 29.9: "29d ago", 30.0: "4w ago"},
+    )
 
 
 def test_instants_ignore_the_session_zone(spark):
     noon = datetime(2025, 3, 9, 12, tzinfo=UTC)
     cases = dict.fromkeys(["2025-03-09T12:00:00Z", "2025-03-09T12:00:00", "2025-03-09T17:30:00+05:30"], noon)
     cases["2025-03-09T12:00:00.1234569Z"] = noon.replace(microsecond=123456)
-    cases |= dict.fromkeys(["2025-03-09", "2025-02-30T00:00:00Z", "2025-03-09T12:00:60Z", "2025-03-09T12:00:00+0530", ""])
+    cases |= dict.fromkeys(
+        ["2025-03-09", "2025-02-30T00:00:00Z", "2025-03-09T12:00:60Z", "2025-03-09T12:00:00+0530", ""]
+    )
     check(spark, times.parse_instant, "STRING", cases)
     check(spark, lambda at: times.wall_clock(at, "America/Los_Angeles"), "TIMESTAMP", {noon: datetime(2025, 3, 9, 5)})
 
@@ -88,13 +97,22 @@ def test_only_one_whole_json_object_is_read(spark):
 
 
 def test_csv_records_and_fields(spark):
-    check(spark, csv_text.records_of, "STRING", {'\na,"b\r\n\nc"\r\n\r\n \n,\nd\re': ['a,"b\r\n\nc"', " ", ",", "d\re"]})
-    check(spark, csv_text.fields_of, "STRING", {'"a,""b""",,"", x ,c"d"",\\,"$1"': ['a,"b"', None, None, " x ", 'c"d""', "\\", "$1"]})
+    check(
+        spark, csv_text.records_of, "STRING", {'\na,"b\r\n\nc"\r\n\r\n \n,\nd\re': ['a,"b\r\n\nc"', " ", ",", "d\re"]}
+    )
+    check(
+        spark,
+        csv_text.fields_of,
+        "STRING",
+        {'"a,""b""",,"", x ,c"d"",\\,"$1"': ['a,"b"', None, None, " x ", 'c"d""', "\\", "$1"]},
+    )
     forms = {"a,b\n": True, "a,b,": False, 'a,"b': False, 'a,"b""': False, 'a,b"': True, '"a,b,c"': True}
     check(spark, lambda content: csv_text.is_well_formed(content, 2), "STRING", forms)
 
 
 def test_very_large_csv_text_is_split_whole(spark):
     content = 'a,"' + 'x""' * 200_000 + '"\n' + "b,c\r\n" * 200_000
-    outcome = F.array(csv_text.is_well_formed(F.col("value"), 2).cast("int"), F.size(csv_text.records_of(F.col("value"))))
+    outcome = F.array(
+        csv_text.is_well_formed(F.col("value"), 2).cast("int"), F.size(csv_text.records_of(F.col("value")))
+    )
     assert evaluate(spark, outcome, "STRING", [content]) == [[1, 200_001]]

@@ -50,7 +50,9 @@ def test_forecast_beats_carrying_views_forward(spark, large_dir):
     for row in pq.read_table(f"{large_dir}/video_snapshots.parquet", filters=[("view_count", ">=", 0)]).to_pylist():
         views[row["video_id"]][row["report_date"]] = row["view_count"]
     target = max(map(max, views.values()))
-    due = [(key, days[sorted(days)[-2]], days[target]) for key, days in views.items() if target in days and len(days) > 2]
+    due = [
+        (key, days[sorted(days)[-2]], days[target]) for key, days in views.items() if target in days and len(days) > 2
+    ]
 
     forecast = tuples(jobs.view_forecast(spark, large_dir))
     assert [row[:3] for row in forecast] == sorted(due)

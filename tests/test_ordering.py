@@ -31,7 +31,9 @@ def rows(spark, groups):
 
 
 def test_ranks(rows, groups):
-    known = {name: sorted((value for value in values if value is not None), reverse=True) for name, values in groups.items()}
+    known = {
+        name: sorted((value for value in values if value is not None), reverse=True) for name, values in groups.items()
+    }
     ranked = tuples(ordering.with_ranks(rows, ["name"], rank="views"))
     assert len(ranked) == sum(map(len, groups.values()))
     assert all(rank == (None if value is None else known[name].index(value) + 1) for name, value, rank in ranked)

@@ -35,7 +35,8 @@ def test_overlaps_are_exact_across_tiles(spark, monkeypatch):
     monkeypatch.setattr(overlap, "TILE_SIZE", 16)
     sets = random_sets(1)
     expected = [(a, b, len(sets[a] & sets[b])) for a, b in combinations(sets, 2) if sets[a] & sets[b]]
-    assert tuples(overlap.overlaps(overlap.with_sizes(memberships(spark, sets))), "owner", "other", "shared") == expected
+    found = overlap.overlaps(overlap.with_sizes(memberships(spark, sets)))
+    assert tuples(found, "owner", "other", "shared") == expected
 
 
 @pytest.mark.parametrize("limit", [1, 5])
@@ -43,10 +44,13 @@ def test_most_similar_is_exact(spark, limit):
     sets = random_sets(limit)
     expected = []
     for owner, items in sets.items():
-        scores = [(-len(items & theirs) / len(items | theirs), -len(items & theirs), other) for other, theirs in sets.items()]
+        scores = [
+            (-len(items & theirs) / len(items | theirs), -len(items & theirs), other) for other, theirs in sets.items()
+        ]
         closest = [(other, -shared) for _, shared, other in sorted(scores) if shared and other != owner]
         expected += [(owner, position, *pair) for position, pair in enumerate(closest[:limit], 1)]
-    assert tuples(overlap.most_similar(memberships(spark, sets), limit), "owner", "position", "other", "shared") == expected
+    found = overlap.most_similar(memberships(spark, sets), limit)
+    assert tuples(found, "owner", "position", "other", "shared") == expected
 
 
 def test_holders_of_a_hot_item_do_not_all_meet(spark):
@@ -76,7 +80,9 @@ def centrality_by_linear_algebra(data_dir: str) -> list[dict]:
     together = Counter(pair for words in titles.values() for pair in permutations(words, 2))
     words = sorted({word for word, _ in together})
     weights = np.array([[together[word, other] for other in words] for word in words])
-    scores = np.linalg.solve(np.eye(len(words)) - 0.85 * weights / weights.sum(0), np.full(len(words), 0.15 / len(words)))
+    scores = np.linalg.solve(
+        np.eye(len(words)) - 0.85 * weights / weights.sum(0), np.full(len(words), 0.15 / len(words))
+    )
     return [
         {"word": word, "neighbours": int((row > 0).sum()), "strength": int(row.sum()), "score": float(score)}
         for word, row, score in zip(words, weights, scores)

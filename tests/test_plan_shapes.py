@@ -44,9 +44,10 @@ def test_scans_read_only_the_needed_columns(spark, sample_dir, plan_of, name, co
     assert set(re.findall(r"(\w+)#", ",".join(scans))) == columns
 
 
-@pytest.mark.parametrize("name", ["summary_stats", "video_ranks", "content_recommendations", "engagement_outlier"])
-def test_branches_share_one_scan(spark, sample_dir, plan_of, name):
-    assert plan_of(JOBS[name](spark, sample_dir), run=True).count("FileScan") == 1
+@pytest.mark.parametrize("name", ["summary_stats", "video_ranks", "engagement_outlier", "rank_movers"])
+def test_branches_share_the_shuffle_that_drops_copies(spark, sample_dir, plan_of, name):
+    shuffles = re.findall(r"- Exchange hashpartitioning\((.*)", plan_of(JOBS[name](spark, sample_dir), run=True))
+    assert sum("report_date" in keys and "video_id" in keys for keys in shuffles) == 1
 
 
 def test_bodies_are_parsed_once_and_cut_before_the_shuffle(spark, sample_dir, plan_of):
@@ -61,5 +62,7 @@ def test_a_hot_key_is_split_even_against_a_table_grouped_by_that_key(spark, plan
     session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "20k")
     session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "20k")
     session.conf.set("spark.sql.shuffle.partitions", 40)
-    rows = session.range(0, 90_000, numPartitions=8).selectExpr("IF(id % 3 = 0, 0, id) AS key", "xxhash64(id) AS payload")
+    rows = session.range(0, 90_000, numPartitions=8).selectExpr(
+        "IF(id % 3 = 0, 0, id) AS key", "xxhash64(id) AS payload"
+    )
     assert "skew=true" in plan_of(lookup(rows, rows.groupBy("key").count(), ["key"]), run=True)

@@ -8,7 +8,18 @@ from pyspark.errors import StreamingQueryException
 
 from reelpulse.streaming.by_day import ContinuousCollection, DailyRefresh, WordWindows
 from reelpulse.streaming.by_key import FetchHealth, LatestDetails, ListingSpells, ViewMilestones
-from tests.support import assert_same_rows, by_plain_sql, day, land, response, search, snapshot, stored_files, tuples, video
+from tests.support import (
+    assert_same_rows,
+    by_plain_sql,
+    day,
+    land,
+    response,
+    search,
+    snapshot,
+    stored_files,
+    tuples,
+    video,
+)
 
 STATEMENTS = {
     DailyRefresh: "insights_figures",
@@ -55,7 +66,8 @@ def test_a_late_row_refreshes_only_its_own_day(spark, tmp_path):
 
 def test_a_later_search_can_empty_a_day(spark, tmp_path):
     job = ContinuousCollection(spark, tmp_path)
-    assert catch_up(job, tmp_path, search_responses=[search(1, 1, ["a"])], video_responses=[response(1, [video("a")])]).count() == 1
+    found = {"search_responses": [search(1, 1, ["a"])], "video_responses": [response(1, [video("a")])]}
+    assert catch_up(job, tmp_path, **found).count() == 1
     assert catch_up(job, tmp_path, search_responses=[search(2, 1, [])]).isEmpty()
 
 
@@ -67,7 +79,9 @@ def test_a_late_row_joins_two_spells(spark, tmp_path):
 
 def test_a_running_stream_withdraws_an_alert(spark, tmp_path):
     job = ViewMilestones(spark, tmp_path)
-    landing = land(tmp_path / "landing", video_snapshots=[snapshot("a", 2, view_count=999), snapshot("a", 3, view_count=1000)])
+    landing = land(
+        tmp_path / "landing", video_snapshots=[snapshot("a", 2, view_count=999), snapshot("a", 3, view_count=1000)]
+    )
     query = job.start(landing, every="1 second", max_files=1)
     try:
         query.processAllAvailable()
