@@ -153,9 +153,12 @@ def request_batches(ids: DataFrame, size: int = IDS_PER_CALL) -> DataFrame:
     )
 
 
-def funnel(parsed: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """Per day, how many searches, hits, videos and channels are left after each step of collection."""
-    searches = parsed.groupBy(*DAY).agg(F.expr("count(DISTINCT keyword_ord) AS searches"))
+def funnel(calls: DataFrame, parsed: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """Per day, how many searches, hits, videos and channels are left after each step of collection.
+
+    The searches are counted on the unparsed ``calls``, which spares reading the bodies for it.
+    """
+    searches = calls.groupBy(*DAY).agg(F.expr("count(DISTINCT keyword_ord) AS searches"))
     hits = search_hits(parsed, settings)
     hit_counts = hits.groupBy(*DAY).agg(*exprs("count(DISTINCT keyword_ord) AS searches_with_hits", "count(*) AS hits"))
     found = hits.select(*_VIDEO).distinct().join(with_age(video_details(parsed), settings), _VIDEO, "left")
@@ -173,7 +176,10 @@ def funnel(parsed: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
 
 
 def audit(parsed: DataFrame) -> DataFrame:
-    """Each response once, with its verdict, its number of entries and of copies, and the entries lacking an id."""
+    """Each response once, with its verdict, its number of entries and of copies, and the entries lacking an id.
+
+    An unusable response keeps its ``body``, so that it can be set aside without parsing everything again.
+    """
     ids = "coalesce(search_items.id.videoId, video_items.id, channel_items.id, array())"
     counted = parsed.selectExpr(
         "source",
@@ -182,6 +188,8 @@ def audit(parsed: DataFrame) -> DataFrame:
         "verdict",
         f"size({ids}) AS item_count",
         f"size(filter({ids}, id -> id IS NULL OR id = '')) AS items_without_id",
+        "http_status",
+        f"IF({UNUSABLE}, body, NULL) AS body",
     )
     return counted.groupBy(*counted.columns).agg(F.expr("count(*) AS copies"))
 

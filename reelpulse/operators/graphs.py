@@ -11,6 +11,8 @@ from reelpulse.functions.expressions import exprs
 from reelpulse.operators.joins import lookup, stack
 from reelpulse.sources.workspace import cached, checkpoint, measured_checkpoint
 
+STEPS_BY_ID = 2
+
 # A node's edges are split into shards of about this much weight, so that a hub is spread over tasks.
 SHARD_WEIGHT = 100_000
 MAX_SHARDS = 1024
@@ -21,14 +23,13 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     This is randomised contraction (Bögeholz, Brand and Todor, "In-database connected component
     analysis", 2020). Each node merges into the neighbour of least hash, with a new hash every time.
-    A constant share of the nodes vanishes per step even on a chain, and the steps go on until no edge is left.
+    A constant share of the nodes vanishes per step even on a chain, and the steps go on until no edge
+    is left. The first steps go by least id instead, which folds stars and cliques at once.
     """
     merges = []
     edges, remaining = _simple_edges(links)
     while remaining:
-        seed = len(merges)
-        nearest = f"least(min(struct(xxhash64({seed}, other), other)), struct(xxhash64({seed}, node), node AS other))"
-        leaders = checkpoint(edges.groupBy("node").agg(F.expr(f"{nearest}.other AS leader")))
+        leaders = checkpoint(_leaders(edges, step=len(merges)))
         merges.append(leaders)
         edges, remaining = _simple_edges(_merge_end(_merge_end(edges.where("node < other"), leaders), leaders))
 
@@ -91,6 +92,16 @@ def _simple_edges(links: DataFrame) -> tuple[DataFrame, int]:
     return edges, measures["edges"]
 
 
+def _leaders(edges: DataFrame, step: int) -> DataFrame:
+    """Each node's choice among itself and its neighbours."""
+
+    def priority(node: str) -> str:
+        draw = f"xxhash64({step}, {node})" if step >= STEPS_BY_ID else "0"
+        return f"struct({draw} AS draw, {node} AS id)"
+
+    return edges.groupBy("node").agg(F.expr(f"least(min({priority('other')}), {priority('node')}).id AS leader"))
+
+
 def _merge_end(edges: DataFrame, leaders: DataFrame) -> DataFrame:
     """Replace one end of every edge by its leader, and turn the edge around."""
     return lookup(edges, leaders, ["node"]).selectExpr("other AS node", "leader AS other")

@@ -19,6 +19,11 @@ def repair(raw: DataFrame) -> DataFrame:
     return raw.selectExpr(*(f"{repairs[name]} AS {name}" if name in repairs else name for name in raw.columns))
 
 
+def with_tutorial_flag(videos: DataFrame) -> DataFrame:
+    """Add ``is_tutorial``, by the title."""
+    return videos.withColumn("is_tutorial", is_tutorial(F.col("title")))
+
+
 def with_metrics(raw: DataFrame) -> DataFrame:
     """Repair raw rows and add ``engagement_rate``, ``views_per_day`` and ``is_tutorial``.
 
@@ -33,9 +38,9 @@ def with_metrics(raw: DataFrame) -> DataFrame:
             {
                 "engagement_rate": round_exact(F.col("engagement_rate"), 2),
                 "views_per_day": F.expr("try_cast(rint(try_divide(view_count, days_since_published)) AS BIGINT)"),
-                "is_tutorial": is_tutorial(F.col("title")),
             }
         )
+        .transform(with_tutorial_flag)
     )
 
 

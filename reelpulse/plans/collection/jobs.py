@@ -4,10 +4,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelpulse.operators import calls, collection
 from reelpulse.settings import DEFAULTS, Settings
-from reelpulse.sources.outputs import publish_days, report_problems
+from reelpulse.sources.outputs import publish_days
 from reelpulse.sources.raw_csv import publish_csv
-from reelpulse.sources.responses import all_calls, parse_responses, read_parsed, read_responses, unusable_responses
-from reelpulse.sources.workspace import output_folder, staged
+from reelpulse.sources.responses import (
+    all_calls,
+    parse_responses,
+    read_parsed,
+    read_responses,
+    staged_responses,
+    unusable_responses,
+)
+from reelpulse.sources.workspace import checkpoint, output_folder, staged
 
 
 def collect_raw_videos(
@@ -20,8 +27,7 @@ def collect_raw_videos(
     """
     output = output_folder(spark, output_dir)
     responses = read_responses(spark, data_dir)
-    with staged(parse_responses(responses).drop("body")) as parsed:
-        report_problems(unusable_responses(parsed), f"{output}/skipped_responses", "failed or malformed responses")
+    with staged_responses(responses, output) as parsed:
         stored = publish_csv(collection.raw_videos(parsed, settings), f"{output}/raw_videos", all_calls(responses))
     # The raw table has no nulls, so an empty CSV field stands for empty text.
     return stored.fillna("")
@@ -73,15 +79,16 @@ def video_age_lookback(spark: SparkSession, data_dir: str, settings: Settings =
 def response_audit(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Validate every landed response, and set the unusable ones aside, unchanged, in ``response_quarantine``."""
     responses = read_responses(spark, data_dir)
-    parsed = parse_responses(responses)
+    audited = checkpoint(collection.audit(parse_responses(responses)))
     quarantine = f"{output_folder(spark, output_dir)}/response_quarantine"
-    publish_days(unusable_responses(parsed, "http_status", "body"), quarantine, all_calls(responses))
-    return collection.audit(parsed)
+    publish_days(unusable_responses(audited, "http_status", "body"), quarantine, all_calls(responses))
+    return audited.drop("http_status", "body")
 
 
 def collection_funnel(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Show how many hits, videos and channels each day has left after every step of collection."""
-    return collection.funnel(read_parsed(spark, data_dir), settings)
+    responses = read_responses(spark, data_dir)
+    return collection.funnel(all_calls(responses), parse_responses(responses), settings)
 
 
 def quota_usage(spark: SparkSession, data_dir: str) -> DataFrame:

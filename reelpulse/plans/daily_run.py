@@ -2,9 +2,7 @@
 
 import logging
 import zlib
-from collections.abc import Callable, Collection, Iterator, Mapping
-from contextlib import AbstractContextManager, contextmanager
-from dataclasses import dataclass
+from collections.abc import Collection
 from datetime import date
 
 import pyarrow as pa
@@ -12,21 +10,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelpulse.errors import EmptyInputError
-from reelpulse.functions.expressions import exprs
 from reelpulse.operators import collection, metrics, reports
 from reelpulse.operators.insights import insights_documents
 from reelpulse.settings import DAY, DEFAULTS, Settings
-from reelpulse.sources import files, schemas
-from reelpulse.sources.outputs import JSON, DatedTable, days_of, publish, report_problems
-from reelpulse.sources.responses import Responses, all_calls, parse_responses, read_responses, unusable_responses
-from reelpulse.sources.workspace import output_folder, staged
+from reelpulse.sources import schemas
+from reelpulse.sources.outputs import JSON, DatedTable, publish
+from reelpulse.sources.progress import Progress
+from reelpulse.sources.responses import Responses, all_calls, read_responses, staged_responses
+from reelpulse.sources.workspace import output_folder
 
 log = logging.getLogger(__name__)
 
-# Each day of a run, with a fingerprint of everything its outputs depend on.
-Versions = Mapping[date, str]
-Builder = Callable[[list[date]], AbstractContextManager[DataFrame]]
-
 
 def daily_report_run(
     spark: SparkSession,
@@ -44,77 +38,35 @@ def daily_report_run(
     """
     output = output_folder(spark, output_dir)
     responses = read_responses(spark, data_dir)
-    versions = _input_versions(responses, dates, settings)
-    if not versions:
+    progress = Progress(_input_versions(responses, dates, settings), redo)
+    if not progress.versions:
         raise EmptyInputError(f"No responses have landed in {data_dir}.")
 
-    raw = Stage(DatedTable(spark, f"{output}/raw", schemas.RAW_TABLE), versions, redo)
-    analyzed = Stage(DatedTable(spark, f"{output}/analyzed", schemas.ANALYZED_TABLE), versions, redo)
-    insights = Stage(DatedTable(spark, f"{output}/insights", schemas.INSIGHTS_TABLE, JSON), versions, redo)
-    series = Stage(DatedTable(spark, f"{output}/chart_series", schemas.SERIES_TABLE), versions, redo)
-
-    raw.run(lambda days: _collected(responses, days, output, settings))
-    _report_status(spark, versions, raw.filled_days(), f"{output}/run_status")
-    analyzed.follow(raw, lambda rows: metrics.analyzed_table(metrics.with_metrics(rows)))
-    insights.follow(analyzed, lambda rows: insights_documents(metrics.with_metrics(rows), DAY, settings))
-    series.follow(insights, lambda documents: reports.chart_series(documents, DAY))
-    return series.table.read(series.filled_days())
-
-
-@dataclass(frozen=True)
-class Stage:
-    """One dated output of the run.
-
-    A finished day has a marker file in its own folder, named for the version of the input. The marker
-    is written last and goes when the folder is replaced, so it never vouches for other data.
-    """
-
-    table: DatedTable
-    versions: Versions
-    redo: bool
-
-    def filled_days(self) -> list[date]:
-        """The days that are finished and have rows."""
-        return [day for day in self.versions if self._is(day, "filled")]
-
-    def run(self, build: Builder) -> None:
-        """Build and store the days that are not finished yet."""
-        pending = [day for day in self.versions if self.redo or not (self._is(day, "filled") or self._is(day, "empty"))]
-        log.info("%s: %d of %d days to do", self.table.path, len(pending), len(self.versions))
-        if pending:
-            with build(pending) as rows:
-                written = self.table.replace_days(rows, covering=pending)
-            for day in pending:
-                files.touch(self.table.spark, self._marker(day, "filled" if day in written else "empty"))
-
-    def follow(self, source: "Stage", transform: Callable[[DataFrame], DataFrame]) -> None:
-        """Run on the output of an earlier stage, after checking that it still has rows for each day it filled."""
-
-        @contextmanager
-        def build(pending: list[date]) -> Iterator[DataFrame]:
-            expected = set(source.filled_days()).intersection(pending)
-            rows = source.table.read(expected)
-            if lost := expected.difference(days_of(rows)):
-                raise EmptyInputError(f"{source.table.folder(min(lost))} has lost its rows; run that day with redo.")
-            yield transform(rows)
-
-        self.run(build)
-
-    def _marker(self, day: date, state: str) -> str:
-        return f"{self.table.folder(day)}/_{state}-{self.versions[day]}"
-
-    def _is(self, day: date, state: str) -> bool:
-        return files.exists(self.table.spark, self._marker(day, state))
-
-
-def _input_versions(responses: Responses, dates: Collection[date] | None, settings: Settings) -> Versions:
+    raw = DatedTable(spark, f"{output}/raw", schemas.RAW_TABLE)
+    analyzed = DatedTable(spark, f"{output}/analyzed", schemas.ANALYZED_TABLE)
+    insights = DatedTable(spark, f"{output}/insights", schemas.INSIGHTS_TABLE, JSON)
+    series = DatedTable(spark, f"{output}/chart_series", schemas.SERIES_TABLE)
+
+    if days := progress.pending(raw):
+        with staged_responses(_of_days(responses, days), output) as parsed:
+            progress.store(raw, collection.raw_videos(parsed, settings), days)
+    _report_status(spark, progress.versions, progress.filled(raw), f"{output}/run_status")
+
+    stages = [
+        (raw, analyzed, lambda rows: metrics.analyzed_table(metrics.with_metrics(rows))),
+        (analyzed, insights, lambda rows: insights_documents(metrics.with_tutorial_flag(rows), DAY, settings)),
+        (insights, series, lambda documents: reports.chart_series(documents, DAY)),
+    ]
+    for source, target, build in stages:
+        if days := progress.pending(target):
+            progress.store(target, build(progress.read(source, days)), days)
+    return series.read(progress.filled(series))
+
+
+def _input_versions(responses: Responses, dates: Collection[date] | None, settings: Settings) -> dict[date, str]:
+    """Each day of the run, with a fingerprint of its responses' ids and of the settings."""
     calls = all_calls(responses if dates is None else _of_days(responses, dates))
-    landed = (
-        calls.select("report_date", "source", "response_id")
-        .distinct()
-        .groupBy(*DAY)
-        .agg(*exprs("hex(bit_xor(xxhash64(source, response_id))) AS calls"))
-    )
+    landed = calls.groupBy(*DAY).agg(F.expr("hex(bit_xor(DISTINCT xxhash64(source, response_id)))"))
     fingerprints = dict(landed.collect())
     tuning = zlib.crc32(repr(settings).encode())
     return {day: f"{fingerprints.get(day, 0)}-{tuning:X}" for day in sorted(fingerprints if dates is None else dates)}
@@ -124,15 +76,8 @@ def _of_days(responses: Responses, days: Collection[date]) -> Responses:
     return {source: rows.where(F.col("report_date").isin(list(days))) for source, rows in responses.items()}
 
 
-@contextmanager
-def _collected(responses: Responses, days: list[date], output: str, settings: Settings) -> Iterator[DataFrame]:
-    with staged(parse_responses(_of_days(responses, days)).drop("body")) as parsed:
-        report_problems(unusable_responses(parsed), f"{output}/skipped_responses", "failed or malformed responses")
-        yield collection.raw_videos(parsed, settings)
-
-
-def _report_status(spark: SparkSession, days: Collection[date], collected: Collection[date], path: str) -> None:
+def _report_status(spark: SparkSession, days: Collection[date], collected: set[date], path: str) -> None:
     statuses = {day: "ok" if day in collected else "failed" for day in days}
-    for day in statuses.keys() - set(collected):
+    for day in sorted(statuses.keys() - collected):
         log.error("The report for %s failed: no video was collected.", day)
     publish(spark.createDataFrame(pa.table({"report_date": list(statuses), "status": list(statuses.values())})), path)

@@ -1,8 +1,8 @@
 SELECT niche, report_date, section, position, name AS headline,
        CASE section
            WHEN 'views' THEN format('{} · {} views · {}', channel, amount_text, age_label)
-           WHEN 'engagement' THEN format('{} · {} engagement · {} views · {}', channel, rate_text, amount_text, age_label
-                          WHEN 'engagement' THEN format('{} · {} engagement · {} views · {}', channel, rate_text, amount_text, age_label)
+           WHEN 'engagement'
+               THEN format('{} · {} engagement · {} views · {}', channel, rate_text, amount_text, age_label)
            WHEN 'channels' THEN format('{} · {} videos · {}', amount_text, videos, rate_label) END AS detail,
        IF(section IN ('views', 'engagement'), concat('https://video.example/watch?v=', entry ->> 'video_id'), NULL)
            AS link

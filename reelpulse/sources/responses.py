@@ -1,14 +1,17 @@
 """Landed answers of the video service: searches, video details and channel counts."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelpulse.functions.json_text import json_object
+from reelpulse.sources.outputs import report_problems
 from reelpulse.sources.schemas import RESPONSE_ITEMS
 from reelpulse.sources.tables import read_table
+from reelpulse.sources.workspace import staged
 
 SOURCES = tuple(RESPONSE_ITEMS)
 UNUSABLE = "verdict IN ('no_answer', 'failed', 'malformed')"
@@ -51,6 +54,14 @@ def unusable_responses(parsed: DataFrame, *columns: str) -> DataFrame:
     return parsed.where(UNUSABLE).select("source", "response_id", "report_date", "verdict", *columns).distinct()
 
 
+@contextmanager
+def staged_responses(responses: Responses, output: str) -> Iterator[DataFrame]:
+    """The responses parsed once for all steps of a job. The unusable ones are listed in ``skipped_responses``."""
+    with staged(parse_responses(responses).drop("body")) as parsed:
+        report_problems(unusable_responses(parsed), f"{output}/skipped_responses", "failed or malformed responses")
+        yield parsed
+
+
 def _parse(rows: DataFrame, source: str) -> DataFrame:
     answer = json_object(F.expr("IF(http_status = 200, body, NULL)"), f"items ARRAY<{RESPONSE_ITEMS[source]}>")
     verdict = """CASE WHEN http_status IS NULL THEN 'no_answer'
