@@ -8,22 +8,34 @@ from pyspark.sql import functions as F
 
 from reelpulse.settings import STOP_WORDS, TUTORIAL_MARKERS
 
+# Unicode white space, as a pattern and as the characters themselves.
 SPACE = r"\p{IsWhite_Space}"
+_SPACES = (
+    "\t\n\v\f\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
 
-# The look-behind keeps the search linear in a text with long inner runs of white space.
-_TRAILING_SPACE = rf"(?<!{SPACE}){SPACE}++\z"
 # Matches each whole run of letters, numbers and underscores, and captures it if it is a word.
 _RUN = r"([a-z]{3,}+)(?![\p{L}\p{N}_])|[\p{L}\p{N}_]++"
 
 
-def words_of(text: Column | str, stop_words: Sequence[str] = STOP_WORDS) -> Column:
-    """A text's meaningful words in order, repeats included.
+def word_candidates(text: Column | str) -> Column:
+    """One entry per run of letters, numbers and underscores: the run if it can be a word, else empty text.
 
-    A word is three or more letters a-z, after lower-casing, that touch no other letter, number
-    or underscore of any script. ``Bot-4`` gives ``bot``; ``bot4`` and ``café`` give nothing.
+    A word is a whole run of three or more letters a-z, after lower-casing. ``Bot-4`` gives ``bot``;
+    ``bot4`` and ``café`` give nothing.
     """
-    found = F.regexp_extract_all(F.lower(text), F.lit(_RUN), 1)
-    return F.filter(found, lambda word: ~word.isin("", *stop_words))
+    return F.regexp_extract_all(F.lower(text), F.lit(_RUN), 1)
+
+
+def is_meaningful(candidate: Column, stop_words: Sequence[str] = STOP_WORDS) -> Column:
+    """Whether an entry of :func:`word_candidates` is a word other than a stop word."""
+    return ~candidate.isin("", *stop_words)
+
+
+def words_of(text: Column | str, stop_words: Sequence[str] = STOP_WORDS) -> Column:
+    """A text's meaningful words in order, repeats included."""
+    return F.filter(word_candidates(text), lambda candidate: is_meaningful(candidate, stop_words))
 
 
 def word_set(text: Column | str, stop_words: Sequence[str] = STOP_WORDS) -> Column:
@@ -37,15 +49,15 @@ def is_tutorial(title: Column, markers: Sequence[str] = TUTORIAL_MARKERS) -> Col
 
 
 def strip(text: Column) -> Column:
-    """The text without outer Unicode white space; Spark's ``trim`` removes plain spaces only."""
-    return F.regexp_replace(text, rf"\A{SPACE}++|{_TRAILING_SPACE}", "")
+    """The text without outer Unicode white space."""
+    return F.btrim(text, F.lit(_SPACES))
 
 
 def shorten(text: Column, width: int, *, tidy: bool = False) -> Column:
     """Cut a text of over ``width`` code points and add an ellipsis; ``tidy`` drops white space before it."""
     head = F.substring(text, 1, width)
     if tidy:
-        head = F.regexp_replace(head, _TRAILING_SPACE, "")
+        head = F.rtrim(head, F.lit(_SPACES))
     return F.when(F.length(text) > width, F.concat(head, F.lit("…"))).otherwise(text)
 
 

@@ -29,7 +29,10 @@ def timelines(snapshots: DataFrame, *columns: str) -> DataFrame:
 
 
 def run_calendar(snapshots: DataFrame) -> DataFrame:
-    """The days that have rows, numbered as ``run`` from 0, each with its ``previous_date`` and ``next_date``."""
+    """The days that have rows, numbered as ``run`` from 0, each with its ``previous_date`` and ``next_date``.
+
+    With one row per day it is always small enough to broadcast.
+    """
     days = snapshots.select("report_date").distinct().agg(F.expr("sort_array(collect_list(report_date)) AS days"))
     return days.selectExpr("days", "posexplode(days) AS (run, report_date)").selectExpr(
         "report_date", "run", "get(days, run - 1) AS previous_date", "get(days, run + 1) AS next_date"

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelpulse.functions.expressions import exprs
-from reelpulse.operators.joins import lookup
+from reelpulse.operators.joins import few_per_group, lookup
 from reelpulse.operators.metrics import daily_videos
 from reelpulse.operators.ordering import with_ranks
 from reelpulse.settings import DAY
@@ -41,7 +41,7 @@ def compare_niches(videos: DataFrame) -> DataFrame:
         )
     )
     days = niches.groupBy(*DAY).agg(F.expr("sum(total_views) AS day_views"))
-    return lookup(with_ranks(niches, DAY, niche_rank="total_views"), F.broadcast(days), DAY).selectExpr(
+    return lookup(with_ranks(niches, DAY, niche_rank="total_views"), few_per_group(days, DAY), DAY).selectExpr(
         "report_date",
         "niche",
         "video_count",

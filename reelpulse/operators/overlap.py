@@ -7,13 +7,16 @@ gathered into one row, and owners meet only through items they share.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelpulse.operators.joins import lookup, stack
+from reelpulse.operators.joins import lookup
 from reelpulse.operators.ordering import top_per_group
 from reelpulse.sources.workspace import checkpoint
 
 # The holders of one item are dealt into tiles of about this many, each joined in a task of its own.
 TILE_SIZE = 256
 
+# Up to this many holders of an item simply meet; it is cheaper than finding stand-ins among so few.
+CROWD_SIZE = 64
+
 # How many of its commonest items an owner compares when it looks for owners that can stand in for it.
 STAND_IN_DEPTH = 12
 
@@ -55,7 +58,8 @@ def contending_pairs(sized: DataFrame, keep: int) -> DataFrame:
     next at most twice as many, and rare items have few holders anyway. Nothing is lost: the items
     on which a partner was stood in for are looked up afterwards, so every count is exact.
     """
-    common = top_per_group(sized.where(f"holders > {keep}"), ["owner"], "holders DESC, item", STAND_IN_DEPTH)
+    crowded = sized.where(f"holders > {CROWD_SIZE}")
+    common = top_per_group(crowded, ["owner"], "holders DESC, item", STAND_IN_DEPTH)
     kinds = common.withColumn("kind", F.expr("collect_list(item) OVER (PARTITION BY owner ORDER BY position)"))
     stand_ins = top_per_group(kinds, ["kind"], "size, owner", keep)
     passed_over = checkpoint(lookup(kinds, stand_ins, ["owner", "item"], "anti").select("owner", "item"))
@@ -63,10 +67,9 @@ def contending_pairs(sized: DataFrame, keep: int) -> DataFrame:
     shared = sized.where("holders > 1")
     partners = shared.join(passed_over, ["owner", "item"], "anti")
     met = _meet(shared, partners).where("owner != other").groupBy(*_PAIR).agg(F.expr("count(*) AS shared"))
-    unmet = lookup(met, passed_over.withColumnRenamed("owner", "other"), ["other"])
-    also_shared = lookup(unmet, shared.select("owner", "item"), ["owner", "item"], "semi")
-    tallies = stack(met, also_shared.withColumn("shared", F.lit(1)))
-    return with_jaccard(tallies.groupBy(*_PAIR).agg(F.expr("sum(shared) AS shared")))
+    unmet = lookup(met, passed_over.withColumnRenamed("owner", "other"), ["other"], "left")
+    checked = lookup(unmet, crowded.selectExpr("owner", "item", "true AS held"), ["owner", "item"], "left")
+    return with_jaccard(checked.groupBy(*_PAIR).agg(F.expr("max(shared) + count(held) AS shared")))
 
 
 def most_similar(memberships: DataFrame, limit: int) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from reelpulse.functions.expressions import exprs
 from reelpulse.functions.numbers import rounded_mean_rate, whole_mean
-from reelpulse.functions.text import words_of
+from reelpulse.functions.text import is_meaningful, word_candidates, words_of
 from reelpulse.operators.joins import few_per_group, lookup, side_by_side
 from reelpulse.operators.ordering import quantile, top_per_group
 from reelpulse.settings import DAY, DEFAULTS, RECENCY_DAYS, Settings
@@ -57,6 +57,12 @@ def title_words(videos: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     return words.selectExpr("* EXCEPT (title, place, word)", "place + 1 AS position", "word")
 
 
+def word_mentions(videos: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """Like :func:`title_words` for counting. A word's ``place`` may leave gaps, which keeps it in generated code."""
+    runs = videos.select("*", F.posexplode(word_candidates("title")).alias("place", "word"))
+    return runs.where(is_meaningful(F.col("word"), settings.stop_words))
+
+
 def trending_keywords(videos: DataFrame, by: Sequence[str] = DAY, settings: Settings = DEFAULTS) -> DataFrame:
     """The most frequent title words. Of equally frequent ones, that met first in the most viewed title leads.
 
@@ -64,15 +70,15 @@ def trending_keywords(videos: DataFrame, by: Sequence[str] = DAY, settings: Sett
     it. So words are counted with their greatest views only, and what still ties is settled by
     reading again just the titles that have the views of a leading word.
     """
-    words = title_words(videos, settings)
+    words = word_mentions(videos, settings)
     counts = words.groupBy(*by, "word").agg(*exprs("count(*) AS count", "max(view_count) AS views"))
     leading = top_per_group(counts, by, "count DESC, views DESC", settings.top_keywords)
     leading_views = few_per_group(leading.selectExpr(*by, "views AS view_count"), by)
     deciding = lookup(videos, leading_views, [*by, "view_count"], "semi")
     first_met = (
-        title_words(deciding, settings)
+        word_mentions(deciding, settings)
         .groupBy(*by, "word")
-        .agg(F.expr(f"min(struct({MOST_VIEWED_FIELDS}, position)) AS first_met"))
+        .agg(F.expr(f"min(struct({MOST_VIEWED_FIELDS}, place)) AS first_met"))
     )
     ranked = counts.join(first_met, [*by, "word"], "left")
     top = top_per_group(ranked, by, "count DESC, views DESC, first_met, word", settings.top_keywords)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from reelpulse.functions.expressions import exprs
 from reelpulse.functions.text import word_set
 from reelpulse.operators.graphs import both_ways, pagerank
-from reelpulse.operators.joins import lookup, side_by_side, stack
+from reelpulse.operators.joins import few_per_group, lookup, side_by_side, stack
 from reelpulse.operators.ordering import median, top_per_group
 from reelpulse.operators.overlap import overlaps
 from reelpulse.operators.recommendations import LEAST_BASE_RATE
@@ -39,7 +39,7 @@ def rising_keywords(
     # Twenty-six decimals tell any two such fractions apart, which doubles stop doing in the tens of millions.
     ratio = "CAST(recent_videos AS DECIMAL(25, 13)) / CAST(older_videos + 1 AS DECIMAL(12, 0))"
     top = top_per_group(words, DAY, f"{ratio} DESC, recent_videos DESC, word", settings.top_keywords)
-    return lookup(top, F.broadcast(days), DAY).selectExpr(
+    return lookup(top, few_per_group(days, DAY), DAY).selectExpr(
         "report_date",
         "position",
         "word",
@@ -99,14 +99,13 @@ def word_pairs(videos: DataFrame, settings: Settings = DEFAULTS, min_videos: int
 def word_centrality(videos: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Each word's PageRank in the graph that links words by the number of titles they share.
 
-    Most of a vocabulary occurs in one title only. Those words of a title have the same neighbours and
-    the same score, so they are ranked as one node that stands for all of them. That is exact,
-    and a very long title of such words costs no more than its length.
+    Most of a vocabulary occurs in only one or two titles. Such words have the same neighbours and the
+    same score if their titles are the same, so they are ranked as one node that stands for all of
+    them. That is exact, and a very long title of rare words costs no more than its length.
     """
     mentions = _mentions(checkpoint(word_sets(videos, settings))).where("holders > 1")
-    words = checkpoint(
-        mentions.groupBy(F.expr("owner AS word")).agg(F.expr("IF(count(*) = 1, concat('#', min(item)), word) AS node"))
-    )
+    node = F.expr("IF(count(*) <= 2, to_json(array(min(item), max(item))), word) AS node")
+    words = checkpoint(mentions.groupBy(F.expr("owner AS word")).agg(node))
     nodes = words.groupBy("node").agg(F.expr("count(*) AS size"))
     members = lookup(mentions.withColumnRenamed("owner", "word"), words, ["word"]).drop("word").distinct()
     members = checkpoint(lookup(members, nodes, ["node"]).withColumnRenamed("node", "owner"))
@@ -114,8 +113,11 @@ def word_centrality(videos: DataFrame, settings: Settings = DEFAULTS) -> DataFra
     between = overlaps(members, weight="videos").selectExpr(
         "owner AS node", "other", "size * other_size AS pairs", "shared AS videos"
     )
-    within = members.where("size > 1").selectExpr(
-        "owner AS node", "owner AS other", "size * (size - 1) AS pairs", "videos"
+    within = (
+        members.where("size > 1")
+        .groupBy("owner", "size")
+        .agg(F.expr("sum(videos) AS videos"))
+        .selectExpr("owner AS node", "owner AS other", "size * (size - 1) AS pairs", "videos")
     )
     edges = checkpoint(stack(both_ways(between), within).withColumn("weight", F.expr("pairs * videos")))
     degrees = edges.groupBy("node").agg(*exprs("sum(pairs) AS pairs", "sum(weight) AS strength"))

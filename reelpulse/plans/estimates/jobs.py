@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelpulse.operators import estimates
 from reelpulse.operators.metrics import daily_videos
-from reelpulse.plans.analysis.jobs import title_words
+from reelpulse.operators.trends import word_mentions
 from reelpulse.settings import DEFAULTS, Settings
 from reelpulse.sources.outputs import DatedTable
 from reelpulse.sources.tables import read_snapshots
@@ -19,7 +19,8 @@ def approx_summary_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_frequent_words(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Find each day's dominant title words without keeping a count for the whole vocabulary."""
-    return estimates.frequent_words(title_words(spark, data_dir, settings))
+    videos = daily_videos(read_snapshots(spark, data_dir), "title")
+    return estimates.frequent_words(word_mentions(videos, settings))
 
 
 def approx_rolling_reach(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

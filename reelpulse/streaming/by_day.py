@@ -102,7 +102,7 @@ class WordWindows(JournalJob):
         days, snapshots = self.record(batch)
         if not days:
             return
-        words = trends.title_words(metrics.without_copies(snapshots, "title"), self.settings)
+        words = trends.word_mentions(metrics.without_copies(snapshots, "title"), self.settings)
         self.daily_counts.replace_days(words.groupBy(*DAY, "word").agg(F.expr("count(*) AS mentions")))
 
         offsets = [timedelta(offset) for offset in range(self.window_days)]

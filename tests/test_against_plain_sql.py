@@ -1,5 +1,7 @@
 """Every job that has a plain SQL statement gives exactly that statement's rows."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from reelpulse import plain_sql
@@ -26,11 +28,20 @@ def check(spark, name, data_dir):
     assert_same_rows(result, by_plain_sql(statement, data_dir), tolerance=1e-9 if name in INEXACT else 0.0)
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_sample_tables(spark, sample_dir, name):
-    check(spark, name, sample_dir)
+@pytest.fixture(scope="module")
+def comparisons(request, spark, sample_dir, odd_dir):
+    """The selected comparisons, started side by side: on tables this small one job leaves most cores idle."""
+    folders = {"sample": sample_dir, "odd": odd_dir}
+    selected = [item for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    yield {
+        item: pool.submit(check, spark, item.callspec.params["name"], folders[item.callspec.params["tables"]])
+        for item in selected
+    }
+    pool.shutdown(cancel_futures=True)
 
 
+@pytest.mark.parametrize("tables", ["sample", "odd"])
 @pytest.mark.parametrize("name", STATED)
-def test_odd_tables(spark, odd_dir, name):
-    check(spark, name, odd_dir)
+def test_job_gives_the_rows_of_its_statement(request, comparisons, name, tables):
+    comparisons[request.node].result()

@@ -5,7 +5,7 @@ from datetime import timedelta
 
 import pytest
 
-from reelpulse.operators.estimates import reach_between
+from reelpulse.operators.estimates import frequent_words, reach_between
 from reelpulse.plans.estimates import jobs
 from tests.support import by_plain_sql, day, land, records, snapshot, tuples
 
@@ -56,6 +56,12 @@ def test_frequent_words(spark, data_dir):
             assert abs(row["estimated_count"] - counts[word]) <= 0.001 * total
 
 
+def test_frequent_words_in_a_vocabulary_far_beyond_the_sketch(spark):
+    word = "CASE WHEN id % 1000 < 5 THEN 'frequent' WHEN id % 1000 < 8 THEN 'too rare' ELSE string(id) END AS word"
+    words = spark.range(0, 1_000_000, numPartitions=16).selectExpr("DATE '2025-06-01' AS report_date", word)
+    assert tuples(frequent_words(words)) == [(day(1), "frequent", pytest.approx(5000, abs=1000), 1_000_000)]
+
+
 def test_rolling_reach(spark, data_dir):
     days = by_day("video_metrics", data_dir)
     estimates = records(jobs.approx_rolling_reach(spark, data_dir))

@@ -39,8 +39,9 @@ def test_overlaps_are_exact_across_tiles(spark, monkeypatch):
     assert tuples(found, "owner", "other", "shared") == expected
 
 
-@pytest.mark.parametrize("limit", [1, 5])
-def test_most_similar_is_exact(spark, limit):
+@pytest.mark.parametrize("limit, crowd", [(1, 1), (5, 1), (5, overlap.CROWD_SIZE)])
+def test_most_similar_is_exact(spark, monkeypatch, limit, crowd):
+    monkeypatch.setattr(overlap, "CROWD_SIZE", crowd)
     sets = random_sets(limit)
     expected = []
     for owner, items in sets.items():
@@ -59,8 +60,9 @@ def test_holders_of_a_hot_item_do_not_all_meet(spark):
     assert overlap.contending_pairs(overlap.with_sizes(rows), keep=6).count() <= owners * (6 + 6 + 1)
 
 
-@pytest.mark.parametrize("tenths", [1, 4])
-def test_clusters_from_stand_ins_equal_those_from_all_pairs(spark, tenths):
+@pytest.mark.parametrize("tenths, crowd", [(1, 1), (4, 1), (6, overlap.CROWD_SIZE)])
+def test_clusters_from_stand_ins_equal_those_from_all_pairs(spark, monkeypatch, tenths, crowd):
+    monkeypatch.setattr(overlap, "CROWD_SIZE", crowd)
     sets = random_sets(tenths)
     links = [(a, b) for a, b in combinations(sets, 2) if 10 * len(sets[a] & sets[b]) >= tenths * len(sets[a] | sets[b])]
     clusters = searches.search_clusters(memberships(spark, sets).toDF("keyword_ord", "video_id"), tenths / 10)
