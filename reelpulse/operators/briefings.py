@@ -74,7 +74,9 @@ def write_briefings(prompts: DataFrame, model: LanguageModel | None) -> DataFram
     def ask(batch: pd.Series) -> pd.DataFrame:
         return pd.DataFrame(map(attempt, batch), columns=["text", "status"])
 
-    answered = prompts.withColumn("answer", ask.asNondeterministic()("prompt"))
+    # Prompts are small but slow to answer, so they are spread by the number of cores instead of by size.
+    spread = prompts.repartition(prompts.sparkSession.sparkContext.defaultParallelism)
+    answered = spread.withColumn("answer", ask.asNondeterministic()("prompt"))
     return answered.selectExpr("* EXCEPT (prompt, answer)", "answer.*")
 
 

@@ -1,8 +1,8 @@
 """Top lists, ranks, running totals and exact quantiles that never sort a whole group in one task.
 
-A window over a day would send all its rows to a single task. Instead, rows are first counted per
-distinct value, and the values are cut into narrow bands. Only the bands' totals, at most a few
-thousand per group, are accumulated in one place; the values within each band are ordered apart.
+A window over a day would send all its rows to a single task. Instead, the values are cut into narrow
+bands. Only the bands' totals, at most a few thousand per group, are accumulated in one place. Within
+a band, rows are counted per distinct value before they are ordered, so a hot value is a single row.
 """
 
 from collections.abc import Sequence
@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelpulse.functions.expressions import exprs
-from reelpulse.operators.joins import few_per_group, lookup
+from reelpulse.operators.joins import few_per_group, lookup, stack
 
 # Bands grow by 1/64 each, so all positive BIGINT values fall into 2,800 of them.
 _VALUE_BAND = "coalesce(floor(signum(value) * log1p(abs(double(value))) * 64), 0)"
@@ -50,14 +50,14 @@ def with_running_total(
     """Add ``running``, the sum of ``amount`` over the group's rows up to and including this ``value``.
 
     ``amounts`` has one row per group and value. Rows are ordered by the SQL formula ``band`` first, so
-    it must never fall as the value rises unless any order will do.
+    it must never fall as the value rises unless any order will do. Each band is summed on its own,
+    led by one extra row that carries the total of the bands before it.
     """
-    group = ", ".join(by)
     banded = amounts.withColumn("band", F.expr(band))
-    within = f"sum(amount) OVER (PARTITION BY {group}, band ORDER BY value {direction} ROWS UNBOUNDED PRECEDING)"
-    starts = _band_starts(banded, by, direction).drop("band_amount")
-    joined = lookup(banded.withColumn("within", F.expr(within)), starts, [*by, "band"])
-    return joined.selectExpr(*amounts.columns, "band_start + within AS running")
+    in_band = f"PARTITION BY {', '.join(by)}, band ORDER BY band_start NULLS LAST, value {direction}"
+    running = F.expr(f"sum(coalesce(band_start, amount)) OVER ({in_band} ROWS UNBOUNDED PRECEDING)")
+    summed = stack(banded, _band_starts(banded, by, direction)).withColumn("running", running)
+    return summed.where("band_start IS NULL").selectExpr(*amounts.columns, "running")
 
 
 def with_row_numbers(rows: DataFrame, by: Sequence[str], key: str) -> DataFrame:

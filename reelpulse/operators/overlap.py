@@ -18,10 +18,15 @@ TILE_SIZE = 256
 CROWD_SIZE = 64
 
 # How many of its commonest items an owner compares when it looks for owners that can stand in for it.
-STAND_IN_DEPTH = 12
+# On any further item it stays a partner itself, so this bounds work per owner and leaves the result alone.
+STAND_IN_DEPTH = 1000
 
 _PAIR = ("owner", "other", "size", "other_size")
 _JACCARD = "shared / (size + other_size - shared)"
+# A 128-bit fingerprint of an owner's items, from its commonest up to the present one.
+_ITEMS_SO_FAR = """array(
+    bit_xor(xxhash64(1, item)) OVER (PARTITION BY owner ORDER BY position),
+    bit_xor(xxhash64(2, item)) OVER (PARTITION BY owner ORDER BY position))"""
 
 
 def with_sizes(memberships: DataFrame) -> DataFrame:
@@ -60,8 +65,8 @@ def contending_pairs(sized: DataFrame, keep: int) -> DataFrame:
     """
     crowded = sized.where(f"holders > {CROWD_SIZE}")
     common = top_per_group(crowded, ["owner"], "holders DESC, item", STAND_IN_DEPTH)
-    kinds = common.withColumn("kind", F.expr("collect_list(item) OVER (PARTITION BY owner ORDER BY position)"))
-    stand_ins = top_per_group(kinds, ["kind"], "size, owner", keep)
+    kinds = common.withColumn("kind", F.expr(_ITEMS_SO_FAR))
+    stand_ins = top_per_group(kinds, ["item", "kind"], "size, owner", keep)
     passed_over = checkpoint(lookup(kinds, stand_ins, ["owner", "item"], "anti").select("owner", "item"))
 
     shared = sized.where("holders > 1")

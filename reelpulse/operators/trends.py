@@ -58,7 +58,7 @@ def title_words(videos: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
 
 
 def word_mentions(videos: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """Like :func:`title_words` for counting. A word's ``place`` may leave gaps, which keeps it in generated code."""
+    """A faster :func:`title_words` for counting: a word's ``place`` orders it in its title but may leave gaps."""
     runs = videos.select("*", F.posexplode(word_candidates("title")).alias("place", "word"))
     return runs.where(is_meaningful(F.col("word"), settings.stop_words))
 
@@ -107,9 +107,7 @@ def upload_trend(videos: DataFrame, by: Sequence[str] = DAY, settings: Settings
     return (
         videos.where(f"days_since_published <= {settings.trend_days}")
         .groupBy(*by, F.expr("try_cast(floor(days_since_published / 7) AS INT) AS weeks_ago"))
-        .agg(
-            *exprs("IF(weeks_ago = 0, 'This week', concat(weeks_ago, 'w ago')) AS label", "count(*) AS upload_count")
-        )
+        .agg(*exprs("IF(weeks_ago = 0, 'This week', concat(weeks_ago, 'w ago')) AS label", "count(*) AS upload_count"))
     )
 
 

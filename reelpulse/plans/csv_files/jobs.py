@@ -18,7 +18,7 @@ def load_raw_csv(spark: SparkSession, data_dir: str, output_dir: str | None = No
     """
     checked = raw_csv.check_files(read_table(spark, data_dir, "raw_csv_files"))
     rejected = f"{output_folder(spark, output_dir)}/rejected_files"
-    count = report_problems(raw_csv.rejected_files(checked), rejected, "CSV files")
+    count = report_problems(raw_csv.rejected_files(checked), rejected, "CSV files", covering=checked)
     require_rows(checked.where("verdict = 'ok'"), f"No raw CSV file in {data_dir} has a row; {count} were rejected.")
     return metrics.repair(raw_csv.typed_records(checked).drop("field_count"))
 

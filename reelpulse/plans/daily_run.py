@@ -14,7 +14,7 @@ from reelpulse.operators import collection, metrics, reports
 from reelpulse.operators.insights import insights_documents
 from reelpulse.settings import DAY, DEFAULTS, Settings
 from reelpulse.sources import schemas
-from reelpulse.sources.outputs import JSON, DatedTable, publish
+from reelpulse.sources.outputs import JSON, DatedTable, publish_days
 from reelpulse.sources.progress import Progress
 from reelpulse.sources.responses import Responses, all_calls, read_responses, staged_responses
 from reelpulse.sources.workspace import output_folder
@@ -80,4 +80,5 @@ def _report_status(spark: SparkSession, days: Collection[date], collected: set[d
     statuses = {day: "ok" if day in collected else "failed" for day in days}
     for day in sorted(statuses.keys() - collected):
         log.error("The report for %s failed: no video was collected.", day)
-    publish(spark.createDataFrame(pa.table({"report_date": list(statuses), "status": list(statuses.values())})), path)
+    outcomes = pa.table({"report_date": list(statuses), "status": list(statuses.values())})
+    publish_days(spark.createDataFrame(outcomes), path)

@@ -13,6 +13,8 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # One insights plan has more generated classes than the default cache holds, and streams run it again and again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # The JVM's own case mapping finds the same title words and saves loading ICU's tables in every executor.
     "spark.sql.icu.caseMappings.enabled": "false",
     # Recording the Python call site of every expression multiplies the time it takes to build a plan.
@@ -21,6 +23,6 @@ SESSION_DEFAULTS = {
 
 
 def build_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or reuse a session. Leave ``master`` out under ``spark-submit``, which supplies it."""
+    """Start or reuse a session; ``conf`` overrides the settings above. Under ``spark-submit`` leave ``master`` out."""
     builder = SparkSession.builder.appName("reelpulse").config(map={**SESSION_DEFAULTS, **(conf or {})})
     return (builder.master(master) if master else builder).getOrCreate()

@@ -130,10 +130,17 @@ def publish(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def report_problems(problems: DataFrame, path: str, what: str) -> int:
-    """List the inputs that this run had to skip in a table, warn if there are any, and return their number."""
+def report_problems(problems: DataFrame, path: str, what: str, covering: DataFrame | None = None) -> int:
+    """List the inputs that this run had to skip in a table, warn if there are any, and return their number.
+
+    Given the input that the run was ``covering``, the list is kept by day and other days' entries stay.
+    """
     seen = Observation()
-    problems.observe(seen, F.expr("count(*) AS problems")).write.mode("overwrite").parquet(path)
+    counted = problems.observe(seen, F.expr("count(*) AS problems"))
+    if covering is None:
+        publish(counted, path)
+    else:
+        publish_days(counted, path, covering)
     count = seen.get["problems"]
     if count:
         log.warning("Skipped %d %s; they are listed in %s", count, what, path)

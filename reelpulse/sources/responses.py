@@ -58,7 +58,8 @@ def unusable_responses(parsed: DataFrame, *columns: str) -> DataFrame:
 def staged_responses(responses: Responses, output: str) -> Iterator[DataFrame]:
     """The responses parsed once for all steps of a job. The unusable ones are listed in ``skipped_responses``."""
     with staged(parse_responses(responses).drop("body")) as parsed:
-        report_problems(unusable_responses(parsed), f"{output}/skipped_responses", "failed or malformed responses")
+        skipped = f"{output}/skipped_responses"
+        report_problems(unusable_responses(parsed), skipped, "failed or malformed responses", covering=parsed)
         yield parsed
 
 

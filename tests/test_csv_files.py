@@ -69,7 +69,7 @@ def data_dir(request):
 def test_load(spark, data_dir, tmp_path):
     assert_same_rows(jobs.load_raw_csv(spark, data_dir, tmp_path), loaded_rows(data_dir))
     rejected = [keys | {"verdict": verdict} for keys, verdict, _ in checked_files(data_dir) if verdict != "ok"]
-    assert_same_rows(spark.read.parquet(f"{tmp_path}/rejected_files"), rejected)
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/rejected_files").select(*rejected[0]), rejected)
 
 
 def test_audit(spark, data_dir, tmp_path):

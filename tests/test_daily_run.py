@@ -6,10 +6,13 @@ import pytest
 
 from reelpulse.errors import EmptyInputError
 from reelpulse.plans import daily_run
+from reelpulse.sources.outputs import DatedTable
+from reelpulse.sources.progress import Progress
 from tests.support import (
     assert_same_rows,
     by_plain_sql,
     day,
+    frame,
     instant,
     land,
     response,
@@ -45,8 +48,12 @@ def test_stop_resume_and_late_responses(spark, tmp_path, monkeypatch):
     def run(**options):
         return tuples(daily_run.daily_report_run(spark, data, output, **options).select("report_date").distinct())
 
+    def statuses():
+        return [status for _, status in tuples(spark.read.parquet(f"{output}/run_status"), "report_date", "status")]
+
     def day_files(number):
-        return {path for path in stored_files(output) if f"report_date={day(number)}" in path.parts}
+        stage_outputs = stored_files(output) - stored_files(output / "run_status")
+        return {path for path in stage_outputs if f"report_date={day(number)}" in path.parts}
 
     with monkeypatch.context() as broken, pytest.raises(TypeError):
         broken.setattr(daily_run, "insights_documents", None)
@@ -56,7 +63,7 @@ def test_stop_resume_and_late_responses(spark, tmp_path, monkeypatch):
 
     assert run() == [(day(1),), (day(2),)]
     assert finished < day_files(1)
-    assert tuples(spark.read.parquet(f"{output}/run_status")) == [(day(1), "ok"), (day(2), "ok"), (day(3), "failed")]
+    assert statuses() == ["ok", "ok", "failed"]
 
     finished = day_files(1)
     land(tmp_path / "in", search_responses=[search(4, 1, [], on=2)], video_responses=[response(3, [video("a")], on=3)])
@@ -67,6 +74,18 @@ def test_stop_resume_and_late_responses(spark, tmp_path, monkeypatch):
     others = day_files(3)
     assert run(dates=[day(1)], redo=True) == [(day(1),)]
     assert day_files(1).isdisjoint(finished) and day_files(3) == others
+    assert statuses() == ["ok", "failed", "ok"]
+
+
+def test_a_stage_refuses_an_input_that_has_lost_its_rows(spark, tmp_path):
+    table = DatedTable(spark, str(tmp_path), "report_date DATE, views INT")
+    progress = Progress({day(1): "first"})
+    progress.store(table, frame(spark, table.schema, [(day(1), 7)]), [day(1)])
+    assert progress.pending(table) == [] and Progress({day(1): "second"}).pending(table) == [day(1)]
+    for path in stored_files(tmp_path):
+        path.unlink()
+    with pytest.raises(EmptyInputError, match="has lost its rows"):
+        progress.read(table, [day(1)])
 
 
 def test_nothing_landed_is_an_error(spark, tmp_path):

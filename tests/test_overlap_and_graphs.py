@@ -39,8 +39,9 @@ def test_overlaps_are_exact_across_tiles(spark, monkeypatch):
     assert tuples(found, "owner", "other", "shared") == expected
 
 
-@pytest.mark.parametrize("limit, crowd", [(1, 1), (5, 1), (5, overlap.CROWD_SIZE)])
-def test_most_similar_is_exact(spark, monkeypatch, limit, crowd):
+@pytest.mark.parametrize("limit, crowd, depth", [(1, 1, 1000), (5, 1, 12), (5, overlap.CROWD_SIZE, 1000)])
+def test_most_similar_is_exact(spark, monkeypatch, limit, crowd, depth):
+    monkeypatch.setattr(overlap, "STAND_IN_DEPTH", depth)
     monkeypatch.setattr(overlap, "CROWD_SIZE", crowd)
     sets = random_sets(limit)
     expected = []
@@ -60,6 +61,12 @@ def test_holders_of_a_hot_item_do_not_all_meet(spark):
     assert overlap.contending_pairs(overlap.with_sizes(rows), keep=6).count() <= owners * (6 + 6 + 1)
 
 
+def test_copies_of_a_large_set_meet_only_their_stand_in(spark):
+    rows = spark.range(3000).selectExpr("id AS owner", "explode(sequence(1, 50)) AS item")
+    pairs = overlap.contending_pairs(overlap.with_sizes(rows), keep=1)
+    assert tuples(pairs, "owner", "other", "similarity") == [(owner, 0, 1.0) for owner in range(1, 3000)]
+
+
 @pytest.mark.parametrize("tenths, crowd", [(1, 1), (4, 1), (6, overlap.CROWD_SIZE)])
 def test_clusters_from_stand_ins_equal_those_from_all_pairs(spark, monkeypatch, tenths, crowd):
     monkeypatch.setattr(overlap, "CROWD_SIZE", crowd)
