@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelpulse.operators import metrics
 from reelpulse.operators.insights import insights_documents
+from reelpulse.session import run_together
 from reelpulse.settings import DEFAULTS, Settings
 from reelpulse.sources import raw_csv
 from reelpulse.sources.outputs import JSON, publish_days, report_problems
@@ -41,8 +42,12 @@ def analyze_raw_videos(
     output = output_folder(spark, output_dir)
     csv_files = read_table(spark, data_dir, "raw_csv_files")
     with staged(metrics.with_metrics(load_raw_csv(spark, data_dir, output).drop("file_id"))) as videos:
-        publish_days(insights_documents(videos, settings=settings), f"{output}/insights", csv_files, JSON)
-        return raw_csv.publish_csv(metrics.analyzed_table(videos), f"{output}/analyzed_videos", csv_files)
+        analyzed, _ = run_together(
+            spark,
+            lambda: raw_csv.publish_csv(metrics.analyzed_table(videos), f"{output}/analyzed_videos", csv_files),
+            lambda: publish_days(insights_documents(videos, settings=settings), f"{output}/insights", csv_files, JSON),
+        )
+    return analyzed
 
 
 def export_raw_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -3,6 +3,7 @@
 import pkgutil
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,6 +13,7 @@ from reelpulse.operators.insights import DOCUMENT_INPUTS, top_lists
 from reelpulse.operators.joins import stack
 from reelpulse.operators.niches import NICHE_DAY
 from reelpulse.plans.reports.store import ReportStore
+from reelpulse.session import run_together
 from reelpulse.settings import DAY, DEFAULTS, WATCH_URL_PREFIX, Settings
 from reelpulse.sources import documents
 from reelpulse.sources.outputs import DatedTable, publish, publish_days, report_problems
@@ -37,8 +39,8 @@ def read_insights_documents(
         unreadable = documents.unreadable_documents(parsed).orderBy("document_id").first() if strict else None
         if unreadable:
             raise MissingInputError(f"Insights document {unreadable['document_id']} is {unreadable['verdict']}.")
-        for name in INSIGHTS_LISTS:
-            publish(documents.list_entries(parsed, name), f"{output}/sections/{name}")
+        sections = {f"{output}/sections/{name}": documents.list_entries(parsed, name) for name in INSIGHTS_LISTS}
+        run_together(spark, *(partial(publish, entries, path) for path, entries in sections.items()))
         return publish(documents.check_documents(parsed), f"{output}/document_checks")
 
 

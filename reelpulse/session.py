@@ -1,7 +1,9 @@
 """A Spark session set up for the jobs. They also run on any session of your own."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 SESSION_DEFAULTS = {
@@ -26,3 +28,10 @@ def build_session(master: str | None = None, conf: Mapping[str, str] | None = No
     """Start or reuse a session; ``conf`` overrides the settings above. Under ``spark-submit`` leave ``master`` out."""
     builder = SparkSession.builder.appName("reelpulse").config(map={**SESSION_DEFAULTS, **(conf or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:
+    """Run independent actions at once, so that one's narrow stages do not idle the cluster. Returns their results."""
+    with ThreadPoolExecutor(len(actions)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    return [action.result() for action in running]
