@@ -1,8 +1,22 @@
 """One job per operator: each takes a session and a data folder and applies the operator to a whole table."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from reelpulse.llm import near_duplicates, repeated_lines, repetition, tokens
+from reelpulse.llm import (
+    main_text,
+    mixing,
+    near_duplicates,
+    personal_data,
+    quality_ranking,
+    repeated_lines,
+    repetition,
+    tokens,
+    vector_search,
+)
+from reelpulse.sources.workspace import checkpoint
+
+_HELD_OUT = "crc32(string(doc_id)) % 5 = 0"
 
 
 def read(spark: SparkSession, data_dir: str, table: str, *columns: str) -> DataFrame:
@@ -10,9 +24,16 @@ def read(spark: SparkSession, data_dir: str, table: str, *columns: str) -> DataF
     return spark.read.parquet(f"{data_dir}/{table}.parquet").select(*columns or "*")
 
 
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every 50th embedding, the five others of the highest inner product, in whole 256ths per component."""
+    in_256ths = "transform(embedding, x -> IF(abs(x) < double('inf'), floor(256 * double(x)), NULL)) AS vector"
+    vectors = read(spark, data_dir, "embeddings").selectExpr("vec_id", in_256ths)
+    return vector_search.top_k(vectors.where("vec_id % 50 = 0"), vector_search.build_index(vectors))
+
+
 def repetition_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's measures of repetition, and whether the quality rules keep it."""
-    return repetition.judge_repetition(read(spark, data_dir, "documents", "doc_id", "text")).select(
+    return repetition.judge_repetition(_texts(spark, data_dir)).select(
         "doc_id",
         "n_words",
         "word_chars",
@@ -29,18 +50,61 @@ def repetition_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_digests(spark: SparkSession, data_dir: str, vocabulary: str | None = None) -> DataFrame:
     """Encode every document and decode it again; returns the number of tokens and digests of both forms."""
-    encoded = tokens.encode(read(spark, data_dir, "documents", "doc_id", "text"), vocabulary)
-    return tokens.decode(encoded, vocabulary).selectExpr(
+    return tokens.decode(tokens.encode(_texts(spark, data_dir), vocabulary), vocabulary).selectExpr(
         "doc_id", "n_tokens", "sha2(token_ids, 256) AS ids_sha256", "sha2(decoded, 256) AS decoded_sha256"
     )
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of near duplicates, on shingles of four words."""
-    documents = read(spark, data_dir, "documents", "doc_id", "text")
-    return near_duplicates.find_groups(documents, near_duplicates.Forest(shingle_words=4))
+    return near_duplicates.find_groups(_texts(spark, data_dir), near_duplicates.Forest(shingle_words=4))
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document without the runs of lines that occur earlier in the corpus, and where those were."""
-    return repeated_lines.delete_repeated_runs(read(spark, data_dir, "documents", "doc_id", "text"))
+    return repeated_lines.delete_repeated_runs(_texts(spark, data_dir))
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's personal data as ``kind:start:end``, with the counts and a digest of the patterns' share."""
+    documents = _texts(spark, data_dir)
+    found = personal_data.find_personal_data(documents, personal_data.fit_to_corpus(documents))
+
+    def listed(spans: str) -> str:
+        return f"array_join(transform({spans}, span -> concat_ws(':', span.kind, span.start, span.end)), ',')"
+
+    return found.withColumn("matched", F.expr("filter(spans, span -> span.by_pattern)")).selectExpr(
+        "doc_id",
+        *(f"bigint(size(filter(matched, span -> span.kind = '{kind}'))) AS n_{kind}" for kind in personal_data.PATTERNS),
+        f"sha2({listed('matched')}, 256) AS base_sha256",
+        f"{listed('spans')} AS spans",
+    )
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality, learned from four fifths of the labels. A score from 0.3 up predicts a good one."""
+    documents = _texts(spark, data_dir)
+    labels = read(spark, data_dir, "labels").where(f"NOT {_HELD_OUT}")
+    grades = labels.groupBy("doc_id").agg(F.max("quality").alias("grade"))
+    ranker = quality_ranking.fit_to_grades(documents, grades)
+    ranked = checkpoint(quality_ranking.with_strength(documents, ranker).drop("text"))
+    share = quality_ranking.best_reject_share(ranked.join(grades, "doc_id", "left"), F.col("grade") > 0)
+    return quality_ranking.with_verdict(ranked, share, score_at_cut=0.3).selectExpr(
+        "doc_id", f"{_HELD_OUT} AS held_out", "score", "int(kept) AS predicted", "strength"
+    )
+
+
+def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each page's main text, with weights learned from the pages that mark their own article."""
+    pages = read(spark, data_dir, "pages", "page_id", "url", "html")
+    return main_text.extract_main_text(pages, main_text.fit_weights(pages)).drop("html")
+
+
+def mixture_draws(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's rate in a balanced mix of half the corpus's words, and how many copies of it were drawn."""
+    documents = read(spark, data_dir, "documents", "doc_id", "text", "source", "lang")
+    return mixing.mix(mixing.describe(documents).drop("text")).withColumn("kept", F.col("copies") > 0)
+
+
+def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read(spark, data_dir, "documents", "doc_id", "text")
