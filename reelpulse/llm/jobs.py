@@ -75,7 +75,7 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
     return found.withColumn("matched", F.expr("filter(spans, span -> span.by_pattern)")).selectExpr(
         "doc_id",
-        *(f"bigint(size(filter(matched, span -> span.kind = '{kind}'))) AS n_{kind}" for kind in personal_data.PATTERNS),
+        *(f"bigint(size(filter(matched, one -> one.kind = '{kind}'))) AS n_{kind}" for kind in personal_data.PATTERNS),
         f"sha2({listed('matched')}, 256) AS base_sha256",
         f"{listed('spans')} AS spans",
     )

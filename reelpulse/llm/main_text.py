@@ -21,7 +21,7 @@ from reelpulse.llm.html_tokens import BLOCKS, HEADINGS, Token, tokenize
 from reelpulse.llm.workers import in_slices, ship_package
 
 # The blocks that running text is usually made of.
-_PROSE = HEADINGS | frozenset("blockquote br dd dl dt figcaption figure inline li ol p pre table tbody td th tr ul".split())
+_PROSE = HEADINGS.union("blockquote br dd dl dt figcaption figure inline li ol p pre table tbody td th tr ul".split())
 # The prior counts as so many observed tokens of each kind.
 _PRIOR_TOKENS = 20
 
@@ -77,7 +77,8 @@ def extract_main_text(pages: DataFrame, weights: Weights = Weights()) -> DataFra
     """
 
     def extract(sources: pa.Array) -> pa.Array:
-        return pa.array([main_text(page.decode(errors="replace"), weights) for page in sources.to_pylist()], pa.string())
+        texts = (main_text(page.decode(errors="replace"), weights) for page in sources.to_pylist())
+        return pa.array(texts, pa.string())
 
     with_text = pages.withColumn("text", in_slices(pages, extract, "STRING", text_bytes("html")))
     return with_text.withColumn("n_chars", F.length("text").cast("long"))
@@ -120,7 +121,8 @@ def _kinds(tokens: list[Token], marked: bool) -> list[Kind]:
         element, is_word = token.element, token.text is not None
         zone = "unmarked" if not marked else "inside" if element.article else "outside"
         role = "furniture" if element.furniture else "link" if element.link else "plain"
-        kinds.append(Kind(is_word, zone, role, element.block if is_word or element.name in BLOCKS else "inline"))
+        is_inline = not is_word and element.name not in BLOCKS and element.block not in ("html", "body")
+        kinds.append(Kind(is_word, zone, role, "inline" if is_inline else element.block))
     return kinds
 
 
@@ -152,12 +154,22 @@ def _is_content(token: Token) -> bool:
 
 
 def _labelled_region(tokens: list[Token], known: str | None) -> range:
+    """From the first word of the main text to the last, with the tags of the paragraphs that hold those two."""
+
+    def frames_text(place: int) -> bool:
+        token = tokens[place]
+        return not (token.words or token.element.furniture) and token.element.block in _PROSE
+
     if known is None:
         places = [at for at, token in enumerate(tokens) if token.words and token.element.article and _is_content(token)]
     else:
         lines = {" ".join(line.split()) for line in known.split("\n")}
         places = [place for block, text in _blocks(tokens) if text in lines for place in block]
-    return range(places[0], places[-1] + 1) if places else range(0)
+    if not places:
+        return range(0)
+    first = min(itertools.takewhile(frames_text, range(places[0] - 1, -1, -1)), default=places[0])
+    last = max(itertools.takewhile(frames_text, range(places[-1] + 1, len(tokens))), default=places[-1])
+    return range(first, last + 1)
 
 
 def _count_kinds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

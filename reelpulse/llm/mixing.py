@@ -129,7 +129,9 @@ def rake(
     wanted = np.logical_and.reduce([weight[level] > 0 for level, weight in zip(levels, weights)])
     supply = tokens * wanted * max_rate
     budget = min(budget, supply.sum())
-    goals = [_share_out(budget, weight, np.bincount(level, supply, len(weight))) for level, weight in zip(levels, weights)]
+    goals = [
+        _share_out(budget, weight, np.bincount(level, supply, len(weight))) for level, weight in zip(levels, weights)
+    ]
 
     def expected(level: np.ndarray, goal: np.ndarray) -> np.ndarray:
         return np.bincount(level, tokens * np.minimum(rates, max_rate), len(goal))

@@ -49,7 +49,10 @@ def _is_phone(match: str) -> bool:
 # Each kind's pattern, and the test that a match must pass. The look-behinds change no match: they only stop the
 # search from trying every place in a long run again.
 PATTERNS: dict[str, tuple[regex.Pattern, Callable[[str], bool]]] = {
-    "email": (regex.compile(r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+"), bool),
+    "email": (
+        regex.compile(r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+"),
+        bool,
+    ),
     "ip": (regex.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}"), _is_ip),
     "card": (regex.compile(r"[0-9](?:[ -]?[0-9])+"), _is_card),
     "phone": (regex.compile(r"\+[0-9][ ().0-9-]+[0-9]"), _is_phone),
@@ -82,7 +85,7 @@ def fit_to_corpus(documents: DataFrame, examples: int = 3000) -> SpanModel:
 def find_personal_data(documents: DataFrame, model: SpanModel) -> DataFrame:
     """Add or replace ``spans``: the personal data in each whole ``text``, ordered by the model's kinds and by start.
 
-    A span has its ``kind``, its ``start`` and exclusive ``end`` in code points, and whether it was found ``by_pattern``.
+    A span has its ``kind``, its ``start`` and exclusive ``end`` in code points, and says if it came ``by_pattern``.
     Matches of one pattern never overlap, and one that fails its test is dropped without another try. The model's spans
     are added unless a match already covers them. A null text has no spans. Each row stands alone.
     """

@@ -56,7 +56,11 @@ TEMPLATES = {
         "{born|born on|Born} «{d1-2} {month} {year}»",
         "{born|born on|Born} «{month} {d1-2}, {year}»",
     ],
-    "address": ["«{d1-4} {Word} {street}»", "«{d1-4} {Word} {Word} {street}»", "«{d1-4} {Word} {street}, {Word}, {L2} {d5}»"],
+    "address": [
+        "«{d1-4} {Word} {street}»",
+        "«{d1-4} {Word} {Word} {street}»",
+        "«{d1-4} {Word} {street}, {Word}, {L2} {d5}»",
+    ],
     "name": [
         "{Mr|Mrs|Ms|Dr|Prof}{.|} «{Word} {Word}»",
         "{Mr|Mrs|Ms|Dr|Prof}{.|} «{Word}» {word}",
@@ -102,7 +106,8 @@ def plant(passages: Sequence[str], count: int, seed: int = 0) -> list[tuple[str,
     """``count`` short texts with their spans. Passages with a cue are not used, as they may hold real entities."""
     chance = random.Random(seed)
     carriers = [words for passage in passages if not has_cue(passage) and (words := passage.split())]
-    return [_example(chance.choice(carriers) if carriers and number % 4 else _FILLER, chance) for number in range(count)]
+    chosen = (chance.choice(carriers) if carriers and number % 4 else _FILLER for number in range(count))
+    return [_example(carrier, chance) for carrier in chosen]
 
 
 def _example(carrier: list[str], chance: random.Random) -> tuple[str, list[Span]]:

@@ -77,7 +77,7 @@ def with_strength(documents: DataFrame, ranker: Ranker) -> DataFrame:
 
 
 def best_reject_share(ranked: DataFrame, is_good: Column) -> float:
-    """The quantile of all rows' strengths that best parts the rows where ``is_good`` is false from those where it holds.
+    """The quantile of all rows' strengths that best parts the rows by ``is_good``.
 
     Rows where it is null count only towards the quantile. Among equally good cuts the middle one is taken, and
     without any known row the share is 0.

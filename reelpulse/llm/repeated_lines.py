@@ -88,7 +88,9 @@ def fingerprints(documents: DataFrame, long_run: LongRun = LongRun()) -> DataFra
     selected = f"array_distinct(array_compact(transform(lines, (opening, start) -> {window_minimum})))"
     around = f"slice(lines, greatest(at - {reach}, 0) + 1, least(at, {reach}) + 1 + {reach})"
     position = f"""at -> struct(
-        lines[at].hash AS fingerprint, least(at, {reach}) AS centre, transform({around}, line -> line.about) AS context)"""
+        lines[at].hash AS fingerprint,
+        least(at, {reach}) AS centre,
+        transform({around}, line -> line.about) AS context)"""
     return (
         documents.select(F.col("doc_id").cast("long"), _version().alias("version"), "text")
         .where("doc_id IS NOT NULL")
@@ -137,7 +139,7 @@ def _joined_into_runs(matches: DataFrame) -> DataFrame:
     reached = f"max(last_line) OVER ({in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
     run = "struct(min(first_line) AS first_line, max(last_line) AS last_line, min(opening).doc_id AS source_doc_id)"
     return (
-        matches.selectExpr("doc_id", "version", "first_line", "last_line", "struct(first_line, source.doc_id) AS opening")
+        matches.withColumn("opening", F.struct("first_line", "source.doc_id"))
         .withColumn("opens", F.expr(f"coalesce(first_line > {reached} + 1, true)"))
         .withColumn("number", F.expr(f"count_if(opens) OVER ({in_order})"))
         .groupBy("doc_id", "version", "number")

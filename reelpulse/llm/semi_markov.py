@@ -147,7 +147,8 @@ class _Batch:
         self.truth = np.zeros((len(firsts), len(kinds)), bool)
         for owner, (_, spans) in enumerate(examples):
             for span in spans:
-                self.truth[(owners == owner) & (starts == span.start) & (ends == span.end), kinds.index(span.kind)] = True
+                candidate = (owners == owner) & (starts == span.start) & (ends == span.end)
+                self.truth[candidate, kinds.index(span.kind)] = True
         rows, true_kinds = np.nonzero(self.truth)
         before, after = np.nonzero((firsts + self.lengths)[rows, None] == firsts[rows])
         self.true_touches = np.zeros((len(kinds), len(kinds)))

@@ -72,7 +72,8 @@ class Lattice:
             last = first + length - 1
             spaced = self._spaced[last] * np.uint64(length > 1)
             fine, coarse = _mix(fine, spaced, self._fine[last]), _mix(coarse, spaced, self._coarse[last])
-            digits, traits, cued = digits + self._digits[last], traits | self._traits[last] | spaced, cued | self._cues[last]
+            digits, traits = digits + self._digits[last], traits | self._traits[last] | spaced
+            cued = cued | self._cues[last]
             span = first, last, fine, coarse, digits, traits
             yield length, first[cued], self._features(word_before, *(part[cued] for part in span))
             open_ended = ~self.breaks[last + 1]

@@ -147,7 +147,9 @@ def _whole_ids() -> Column:
     return F.expr(f"coalesce(substring(token_ids, 1, octet_length(token_ids) & -{_ID.itemsize}), X'')")
 
 
-def _on_executors(rows: DataFrame, vocabulary: str | None, method: Callable, result_type: str, *columns: Column) -> Column:
+def _on_executors(
+    rows: DataFrame, vocabulary: str | None, method: Callable, result_type: str, *columns: Column
+) -> Column:
     rank_file = rows.sparkSession.sparkContext.broadcast(_vocabulary_path(vocabulary).read_bytes())
     return in_slices(rows, lambda *arrays: method(_tokenizer(rank_file.value), *arrays), result_type, *columns)
 

@@ -98,7 +98,8 @@ def top_k(
     """
     ship_package(queries.sparkSession)
     asked, query_count = measured_checkpoint(_usable(queries).distinct(), "count(*) AS rows")
-    blocks, block_count = measured_checkpoint(index.withColumn("number", F.monotonically_increasing_id()), "count(*) AS rows")
+    numbered = index.withColumn("number", F.monotonically_increasing_id())
+    blocks, block_count = measured_checkpoint(numbered, "count(*) AS rows")
     groups, shards = query_count["rows"] // queries_per_tile + 1, block_count["rows"] // blocks_per_tile + 1
     asked = asked.selectExpr(
         "*", f"pmod(xxhash64(vec_id), {groups}) AS part", f"explode(sequence(0L, {shards - 1})) AS shard"
@@ -111,10 +112,12 @@ def top_k(
     search = _TileSearch(k, metric, skip_own_id, np.int64 if whole else np.float64)
     tiles = asked.groupBy("part", "shard").cogroup(blocks.groupBy("part", "shard"))
     found = tiles.applyInArrow(
-        lambda left, right: search.run(left, right), f"query_id LONG, vec_id LONG, distance {'LONG' if whole else 'DOUBLE'}"
+        lambda left, right: search.run(left, right),
+        f"query_id LONG, vec_id LONG, distance {'LONG' if whole else 'DOUBLE'}",
     )
     rank = "dense_rank() OVER (PARTITION BY query_id ORDER BY distance, vec_id) AS rank"
-    return found.selectExpr("query_id", rank, "vec_id", f"{metric.sign} * distance AS score").where(f"rank <= {k}").distinct()
+    ranked = found.selectExpr("query_id", rank, "vec_id", f"{metric.sign} * distance AS score")
+    return ranked.where(f"rank <= {k}").distinct()
 
 
 def _is_whole(rows: DataFrame, column: str) -> bool:
@@ -169,7 +172,8 @@ class _Block:
         lows, highs = np.take_along_axis(lows, cells, axis=0), np.take_along_axis(highs, cells, axis=0)
         radii = (highs - lows) / 2 + _SLACK * (np.abs(lows) + np.abs(highs))
         padding = (0, 0), (0, width - cells.shape[1])
-        self.centres, self.radii, self.vectors = (np.pad(part, padding) for part in ((lows + highs) / 2, radii, vectors))
+        self.centres, self.radii = np.pad((lows + highs) / 2, padding), np.pad(radii, padding)
+        self.vectors = np.pad(vectors, padding)
 
 
 @dataclass(frozen=True)
@@ -214,7 +218,7 @@ class _TileSearch:
         """Read exact vectors in growing steps until no unread one can enter the ``best`` pairs of distance and id."""
         read = 0
         while read < len(rows) and (len(best) < self.k or lower[rows[read]] <= best[-1][0]):
-            step = rows[read : 2 * read + self.k]
+            step = rows[read : read + read // 2 + self.k]
             distances = self.metric.distances(block.vectors[step], query)
             best = sorted({*best, *zip(distances.tolist(), block.ids[step].tolist())})[: self.k]
             read += len(step)
