@@ -1,44 +1,45 @@
 """The engagement that a video can expect from its title and channel, before anyone has watched it.
 
 A ridge regression on the logarithm of the rate: each title word, the channel, its order of
-magnitude and the tutorial format multiply the expected rate by a learned factor.
+magnitude and the tutorial format multiply the expected rate by a learned factor. Every trait that
+occurs in training has one, and the factors stay in a table, so their number is not limited.
 """
 
 from dataclasses import dataclass
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import CountVectorizer
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelpulse.functions.expressions import exprs
 from reelpulse.functions.text import word_set
+from reelpulse.operators.joins import lookup
+from reelpulse.operators.linear import solve
 from reelpulse.operators.ordering import median
 from reelpulse.settings import DEFAULTS, Settings
 from reelpulse.sources.workspace import measured_checkpoint
 
-# The model has a factor for this many of the commonest traits, which bounds its size.
-MAX_TRAITS = 2**17
 # Each factor is pulled toward 1 as if this many further videos had shown no effect.
 PRIOR_VIDEOS = 3.0
 # Rates further than this from the median, on the logarithmic scale, are learned as being this far.
 MAX_LOG_DEVIATION = 1.0
+# Training ends when refitting any one factor alone would move its logarithm by less than this.
+TOLERANCE = 0.002
 
 
 @dataclass(frozen=True)
 class EngagementModel:
-    """The median training rate, and the regression that predicts a video's deviation from it."""
+    """The median training rate, and for each ``trait`` the logarithm of its factor as ``weight``."""
 
     median_rate: float
-    regression: PipelineModel
+    weights: DataFrame
 
     def predict(self, videos: DataFrame) -> DataFrame:
-        """Add ``baseline_rate`` and ``predicted_rate`` to rows that have ``traits``."""
+        """Replace the ``traits`` of distinct videos by ``baseline_rate`` and ``predicted_rate``."""
+        kept = videos.drop("traits").columns
+        weighted = lookup(videos.selectExpr(*kept, "explode_outer(traits) AS trait"), self.weights, ["trait"], "left")
         centre = _log_rate(f"{self.median_rate}D")
-        rate = f"greatest(expm1({centre} + least(prediction, {2 * MAX_LOG_DEVIATION})), 0)"
-        return self.regression.transform(videos).selectExpr(
-            *videos.columns, f"{self.median_rate}D AS baseline_rate", f"{rate} AS predicted_rate"
-        )
+        rate = f"greatest(expm1({centre} + least(coalesce(sum(weight), 0), {2 * MAX_LOG_DEVIATION})), 0)"
+        return weighted.groupBy(*kept).agg(*exprs(f"{self.median_rate}D AS baseline_rate", f"{rate} AS predicted_rate"))
 
 
 def with_traits(videos: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
@@ -52,17 +53,23 @@ def with_traits(videos: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     return videos.withColumn("traits", F.concat(word_set(F.expr("coalesce(title, '')"), settings.stop_words), context))
 
 
-def fit(training: DataFrame, size: int) -> EngagementModel:
-    """Learn from ``size`` rows that have ``traits`` and an ``actual_rate``."""
+def fit(training: DataFrame) -> EngagementModel:
+    """Learn from rows that have a ``video_id``, ``traits`` and an ``actual_rate``."""
     as_one_group = training.withColumn("cohort", F.lit("training"))
     middle = median(as_one_group, ["cohort"], "actual_rate", "rate").first()["rate"]
     deviation = _log_rate("actual_rate") + " - " + _log_rate(f"{middle}D")
-    label = F.expr(f"greatest(least({deviation}, {MAX_LOG_DEVIATION}D), -{MAX_LOG_DEVIATION}D)")
-    stages = [
-        CountVectorizer(inputCol="traits", outputCol="features", vocabSize=MAX_TRAITS, binary=True),
-        LinearRegression(solver="l-bfgs", regParam=PRIOR_VIDEOS / size, standardization=False, maxIter=30, tol=1e-4),
-    ]
-    return EngagementModel(middle, Pipeline(stages=stages).fit(training.withColumn("label", label)))
+    label = f"greatest(least({deviation}, {MAX_LOG_DEVIATION}D), -{MAX_LOG_DEVIATION}D)"
+    mentions = training.selectExpr("explode(traits) AS node", "video_id AS item", "1D AS weight", f"{label} AS label")
+    normal_equations = mentions.groupBy("node").agg(
+        *exprs(
+            "count(*) AS items",
+            f"{PRIOR_VIDEOS}D AS diagonal",
+            "sum(label) AS target",
+            f"count(*) + {PRIOR_VIDEOS}D AS scale",
+            f"(count(*) + {PRIOR_VIDEOS}D) * {TOLERANCE}D AS slack",
+        )
+    )
+    return EngagementModel(middle, solve(mentions, normal_equations).toDF("trait", "weight"))
 
 
 def score_recent_videos(videos: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
@@ -76,7 +83,7 @@ def score_recent_videos(videos: DataFrame, settings: Settings = DEFAULTS) -> Dat
     watched, sizes = measured_checkpoint(watched, "count_if(older) AS older")
     recent = watched.where("NOT older")
     if sizes["older"]:
-        scored = fit(watched.where("older"), sizes["older"]).predict(recent)
+        scored = fit(watched.where("older")).predict(recent)
     else:
         scored = recent.selectExpr("*", "double(NULL) AS baseline_rate", "double(NULL) AS predicted_rate")
     return scored.drop("traits", "older")

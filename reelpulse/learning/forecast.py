@@ -8,8 +8,8 @@ too little, the pace alone decides, and failing that the median over everything.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelpulse.functions.expressions import exprs
 from reelpulse.operators.history import OVER_DAYS, timelines
+from reelpulse.operators.ordering import quantile
 from reelpulse.sources.workspace import checkpoint
 
 MIN_STEPS_PER_CELL = 10
@@ -38,13 +38,11 @@ def growth_steps(snapshots: DataFrame) -> DataFrame:
 
 
 def fit(steps: DataFrame) -> DataFrame:
-    """The median daily ``growth`` of every ``cell`` that has seen enough steps."""
-    return (
-        steps.selectExpr("explode(cells) AS cell", "(log1p(actual_views) - log1p(previous_views)) / days AS growth")
-        .groupBy("cell")
-        .agg(*exprs("percentile_approx(growth, 0.5, 1000) AS growth", "count(*) AS steps"))
-        .where(f"steps >= {MIN_STEPS_PER_CELL} OR cell = 'any'")
-    )
+    """The exact median daily ``growth`` of every ``cell`` that has seen enough steps."""
+    growth = "(log1p(actual_views) - log1p(previous_views)) / days AS growth"
+    growths = steps.selectExpr("explode(cells) AS cell", growth)
+    medians = quantile(growths, ["cell"], "growth", 0.5).where(f"total >= {MIN_STEPS_PER_CELL} OR cell = 'any'")
+    return medians.selectExpr("cell", "quantile AS growth")
 
 
 def predict(steps: DataFrame, model: DataFrame) -> DataFrame:

@@ -1,22 +1,17 @@
-"""Iterative algorithms on undirected graphs that are given as rows of ``node`` and ``other``.
+"""Connected components of undirected graphs that are given as rows of ``node`` and ``other``.
 
 Each iteration ends in a checkpoint in the shared folder, so the plan does not grow and a lost
-executor costs one iteration at most. Only a few sums leave the executors.
+executor costs one iteration at most. Only counts leave the executors.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelpulse.functions.expressions import exprs
-from reelpulse.operators.joins import lookup, stack
-from reelpulse.sources.workspace import cached, checkpoint, measured_checkpoint
+from reelpulse.operators.joins import lookup
+from reelpulse.sources.workspace import checkpoint, measured_checkpoint
 
 STEPS_BY_ID = 2
 
-# A node's edges are split into shards of about this much weight, so that a hub is spread over tasks.
-SHARD_WEIGHT = 100_000
-MAX_SHARDS = 1024
-
 
 def connected_components(links: DataFrame) -> DataFrame:
     """Every ``node`` that is linked to another, with the least node it is connected to as its ``component``.
@@ -41,53 +36,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     return lookup(roots, least, ["leader"]).select("node", "component")
 
 
-def both_ways(edges: DataFrame) -> DataFrame:
-    """Each edge in both directions, with its other columns."""
-    ends = "inline(array(struct(node, other), struct(other AS node, node AS other)))"
-    return edges.selectExpr(ends, *(name for name in edges.columns if name not in ("node", "other")))
-
-
-def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-8) -> DataFrame:
-    """Each node's weighted PageRank ``score``, within a relative ``tolerance`` of the fixed point.
-
-    ``edges`` holds both directions of every edge, with equal ``weight``. ``nodes`` gives each node's
-    ``strength``, the sum of its weights, and its positive ``prior``; the scores sum to what the priors do.
-
-    With symmetric weights the fixed point solves a positive definite linear system. Conjugate
-    gradients solve it in under half the passes over the edges that power iteration takes. The inverse
-    of that system has no negative entry, so once every node's residual is within the tolerance of its
-    teleport term, every score is within the tolerance of the truth.
-    """
-    sharded = nodes.selectExpr(
-        "node",
-        "double(strength) AS strength",
-        f"least(ceil(strength / {SHARD_WEIGHT}), {MAX_SHARDS}) AS shards",
-        f"prior * {1 - damping}D AS teleport",
-    )
-    state = sharded.selectExpr("*", "0D AS solution", "teleport AS residual", "teleport / strength AS direction")
-    tasks = int(nodes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    placed = (
-        lookup(edges, sharded.select("node", "shards"), ["node"])
-        .selectExpr("node", "pmod(xxhash64(other), shards) AS shard", "other", f"weight * {damping}D AS pull")
-        .repartition(tasks, "node", "shard")
-    )
-    with cached(placed):
-        while True:
-            state, sums = measured_checkpoint(
-                _with_image(state, placed),
-                "coalesce(max(abs(residual) / teleport), 0) AS error",
-                "sum(residual * residual / strength) AS norm",
-                "sum(residual * image / strength) AS mixed",
-                "sum(image * image / strength) AS image_norm",
-                "sum(direction * image) AS curvature",
-            )
-            if sums["error"] <= tolerance:
-                return state.selectExpr("node", "solution * strength AS score")
-            state = _descend(state, sums)
-
-
 def _simple_edges(links: DataFrame) -> tuple[DataFrame, int]:
-    edges = both_ways(links.select("node", "other").where("node != other")).distinct()
+    both_ways = "inline(array(struct(node, other), struct(other AS node, node AS other)))"
+    edges = links.where("node != other").selectExpr(both_ways).distinct()
     edges, measures = measured_checkpoint(edges, "count(*) AS edges")
     return edges, measures["edges"]
 
@@ -105,24 +56,3 @@ def _leaders(edges: DataFrame, step: int) -> DataFrame:
 def _merge_end(edges: DataFrame, leaders: DataFrame) -> DataFrame:
     """Replace one end of every edge by its leader, and turn the edge around."""
     return lookup(edges, leaders, ["node"]).selectExpr("other AS node", "leader AS other")
-
-
-def _with_image(state: DataFrame, edges: DataFrame) -> DataFrame:
-    """Add ``image``, the system's matrix applied to the search direction. The edges stay where they are."""
-    senders = state.selectExpr("node", "explode(sequence(0, shards - 1)) AS shard", "direction")
-    inflow = edges.join(senders.hint("shuffle_hash"), ["node", "shard"]).selectExpr(
-        "other AS node", "-pull * direction AS image"
-    )
-    terms = stack(state.withColumn("image", F.expr("strength * direction")), inflow)
-    return terms.groupBy("node").agg(*exprs(*(f"sum({name}) AS {name}" for name in terms.columns if name != "node")))
-
-
-def _descend(state: DataFrame, sums: dict) -> DataFrame:
-    step = sums["norm"] / sums["curvature"]
-    carry = (sums["norm"] - 2 * step * sums["mixed"] + step**2 * sums["image_norm"]) / sums["norm"]
-    return state.selectExpr(
-        "* EXCEPT (solution, residual, direction, image)",
-        f"solution + {step}D * direction AS solution",
-        f"residual - {step}D * image AS residual",
-        f"(residual - {step}D * image) / strength + {carry}D * direction AS direction",
-    )

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from reelpulse.functions.expressions import exprs
 from reelpulse.functions.text import word_set
-from reelpulse.operators.graphs import both_ways, pagerank
 from reelpulse.operators.joins import few_per_group, lookup, side_by_side, stack
+from reelpulse.operators.linear import solve
 from reelpulse.operators.ordering import median, top_per_group
 from reelpulse.operators.overlap import overlaps
 from reelpulse.operators.recommendations import LEAST_BASE_RATE
@@ -96,37 +96,58 @@ def word_pairs(videos: DataFrame, settings: Settings = DEFAULTS, min_videos: int
     )
 
 
-def word_centrality(videos: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+def word_centrality(
+    videos: DataFrame, settings: Settings = DEFAULTS, damping: float = 0.85, tolerance: float = 1e-8
+) -> DataFrame:
     """Each word's PageRank in the graph that links words by the number of titles they share.
 
-    Most of a vocabulary occurs in only one or two titles. Such words have the same neighbours and the
-    same score if their titles are the same, so they are ranked as one node that stands for all of
-    them. That is exact, and a very long title of rare words costs no more than its length.
+    With symmetric weights, score divided by strength solves a positive definite system, which is solved on the
+    mentions without making any edge. Its inverse has no negative entry, so once every equation is within the relative
+    ``tolerance`` of its teleport term, every score is within that of the fixed point.
     """
     mentions = _mentions(checkpoint(word_sets(videos, settings))).where("holders > 1")
-    node = F.expr("IF(count(*) <= 2, to_json(array(min(item), max(item))), word) AS node")
-    words = checkpoint(mentions.groupBy(F.expr("owner AS word")).agg(node))
-    nodes = words.groupBy("node").agg(F.expr("count(*) AS size"))
-    members = lookup(mentions.withColumnRenamed("owner", "word"), words, ["word"]).drop("word").distinct()
-    members = checkpoint(lookup(members, nodes, ["node"]).withColumnRenamed("node", "owner"))
-
-    between = overlaps(members, weight="videos").selectExpr(
-        "owner AS node", "other", "size * other_size AS pairs", "shared AS videos"
+    words, overall = measured_checkpoint(
+        mentions.groupBy(F.expr("owner AS node")).agg(
+            *exprs(
+                "count(*) AS items",
+                "sum(videos) AS videos",
+                "sum(videos * (holders - 1)) AS strength",
+                "array(bit_xor(xxhash64(1, item)), bit_xor(xxhash64(2, item))) AS titles",
+            )
+        ),
+        "greatest(count(*), 1) AS words",
+    )
+    teleport = (1 - damping) / overall["words"]
+    scores = solve(
+        mentions.selectExpr("owner AS node", "item", f"-{damping}D * videos AS weight"),
+        words.selectExpr(
+            "node",
+            "items",
+            f"strength + {damping}D * videos AS diagonal",
+            "strength AS scale",
+            f"{teleport}D AS target",
+            f"{teleport * tolerance}D AS slack",
+        ),
     )
-    within = (
-        members.where("size > 1")
-        .groupBy("owner", "size")
-        .agg(F.expr("sum(videos) AS videos"))
-        .selectExpr("owner AS node", "owner AS other", "size * (size - 1) AS pairs", "videos")
+    return lookup(words.join(scores, "node"), _neighbours(mentions, words), ["titles"]).selectExpr(
+        "node AS word", "neighbours", "strength", "solution * strength AS score"
     )
-    edges = checkpoint(stack(both_ways(between), within).withColumn("weight", F.expr("pairs * videos")))
-    degrees = edges.groupBy("node").agg(*exprs("sum(pairs) AS pairs", "sum(weight) AS strength"))
-    graph, overall = measured_checkpoint(nodes.join(degrees, "node"), "coalesce(sum(size), 1) AS words")
 
-    scores = pagerank(graph.withColumn("prior", F.expr(f"size / {overall['words']}")), edges)
-    return lookup(words, graph.join(scores, "node"), ["node"]).selectExpr(
-        "word", "pairs div size AS neighbours", "strength div size AS strength", "score / size AS score"
+
+def _neighbours(mentions: DataFrame, words: DataFrame) -> DataFrame:
+    """The number of ``neighbours`` by ``titles``, a 128-bit fingerprint of the titles that a word is in.
+
+    Words of the same titles have the same neighbours and are paired as one, so near copies of a long title cost
+    no more than their length.
+    """
+    kinds = words.groupBy("titles").agg(F.expr("count(*) AS size"))
+    sized = lookup(words.selectExpr("node AS owner", "titles"), kinds, ["titles"])
+    members = lookup(mentions, sized, ["owner"]).selectExpr("titles AS owner", "item", "holders", "size").distinct()
+    others = overlaps(checkpoint(members)).selectExpr(
+        "stack(2, owner, other_size, other, size) AS (titles, neighbours)"
     )
+    counted = stack(others, kinds.selectExpr("titles", "size - 1 AS neighbours"))
+    return counted.groupBy("titles").agg(F.expr("sum(neighbours) AS neighbours"))
 
 
 def _mentions(sets: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from statistics import fmean, median
 import pyarrow.parquet as pq
 import pytest
 
+from reelpulse.learning import engagement
 from reelpulse.plans.models import jobs
 from tests.support import assert_same_rows, by_plain_sql, land, records, snapshot, tuples
 
@@ -45,6 +46,31 @@ def test_engagement_with_next_to_nothing_to_learn_from(spark, tmp_path, older_li
     assert tuples(jobs.engagement_model(spark, data)) == [("new", 0.0, expected, pytest.approx(expected))]
 
 
+def test_a_rare_channel_counts_among_very_many_traits(spark):
+    training = spark.range(28_001).selectExpr(
+        "string(id) AS video_id",
+        "IF(id < 28000, transform(sequence(0, 9), n -> concat(id div 2, '-', n)), array('channel:rare')) AS traits",
+        "IF(id < 28000, 2D, 5D) AS actual_rate",
+    )
+    model = engagement.fit(training)
+    assert model.weights.count() == 140_001 > 2**17
+    videos = spark.createDataFrame([("rare", ["channel:rare"]), ("unseen", ["channel:new"])], ["video_id", "traits"])
+    assert tuples(model.predict(videos), "video_id", "predicted_rate") == [
+        ("rare", pytest.approx(3 * 2 ** (1 / (1 + engagement.PRIOR_VIDEOS)) - 1)),
+        ("unseen", pytest.approx(2)),
+    ]
+
+
+def test_forecast_does_not_depend_on_partitioning(spark, large_dir):
+    def forecast(partitions):
+        session = spark.newSession()
+        session.conf.set("spark.sql.shuffle.partitions", partitions)
+        session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+        return tuples(jobs.view_forecast(session, large_dir))
+
+    assert forecast(2) == forecast(13)
+
+
 def test_forecast_beats_carrying_views_forward(spark, large_dir):
     views = defaultdict(dict)
     for row in pq.read_table(f"{large_dir}/video_snapshots.parquet", filters=[("view_count", ">=", 0)]).to_pylist():
