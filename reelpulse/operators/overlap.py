@@ -1,13 +1,14 @@
 """Exact overlaps between sets, such as the videos of two searches or the searches of two channels.
 
-Sets are given as memberships: rows of an ``owner`` and one ``item`` of its set. No set is ever
+Sets are given as memberships: rows of an ``owner`` and one ``item`` of its set. No large set is ever
 gathered into one row, and owners meet only through items they share.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelpulse.operators.joins import lookup
+from reelpulse.functions.expressions import exprs
+from reelpulse.operators.joins import lookup, stack
 from reelpulse.operators.ordering import top_per_group
 from reelpulse.sources.workspace import checkpoint
 
@@ -17,6 +18,9 @@ TILE_SIZE = 256
 # Up to this many holders of an item simply meet; it is cheaper than finding stand-ins among so few.
 CROWD_SIZE = 64
 
+# An owner with at most this many crowded items is narrow: it is matched through the subsets of those items.
+NARROW_ITEMS = 8
+
 # How many of its commonest items an owner compares when it looks for owners that can stand in for it.
 # On any further item it stays a partner itself, so this bounds work per owner and leaves the result alone.
 STAND_IN_DEPTH = 1000
@@ -52,29 +56,25 @@ def with_jaccard(pairs: DataFrame) -> DataFrame:
     return pairs.withColumn("similarity", F.expr(_JACCARD))
 
 
-def contending_pairs(sized: DataFrame, keep: int) -> DataFrame:
+def contending_pairs(sized: DataFrame, keep: int, min_similarity: float = 0.0) -> DataFrame:
     """For each owner, all others that can be among the ``keep`` most similar to it, itself counted in.
 
-    An item that a third of all owners hold must not make them all meet. Order the items from common
-    to rare, and take two owners' rarest shared item: all they share is that item and commoner ones.
-    So among the holders of an item, those that also agree on every commoner item are interchangeable,
-    except that a smaller set is more similar. The first ``keep`` of them by size and id stand in for
-    the rest, which cannot come before them. The commonest item thus has ``keep`` partners, the
-    next at most twice as many, and rare items have few holders anyway. Nothing is lost: the items
-    on which a partner was stood in for are looked up afterwards, so every count is exact.
+    The holders of a rare item all meet. Those of a crowded item must not, and need not: among the owners that hold
+    the same crowded items, a smaller set is more similar, so the first ``keep`` by size and id stand in for the rest.
+    Narrow owners meet the stand-ins of each subset of their crowded items, which is linear work however freely those
+    items combine. A pair with a broad owner meets on single items, after exact bounds have ruled out what they can.
+    Pairs below ``min_similarity`` may be left out. Every count is exact.
     """
     crowded = sized.where(f"holders > {CROWD_SIZE}")
-    common = top_per_group(crowded, ["owner"], "holders DESC, item", STAND_IN_DEPTH)
-    kinds = common.withColumn("kind", F.expr(_ITEMS_SO_FAR))
-    stand_ins = top_per_group(kinds, ["item", "kind"], "size, owner", keep)
-    passed_over = checkpoint(lookup(kinds, stand_ins, ["owner", "item"], "anti").select("owner", "item"))
-
-    shared = sized.where("holders > 1")
-    partners = shared.join(passed_over, ["owner", "item"], "anti")
-    met = _meet(shared, partners).where("owner != other").groupBy(*_PAIR).agg(F.expr("count(*) AS shared"))
-    unmet = lookup(met, passed_over.withColumnRenamed("owner", "other"), ["other"], "left")
-    checked = lookup(unmet, crowded.selectExpr("owner", "item", "true AS held"), ["owner", "item"], "left")
-    return with_jaccard(checked.groupBy(*_PAIR).agg(F.expr("max(shared) + count(held) AS shared")))
+    commonest = checkpoint(top_per_group(crowded, ["owner"], "holders DESC, item", STAND_IN_DEPTH))
+    profiles = (
+        commonest.where(f"position <= {NARROW_ITEMS + 1}")
+        .groupBy("owner", "size")
+        .agg(*exprs(f"count(*) > {NARROW_ITEMS} AS broad", "sort_array(collect_list(item)) AS common"))
+    )
+    shared = checkpoint(lookup(sized.where("holders > 1"), profiles.drop("size"), ["owner"], "left").fillna(False))
+    narrow = _narrow_pairs(shared.where(f"NOT broad AND holders <= {CROWD_SIZE}"), profiles.where("NOT broad"), keep)
+    return with_jaccard(stack(narrow, _broad_pairs(shared, commonest, keep, min_similarity)))
 
 
 def most_similar(memberships: DataFrame, limit: int) -> DataFrame:
@@ -83,12 +83,78 @@ def most_similar(memberships: DataFrame, limit: int) -> DataFrame:
     return top_per_group(pairs, ["owner"], "similarity DESC, shared DESC, other", limit)
 
 
-def _meet(seekers: DataFrame, partners: DataFrame) -> DataFrame:
+def _narrow_pairs(rare: DataFrame, profiles: DataFrame, keep: int) -> DataFrame:
+    """Pairs of narrow owners. Each carries its few crowded items along as ``common``, so nothing is looked up."""
+    subsets = profiles.selectExpr("*", "explode(sequence(1, shiftleft(1, size(common)) - 1)) AS mask").selectExpr(
+        "owner", "size", "common", "filter(common, (item, place) -> bit_get(mask, place) = 1) AS subset"
+    )
+    stand_ins = top_per_group(subsets, ["subset"], "size, owner", keep)
+    in_common = "coalesce(array_size(array_intersect(common, other_common)), 0)"
+    by_subset = lookup(subsets, _as_others(stand_ins, "common", keys=["subset"]), ["subset"])
+    met = stack(
+        by_subset.where(f"size(subset) = {in_common}").selectExpr(*_PAIR, "size(subset) AS crowded", "0 AS rare"),
+        _meet(rare, rare, "common").selectExpr(*_PAIR, f"{in_common} AS crowded", "1 AS rare"),
+    )
+    return met.where("owner != other").groupBy(*_PAIR).agg(F.expr("max(crowded) + sum(rare) AS shared"))
+
+
+def _broad_pairs(shared: DataFrame, commonest: DataFrame, keep: int, min_similarity: float) -> DataFrame:
+    """Pairs with a broad owner, on rare items first. What those give an owner is the ``bar`` for its other partners.
+
+    Two owners without a rare item in common meet on their rarest shared item, and can share only that and commoner
+    ones. So an owner needs no partner on an item whose ``position`` among its commonest is too early to reach the bar,
+    and the holders of an item that agree on every commoner item stand in for one another.
+    """
+    either_broad = "owner != other AND (broad OR other_broad)"
+    rare = shared.where(f"holders <= {CROWD_SIZE}")
+    meetings = _meet(rare, rare, "broad").where(either_broad)
+    on_rare = checkpoint(meetings.groupBy(*_PAIR).agg(F.expr("count(*) AS shared")))
+    bars = top_per_group(with_jaccard(on_rare), ["owner"], "similarity DESC", keep).where(f"position = {keep - 1}")
+
+    kinds = commonest.withColumn("kind", F.expr(_ITEMS_SO_FAR))
+    firsts = top_per_group(kinds, ["item", "kind"], "size, owner", keep)
+    stand_ins = firsts.selectExpr("owner", "item", "true AS stands")
+    crowded = shared.where(f"holders > {CROWD_SIZE}").drop("common")
+    placed = checkpoint(
+        crowded.join(commonest.select("owner", "item", "position"), ["owner", "item"], "left")
+        .join(stand_ins, ["owner", "item"], "left")
+        .selectExpr(*crowded.columns, "coalesce(position, size) AS reach", "stands OR position IS NULL AS stands")
+    )
+    seekers = (
+        lookup(placed, bars.select("owner", "similarity"), ["owner"], "left")
+        .withColumn("bar", F.expr(f"greatest(similarity, {min_similarity}D)"))
+        .where("reach / size >= bar")
+    )
+    partners = placed.where("stands")
+    at_best = "least(reach, other_reach)"
+    on_crowded = stack(
+        _meet(seekers.where("broad"), partners, "reach"),
+        _meet(seekers.where("NOT broad"), partners.where("broad"), "reach"),
+    ).where(f"owner != other AND {at_best} / (size + other_size - {at_best}) >= bar")
+
+    met = stack(on_rare, on_crowded.select(*_PAIR)).groupBy(*_PAIR).agg(F.expr("coalesce(max(shared), 0) AS shared"))
+    return _plus_shared_items(met, crowded)
+
+
+def _plus_shared_items(pairs: DataFrame, memberships: DataFrame) -> DataFrame:
+    """Add to ``shared`` the memberships' items that both hold, by looking up those of the smaller set."""
+    sides = pairs.selectExpr(
+        "*", "IF(size <= other_size, owner, other) AS smaller", "IF(size <= other_size, other, owner) AS larger"
+    )
+    offered = lookup(sides, memberships.selectExpr("owner AS smaller", "item"), ["smaller"], "left")
+    held = memberships.selectExpr("owner AS larger", "item", "true AS held")
+    checked = lookup(offered, held, ["larger", "item"], "left")
+    return checked.groupBy(*_PAIR).agg(F.expr("max(shared) + count(held) AS shared"))
+
+
+def _as_others(rows: DataFrame, *columns: str, keys: list[str]) -> DataFrame:
+    return rows.selectExpr(*keys, "owner AS other", *(f"{name} AS other_{name}" for name in ("size", *columns)))
+
+
+def _meet(seekers: DataFrame, partners: DataFrame, *columns: str) -> DataFrame:
     """Join memberships on their item, in tiles, so that the output of a common item is spread over tasks."""
     tiles = f"ceil(holders / {TILE_SIZE})"
     tasks = int(seekers.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     dealt = seekers.withColumn("tile", F.expr(f"pmod(xxhash64(owner), {tiles})")).repartition(tasks, "item", "tile")
-    copies = partners.selectExpr(
-        "item", f"explode(sequence(0, {tiles} - 1)) AS tile", "owner AS other", "size AS other_size"
-    )
+    copies = _as_others(partners, *columns, keys=["item", f"explode(sequence(0, {tiles} - 1)) AS tile"])
     return dealt.join(copies, ["item", "tile"])

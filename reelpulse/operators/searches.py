@@ -1,14 +1,22 @@
 """What each search contributes, and which searches return the same videos."""
 
+from itertools import accumulate
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelpulse.functions.expressions import exprs
+from reelpulse.operators.calls import DAILY_ALLOWANCE
+from reelpulse.operators.coverage import greedy_cover
 from reelpulse.operators.graphs import connected_components
 from reelpulse.operators.joins import lookup, side_by_side
 from reelpulse.operators.overlap import contending_pairs, overlaps, with_jaccard, with_sizes
 from reelpulse.sources.workspace import checkpoint
 
+# The quota units of one search, with the lookups of what it finds.
+SEARCH_UNITS = 103
+
 
 def keyword_yield(keywords: DataFrame, responses: DataFrame, hits: DataFrame) -> DataFrame:
     """Per configured search: its calls, its finds, and the finds that it made first or alone."""
@@ -29,6 +37,30 @@ def keyword_yield(keywords: DataFrame, responses: DataFrame, hits: DataFrame) ->
     )
 
 
+def search_plan(keywords: DataFrame, hits: DataFrame, budget: int = DAILY_ALLOWANCE) -> DataFrame:
+    """The searches that ``budget`` quota units pay for, each chosen for the finds that those before it miss."""
+    finds = hits.selectExpr("keyword_ord AS owner", "struct(report_date, video_id) AS item")
+    listed = checkpoint(lookup(finds, keywords.selectExpr("keyword_ord AS owner"), ["owner"], "semi").distinct())
+    choices = greedy_cover(listed, budget // SEARCH_UNITS)
+    gains = [choice.gain for choice in choices]
+    columns = {
+        "position": range(1, len(choices) + 1),
+        "keyword_ord": [choice.owner for choice in choices],
+        "new_finds": gains,
+        "covered_finds": accumulate(gains),
+    }
+    chosen = pa.table({name: pa.array(values, pa.int64()) for name, values in columns.items()})
+    return keywords.join(keywords.sparkSession.createDataFrame(chosen), "keyword_ord").selectExpr(
+        "int(position) AS position",
+        "keyword_ord",
+        "keyword",
+        "new_finds",
+        "covered_finds",
+        f"try_divide(covered_finds, {listed.select('item').distinct().count()}) AS coverage",
+        f"position * {SEARCH_UNITS} AS units",
+    )
+
+
 def search_overlap(hits: DataFrame) -> DataFrame:
     """Every two searches that ever returned the same video, with the size of the overlap."""
     return with_jaccard(overlaps(_found_videos(hits))).selectExpr(
@@ -48,7 +80,8 @@ def search_clusters(hits: DataFrame, min_similarity: float = 0.1) -> DataFrame:
     other's stand-in, and so are the stand-ins to each other; links to stand-ins connect the same searches.
     """
     found = _found_videos(hits)
-    links = contending_pairs(found, keep=1).where(f"shared >= {min_similarity} * (size + other_size - shared)")
+    pairs = contending_pairs(found, 1, min_similarity)
+    links = pairs.where(f"shared >= {min_similarity} * (size + other_size - shared)")
     components = connected_components(links.selectExpr("owner AS node", "other"))
     members = checkpoint(
         lookup(found, components.withColumnRenamed("node", "owner"), ["owner"], "left").selectExpr(

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from reelpulse.operators import channels, searches
+from reelpulse.operators.calls import DAILY_ALLOWANCE
 from reelpulse.plans.collection.jobs import search_hits
 from reelpulse.settings import DEFAULTS, Settings
 from reelpulse.sources.tables import read_snapshots, read_table
@@ -14,6 +15,14 @@ def search_keyword_yield(spark: SparkSession, data_dir: str, settings: Settings
     return searches.keyword_yield(keywords, responses, search_hits(spark, data_dir, settings))
 
 
+def quota_search_plan(
+    spark: SparkSession, data_dir: str, budget: int = DAILY_ALLOWANCE, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Cut the search list to a daily quota, choosing one by one the searches that add the most videos."""
+    keywords = read_table(spark, data_dir, "search_keywords")
+    return searches.search_plan(keywords, search_hits(spark, data_dir, settings), budget)
+
+
 def search_keyword_overlap(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Measure how far each pair of searches returns the same videos."""
     return searches.search_overlap(search_hits(spark, data_dir, settings))

@@ -7,9 +7,10 @@ from itertools import combinations, permutations
 import numpy as np
 import pytest
 
-from reelpulse.operators import graphs, overlap, searches
+from reelpulse.operators import coverage, graphs, linear, overlap, searches
+from reelpulse.plans.searches.jobs import quota_search_plan
 from reelpulse.plans.words.jobs import word_centrality, word_pairs
-from tests.support import assert_same_rows, by_plain_sql, frame, land, snapshot, tuples
+from tests.support import assert_same_rows, by_plain_sql, day, frame, land, snapshot, tuples
 
 
 def random_sets(seed: int) -> dict[int, set[int]]:
@@ -61,6 +62,13 @@ def test_holders_of_a_hot_item_do_not_all_meet(spark):
     assert overlap.contending_pairs(overlap.with_sizes(rows), keep=6).count() <= owners * (6 + 6 + 1)
 
 
+def test_freely_combined_common_items_cost_linear_work(spark):
+    owners = 8000
+    rows = spark.range(owners * 6).selectExpr("id div 6 AS owner", "pmod(xxhash64(id), 60) AS item")
+    sharing_pairs = 0.45 * owners**2
+    assert overlap.contending_pairs(overlap.with_sizes(rows), keep=6).count() <= sharing_pairs / 15
+
+
 def test_copies_of_a_large_set_meet_only_their_stand_in(spark):
     rows = spark.range(3000).selectExpr("id AS owner", "explode(sequence(1, 50)) AS item")
     pairs = overlap.contending_pairs(overlap.with_sizes(rows), keep=1)
@@ -99,7 +107,7 @@ def centrality_by_linear_algebra(data_dir: str) -> list[dict]:
 
 
 def test_centrality_is_the_fixed_point(spark, sample_dir, monkeypatch):
-    monkeypatch.setattr(graphs, "SHARD_WEIGHT", 50)
+    monkeypatch.setattr(linear, "SHARD_SIZE", 10)
     assert_same_rows(word_centrality(spark, sample_dir), centrality_by_linear_algebra(sample_dir), tolerance=1e-8)
 
 
@@ -115,3 +123,48 @@ def test_a_very_long_title_counts_whole(spark, tmp_path):
     assert found[rare[-1]][:2] == [len(rare) + 1, len(rare) + 1]
     assert found["island"] == [1, 1, pytest.approx(1 / len(found))]
     assert sum(score for *_, score in found.values()) == pytest.approx(1)
+
+
+def test_near_copies_of_a_very_long_title_cost_linear_work(spark, tmp_path):
+    shared = ["zz" + "".join(letters) for letters in permutations("abcdefgh")]
+    rows = [snapshot(own, title=" ".join([*shared, own])) for own in ("one", "two", "three")]
+    found = {word: rest for word, *rest in tuples(word_centrality(spark, land(tmp_path, video_snapshots=rows)))}
+    assert found["two"][:2] == [len(shared), len(shared)]
+    assert found[shared[0]][:2] == [len(shared) + 2, 3 * len(shared)]
+    assert sum(score for *_, score in found.values()) == pytest.approx(1)
+
+
+def greedy_choices(sets: dict[int, set], limit: int) -> list[tuple[int, int]]:
+    covered, choices = set(), []
+    while len(choices) < limit:
+        best = min(sets, key=lambda key: (-len(sets[key] - covered), key))
+        if not (new := sets[best] - covered):
+            break
+        choices.append((best, len(new)))
+        covered |= new
+    return choices
+
+
+def test_greedy_cover_is_exact_beyond_the_shortlist(spark, monkeypatch):
+    monkeypatch.setattr(coverage, "SHORTLIST_SIZE", 8)
+    rng = random.Random(5)
+    sets = {owner: set(rng.sample(range(40), 6)) for owner in range(60)}
+    assert coverage.greedy_cover(memberships(spark, sets), 100) == greedy_choices(sets, 100)
+
+
+def test_search_plan_fits_the_budget(spark, sample_dir):
+    finds = defaultdict(set)
+    for hit in by_plain_sql("search_hits", sample_dir):
+        finds[hit["keyword_ord"]].add((hit["report_date"], hit["video_id"]))
+    plan = tuples(quota_search_plan(spark, sample_dir, budget=2100).drop("keyword"))
+    assert [row[1:3] for row in plan] == greedy_choices(finds, 20)
+    covered = sum(row[2] for row in plan)
+    assert plan[-1][3:] == (covered, covered / len(set().union(*finds.values())), 2060)
+
+
+def test_unlisted_searches_and_searches_that_add_nothing_are_not_planned(spark):
+    keywords = frame(spark, "search_keywords", [(1, "same", None), (2, "same", "b"), (3, "idle", "b")])
+    finds = [(2, day(1), "a"), (1, day(1), "a"), (9, day(1), "b")]
+    hits = frame(spark, "keyword_ord BIGINT, report_date DATE, video_id STRING", finds * 2)
+    assert tuples(searches.search_plan(keywords, hits)) == [(1, 1, "same", 1, 1, 1.0, 103)]
+    assert tuples(searches.search_plan(keywords, hits, budget=102)) == []
