@@ -6,6 +6,7 @@ import logging
 from collections.abc import Callable, Sequence
 from dataclasses import fields
 from datetime import date
+from functools import partial
 
 from reelpulse.errors import ReelpulseError
 from reelpulse.registry import all_jobs
@@ -18,9 +19,13 @@ _FLAGS = {
     "dates": ("--dates", {"nargs": "+", "type": date.fromisoformat, "metavar": "DATE", "help": "only these days"}),
     "redo": ("--redo", {"action": "store_true", "help": "also run the stages that are finished"}),
     "strict": ("--strict", {"action": "store_true", "help": "fail on an unreadable document"}),
+    "budget": ("--budget", {"type": int, "metavar": "UNITS", "help": "the daily quota"}),
     "url_prefix": ("--url-prefix", {"help": "what a video's id is appended to in links"}),
 }
 
+# Columns that are saved but never shown.
+_PRIVATE_COLUMNS = ("address",)
+
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one job, then show its result or save it. Returns the exit status."""
@@ -41,7 +46,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     if "save" in options:
         result.write.parquet(options["save"])
     else:
-        result.show(truncate=40)
+        result.drop(*_PRIVATE_COLUMNS).show(truncate=40)
     return 0
 
 
@@ -70,6 +75,10 @@ def _add_settings(command: argparse.ArgumentParser) -> None:
     for field in fields(Settings):
         flag = f"--{field.name.replace('_', '-')}"
         if isinstance(field.default, tuple):
-            group.add_argument(flag, type=lambda text: tuple(text.split(",")), help="comma-separated")
+            group.add_argument(flag, type=partial(_values, type(field.default[0])), help="comma-separated")
         else:
             group.add_argument(flag, type=type(field.default), metavar="N", help=f"default {field.default}")
+
+
+def _values(kind: type, text: str) -> tuple:
+    return tuple(map(kind, text.split(",")))

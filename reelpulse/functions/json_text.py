@@ -1,33 +1,51 @@
 """Strict reading of JSON objects against a declared schema."""
 
+import uuid
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, StructType
+
+_STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'unread')"
 
-_STRICT = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "unread",
-}
+# A field name that no text can know, so no text can pose as a part of the frame around it.
+_SEAL = f"seal_{uuid.uuid4().hex}"
 
 
-def json_object(text: Column | str, fields: str) -> Column:
-    """The declared ``fields`` of a text that is exactly one well-formed JSON object; null for any other text.
+def json_object(text: str, fields: str) -> Column:
+    """The declared ``fields`` of the SQL formula ``text`` if it is exactly one well-formed JSON object; else null.
 
     ``from_json`` alone cannot tell the two apart: it ignores whatever follows the object, and one
     value of an unexpected type makes it drop the whole list around that value. So the text is put in
-    a frame whose last field is reached only if nothing trails the object, and the few texts that
-    do not fit the schema are read again as a variant, where a misfit nulls just itself.
+    a list whose second entry is reached only if nothing trails the object. The few texts that do not fit
+    the schema are read again as a variant, where a misfit nulls just itself, or level by level if they
+    repeat a key, which a variant refuses.
 
     This is a generator that gives exactly one row for each input row. That keeps Spark from
     copying the parse into every filter on its result.
     """
-    framed = F.concat(F.lit('{"objects":['), text, F.lit('],"closed":true}'))
-    frame = f"objects ARRAY<STRUCT<{fields}>>, closed BOOLEAN"
-    direct = F.from_json(framed, f"{frame}, unread STRING", _STRICT)
-    tolerant = F.try_variant_get(F.try_parse_json(framed), "$", f"STRUCT<{frame}>")
-    attempts = F.transform(
-        F.array(direct), lambda read: F.when(read["unread"].isNull(), read.dropFields("unread")).otherwise(tolerant)
-    )
+    framed = f"""concat('{{"{_SEAL}":[', {text}, ',{{"{_SEAL}":true}}]}}')"""
+    entries = f"ARRAY<STRUCT<{fields}, {_SEAL} BOOLEAN>>"
+    direct = f"from_json({framed}, '{_SEAL} {entries}, unread STRING', {_STRICT})"
+    as_variant = f"try_variant_get(try_parse_json({framed}), '$.{_SEAL}', '{entries}')"
+    by_level = f"{_level_by_level(framed, StructType.fromDDL(f'{_SEAL} {entries}'))}.{_SEAL}"
+    tolerant = f"coalesce({as_variant}, {by_level})"
+    attempts = f"transform(array({direct}), read -> IF(read.unread IS NULL, read.{_SEAL}, {tolerant}))"
     return F.explode(
-        F.transform(attempts, lambda read: F.when(read["closed"] & (F.size(read["objects"]) == 1), read["objects"][0]))
+        F.transform(
+            F.expr(attempts),
+            lambda read: F.when((F.size(read) == 2) & F.get(read, 1)[_SEAL], read[0].dropFields(_SEAL)),
+        )
     )
+
+
+def _level_by_level(value: str, kind: DataType) -> str:
+    """SQL that reads a value as ``kind``, taking each level's members as text first. A list comes already split."""
+    if isinstance(kind, ArrayType):
+        return f"transform({value}, entry -> {_level_by_level('entry', kind.elementType)})"
+    if not isinstance(kind, StructType):
+        return f"try_cast({value} AS {kind.simpleString()})"
+    shallow = ", ".join(f"{f.name} {'ARRAY<STRING>' if isinstance(f.dataType, ArrayType) else 'STRING'}" for f in kind)
+    members = ", ".join(f"{_level_by_level(f'level.{f.name}', f.dataType)} AS {f.name}" for f in kind)
+    level = f"IF(startswith({value}, '{{'), from_json({value}, '{shallow}', {_STRICT}), NULL)"
+    return f"transform(array({level}), level -> IF(level IS NULL, NULL, struct({members})))[0]"

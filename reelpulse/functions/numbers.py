@@ -35,9 +35,19 @@ def rounded_mean_rate(rate: str) -> Column:
     return F.expr(f"rint(avg(rint({rate} * 100))) / 100")
 
 
+def exact_sum(count: str) -> str:
+    """SQL for the sum of a count as a decimal, which cannot overflow."""
+    return f"sum(CAST({count} AS DECIMAL(20, 0)))"
+
+
+def as_count(total: str) -> str:
+    """SQL for a decimal total as a BIGINT. One that is out of that range becomes the nearest end of it."""
+    return f"bigint(greatest(least({total}, {2**63 - 1}), {-(2**63)}))"
+
+
 def whole_mean(count: str, where: str = "true") -> Column:
     """Aggregate: the exact mean of a count, truncated toward zero. The sum cannot overflow."""
-    total = f"sum(CAST({count} AS DECIMAL(20, 0))) FILTER (WHERE {where})"
+    total = f"{exact_sum(count)} FILTER (WHERE {where})"
     return F.expr(f"{total} div greatest(count({count}) FILTER (WHERE {where}), 1)")
 
 

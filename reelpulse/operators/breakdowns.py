@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelpulse.functions.expressions import exprs
-from reelpulse.functions.numbers import mean_rate
+from reelpulse.functions.numbers import as_count, exact_sum, mean_rate
 from reelpulse.functions.times import parse_instant, wall_clock
 from reelpulse.operators.joins import side_by_side
 from reelpulse.operators.ordering import median
@@ -31,7 +31,13 @@ def performance_cube(videos: DataFrame) -> DataFrame:
     cells = (
         videos.withColumn("recency", F.expr(f"CASE {bands} ELSE 'older' END"))
         .groupBy(*DAY, *_DIMENSIONS, "channel_title")
-        .agg(*exprs("count(*) AS videos", "sum(view_count) AS views", "sum(rint(engagement_rate * 100)) AS hundredths"))
+        .agg(
+            *exprs(
+                "count(*) AS videos",
+                f"{exact_sum('view_count')} AS views",
+                "sum(rint(engagement_rate * 100)) AS hundredths",
+            )
+        )
     )
     subsets = [[*DAY, *kept] for size in range(len(_DIMENSIONS) + 1) for kept in combinations(_DIMENSIONS, size)]
     cube = cells.groupingSets(subsets, *DAY, *_DIMENSIONS).agg(
@@ -39,7 +45,7 @@ def performance_cube(videos: DataFrame) -> DataFrame:
             "int(grouping_id()) AS level",
             "sum(videos) AS video_count",
             "count(DISTINCT channel_title) AS channel_count",
-            "sum(views) AS total_views",
+            f"{as_count('sum(views)')} AS total_views",
             "sum(hundredths) / sum(videos) / 100 AS mean_engagement",
         )
     )

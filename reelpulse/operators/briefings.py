@@ -1,12 +1,14 @@
 """News briefings: the prompt for a language model, the call to it, and the items in its answer."""
 
 import logging
+import pkgutil
 from collections.abc import Callable
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelpulse.errors import ConfigurationError
 from reelpulse.functions.display import grouped_count, rate_text
 from reelpulse.functions.text import SPACE, join_text, strip, word_set
 from reelpulse.operators.joins import lookup
@@ -33,6 +35,9 @@ name one development that these lists support, and say what a creator could make
 
 LanguageModel = Callable[[str], str]
 
+# Names the function that answers a prompt, as ``package.module:function``.
+MODEL_SETTING = "spark.reelpulse.briefingModel"
+
 _BOLD_HEADLINE = rf"(?s)\A\*\*(.+?)\*\*{SPACE}*+[-—]?(.*)"
 _SENTENCE_END = rf"(?<=\.){SPACE}+"
 
@@ -54,6 +59,15 @@ def prompt_inputs(documents: DataFrame, *keys: str) -> DataFrame:
     return blocks.withColumn("prompt", F.format_string(PROMPT, "views_block", "engagement_block", "keyword_line"))
 
 
+def configured_model(spark: SparkSession) -> LanguageModel | None:
+    """The language model that the session names, if any."""
+    name = spark.conf.get(MODEL_SETTING, None)
+    try:
+        return pkgutil.resolve_name(name) if name else None
+    except (ImportError, AttributeError, ValueError) as error:
+        raise ConfigurationError(f"{MODEL_SETTING} names {name}, which cannot be loaded.") from error
+
+
 def write_briefings(prompts: DataFrame, model: LanguageModel | None) -> DataFrame:
     """Replace each ``prompt`` by the model's ``text`` and a ``status``: ``written``, ``failed`` or ``no_model``.
 

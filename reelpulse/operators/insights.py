@@ -10,6 +10,7 @@ from reelpulse.functions.expressions import exprs
 from reelpulse.operators import recommendations, trends
 from reelpulse.operators.joins import side_by_side
 from reelpulse.settings import DAY, DEFAULTS, Settings
+from reelpulse.sources.schemas import recency_fields
 
 # The columns of a video, beside its day and id, that go into a document.
 DOCUMENT_INPUTS = (*trends.VIEWS_LIST_COLUMNS, "subscriber_count", "is_tutorial")
@@ -35,16 +36,16 @@ def insights_documents(
     """One document per group, stamped ``generated_at`` or now. Every section reads ``videos``, so cache them."""
     facts = side_by_side(
         by,
-        *trends.summary_parts(videos, by, *recommendations.rule_totals(settings)),
+        *trends.summary_parts(videos, by, settings, *recommendations.rule_totals(settings)),
         *_list_parts(videos, by, settings),
-        recommendations.best_rated(videos, by),
+        *recommendations.best_rated(videos, by),
     )
     return facts.select(
         *by,
         F.lit((generated_at or datetime.now(timezone.utc)).isoformat()).alias("generated_at"),
         *exprs(
             "total_videos",
-            f"struct({', '.join(trends.RECENCY_COLUMNS)}) AS recency_segments",
+            f"struct({', '.join(recency_fields(settings.recency_days))}) AS recency_segments",
             f"struct({', '.join(trends.SUMMARY_COLUMNS)}) AS summary_stats",
             *(f"coalesce({name}, array()) AS {name}" for name in _LISTS),
         ),

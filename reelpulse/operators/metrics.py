@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from reelpulse.functions.numbers import round_exact
 from reelpulse.functions.text import is_tutorial
+from reelpulse.operators.joins import lookup
 from reelpulse.operators.ordering import first_per_group, with_ranks
 from reelpulse.settings import DAY
 from reelpulse.sources.schemas import RAW_COLUMNS, RAW_VIDEO
@@ -12,6 +13,8 @@ from reelpulse.sources.schemas import RAW_COLUMNS, RAW_VIDEO
 # How a raw value of each type is repaired: empty text is null, an unknown count 0, an unknown age one day.
 _REPAIRS = {"STRING": "IF({0} = '', NULL, {0})", "BIGINT": "coalesce({0}, 0)", "DOUBLE": "nanvl(coalesce({0}, 1D), 1D)"}
 
+_RANKS = {"rank_by_views": "view_count", "rank_by_engagement": "engagement_rate", "rank_by_growth": "views_per_day"}
+
 
 def repair(raw: DataFrame) -> DataFrame:
     """Give the raw columns their defaults. The id and all other columns stay as they are."""
@@ -64,13 +67,23 @@ def latest_videos(snapshots: DataFrame) -> DataFrame:
     return with_metrics(first_per_group(snapshots, ["video_id"], "report_date DESC"))
 
 
+def earliest_videos(snapshots: DataFrame) -> DataFrame:
+    """Each video's oldest row, with its metrics."""
+    return with_metrics(first_per_group(snapshots, ["video_id"], "report_date"))
+
+
 def with_video_ranks(videos: DataFrame) -> DataFrame:
     """Add each video's rank within its day by views, by engagement and by growth."""
-    return with_ranks(
-        videos, DAY, rank_by_views="view_count", rank_by_engagement="engagement_rate", rank_by_growth="views_per_day"
-    )
+    return with_ranks(videos, DAY, **_RANKS)
 
 
 def analyzed_table(videos: DataFrame) -> DataFrame:
-    """The day and the seventeen analyzed columns, from rows that have their metrics."""
-    return with_video_ranks(videos.selectExpr("report_date", *RAW_COLUMNS, "engagement_rate", "views_per_day"))
+    """The day and the seventeen analyzed columns, from rows that have their metrics.
+
+    Only the distinct combinations of the three figures are ranked, so the texts pass through a single join.
+    """
+    figures = [*DAY, *_RANKS.values()]
+    combinations = videos.groupBy(*figures).agg(F.expr("count(*) AS videos"))
+    ranks = with_ranks(combinations, DAY, "videos", **_RANKS).drop("videos")
+    rows = videos.select("report_date", *RAW_COLUMNS, "engagement_rate", "views_per_day")
+    return lookup(rows, ranks, figures, "left")

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelpulse.functions.expressions import exprs
+from reelpulse.functions.numbers import as_count, exact_sum
 from reelpulse.operators.joins import few_per_group, lookup
 from reelpulse.operators.metrics import daily_videos
 from reelpulse.operators.ordering import with_ranks
@@ -13,8 +14,8 @@ from reelpulse.sources.workspace import checkpoint
 NICHE_DAY = ("niche", "report_date")
 
 
-def niche_videos(snapshots: DataFrame, keywords: DataFrame, *columns: str) -> DataFrame:
-    """Each day's videos once, with their ``niche`` and the chosen metrics. Videos without a niche are left out.
+def with_niche(rows: DataFrame, keywords: DataFrame) -> DataFrame:
+    """Add the ``niche`` of each row's search keyword. Rows without one are left out.
 
     A keyword that is listed twice belongs to the niche of its first entry.
     """
@@ -24,19 +25,26 @@ def niche_videos(snapshots: DataFrame, keywords: DataFrame, *columns: str) -> Da
         .agg(F.expr("min_by(niche, keyword_ord) AS niche"))
         .where("niche IS NOT NULL")
     )
-    return daily_videos(lookup(snapshots, niches, ["search_keyword"]), "niche", *columns)
+    return lookup(rows, niches, ["search_keyword"])
+
+
+def niche_videos(snapshots: DataFrame, keywords: DataFrame, *columns: str) -> DataFrame:
+    """Each day's videos that have a ``niche``, once, with the chosen metrics."""
+    return daily_videos(with_niche(snapshots, keywords), "niche", *columns)
 
 
 def compare_niches(videos: DataFrame) -> DataFrame:
     """Per day and niche: its size, its share of the day's views, its rank and how far one channel dominates it."""
-    channels = videos.groupBy(*NICHE_DAY, "channel_title").agg(*exprs("count(*) AS videos", "sum(view_count) AS views"))
+    channels = videos.groupBy(*NICHE_DAY, "channel_title").agg(
+        *exprs("count(*) AS videos", f"{exact_sum('view_count')} AS views")
+    )
     niches = checkpoint(
         channels.groupBy(*NICHE_DAY).agg(
             *exprs(
                 "sum(videos) AS video_count",
                 "sum(views) AS total_views",
                 "count(channel_title) AS channel_count",
-                "min(struct(~views, channel_title, views)) FILTER (WHERE channel_title IS NOT NULL) AS leader",
+                "min(struct(-views, channel_title, views)) FILTER (WHERE channel_title IS NOT NULL) AS leader",
             )
         )
     )
@@ -45,10 +53,10 @@ def compare_niches(videos: DataFrame) -> DataFrame:
         "report_date",
         "niche",
         "video_count",
-        "total_views",
-        "try_divide(total_views, day_views) AS view_share",
+        f"{as_count('total_views')} AS total_views",
+        "try_divide(double(total_views), day_views) AS view_share",
         "niche_rank",
         "channel_count",
         "leader.channel_title AS top_channel",
-        "try_divide(leader.views, total_views) AS top_channel_share",
+        "try_divide(double(leader.views), total_views) AS top_channel_share",
     )

@@ -67,18 +67,21 @@ def with_row_numbers(rows: DataFrame, by: Sequence[str], key: str) -> DataFrame:
     return numbered.selectExpr(*by, f"value AS {key}", "running AS number")
 
 
-def rank_table(rows: DataFrame, by: Sequence[str], column: str, name: str) -> DataFrame:
+def rank_table(rows: DataFrame, by: Sequence[str], column: str, name: str, weight: str = "1") -> DataFrame:
     """Per group and value of ``column``, the rank ``name``: 1 plus the number of rows with a greater value."""
-    counts = _weighted_values(rows, by, column).groupBy(*by, "value").agg(F.expr("sum(amount) AS amount"))
+    counts = _weighted_values(rows, by, column, weight).groupBy(*by, "value").agg(F.expr("sum(amount) AS amount"))
     totals = with_running_total(counts, by, direction="DESC")
     return totals.selectExpr(*by, f"value AS {column}", f"IF(value IS NULL, NULL, running - amount + 1) AS {name}")
 
 
-def with_ranks(rows: DataFrame, by: Sequence[str], **ranks: str) -> DataFrame:
-    """Add descending ranks, given as ``name="column"``. Ties share a rank and leave a gap; null has none."""
+def with_ranks(rows: DataFrame, by: Sequence[str], weight: str = "1", **ranks: str) -> DataFrame:
+    """Add descending ranks, given as ``name="column"``. Ties share a rank and leave a gap; null has none.
+
+    A row stands for ``weight`` equal rows. The rows pass through one join per rank, so keep them narrow.
+    """
     ranked = rows
     for name, column in ranks.items():
-        ranked = lookup(ranked, rank_table(rows, by, column, name), [*by, column], "left")
+        ranked = lookup(ranked, rank_table(rows, by, column, name, weight), [*by, column], "left")
     return ranked
 
 

@@ -15,7 +15,7 @@ from reelpulse.functions.numbers import fixed_text, mean_rate, whole_mean
 from reelpulse.functions.text import join_text
 from reelpulse.operators import trends
 from reelpulse.operators.joins import side_by_side
-from reelpulse.operators.ordering import quantile, top_per_group
+from reelpulse.operators.ordering import first_per_group, quantile, top_per_group
 from reelpulse.settings import DAY, DEFAULTS, Settings
 
 # The wording of each rule, in the order in which the rules are listed.
@@ -42,24 +42,21 @@ def tutorial_lift(videos: DataFrame, by: Sequence[str] = DAY, settings: Settings
     return cohorts.withColumns({"lift": F.expr(_LIFT), "message": _tutorial_message()})
 
 
-def best_rated(videos: DataFrame, by: Sequence[str] = DAY) -> DataFrame:
-    """Per group, the most engaging video as the struct ``best``, and the number of ``lower_rated`` videos."""
-    rates = videos.groupBy("engagement_rate", *by).agg(
-        *exprs("count(*) AS videos", f"min(struct({trends.MOST_VIEWED_FIELDS}, title)) AS video")
-    )
-    return rates.groupBy(*by).agg(
-        *exprs(
-            "max(struct(engagement_rate, video.video_id, video.title)) AS best",
-            "sum(videos) - max_by(videos, engagement_rate) AS lower_rated",
-        )
-    )
+def best_rated(videos: DataFrame, by: Sequence[str] = DAY) -> list[DataFrame]:
+    """Two tables with a row per group: its most engaging video as ``best``, and how many are ``lower_rated``."""
+    best = first_per_group(videos, by, f"engagement_rate DESC, {trends.MOST_VIEWED}, title")
+    rates = videos.groupBy("engagement_rate", *by).agg(F.expr("count(*) AS videos"))
+    return [
+        best.selectExpr(*by, "struct(engagement_rate, video_id, title) AS best"),
+        rates.groupBy(*by).agg(F.expr("sum(videos) - max_by(videos, engagement_rate) AS lower_rated")),
+    ]
 
 
 def engagement_outlier(videos: DataFrame, by: Sequence[str] = DAY, settings: Settings = DEFAULTS) -> DataFrame:
     """The groups with videos above their high percentile of engagement: how many, and the best of them."""
     threshold = quantile(videos, by, "engagement_rate", settings.outlier_quantile)
     return (
-        side_by_side(by, threshold, best_rated(videos, by))
+        side_by_side(by, threshold, *best_rated(videos, by))
         .where("above > 0")
         .withColumn("message", _outlier_message())
         .selectExpr(
@@ -102,10 +99,10 @@ def content_recommendations(videos: DataFrame, by: Sequence[str] = DAY, settings
     top_video = top_per_group(videos, by, trends.MOST_VIEWED, 1).select(*by, "position", "channel_title", "view_count")
     facts = side_by_side(
         by,
-        trends.totals(videos, by, *rule_totals(settings)),
+        trends.totals(videos, by, settings, *rule_totals(settings)),
         trends.as_list(top_video, by, "top_videos_by_views"),
         trends.as_list(trends.trending_keywords(videos, by, settings), by, "trending_keywords"),
-        best_rated(videos, by),
+        *best_rated(videos, by),
     )
     fired = facts.select(*by, F.posexplode(fired_rules(settings)).alias("place", "advice"))
     return fired.selectExpr(*by, "place + 1 AS position", "advice.*")

@@ -13,11 +13,10 @@ from reelpulse.functions import display
 from reelpulse.functions.expressions import exprs
 from reelpulse.functions.text import join_text, shorten
 from reelpulse.operators.briefings import news_items
-from reelpulse.operators.joins import stack
+from reelpulse.operators.joins import lookup, stack
 from reelpulse.operators.niches import NICHE_DAY
 from reelpulse.operators.ordering import first_per_group
-from reelpulse.operators.trends import RECENCY_COLUMNS
-from reelpulse.settings import WATCH_URL_PREFIX
+from reelpulse.settings import DEFAULTS, WATCH_URL_PREFIX, Settings
 
 ALL = 2**31 - 1
 
@@ -53,6 +52,7 @@ _ENTRY_DEFAULTS = {
     "videos": "0L",
     "rate": "0D",
     "age": "0D",
+    "thumbnail": "''",
 }
 _VIDEO_ENTRY = {
     "item_key": "entry.video_id",
@@ -70,7 +70,7 @@ _CHANNEL_ENTRY = {
     "rate": "entry.avg_engagement",
 }
 _SECTIONS = {
-    "views": ("top_videos_by_views", _VIDEO_ENTRY),
+    "views": ("top_videos_by_views", {**_VIDEO_ENTRY, "thumbnail": "entry.thumbnail_url"}),
     "engagement": ("top_videos_by_engagement", _VIDEO_ENTRY),
     "keywords": ("trending_keywords", {"item_key": "entry.word", "name": "entry.word", "amount": "entry.count"}),
     "channels": ("channel_leaderboard", _CHANNEL_ENTRY),
@@ -136,6 +136,7 @@ def deck_summary(documents: DataFrame, keys: Sequence[str]) -> DataFrame:
     def of_top_video(name: str, default: str) -> Column:
         return F.expr(f"IF(size(top_videos_by_views) > 0, coalesce(top_videos_by_views[0].{name}, {default}), NULL)")
 
+    segments = documents.schema["recency_segments"].dataType.names
     return documents.select(
         *exprs(
             *keys,
@@ -146,7 +147,22 @@ def deck_summary(documents: DataFrame, keys: Sequence[str]) -> DataFrame:
         shorten(of_top_video("title", "''"), display.HIGHLIGHT_TITLE_WIDTH).alias("top_title"),
         of_top_video("channel_title", "''").alias("top_channel"),
         display.compact_count(of_top_video("view_count", "0")).alias("top_views_text"),
-        *exprs(*(f"coalesce(recency_segments.{name}, 0) AS {name}" for name in RECENCY_COLUMNS)),
+        *exprs(*(f"coalesce(recency_segments.{name}, 0) AS {name}" for name in segments)),
+    )
+
+
+def deck_methodology(documents: DataFrame, keywords: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """Each niche and day's methodology slide: when and how far back it looked, and all its searches in order."""
+    searches = keywords.groupBy("niche").agg(
+        F.expr("sort_array(collect_list(struct(keyword_ord, keyword))).keyword AS keywords_used")
+    )
+    figures = deck_summary(documents, NICHE_DAY)
+    return lookup(figures, searches.where("niche IS NOT NULL"), ["niche"], "left").selectExpr(
+        *NICHE_DAY,
+        "date_collected",
+        f"'Last {settings.lookback_days} days' AS time_window",
+        "videos_text",
+        "coalesce(keywords_used, array()) AS keywords_used",
     )
 
 
@@ -159,8 +175,17 @@ def deck_recommendations(documents: DataFrame, keys: Sequence[str]) -> DataFrame
     return entries(filled, keys, {"advice": ADVICE_CARDS}).selectExpr(*keys, "position", "name AS message")
 
 
-def digest(documents: DataFrame, briefings: DataFrame, url_prefix: str = WATCH_URL_PREFIX) -> DataFrame:
-    """The entries of each document's digest, with the news of its last briefing if it has one."""
+def last_briefings(documents: DataFrame, briefings: DataFrame) -> DataFrame:
+    """The ``text`` of the briefing written last about each document, by the document's niche and day."""
+    last = first_per_group(briefings, ["document_id"], "written_at DESC, briefing_id DESC")
+    return documents.select(*NICHE_DAY, "document_id").join(last, "document_id").select(*NICHE_DAY, "text")
+
+
+def digest(documents: DataFrame, texts: DataFrame, url_prefix: str = WATCH_URL_PREFIX) -> DataFrame:
+    """The entries of each document's digest, with the news in the briefing ``texts`` of its niche and day.
+
+    Every row carries the document's headline figures. A document without any entry has one row with a null section.
+    """
     channel, rate = F.col("channel"), F.col("rate")
     amount, age = display.compact_count(F.col("amount")), display.age_label(F.col("age"))
     detail = _by_section(
@@ -173,15 +198,14 @@ def digest(documents: DataFrame, briefings: DataFrame, url_prefix: str = WATCH_U
         *exprs(*NICHE_DAY, "section", "position", "name AS headline"),
         detail.alias("detail"),
         _by_section(views=url, engagement=url).alias("link"),
+        F.expr("nullif(thumbnail, '') AS thumbnail_url"),
     )
-    last_briefings = first_per_group(briefings, ["document_id"], "written_at DESC, briefing_id DESC")
-    texts = documents.select(*NICHE_DAY, "document_id").join(last_briefings, "document_id")
     news = news_items(texts, *NICHE_DAY).selectExpr("* EXCEPT (body)", "'news' AS section", "body AS detail")
-    return stack(lists, news)
+    return documents.select(*NICHE_DAY, *headline_figures()).join(stack(lists, news), list(NICHE_DAY), "left")
 
 
 def digest_messages(digests: DataFrame) -> DataFrame:
-    """One ``subject`` and plain-text ``body`` per niche, from digest entries that carry the headline figures."""
+    """One ``subject`` and plain-text ``body`` per niche and day, from the rows of :func:`digest`."""
     figures = "%s videos · %s channels · %s average views · %s average engagement"
     sections = (
         digests.withColumn(

@@ -10,11 +10,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelpulse.functions.expressions import exprs
-from reelpulse.functions.numbers import rounded_mean_rate, whole_mean
+from reelpulse.functions.numbers import as_count, exact_sum, rounded_mean_rate, whole_mean
 from reelpulse.functions.text import is_meaningful, word_candidates, words_of
 from reelpulse.operators.joins import few_per_group, lookup, side_by_side
 from reelpulse.operators.ordering import quantile, top_per_group
-from reelpulse.settings import DAY, DEFAULTS, RECENCY_DAYS, Settings
+from reelpulse.settings import DAY, DEFAULTS, Settings
+from reelpulse.sources.schemas import recency_fields
 
 # What the two top lists show of a video, after its id.
 VIEWS_LIST_COLUMNS = (
@@ -30,7 +31,6 @@ VIEWS_LIST_COLUMNS = (
 ENGAGEMENT_LIST_COLUMNS = ("title", "channel_title", "view_count", "engagement_rate", "days_since_published")
 
 SUMMARY_COLUMNS = ("avg_views", "median_views", "avg_engagement_rate", "max_views", "total_unique_channels")
-RECENCY_COLUMNS = tuple(f"last_{days}_days" for days in RECENCY_DAYS)
 
 # Wherever videos tie, the most viewed comes first, then the least id. The second form is that order
 # as ascending struct fields; the complement reverses a count without the overflow of negating it.
@@ -88,54 +88,69 @@ def trending_keywords(videos: DataFrame, by: Sequence[str] = DAY, settings: Sett
 def channel_leaderboard(
     videos: DataFrame, by: Sequence[str] = DAY, settings: Settings = DEFAULTS, channel: str = "channel_title"
 ) -> DataFrame:
-    """The channels with the most views. Keyed by title, namesakes merge; pass ``channel_id`` to part them."""
+    """The channels with the most views. Keyed by title, namesakes merge; pass ``channel_id`` to part them.
+
+    The subscribers are those given with a channel's most viewed video. That video is looked for in the leading
+    channels only, so all others are summed by hashing.
+    """
     channels = (
         videos.where(f"{channel} IS NOT NULL")
         .groupBy(channel, *by)
         .agg(
-            *exprs("sum(view_count) AS total_views", "count(*) AS video_count"),
+            F.expr(f"{exact_sum('view_count')} AS views"),
+            *exprs("count(video_id) AS video_count", "max(view_count) AS view_count"),
             rounded_mean_rate("engagement_rate").alias("avg_engagement"),
-            F.expr(f"min(struct({MOST_VIEWED_FIELDS}, subscriber_count)).subscriber_count AS subscriber_count"),
         )
     )
-    top = top_per_group(channels, by, f"total_views DESC, {channel}", settings.top_channels)
-    return top.selectExpr(*by, "position", channel, "total_views", "video_count", "avg_engagement", "subscriber_count")
+    top = top_per_group(channels, by, f"views DESC, {channel}", settings.top_channels)
+    candidates = videos.select(*by, channel, "view_count", "video_id", "subscriber_count")
+    return (
+        lookup(candidates, few_per_group(top, by), [*by, channel, "view_count"])
+        .withColumn("total_views", F.expr(as_count("views")))
+        .groupBy(*by, "position", channel, "total_views", "video_count", "avg_engagement")
+        .agg(F.expr(f"min(struct({MOST_VIEWED_FIELDS}, subscriber_count)).subscriber_count AS subscriber_count"))
+    )
 
 
 def upload_trend(videos: DataFrame, by: Sequence[str] = DAY, settings: Settings = DEFAULTS) -> DataFrame:
-    """The number of videos of each age in whole weeks. Weeks without a video are left out."""
+    """The number of videos of each age in whole buckets, by default weeks. Empty buckets are left out."""
+    width = settings.trend_bucket_days
+    label = f"concat(weeks_ago * {width}L, '-', weeks_ago * {width}L + {width - 1}, 'd ago')"
+    if width == 7:
+        label = "IF(weeks_ago = 0, 'This week', concat(weeks_ago, 'w ago'))"
     return (
         videos.where(f"days_since_published <= {settings.trend_days}")
-        .groupBy(*by, F.expr("try_cast(floor(days_since_published / 7) AS INT) AS weeks_ago"))
-        .agg(*exprs("IF(weeks_ago = 0, 'This week', concat(weeks_ago, 'w ago')) AS label", "count(*) AS upload_count"))
+        .groupBy(*by, F.expr(f"try_cast(floor(days_since_published / {width}) AS INT) AS weeks_ago"))
+        .agg(*exprs(f"{label} AS label", "count(*) AS upload_count"))
     )
 
 
-def totals(videos: DataFrame, by: Sequence[str], *more: Column) -> DataFrame:
+def totals(videos: DataFrame, by: Sequence[str], settings: Settings, *more: Column) -> DataFrame:
     """The plain counts and means of the summary, with any ``more`` aggregates taken in the same pass."""
+    segments = recency_fields(settings.recency_days)
     return videos.groupBy(*by).agg(
         *exprs("count(*) AS total_videos", "max(view_count) AS max_views"),
-        *exprs(*(f"count_if(days_since_published <= {days}) AS last_{days}_days" for days in RECENCY_DAYS)),
+        *exprs(*(f"count_if(days_since_published <= {days}) AS {name}" for name, days in segments.items())),
         whole_mean("view_count").alias("avg_views"),
         rounded_mean_rate("engagement_rate").alias("avg_engagement_rate"),
         *more,
     )
 
 
-def summary_parts(videos: DataFrame, by: Sequence[str], *more: Column) -> list[DataFrame]:
+def summary_parts(videos: DataFrame, by: Sequence[str], settings: Settings, *more: Column) -> list[DataFrame]:
     """The :func:`totals`, the median views and the number of channels, each with one row per group."""
     middle = quantile(videos, by, "view_count", 0.5)
     return [
-        totals(videos, by, *more),
+        totals(videos, by, settings, *more),
         middle.selectExpr(*by, "(CAST(lower AS DECIMAL(20, 0)) + upper) div 2 AS median_views"),
         videos.groupBy(*by).agg(F.expr("count(DISTINCT channel_title) AS total_unique_channels")),
     ]
 
 
-def summary_stats(videos: DataFrame, by: Sequence[str] = DAY) -> DataFrame:
+def summary_stats(videos: DataFrame, by: Sequence[str] = DAY, settings: Settings = DEFAULTS) -> DataFrame:
     """The headline figures and recency segments. Means, the median and the distinct count are exact."""
-    figures = side_by_side(by, *summary_parts(videos, by))
-    return figures.selectExpr(*by, "total_videos", *SUMMARY_COLUMNS, *RECENCY_COLUMNS)
+    figures = side_by_side(by, *summary_parts(videos, by, settings))
+    return figures.selectExpr(*by, "total_videos", *SUMMARY_COLUMNS, *recency_fields(settings.recency_days))
 
 
 def as_list(section: DataFrame, by: Sequence[str], name: str, order: str = "position") -> DataFrame:

@@ -7,25 +7,36 @@ from reelpulse.operators.insights import DOCUMENT_INPUTS, insights_documents
 from reelpulse.operators.ordering import near_the_top
 from reelpulse.settings import DAY, DEFAULTS, Settings
 from reelpulse.sources.outputs import JSON, publish_days
-from reelpulse.sources.tables import read_snapshots, read_table
+from reelpulse.sources.tables import Dates, read_snapshots, read_table
 from reelpulse.sources.workspace import output_folder, staged
 
 
 def build_insights_document(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    settings: Settings = DEFAULTS,
+    dates: Dates = None,
 ) -> DataFrame:
     """Build each day's nested insights document and write it to ``insights`` as JSON."""
     path = f"{output_folder(spark, output_dir)}/insights"
-    with staged(_videos(spark, data_dir, *DOCUMENT_INPUTS)) as videos:
+    with staged(metrics.daily_videos(read_snapshots(spark, data_dir, dates), *DOCUMENT_INPUTS)) as videos:
         return publish_days(insights_documents(videos, DAY, settings), path, file_format=JSON)
 
 
 def niche_insights_documents(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    settings: Settings = DEFAULTS,
+    dates: Dates = None,
 ) -> DataFrame:
-    """Build one insights document per niche and day, and write them to ``niche_insights`` as JSON."""
+    """Build one insights document per niche and day, and write them to ``niche_insights`` as JSON.
+
+    The report jobs read them when given this job's output folder as their data.
+    """
     path = f"{output_folder(spark, output_dir)}/niche_insights"
-    snapshots, keywords = read_snapshots(spark, data_dir), read_table(spark, data_dir, "search_keywords")
+    snapshots, keywords = read_snapshots(spark, data_dir, dates), read_table(spark, data_dir, "search_keywords")
     with staged(niches.niche_videos(snapshots, keywords, *DOCUMENT_INPUTS)) as videos:
         return publish_days(insights_documents(videos, niches.NICHE_DAY, settings), path, snapshots, JSON)
 
@@ -61,11 +72,10 @@ def upload_trend(spark: SparkSession, data_dir: str, settings: Settings = DEFAUL
     return trends.upload_trend(_videos(spark, data_dir, "days_since_published"), DAY, settings)
 
 
-def summary_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+def summary_stats(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Compute each day's headline figures and recency segments."""
-    return trends.summary_stats(
-        _videos(spark, data_dir, "channel_title", "view_count", "engagement_rate", "days_since_published")
-    )
+    videos = _videos(spark, data_dir, "channel_title", "view_count", "engagement_rate", "days_since_published")
+    return trends.summary_stats(videos, DAY, settings)
 
 
 def top_videos_by_views(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -9,32 +9,34 @@ from reelpulse.settings import DEFAULTS, Settings
 from reelpulse.sources import raw_csv
 from reelpulse.sources.arrivals import arrival_slices
 from reelpulse.sources.outputs import publish
-from reelpulse.sources.responses import read_parsed
+from reelpulse.sources.progress import fingerprints
+from reelpulse.sources.responses import SOURCES, parse_responses, read_responses, table_of
 from reelpulse.sources.schemas import RAW_COLUMNS
-from reelpulse.sources.tables import read_snapshots, read_table
+from reelpulse.sources.tables import Dates, read_snapshots, read_table
 from reelpulse.sources.workspace import output_folder
 
 
 def snapshot_archive_merge(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    settings: Settings = DEFAULTS,
+    dates: Dates = None,
 ) -> DataFrame:
     """Merge collected days, back-filled CSV days and the old archive into ``snapshot_archive``, each day whole.
 
-    Of a video that a day's CSV files repeat, the record with the most views is kept.
+    One scan finds the days whose input has changed since the last merge. Only those are built, and only those whose
+    rows then differ are written. Of a video that a day's CSV files repeat, the record with the most views is kept.
     """
-    records = metrics.repair(raw_csv.typed_records(raw_csv.check_files(read_table(spark, data_dir, "raw_csv_files"))))
-    backfilled = first_per_group(
-        records.where("video_id IS NOT NULL"), ["report_date", "video_id"], f"view_count DESC, {', '.join(RAW_COLUMNS)}"
-    )
     store = SnapshotArchive(spark, output_folder(spark, output_dir))
-    store.merge(
-        {
-            "responses": collection.raw_videos(read_parsed(spark, data_dir), settings),
-            "csv": backfilled,
-            "archive": metrics.raw_rows(read_snapshots(spark, data_dir)),
-        }
-    )
-    return store.table.read().select("report_date", "video_id", "source", "view_count")
+    names = [*map(table_of, SOURCES), "raw_csv_files", "video_snapshots"]
+    inputs = fingerprints("report_date", *(read_table(spark, data_dir, name, dates) for name in names))
+    tuning = f"{settings.hits_per_keyword}-{settings.lookback_days}"
+    versions = {day: f"{fingerprint}-{tuning}" for day, _, fingerprint in inputs.collect()}
+    if days := store.outdated(versions):
+        store.merge(_raw_videos_by_source(spark, data_dir, days, settings))
+        store.mark_merged({day: versions[day] for day in days})
+    return store.table.read(dates).select("report_date", "video_id", "source", "view_count")
 
 
 def video_catalog_upsert(
@@ -62,3 +64,13 @@ def snapshot_quality_report(spark: SparkSession, data_dir: str, settings: Settin
 def subscriber_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill the subscriber counts lost to failed lookups, and relate each video's views to its channel's size."""
     return channels.backfill_subscribers(read_snapshots(spark, data_dir))
+
+
+def _raw_videos_by_source(spark: SparkSession, data_dir: str, days: Dates, settings: Settings) -> dict[str, DataFrame]:
+    csv_files = read_table(spark, data_dir, "raw_csv_files", days)
+    records = metrics.repair(raw_csv.typed_records(raw_csv.check_files(csv_files))).where("video_id IS NOT NULL")
+    return {
+        "responses": collection.raw_videos(parse_responses(read_responses(spark, data_dir, dates=days)), settings),
+        "csv": first_per_group(records, ["report_date", "video_id"], f"view_count DESC, {', '.join(RAW_COLUMNS)}"),
+        "archive": metrics.raw_rows(read_snapshots(spark, data_dir, days)),
+    }

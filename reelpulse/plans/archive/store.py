@@ -7,9 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelpulse.operators import archive
+from reelpulse.sources import files
 from reelpulse.sources.keyed import KeyedTable
-from reelpulse.sources.outputs import DatedTable
+from reelpulse.sources.outputs import DatedTable, days_of
+from reelpulse.sources.progress import fingerprints
 from reelpulse.sources.schemas import RAW_COLUMNS, RAW_TABLE
+from reelpulse.sources.workspace import staged
 
 # Where a day can come from. A source replaces days that came from itself or from a later one in this list.
 PRECEDENCE = ("responses", "csv", "archive")
@@ -21,22 +24,31 @@ class SnapshotArchive:
     def __init__(self, spark: SparkSession, folder: str):
         self.table = DatedTable(spark, f"{folder}/snapshot_archive", f"{RAW_TABLE}, source STRING")
 
-    def sources_by_day(self) -> dict[date, str]:
-        """Where each stored day came from."""
-        return dict(self.table.read().select("report_date", "source").distinct().collect())
+    def outdated(self, versions: Mapping[date, str]) -> list[date]:
+        """The days that were not yet merged from this version of their input."""
+        return [day for day in versions if not files.exists(self.table.spark, self._marker(day, versions[day]))]
+
+    def mark_merged(self, versions: Mapping[date, str]) -> None:
+        """Note in each stored day's folder the version it was merged from. The note goes when the day is replaced."""
+        for day in versions.keys() & self.table.days():
+            files.touch(self.table.spark, self._marker(day, versions[day]))
 
     def merge(self, sources: Mapping[str, DataFrame]) -> None:
-        """Replace the days that each source has rows for, unless a stronger source holds them.
+        """Replace the days that each source has rows for, unless a stronger source holds them or the rows are stored.
 
         No day is written twice and none is computed from what is stored, so a stopped merge is simply run again.
         """
-        held = self.sources_by_day()
         for source in sorted(sources, key=PRECEDENCE.index):
-            stronger = PRECEDENCE[: PRECEDENCE.index(source)]
-            taken = [day for day, holder in held.items() if holder in stronger]
-            rows = sources[source].where(~F.col("report_date").isin(taken))
-            rows = rows.selectExpr("report_date", *RAW_COLUMNS, f"'{source}' AS source")
-            held.update(dict.fromkeys(self.table.replace_days(rows.hint("rebalance", "report_date")), source))
+            with staged(sources[source].selectExpr("report_date", *RAW_COLUMNS, f"'{source}' AS source")) as rows:
+                offered = set(fingerprints("report_date", rows).collect())
+                stored = self.table.read({day for day, *_ in offered})
+                changed = {day for day, *_ in offered.difference(fingerprints("report_date", stored).collect())}
+                stronger = stored.where(F.col("source").isin(list(PRECEDENCE[: PRECEDENCE.index(source)])))
+                if due := changed.difference(days_of(stronger)):
+                    self.table.replace_days(rows.where(F.col("report_date").isin(list(due))))
+
+    def _marker(self, day: date, version: str) -> str:
+        return f"{self.table.folder(day)}/_merged-{version}"
 
 
 class VideoCatalog:

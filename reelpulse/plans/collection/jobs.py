@@ -14,11 +14,16 @@ from reelpulse.sources.responses import (
     staged_responses,
     unusable_responses,
 )
+from reelpulse.sources.tables import Dates
 from reelpulse.sources.workspace import checkpoint, output_folder, staged
 
 
 def collect_raw_videos(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    settings: Settings = DEFAULTS,
+    dates: Dates = None,
 ) -> DataFrame:
     """Turn each day's responses into the raw video table and write it as CSV, most viewed first.
 
@@ -26,7 +31,7 @@ def collect_raw_videos(
     lists the responses that had to be skipped in ``skipped_responses``.
     """
     output = output_folder(spark, output_dir)
-    responses = read_responses(spark, data_dir)
+    responses = read_responses(spark, data_dir, dates=dates)
     with staged_responses(responses, output) as parsed:
         stored = publish_csv(collection.raw_videos(parsed, settings), f"{output}/raw_videos", all_calls(responses))
     # The raw table has no nulls, so an empty CSV field stands for empty text.
@@ -59,12 +64,16 @@ def channel_lookup_list(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lookup_batches(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    settings: Settings = DEFAULTS,
+    dates: Dates = None,
 ) -> DataFrame:
     """Write the video and channel calls that each day still needs, 50 ids apiece, to ``lookup_batches``."""
     path = f"{output_folder(spark, output_dir)}/lookup_batches"
     with (
-        staged(read_parsed(spark, data_dir).drop("body")) as parsed,
+        staged(parse_responses(read_responses(spark, data_dir, dates=dates)).drop("body")) as parsed,
         staged(collection.outstanding_ids(parsed, settings)) as ids,
     ):
         return publish_days(collection.request_batches(ids), path, parsed)
@@ -76,9 +85,9 @@ def video_age_lookback(spark: SparkSession, data_dir: str, settings: Settings =
     return aged.select("report_date", "video_id", "published_ts", "days_since_published", "in_lookback")
 
 
-def response_audit(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def response_audit(spark: SparkSession, data_dir: str, output_dir: str | None = None, dates: Dates = None) -> DataFrame:
     """Validate every landed response, and set the unusable ones aside, unchanged, in ``response_quarantine``."""
-    responses = read_responses(spark, data_dir)
+    responses = read_responses(spark, data_dir, dates=dates)
     audited = checkpoint(collection.audit(parse_responses(responses)))
     quarantine = f"{output_folder(spark, output_dir)}/response_quarantine"
     publish_days(unusable_responses(audited, "http_status", "body"), quarantine, all_calls(responses))

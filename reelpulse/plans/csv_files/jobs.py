@@ -7,41 +7,47 @@ from reelpulse.operators.insights import insights_documents
 from reelpulse.session import run_together
 from reelpulse.settings import DEFAULTS, Settings
 from reelpulse.sources import raw_csv
-from reelpulse.sources.outputs import JSON, publish_days, report_problems
-from reelpulse.sources.tables import read_snapshots, read_table, require_rows
+from reelpulse.sources.outputs import JSON, DatedTable, publish_days, report_problems
+from reelpulse.sources.tables import Dates, read_snapshots, read_table, require_rows
 from reelpulse.sources.workspace import output_folder, staged
 
 
-def load_raw_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def load_raw_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None, dates: Dates = None) -> DataFrame:
     """Read the raw CSV files into typed rows with repaired numbers.
 
     Broken files give no rows and are listed in ``rejected_files``. It is an error if no file is left.
     """
-    checked = raw_csv.check_files(read_table(spark, data_dir, "raw_csv_files"))
-    rejected = f"{output_folder(spark, output_dir)}/rejected_files"
-    count = report_problems(raw_csv.rejected_files(checked), rejected, "CSV files", covering=checked)
+    csv_files = read_table(spark, data_dir, "raw_csv_files", dates)
+    checked = raw_csv.check_files(csv_files)
+    rejects, path = raw_csv.rejected_files(checked), f"{output_folder(spark, output_dir)}/rejected_files"
+    count = report_problems(rejects, path, "CSV files", covering=csv_files)
     require_rows(checked.where("verdict = 'ok'"), f"No raw CSV file in {data_dir} has a row; {count} were rejected.")
-    return metrics.repair(raw_csv.typed_records(checked).drop("field_count"))
+    accepted = raw_csv.accepted_files(csv_files, DatedTable(spark, path, rejects.schema).read(dates))
+    return metrics.repair(raw_csv.typed_records(accepted).drop("field_count"))
 
 
-def csv_file_audit(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def csv_file_audit(spark: SparkSession, data_dir: str, output_dir: str | None = None, dates: Dates = None) -> DataFrame:
     """Check every raw CSV file, count the values that need repair, and set rejects aside in ``csv_quarantine``."""
-    csv_files = read_table(spark, data_dir, "raw_csv_files")
-    checked = raw_csv.check_files(csv_files)
+    csv_files = read_table(spark, data_dir, "raw_csv_files", dates)
+    rejects = raw_csv.rejected_files(raw_csv.check_files(csv_files), "content")
     quarantine = f"{output_folder(spark, output_dir)}/csv_quarantine"
-    return raw_csv.audit_files(checked, publish_days(raw_csv.rejected_files(checked, "content"), quarantine, csv_files))
+    return raw_csv.audit_files(csv_files, publish_days(rejects, quarantine, csv_files))
 
 
 def analyze_raw_videos(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    settings: Settings = DEFAULTS,
+    dates: Dates = None,
 ) -> DataFrame:
     """Add engagement, growth and ranks to the rows of the raw CSV files, and sum each day up.
 
     Writes ``analyzed_videos`` as CSV and ``insights`` as JSON, and returns the former.
     """
     output = output_folder(spark, output_dir)
-    csv_files = read_table(spark, data_dir, "raw_csv_files")
-    with staged(metrics.with_metrics(load_raw_csv(spark, data_dir, output).drop("file_id"))) as videos:
+    csv_files = read_table(spark, data_dir, "raw_csv_files", dates)
+    with staged(metrics.with_metrics(load_raw_csv(spark, data_dir, output, dates).drop("file_id"))) as videos:
         analyzed, _ = run_together(
             spark,
             lambda: raw_csv.publish_csv(metrics.analyzed_table(videos), f"{output}/analyzed_videos", csv_files),
@@ -50,7 +56,7 @@ def analyze_raw_videos(
     return analyzed
 
 
-def export_raw_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def export_raw_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None, dates: Dates = None) -> DataFrame:
     """Export each archived day to ``raw_export`` as CSV, and return the rows read back with their place in it."""
-    rows = metrics.raw_rows(read_snapshots(spark, data_dir))
+    rows = metrics.raw_rows(read_snapshots(spark, data_dir, dates))
     return raw_csv.with_file_position(raw_csv.publish_csv(rows, f"{output_folder(spark, output_dir)}/raw_export"))

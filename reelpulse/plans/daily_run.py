@@ -17,6 +17,7 @@ from reelpulse.sources import schemas
 from reelpulse.sources.outputs import JSON, DatedTable, publish_days
 from reelpulse.sources.progress import Progress
 from reelpulse.sources.responses import Responses, all_calls, read_responses, staged_responses
+from reelpulse.sources.tables import Dates
 from reelpulse.sources.workspace import output_folder
 
 log = logging.getLogger(__name__)
@@ -26,7 +27,7 @@ def daily_report_run(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    dates: Collection[date] | None = None,
+    dates: Dates = None,
     settings: Settings = DEFAULTS,
     redo: bool = False,
 ) -> DataFrame:
@@ -37,18 +38,17 @@ def daily_report_run(
     again, unless further responses have landed for the day, the settings differ or ``redo`` is set.
     """
     output = output_folder(spark, output_dir)
-    responses = read_responses(spark, data_dir)
-    progress = Progress(_input_versions(responses, dates, settings), redo)
+    progress = Progress(_input_versions(read_responses(spark, data_dir, dates=dates), dates, settings), redo)
     if not progress.versions:
         raise EmptyInputError(f"No responses have landed in {data_dir}.")
 
     raw = DatedTable(spark, f"{output}/raw", schemas.RAW_TABLE)
     analyzed = DatedTable(spark, f"{output}/analyzed", schemas.ANALYZED_TABLE)
-    insights = DatedTable(spark, f"{output}/insights", schemas.INSIGHTS_TABLE, JSON)
+    insights = DatedTable(spark, f"{output}/insights", schemas.insights_table(settings.recency_days), JSON)
     series = DatedTable(spark, f"{output}/chart_series", schemas.SERIES_TABLE)
 
     if days := progress.pending(raw):
-        with staged_responses(_of_days(responses, days), output) as parsed:
+        with staged_responses(read_responses(spark, data_dir, dates=days), output) as parsed:
             progress.store(raw, collection.raw_videos(parsed, settings), days)
     _report_status(spark, progress.versions, progress.filled(raw), f"{output}/run_status")
 
@@ -63,19 +63,14 @@ def daily_report_run(
     return series.read(progress.filled(series))
 
 
-def _input_versions(responses: Responses, dates: Collection[date] | None, settings: Settings) -> dict[date, str]:
+def _input_versions(responses: Responses, dates: Dates, settings: Settings) -> dict[date, str]:
     """Each day of the run, with a fingerprint of its responses' ids and of the settings."""
-    calls = all_calls(responses if dates is None else _of_days(responses, dates))
-    landed = calls.groupBy(*DAY).agg(F.expr("hex(bit_xor(DISTINCT xxhash64(source, response_id)))"))
+    landed = all_calls(responses).groupBy(*DAY).agg(F.expr("hex(bit_xor(DISTINCT xxhash64(source, response_id)))"))
     fingerprints = dict(landed.collect())
     tuning = zlib.crc32(repr(settings).encode())
     return {day: f"{fingerprints.get(day, 0)}-{tuning:X}" for day in sorted(fingerprints if dates is None else dates)}
 
 
-def _of_days(responses: Responses, days: Collection[date]) -> Responses:
-    return {source: rows.where(F.col("report_date").isin(list(days))) for source, rows in responses.items()}
-
-
 def _report_status(spark: SparkSession, days: Collection[date], collected: set[date], path: str) -> None:
     statuses = {day: "ok" if day in collected else "failed" for day in days}
     for day in sorted(statuses.keys() - collected):

@@ -1,30 +1,28 @@
 """The data behind every report. Drawing, laying out and mailing are left to the tools that read these tables."""
 
-import pkgutil
 from collections.abc import Iterator
 from contextlib import contextmanager
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from reelpulse.errors import ConfigurationError, MissingInputError
-from reelpulse.operators import briefings, metrics, reports
+from reelpulse.errors import MissingInputError
+from reelpulse.operators import briefings, deliveries, metrics, reports
 from reelpulse.operators.insights import DOCUMENT_INPUTS, top_lists
-from reelpulse.operators.joins import stack
+from reelpulse.operators.joins import lookup, stack
 from reelpulse.operators.niches import NICHE_DAY
 from reelpulse.plans.reports.store import ReportStore
 from reelpulse.session import run_together
 from reelpulse.settings import DAY, DEFAULTS, WATCH_URL_PREFIX, Settings
 from reelpulse.sources import documents
-from reelpulse.sources.outputs import DatedTable, publish, publish_days, report_problems
+from reelpulse.sources.outputs import DatedTable, days_of, publish, publish_days, report_problems
 from reelpulse.sources.schemas import INSIGHTS_LISTS
-from reelpulse.sources.tables import read_snapshots, read_table
-from reelpulse.sources.workspace import output_folder, staged
+from reelpulse.sources.tables import Dates, read_snapshots, read_table
+from reelpulse.sources.workspace import checkpoint, output_folder, staged
 
-# Names the function that answers a prompt, as ``package.module:function``.
-MODEL_SETTING = "spark.reelpulse.briefingModel"
-
-_BRIEFINGS_TABLE = "document_id BIGINT, niche STRING, report_date DATE, text STRING, status STRING"
+_BRIEFINGS_TABLE = """document_id BIGINT, niche STRING, report_date DATE, text STRING, status STRING,
+    briefing_id BIGINT, written_at TIMESTAMP_LTZ"""
 
 
 def read_insights_documents(
@@ -51,30 +49,47 @@ def chart_series(spark: SparkSession, data_dir: str, output_dir: str | None = No
         return publish(reports.chart_series(readable, ["document_id"]), f"{output}/document_chart_series")
 
 
-def deck_tables(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def deck_tables(spark: SparkSession, data_dir: str, output_dir: str | None = None, dates: Dates = None) -> DataFrame:
     """Write the three slide tables of each niche and day to ``deck_tables``."""
     output = output_folder(spark, output_dir)
-    with _readable_documents(spark, data_dir, output) as readable:
+    with _readable_documents(spark, data_dir, output, dates) as readable:
         tables = reports.deck_tables(reports.current_documents(readable), NICHE_DAY)
-        return publish_days(tables, f"{output}/deck_tables", _stored_documents(spark, data_dir))
+        return publish_days(tables, f"{output}/deck_tables", _stored_documents(spark, data_dir, dates))
 
 
-def deck_summary(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def deck_summary(spark: SparkSession, data_dir: str, output_dir: str | None = None, dates: Dates = None) -> DataFrame:
     """Write the headline figures of each niche and day's slides to ``deck_summary``."""
-    stored = _stored_documents(spark, data_dir)
+    stored = _stored_documents(spark, data_dir, dates)
     current = reports.current_documents(documents.readable_documents(stored))
     path = f"{output_folder(spark, output_dir)}/deck_summary"
     return publish_days(reports.deck_summary(current, NICHE_DAY), path, stored)
 
 
-def deck_recommendations(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def deck_recommendations(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, dates: Dates = None
+) -> DataFrame:
     """Write the numbered cards of each niche and day's recommendations slide to ``deck_recommendations``."""
-    stored = _stored_documents(spark, data_dir)
+    stored = _stored_documents(spark, data_dir, dates)
     current = reports.current_documents(documents.readable_documents(stored))
     path = f"{output_folder(spark, output_dir)}/deck_recommendations"
     return publish_days(reports.deck_recommendations(current, NICHE_DAY), path, stored)
 
 
+def deck_methodology(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    settings: Settings = DEFAULTS,
+    dates: Dates = None,
+) -> DataFrame:
+    """Write each niche and day's time window and list of searches to ``deck_methodology``; other niches' rows stay."""
+    output = output_folder(spark, output_dir)
+    keywords = read_table(spark, data_dir, "search_keywords")
+    with _readable_documents(spark, data_dir, output, dates) as readable:
+        slides = reports.deck_methodology(reports.current_documents(readable), keywords, settings)
+        return DatedTable(spark, f"{output}/deck_methodology", slides.schema).replace_rows(slides, ["niche"])
+
+
 def briefing_prompt_inputs(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Turn each document into the prompt for its news briefing, and write these to ``briefing_prompts``."""
     output = output_folder(spark, output_dir)
@@ -83,23 +98,31 @@ def briefing_prompt_inputs(spark: SparkSession, data_dir: str, output_dir: str |
 
 
 def generate_briefing(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, model: briefings.LanguageModel | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    model: briefings.LanguageModel | None = None,
+    dates: Dates = None,
 ) -> DataFrame:
     """Have a language model write a briefing on each document, and store them in ``generated_briefings``.
 
     ``model`` is any function from a prompt to its answer; by default it is the one that
     ``spark.reelpulse.briefingModel`` names. The text is empty without a model, after a failed call and for
-    an unreadable document, and ``status`` says which. A rerun asks only for what is not written yet.
+    an unreadable document, and ``status`` says which. A rerun asks only for what is not written yet,
+    and the briefings of documents that are not in this run stay stored.
     """
-    model = model or _configured_model(spark)
+    model = model or briefings.configured_model(spark)
     table = DatedTable(spark, f"{output_folder(spark, output_dir)}/generated_briefings", _BRIEFINGS_TABLE)
-    with staged(_parsed_documents(spark, data_dir)) as parsed:
-        readable = parsed.where(documents.READABLE)
-        done = table.read().where("status = 'written'").join(readable, "document_id", "semi")
-        prompts = briefings.prompt_inputs(readable.join(done, "document_id", "anti"), "document_id", *NICHE_DAY)
-        skipped = documents.unreadable_documents(parsed).withColumnRenamed("verdict", "status")
-        rows = stack(done, briefings.write_briefings(prompts, model), skipped).fillna("", "text")
-        return table.read(table.replace_days(rows))
+    days = days_of(_stored_documents(spark, data_dir, dates))
+    written = table.read(days).where("status = 'written'").select("document_id")
+    with staged(_parsed_documents(spark, data_dir, dates).join(written, "document_id", "anti")) as due:
+        prompts = briefings.prompt_inputs(due.where(documents.READABLE), "document_id", *NICHE_DAY)
+        answers = briefings.write_briefings(prompts.select("document_id", *NICHE_DAY, "prompt"), model)
+        skipped = documents.unreadable_documents(due).withColumnRenamed("verdict", "status")
+        rows = stack(answers, skipped).fillna("", "text")
+        table.replace_rows(rows.selectExpr("*", "document_id AS briefing_id", "now() AS written_at"), ["document_id"])
+    of_this_run = table.read(days).join(_stored_documents(spark, data_dir, dates), "document_id", "semi")
+    return of_this_run.drop("briefing_id", "written_at")
 
 
 def briefing_items(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,10 +136,12 @@ def briefing_keyword_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return briefings.keyword_coverage(read_table(spark, data_dir, "briefings"), readable)
 
 
-def latest_dated_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def latest_dated_report(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, dates: Dates = None
+) -> DataFrame:
     """Add the documents to the store of dated reports, and read back each niche's latest."""
     store = ReportStore(spark, output_folder(spark, output_dir))
-    with staged(_parsed_documents(spark, data_dir).where(documents.READABLE)) as readable:
+    with staged(_parsed_documents(spark, data_dir, dates).where(documents.READABLE)) as readable:
         store.add(readable)
     return store.latest().select(
         *NICHE_DAY, "document_id", "written_at", "total_videos", "report_days", "replaced_reports"
@@ -128,10 +153,11 @@ def email_digest(
 ) -> DataFrame:
     """Lay out each niche's latest report and its briefing as the entries of the daily digest.
 
-    The stored ``email_digest`` also carries the report's four headline figures on every row. Niches
-    that have no readable report are listed in ``niches_without_report``.
+    The stored ``email_digest`` also carries the thumbnails, and the report's four headline figures on every
+    row; a niche without entries has one row for those. Niches that have no readable report are listed in
+    ``niches_without_report``.
     """
-    entries = _stored_digest(spark, data_dir, output_folder(spark, output_dir), url_prefix)
+    entries = _stored_digest(spark, data_dir, output_folder(spark, output_dir), url_prefix).where("section IS NOT NULL")
     return entries.select(*NICHE_DAY, "section", "position", "headline", "detail", "link")
 
 
@@ -144,6 +170,24 @@ def digest_messages(
     return publish(messages, f"{output}/digest_messages")
 
 
+def digest_deliveries(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, url_prefix: str = WATCH_URL_PREFIX
+) -> DataFrame:
+    """Check every mailing list and pair each address with its niche's digest. Nothing is sent.
+
+    Ready deliveries are added to ``outbox`` unless it has them already. All others go to ``delivery_quarantine``.
+    """
+    output = output_folder(spark, output_dir)
+    digests = _stored_digest(spark, data_dir, output, url_prefix)
+    messages = reports.digest_messages(digests).join(digests.select("niche", "document_id").distinct(), "niche")
+    rows = checkpoint(deliveries.deliveries(read_table(spark, data_dir, "digest_recipients"), messages))
+
+    ready, outbox = rows.where("status = 'ready'"), DatedTable(spark, f"{output}/outbox", rows.schema)
+    outbox.append(ready.join(outbox.read(days_of(ready)), ["list_id", "address", "document_id"], "anti"))
+    report_problems(rows.where("status != 'ready'"), f"{output}/delivery_quarantine", "deliveries")
+    return rows
+
+
 def video_display_columns(spark: SparkSession, data_dir: str, url_prefix: str = WATCH_URL_PREFIX) -> DataFrame:
     """Give every archived video the texts that the reports show for it."""
     shown = ("title", "view_count", "engagement_rate", "days_since_published")
@@ -151,44 +195,54 @@ def video_display_columns(spark: SparkSession, data_dir: str, url_prefix: str =
 
 
 def report_feed(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    settings: Settings = DEFAULTS,
+    dates: Dates = None,
 ) -> DataFrame:
     """Write each archived day's top lists, cut to every report profile, to the dashboard table ``report_feed``."""
     path = f"{output_folder(spark, output_dir)}/report_feed"
-    with staged(metrics.daily_videos(read_snapshots(spark, data_dir), *DOCUMENT_INPUTS)) as videos:
+    with staged(metrics.daily_videos(read_snapshots(spark, data_dir, dates), *DOCUMENT_INPUTS)) as videos:
         return publish_days(reports.feed(top_lists(videos, DAY, settings), DAY), path)
 
 
-def _stored_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "insight_documents")
+def _stored_documents(spark: SparkSession, data_dir: str, dates: Dates = None) -> DataFrame:
+    return read_table(spark, data_dir, "insight_documents", dates)
 
 
-def _parsed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    return documents.parse_documents(_stored_documents(spark, data_dir).dropDuplicates(["document_id"]))
+def _parsed_documents(spark: SparkSession, data_dir: str, dates: Dates = None) -> DataFrame:
+    return documents.parse_documents(_stored_documents(spark, data_dir, dates).dropDuplicates(["document_id"]))
 
 
 @contextmanager
-def _readable_documents(spark: SparkSession, data_dir: str, output: str) -> Iterator[DataFrame]:
-    """Each readable document once. The others are listed in ``unreadable_documents``."""
-    with staged(_parsed_documents(spark, data_dir)) as parsed:
+def _readable_documents(spark: SparkSession, data_dir: str, output: str, dates: Dates = None) -> Iterator[DataFrame]:
+    """Each readable document once. The others are listed by day in ``unreadable_documents``."""
+    with staged(_parsed_documents(spark, data_dir, dates)) as parsed:
         unreadable = documents.unreadable_documents(parsed)
-        report_problems(unreadable, f"{output}/unreadable_documents", "missing or malformed documents")
+        report_problems(unreadable, f"{output}/unreadable_documents", "missing or malformed documents", parsed)
         yield parsed.where(documents.READABLE)
 
 
+def _latest_reports(stored: DataFrame) -> DataFrame:
+    """Each niche's latest readable document. Older days are parsed only where the newest has nothing readable."""
+    newest_days = stored.groupBy("niche").agg(F.expr("max(report_date) AS report_date"))
+    newest = checkpoint(documents.readable_documents(lookup(stored, newest_days, NICHE_DAY, "semi")))
+    unsettled = newest_days.join(newest, "niche", "anti").select("niche")
+    older = documents.readable_documents(lookup(stored, unsettled, ["niche"], "semi"))
+    return reports.latest_documents(newest if unsettled.isEmpty() else stack(newest, older))
+
+
 def _stored_digest(spark: SparkSession, data_dir: str, output: str, url_prefix: str) -> DataFrame:
     stored = _stored_documents(spark, data_dir)
-    with staged(reports.latest_documents(documents.readable_documents(stored))) as latest:
-        unreported = stored.select("niche").distinct().join(latest, "niche", "left").where("document_id IS NULL")
-        report_problems(unreported.select("niche"), f"{output}/niches_without_report", "niches without a report")
-        entries = reports.digest(latest, read_table(spark, data_dir, "briefings"), url_prefix)
-        headed = entries.join(latest.select("niche", *reports.headline_figures()), "niche")
-        return publish(headed, f"{output}/email_digest")
-
-
-def _configured_model(spark: SparkSession) -> briefings.LanguageModel | None:
-    name = spark.conf.get(MODEL_SETTING, None)
-    try:
-        return pkgutil.resolve_name(name) if name else None
-    except (ImportError, AttributeError, ValueError) as error:
-        raise ConfigurationError(f"{MODEL_SETTING} names {name}, which cannot be loaded.") from error
+    latest = checkpoint(_latest_reports(stored))
+    niches = stored.select("niche").distinct().join(latest, "niche", "left")
+    unreported = niches.where("document_id IS NULL").select("niche")
+    texts = reports.last_briefings(latest, read_table(spark, data_dir, "briefings"))
+    entries = reports.digest(latest, texts, url_prefix)
+    digests, _ = run_together(
+        spark,
+        partial(publish, entries.join(latest.select("niche", "document_id"), "niche"), f"{output}/email_digest"),
+        partial(report_problems, unreported, f"{output}/niches_without_report", "niches without a report"),
+    )
+    return digests

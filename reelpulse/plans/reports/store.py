@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelpulse.functions.expressions import exprs
 from reelpulse.operators.reports import current_documents, latest_documents
+from reelpulse.settings import RECENCY_DAYS
 from reelpulse.sources.outputs import DatedTable, days_of
-from reelpulse.sources.schemas import INSIGHTS_TABLE
+from reelpulse.sources.schemas import insights_table
 from reelpulse.sources.tables import require_rows
 
-_SCHEMA = f"niche STRING, document_id BIGINT, written_at TIMESTAMP_LTZ, {INSIGHTS_TABLE}"
+_SCHEMA = f"niche STRING, document_id BIGINT, written_at TIMESTAMP_LTZ, {insights_table(RECENCY_DAYS)}"
 
 
 class ReportStore:

@@ -2,10 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelpulse.operators import words
-from reelpulse.operators.metrics import daily_videos, latest_videos
+from reelpulse.operators import advice, words
+from reelpulse.operators.metrics import daily_videos, earliest_videos, latest_videos
+from reelpulse.operators.niches import with_niche
+from reelpulse.operators.reports import current_documents
 from reelpulse.settings import DEFAULTS, Settings
-from reelpulse.sources.tables import read_snapshots
+from reelpulse.sources.documents import readable_documents
+from reelpulse.sources.tables import read_snapshots, read_table
 
 
 def rising_keywords(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -19,6 +22,14 @@ def word_engagement_lift(spark: SparkSession, data_dir: str, settings: Settings
     return words.engagement_lift(latest_videos(read_snapshots(spark, data_dir)), settings)
 
 
+def keyword_advice_backtest(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Test each past report's advice: did the next week's uploads that used its top five words do better?"""
+    documents = current_documents(readable_documents(read_table(spark, data_dir, "insight_documents")))
+    keywords = read_table(spark, data_dir, "search_keywords")
+    videos = with_niche(earliest_videos(read_snapshots(spark, data_dir)), keywords)
+    return advice.keyword_backtest(documents, videos, settings)
+
+
 def word_pairs(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Find the words that appear in titles together, and how much more often than by chance."""
     return words.word_pairs(latest_videos(read_snapshots(spark, data_dir)), settings)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 
 JOB_MODULES = (
     "reelpulse.plans.daily_run",
+    "reelpulse.plans.niche_run",
     "reelpulse.plans.collection.jobs",
     "reelpulse.plans.csv_files.jobs",
     "reelpulse.plans.analysis.jobs",

@@ -32,7 +32,9 @@ class Settings:
     top_keywords: int = 20
     top_channels: int = 10
     view_floor: int = 1000
+    recency_days: tuple[int, ...] = RECENCY_DAYS
     trend_days: int = 90
+    trend_bucket_days: int = 7
     recent_days: int = 30
     min_tutorials: int = 5
     lift_factor: float = 1.1

@@ -13,8 +13,12 @@ def parse_documents(documents: DataFrame) -> DataFrame:
     """Replace ``body`` by the document's ten fields, a ``verdict`` and the names of the ``missing_fields``.
 
     The verdict is ``missing`` (no body), ``malformed`` (not a JSON object), ``incomplete`` or ``ok``.
+    A field of an unexpected type is null, but not missing.
     """
-    absent = ", ".join(f"IF(document.{name} IS NULL, '{name}', NULL)" for name in sorted(INSIGHTS))
+    absent = ", ".join(
+        f"IF(document.{name} IS NULL AND from_json(body, '{name} STRING').{name} IS NULL, '{name}', NULL)"
+        for name in sorted(INSIGHTS)
+    )
     verdict = """CASE WHEN body IS NULL THEN 'missing'
                       WHEN document IS NULL THEN 'malformed'
                       WHEN size(missing_fields) > 0 THEN 'incomplete'

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from reelpulse.sources import files
+from reelpulse.sources.workspace import checkpoint
 
 log = logging.getLogger(__name__)
 
@@ -99,13 +100,20 @@ class DatedTable:
                 self._writer(rows.drop(self.day_column).limit(0), "overwrite").save(self.folder(day))
         return written
 
+    def replace_rows(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+        """Replace only the stored rows that agree with one of ``rows`` in day and ``key``, and return the new ones."""
+        fresh = checkpoint(rows)
+        carried = self.read(days_of(fresh, self.day_column)).join(fresh, [self.day_column, *key], "anti")
+        self.replace_days(fresh.unionByName(carried))
+        return fresh
+
     def _writer(self, rows: DataFrame, mode: str) -> DataFrameWriter:
         return rows.write.format(self.file_format.name).options(**self.file_format.write_options).mode(mode)
 
     def _write(self, rows: DataFrame, mode: str, order: Sequence[Column] = ()) -> list[date]:
         seen = Observation()
-        if order:
-            rows = rows.repartitionByRange(self.day_column, *order)
+        # Rebalancing gathers a small day into few files and still splits a large one over many tasks.
+        rows = rows.repartitionByRange(self.day_column, *order) if order else rows.hint("rebalance", self.day_column)
         rows = rows.observe(seen, F.collect_set(self.day_column).alias("days"))
         writer = self._writer(rows.sortWithinPartitions(self.day_column, *order), mode)
         writer.option("partitionOverwriteMode", "dynamic").partitionBy(self.day_column).save(self.path)

@@ -3,8 +3,10 @@
 from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from reelpulse.errors import EmptyInputError
 from reelpulse.sources import files
@@ -14,6 +16,19 @@ _FILLED = "filled"
 _EMPTY = "empty"
 
 
+def fingerprints(part: str, *tables: DataFrame) -> DataFrame:
+    """For each ``part``, the value of a SQL formula, the ``size`` and a ``fingerprint`` of the tables' rows in it.
+
+    The fingerprint changes with any value and ignores the order of the rows. Only partial sums are shuffled.
+    """
+    hashed = []
+    for number, rows in enumerate(tables):
+        values = ", ".join(f"{name}, {name} IS NULL" for name in rows.columns)
+        hashed.append(rows.selectExpr(f"{part} AS part", f"xxhash64({number}, {values}) AS hash"))
+    sums = F.expr("count(*) AS size"), F.expr("string(sum(CAST(hash AS DECIMAL(20, 0)))) AS fingerprint")
+    return reduce(DataFrame.union, hashed).groupBy("part").agg(*sums)
+
+
 @dataclass(frozen=True)
 class Progress:
     """The days of one run, each with a version that changes whenever its outputs would.

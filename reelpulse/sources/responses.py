@@ -5,12 +5,11 @@ from contextlib import contextmanager
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from reelpulse.functions.json_text import json_object
 from reelpulse.sources.outputs import report_problems
 from reelpulse.sources.schemas import RESPONSE_ITEMS
-from reelpulse.sources.tables import read_table
+from reelpulse.sources.tables import Dates, read_table
 from reelpulse.sources.workspace import staged
 
 SOURCES = tuple(RESPONSE_ITEMS)
@@ -24,9 +23,11 @@ def table_of(source: str) -> str:
     return f"{source}_responses"
 
 
-def read_responses(spark: SparkSession, data_dir: str, sources: Sequence[str] = SOURCES) -> Responses:
-    """The landed responses of each source."""
-    return {source: read_table(spark, data_dir, table_of(source)) for source in sources}
+def read_responses(
+    spark: SparkSession, data_dir: str, sources: Sequence[str] = SOURCES, dates: Dates = None
+) -> Responses:
+    """The landed responses of each source, for the given ``dates`` or all."""
+    return {source: read_table(spark, data_dir, table_of(source), dates) for source in sources}
 
 
 def all_calls(responses: Responses) -> DataFrame:
@@ -64,7 +65,7 @@ def staged_responses(responses: Responses, output: str) -> Iterator[DataFrame]:
 
 
 def _parse(rows: DataFrame, source: str) -> DataFrame:
-    answer = json_object(F.expr("IF(http_status = 200, body, NULL)"), f"items ARRAY<{RESPONSE_ITEMS[source]}>")
+    answer = json_object("IF(http_status = 200, body, NULL)", f"items ARRAY<{RESPONSE_ITEMS[source]}>")
     verdict = """CASE WHEN http_status IS NULL THEN 'no_answer'
                       WHEN http_status != 200 THEN 'failed'
                       WHEN answer IS NULL THEN 'malformed'

@@ -1,6 +1,6 @@
 """Declared schemas of everything the jobs read. Nothing is inferred from the data."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 
 def ddl(columns: Mapping[str, str]) -> str:
@@ -49,7 +49,18 @@ INSIGHTS = {
     "content_recommendations": "ARRAY<STRING>",
 }
 INSIGHTS_LISTS = tuple(name for name, kind in INSIGHTS.items() if kind.startswith("ARRAY"))
-INSIGHTS_TABLE = f"report_date DATE, {ddl(INSIGHTS)}"
+
+
+def recency_fields(windows: Sequence[int]) -> dict[str, int]:
+    """The name of the count of each recency window, with the window's days."""
+    return {f"last_{days}_days": days for days in windows}
+
+
+def insights_table(windows: Sequence[int]) -> str:
+    """The schema of a table of daily documents that were built with these recency windows."""
+    segments = ddl(dict.fromkeys(recency_fields(windows), "BIGINT"))
+    return f"report_date DATE, {ddl(INSIGHTS | {'recency_segments': f'STRUCT<{segments}>'})}"
+
 
 SERIES_TABLE = "report_date DATE, section STRING, position INT, label STRING, value DOUBLE, value_text STRING"
 
@@ -76,4 +87,5 @@ INPUT_TABLES = {
     "video_snapshots": f"{ddl(RAW_VIDEO)}, report_date DATE, landed_at TIMESTAMP_LTZ",
     "insight_documents": "document_id BIGINT, niche STRING, report_date DATE, written_at TIMESTAMP_LTZ, body STRING",
     "briefings": "briefing_id BIGINT, document_id BIGINT, written_at TIMESTAMP_LTZ, text STRING",
+    "digest_recipients": "list_id BIGINT, niche STRING, addresses STRING",
 }

@@ -2,14 +2,22 @@
 
 Two of them may instead be a folder ``<table>`` of the plain files they stand for:
 ``raw_csv_files/report_date=2025-06-01/*.csv`` and ``insight_documents/niche=robots/report_date=2025-06-01/*.json``.
+The documents and briefings may also be the tables that earlier jobs wrote, so one job's output is the next one's data.
 """
 
+from collections.abc import Collection
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reelpulse.errors import EmptyInputError, MissingInputError
 from reelpulse.sources import files
 from reelpulse.sources.schemas import INPUT_TABLES
 
+# The report days that a job is run for; None stands for all.
+Dates = Collection[date] | None
+
 # For each table that plain files can stand for: the columns its folders name, and where a file's id, time and text go.
 _PLAIN_FILES = {
     "raw_csv_files": ("report_date DATE", "file_id", "landed_at", "content"),
@@ -17,19 +25,15 @@ _PLAIN_FILES = {
 }
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """An input table with its declared schema."""
-    path = f"{data_dir}/{name}"
-    if files.exists(spark, f"{path}.parquet"):
-        return spark.read.schema(INPUT_TABLES[name]).parquet(f"{path}.parquet")
-    if name in _PLAIN_FILES and files.exists(spark, path):
-        return _read_plain_files(spark, path, *_PLAIN_FILES[name])
-    raise MissingInputError(f"The input table {name} was not found at {path}.parquet.")
+def read_table(spark: SparkSession, data_dir: str, name: str, dates: Dates = None) -> DataFrame:
+    """An input table with its declared schema. Given ``dates``, the scan is filtered to those report days."""
+    rows = _read_whole(spark, data_dir, name)
+    return rows if dates is None else rows.where(F.col("report_date").isin(list(dates)))
 
 
-def read_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_snapshots(spark: SparkSession, data_dir: str, dates: Dates = None) -> DataFrame:
     """The archive of daily raw tables. Rows with the same day and video are copies of one another."""
-    return read_table(spark, data_dir, "video_snapshots")
+    return read_table(spark, data_dir, "video_snapshots", dates)
 
 
 def require_rows(rows: DataFrame, problem: str) -> DataFrame:
@@ -39,6 +43,30 @@ def require_rows(rows: DataFrame, problem: str) -> DataFrame:
     return rows
 
 
+def _read_whole(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    path = f"{data_dir}/{name}"
+    if files.exists(spark, f"{path}.parquet"):
+        return spark.read.schema(INPUT_TABLES[name]).parquet(f"{path}.parquet")
+    if name in _PLAIN_FILES and files.exists(spark, path):
+        return _read_plain_files(spark, path, *_PLAIN_FILES[name])
+    if name == "insight_documents" and files.exists(spark, built := f"{data_dir}/niche_insights"):
+        return _read_built_documents(spark, built)
+    if name == "briefings" and files.exists(spark, built := f"{data_dir}/generated_briefings"):
+        return spark.read.schema(INPUT_TABLES[name]).parquet(built).drop("report_date")
+    raise MissingInputError(f"The input table {name} was not found at {path}.parquet.")
+
+
+def _read_built_documents(spark: SparkSession, folder: str) -> DataFrame:
+    lines = spark.read.schema("value STRING, report_date DATE").text(folder)
+    return lines.selectExpr("*", "json_tuple(value, 'niche', 'generated_at') AS (niche, generated_at)").selectExpr(
+        "xxhash64(value, report_date) AS document_id",
+        "niche",
+        "report_date",
+        "try_cast(generated_at AS TIMESTAMP_LTZ) AS written_at",
+        "value AS body",
+    )
+
+
 def _read_plain_files(spark: SparkSession, folder: str, layout: str, key: str, time: str, text: str) -> DataFrame:
     whole_files = spark.read.schema(f"value STRING, {layout}").text(folder, wholetext=True)
     return whole_files.selectExpr(

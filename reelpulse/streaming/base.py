@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from reelpulse.settings import DEFAULTS, Settings
 from reelpulse.sources import files
-from reelpulse.sources.arrivals import arrival_slices
+from reelpulse.sources.arrivals import ArrivalLedger, arrived_in
 from reelpulse.sources.keyed import KeyedTable
 from reelpulse.sources.schemas import INPUT_TABLES
 from reelpulse.sources.tables import read_table
@@ -17,6 +17,14 @@ from reelpulse.sources.workspace import output_folder
 
 Streams = Mapping[str, DataFrame]
 
+# No row is dropped for being late, so state only grows: it belongs in RocksDB, with just its changes uploaded.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 class StreamJob(ABC):
     """A job that follows Parquet files landing in ``<landing_dir>/<table>.parquet/``.
@@ -52,7 +60,8 @@ class StreamJob(ABC):
 
         ``max_files`` limits the files that one batch takes from each table.
         """
-        streams = {table: self._follow(landing_dir, table, max_files) for table in self.inputs}
+        session = self._stream_session()
+        streams = {table: self._follow(session, landing_dir, table, max_files) for table in self.inputs}
         return (
             self.transform(streams)
             .writeStream.outputMode(self.output_mode)
@@ -63,20 +72,35 @@ class StreamJob(ABC):
         )
 
     def replay(self, data_dir: str, loads: int = 3) -> DataFrame:
-        """Back-fill from archived tables: land their rows in order of arrival, catching up after each load."""
+        """Back-fill from archived tables: land their rows in order of arrival, catching up after each load.
+
+        A ledger keeps a fingerprint of every hour of arrivals that was landed. A second call lands only the hours
+        that are new or have changed, so it resumes a stopped back-fill or follows a grown archive.
+        """
         landing_dir = f"{self.folder}/replayed"
         tables = {table: read_table(self.spark, data_dir, table) for table in self.inputs}
-        for arrived in arrival_slices(loads, *tables.values()):
+        ledger = ArrivalLedger(self.spark, f"{landing_dir}/ledger")
+        for hours in ledger.pending_loads(loads, *tables.values()):
             for table, rows in tables.items():
-                load = rows.where(arrived).selectExpr(*self.inputs[table])
-                load.write.mode("append").parquet(f"{landing_dir}/{table}.parquet")
+                folder = f"{landing_dir}/{table}.parquet"
+                if hours or not files.exists(self.spark, folder):
+                    rows.where(arrived_in(hours)).selectExpr(*self.inputs[table]).write.mode("append").parquet(folder)
+            ledger.add(hours)
             self.start(landing_dir).awaitTermination()
         return self.result()
 
-    def _follow(self, landing_dir: str, table: str, max_files: int | None) -> DataFrame:
+    def _stream_session(self) -> SparkSession:
+        """A copy of the session that keeps state on disk, unless the session names a state store itself."""
+        session = self.spark.newSession()
+        for setting, value in (_STATE_ON_DISK | self.spark.conf.getAll).items():
+            if setting in _STATE_ON_DISK or session.conf.isModifiable(setting):
+                session.conf.set(setting, value)
+        return session
+
+    def _follow(self, session: SparkSession, landing_dir: str, table: str, max_files: int | None) -> DataFrame:
         folder = f"{landing_dir}/{table}.parquet"
-        files.make_folder(self.spark, folder)
-        reader = self.spark.readStream.schema(INPUT_TABLES[table])
+        files.make_folder(session, folder)
+        reader = session.readStream.schema(INPUT_TABLES[table])
         if max_files:
             reader = reader.option("maxFilesPerTrigger", max_files)
         return reader.parquet(folder).selectExpr(*self.inputs[table])

@@ -39,7 +39,8 @@ class DailyRefresh(JournalJob):
     @property
     def insights(self) -> DatedTable:
         """One JSON document per day."""
-        return DatedTable(self.spark, f"{self.folder}/insights", schemas.INSIGHTS_TABLE, JSON)
+        schema = schemas.insights_table(self.settings.recency_days)
+        return DatedTable(self.spark, f"{self.folder}/insights", schema, JSON)
 
     def transform(self, streams: Streams) -> DataFrame:
         return streams["video_snapshots"]
