@@ -26,15 +26,23 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def sample_dir() -> str:
+def data_root() -> Path:
+    """The folder of the sample tables."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", pytrace=False)
+    return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def sample_dir(data_root) -> str:
     """A folder with all input tables at a size that still has every kind of dirty row."""
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return str(data_root / "sf0.01")
 
 
 @pytest.fixture(scope="session")
-def large_dir() -> str:
+def large_dir(data_root) -> str:
     """A folder with all input tables at a size on which models can be evaluated."""
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.1"))
+    return str(data_root / "sf0.1")
 
 
 @pytest.fixture(scope="session")

@@ -47,6 +47,19 @@ def test_each_day_comes_whole_from_its_strongest_source(spark, tmp_path):
     assert {path.parent.name for path in before - stored_files(tmp_path)} == {"report_date=2025-06-03"}
 
 
+def test_a_merge_rewrites_only_the_days_with_new_rows(spark, tmp_path):
+    def rewritten_days(*snapshots):
+        before = stored_files(tmp_path / "snapshot_archive")
+        jobs.snapshot_archive_merge(spark, land(tmp_path / "in", video_snapshots=snapshots), tmp_path)
+        return {int(path.parent.name[-2:]) for path in before ^ stored_files(tmp_path / "snapshot_archive")}
+
+    fetched = {"search_responses": [search(1, 1, ["a"])], "video_responses": [response(1, [video("a")])]}
+    land(tmp_path / "in", raw_csv_files=[], channel_responses=[], **fetched)
+    assert rewritten_days(snapshot("a", 2), snapshot("a", 3)) == {1, 2, 3}
+    assert rewritten_days() == set()
+    assert rewritten_days(snapshot("outranked", 1), snapshot("a", 2), snapshot("late", 3), snapshot("new", 4)) == {3, 4}
+
+
 def test_catalog_ignores_the_order_and_repetition_of_loads(spark, odd_dir, tmp_path):
     catalog = VideoCatalog(spark, str(tmp_path))
     for part in (2, 0, 1, 2):

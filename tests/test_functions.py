@@ -90,10 +90,13 @@ def test_only_one_whole_json_object_is_read(spark):
         '{"items": [7, {"id": "a"}, null]}': {"items": [None, {"id": "a"}, None]},
         '{"other": 1, "other": 2}': {"items": None},
         '{"items": "none"}': {"items": None},
+        '{"items":[{"id":"a"},7],"k":1,"k":2}': {"items": [{"id": "a"}, None]},
+        '{"items":"[1]","k":1,"k":2}': {"items": None},
     }
     cases |= dict.fromkeys(['{"items": [{"id": "a"}', "{} x", "{},{}", '{},"a":1', "[{}]", "{'a': 1}", '{"a": NaN}'])
     cases |= dict.fromkeys(['{"a": 1,}', "null", "7", "", None])
-    check(spark, lambda body: json_object(body, "items ARRAY<STRUCT<id STRING>>"), "STRING", cases)
+    cases |= dict.fromkeys(['{"items":[{"id":"a"}]}],"x":[1', '{}],"closed":true}', "{}]}", '{"k":1,"k":2,"items":[7]'])
+    check(spark, lambda _: json_object("value", "items ARRAY<STRUCT<id STRING>>"), "STRING", cases)
 
 
 def test_csv_records_and_fields(spark):

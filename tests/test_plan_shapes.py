@@ -10,6 +10,7 @@ from reelpulse.operators.joins import lookup
 from reelpulse.registry import all_jobs
 from reelpulse.sources.responses import read_parsed
 from reelpulse.sources.tables import read_snapshots
+from tests.support import day
 
 JOBS = all_jobs()
 
@@ -52,16 +53,48 @@ def test_branches_share_the_shuffle_that_drops_copies(spark, sample_dir, plan_of
 
 def test_bodies_are_parsed_once_and_cut_before_the_shuffle(spark, sample_dir, plan_of):
     plan = plan_of(JOBS["video_details"](spark, sample_dir))
-    assert plan.count("from_json") == 1
+    (parsing,) = (step for step in plan.splitlines() if "from_json" in step)
+    assert parsing.count("StructField(unread") == 1
     assert re.search(r"WindowGroupLimit .* Partial", plan)
 
 
-def test_a_hot_key_is_split_even_against_a_table_grouped_by_that_key(spark, plan_of):
+def test_dates_reach_the_scan(spark, sample_dir, plan_of):
+    assert "EqualTo(report_date,2025-06-01)" in plan_of(read_snapshots(spark, sample_dir, [day(1)]))
+
+
+def test_the_leaderboard_sums_channels_by_hashing(spark, sample_dir, plan_of):
+    sums = re.findall(r"(\w+)Aggregate.*sum\(", plan_of(JOBS["channel_leaderboard"](spark, sample_dir)))
+    assert set(sums) == {"Hash"}
+
+
+def test_texts_cross_one_shuffle_for_ranking(session, sample_dir, capsys):
+    metrics.analyzed_table(metrics.with_metrics(read_snapshots(session, sample_dir))).explain("formatted")
+    shuffled = re.findall(r"\) Exchange\nInput (.*)", capsys.readouterr().out)
+    assert sum(" title#" in columns for columns in shuffled) == 1
+
+
+def test_the_ranks_split_a_hot_value(session, tmp_path, plan_of):
+    session.range(0, 90_000, numPartitions=8).selectExpr(
+        "DATE '2025-06-01' AS report_date",
+        "md5(string(id)) AS video_id",
+        "IF(id % 3 = 0, 0, id) AS view_count",
+        "pmod(xxhash64(id), 9999) AS like_count",
+    ).write.parquet(f"{tmp_path}/video_snapshots.parquet")
+    assert plan_of(JOBS["video_ranks"](session, str(tmp_path)), run=True).count("skew=true") == 3
+
+
+@pytest.fixture
+def session(spark):
+    """A session that plans small inputs as it would large ones."""
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
     session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "20k")
     session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "20k")
     session.conf.set("spark.sql.shuffle.partitions", 40)
+    return session
+
+
+def test_a_hot_key_is_split_even_against_a_table_grouped_by_that_key(session, plan_of):
     rows = session.range(0, 90_000, numPartitions=8).selectExpr(
         "IF(id % 3 = 0, 0, id) AS key", "xxhash64(id) AS payload"
     )

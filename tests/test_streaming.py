@@ -8,10 +8,12 @@ from pyspark.errors import StreamingQueryException
 
 from reelpulse.streaming.by_day import ContinuousCollection, DailyRefresh, WordWindows
 from reelpulse.streaming.by_key import FetchHealth, LatestDetails, ListingSpells, ViewMilestones
+from reelpulse.streaming.jobs import stream_listing_spells
 from tests.support import (
     assert_same_rows,
     by_plain_sql,
     day,
+    instant,
     land,
     response,
     search,
@@ -77,6 +79,18 @@ def test_a_late_row_joins_two_spells(spark, tmp_path):
     assert tuples(catch_up(job, tmp_path, video_snapshots=[snapshot("a", 3)])) == [("a", day(1), day(5), 3, 5, None)]
 
 
+def test_a_second_replay_lands_only_what_is_new_and_state_is_on_disk(spark, tmp_path):
+    def replay(*snapshots):
+        spells = stream_listing_spells(spark, land(tmp_path / "in", video_snapshots=snapshots), tmp_path)
+        return spells.count(), spark.read.parquet(f"{tmp_path}/listing_spells/replayed/video_snapshots.parquet").count()
+
+    assert replay() == (0, 0)
+    assert replay(snapshot("a", 1), snapshot("a", 5)) == replay() == (2, 2)
+    assert replay(snapshot("a", 3, landed_at=instant(9))) == (1, 3)
+    state = tmp_path / "listing_spells" / "checkpoint" / "state"
+    assert list(state.rglob("*.changelog")) and not list(state.rglob("*.delta"))
+
+
 def test_a_running_stream_withdraws_an_alert(spark, tmp_path):
     job = ViewMilestones(spark, tmp_path)
     landing = land(
