@@ -24,15 +24,15 @@ def convert(
 
     Of the responses with equal payloads of at least ``min_revisit_bytes``, the one of least ``precedence`` keeps its
     payload and the others become revisit records that refer to it. The precedence is a column over the result of
-    :func:`as_warc_records`, by default the date; ties go to the least record id. A file that is given twice has its
-    records written twice under the same ids.
+    :func:`as_warc_records`, by default the date; ties go to the least record id. A capture that is given twice is
+    written twice, under the same id.
 
     The files are read twice, first for headers and digests alone, so copies of a payload never meet. Returns the
     ``path``, ``offset`` and ``problem`` of every stretch that could not be read.
     """
     records = as_warc_records(read_arc(archives))
     ranked = records.withColumn("precedence", F.col("date") if precedence is None else precedence)
-    with staged(ranked.drop("payload", "block_digest")) as headers:
+    with staged(ranked.drop("payload")) as headers:
         with staged(_revisits(headers, min_revisit_bytes)) as revisits:
             in_full = records.where("problem IS NULL").join(revisits.select("record_id"), "record_id", "left_anti")
             write_warc(stack(in_full, revisits), folder)
@@ -43,17 +43,19 @@ def as_warc_records(captures: DataFrame) -> DataFrame:
     """The WARC record that is equivalent to each ARC record, with its ``path``, ``offset`` and ``problem``.
 
     A capture that begins with an HTTP head is a ``response``, any other a ``resource`` of its declared type. Digests
-    are hexadecimal SHA-1. The id is a name-based UUID of the archive's name, the offset, the address and the date.
-    A date that lacks its time is padded with zeros, and an impossible one becomes :data:`UNKNOWN_DATE`.
+    are hexadecimal SHA-1. The id is a name-based UUID of the address, the date and the content, so it does not
+    depend on how captures are packed into files. A date that lacks its time is padded with zeros, and an impossible
+    one becomes :data:`UNKNOWN_DATE`.
     """
-    name = "sha1(concat_ws(' ', archive_name, offset, url, archive_date))"
+    name = "sha1(concat_ws(' ', url, archive_date, block_sha1))"
     parts = (
         "substr(name, 1, 8), substr(name, 9, 4), '5' || substr(name, 14, 3), '8' || substr(name, 18, 3), "
         "substr(name, 21, 12)"
     )
     digits = ", ".join(f"int(substr(stamp, {start}, 2))" for start in range(5, 14, 2))
     moment = f"try_make_timestamp_ntz(int(substr(stamp, 1, 4)), {digits})"
-    return captures.selectExpr("*", f"{name} AS name", "rpad(archive_date, 14, '0') AS stamp").selectExpr(
+    digested = captures.selectExpr("*", "sha1(concat(http_head, payload)) AS block_sha1")
+    return digested.selectExpr("*", f"{name} AS name", "rpad(archive_date, 14, '0') AS stamp").selectExpr(
         "path",
         "offset",
         "problem",
@@ -63,7 +65,7 @@ def as_warc_records(captures: DataFrame) -> DataFrame:
         "replace(url, ' ', '%20') AS target_uri",
         "nullif(ip_address, '0.0.0.0') AS ip_address",
         "'sha1:' || sha1(payload) AS payload_digest",
-        "'sha1:' || sha1(concat(http_head, payload)) AS block_digest",
+        "'sha1:' || block_sha1 AS block_digest",
         f"IF(http_head = X'', nullif(content_type, 'no-type'), '{HTTP_RESPONSE}') AS content_type",
         "http_head",
         "payload",
