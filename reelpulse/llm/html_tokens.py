@@ -30,6 +30,8 @@ _FURNITURE_WORDS = frozenset(
 _HEADER_WORDS = frozenset(["head", "header"])
 # A class that begins like this describes the layout or the subject, as in "has-sidebar" or "tag-cookies".
 _DESCRIBING_WORDS = frozenset(["category", "has", "no", "tag", "with", "without"])
+# The titled part of a page is the smallest one that has the title and this many words more.
+_WORDS_UNDER_TITLE = 20
 
 _MARKUP = re.compile(
     r"""<(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+)(?:>|\Z)"""
@@ -45,7 +47,7 @@ _OVERLONG_REFERENCE = re.compile(r"&#0*+(\d{1,8})\d*+")
 
 @dataclass(slots=True, eq=False)
 class Element:
-    """An element. Once the page is read, ``furniture``, ``article`` and ``link`` hold for all that lies inside."""
+    """An element. In the end, ``furniture``, ``article``, ``link`` and ``titled`` hold for all inside it."""
 
     name: str
     parent: "Element | None" = None
@@ -56,6 +58,7 @@ class Element:
     link: bool = False
     words: int = 0
     has_title: bool = False
+    titled: bool = False
 
 
 @dataclass(slots=True)
@@ -132,6 +135,17 @@ class _Tree:
             element.furniture = parent.furniture or (marked and not wraps_page)
             element.article = parent.article or (element.article and not element.furniture)
             element.link = parent.link or element.name == "a"
+        self._titled_part().titled = True
+        for element in others:
+            element.titled |= element.parent.titled
+
+    def _titled_part(self) -> Element:
+        """The article or other container of the longest title; the whole page if there is no title."""
+        titles = [element for element in self.elements if element.name == "h1" and not element.furniture]
+        part = title = max(titles, key=lambda element: element.words, default=self.elements[0])
+        while part.parent and part.name != "article" and (part.header or part.words < title.words + _WORDS_UNDER_TITLE):
+            part = part.parent
+        return part
 
     def _leave(self, name: str) -> Element:
         while True:

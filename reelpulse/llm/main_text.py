@@ -3,7 +3,8 @@
 Every word of a page scores above zero and every tag below, and one linear scan finds the contiguous stretch of the
 highest total. The weights come from labelled pages: a word earns the share of such words that lay in the content
 region, and a tag costs the share of such tags that lay outside it. Tokens are told apart by their kind of block, by
-whether they are links or furniture such as menus and adverts, and by where they lie relative to a marked article.
+whether they are links or furniture such as menus and adverts, and by where they lie relative to the page's title
+and to its marked article.
 """
 
 import itertools
@@ -27,7 +28,11 @@ _PRIOR_TOKENS = 20
 
 
 class Kind(NamedTuple):
-    """What decides a token's weight. ``zone`` is inside or outside the page's marked article, or unmarked."""
+    """What decides a token's weight.
+
+    The ``zone`` is ``outside`` a marked article, else ``apart`` from the title's container, else ``inside`` the
+    marked article or ``unmarked``.
+    """
 
     is_word: bool
     zone: str
@@ -119,7 +124,9 @@ def _kinds(tokens: list[Token], marked: bool) -> list[Kind]:
     kinds = []
     for token in tokens:
         element, is_word = token.element, token.text is not None
-        zone = "unmarked" if not marked else "inside" if element.article else "outside"
+        zone = "apart" if not element.titled else "inside" if marked else "unmarked"
+        if marked and not element.article:
+            zone = "outside"
         role = "furniture" if element.furniture else "link" if element.link else "plain"
         is_inline = not is_word and element.name not in BLOCKS and element.block not in ("html", "body")
         kinds.append(Kind(is_word, zone, role, "inline" if is_inline else element.block))
@@ -129,9 +136,9 @@ def _kinds(tokens: list[Token], marked: bool) -> list[Kind]:
 def _prior_share(kind: Kind) -> float:
     if kind.role == "furniture":
         return 0.001 if kind.is_word else 0.9 if kind.zone == "inside" else 0.3
-    if kind.zone != "unmarked":
+    if kind.zone in ("inside", "outside"):
         return 0.95 if kind.zone == "inside" else 0.05
-    if kind.role == "link":
+    if kind.role == "link" or (kind.zone == "apart" and kind.is_word):
         return 0.1 if kind.is_word else 0.5
     return 0.95 if kind.block in _PROSE else 0.8 if kind.is_word else 0.3
 

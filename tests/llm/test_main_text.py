@@ -23,6 +23,7 @@ LAYOUTS = {
     "classes": f"""<body class="nav-open"><div class=cookieNotice><p>{CHATTER}</div><div class="page has-sidebar">
         <div class=post>{STORY}</div><div class=sidebar><p>{CHATTER}</div></div><form><p>{CHATTER}</form>""",
     "nameless": f"<div>{MENU}</div><div><div>{STORY}</div></div><div>{MENU}<div>All rights reserved</div></div>",
+    "remarks": f"<main><div>{STORY}</div><div><h3>Readers say</h3>{f'<div><b>Reader</b><p>{CHATTER}</div>' * 9}</div>",
     "table": f"<table><tr><td>{MENU}<td>{STORY}<td>{MENU}</table><script>document.write('<p>{CHATTER}')</script>",
     "wrapped": f"<form><nav>{MENU}</nav><div>{STORY}</div><!-- <p>{CHATTER} --><p hidden>{CHATTER}</form>",
 }
@@ -51,6 +52,11 @@ def test_layouts_never_seen_in_training(learned, layout):
         assert main_text(LAYOUTS[layout], weights) == f"Fish & chips\n{FIRST}\nSee also {SECOND}\nEnd."
 
 
+def test_an_article_goes_on_beyond_the_container_of_its_title(learned):
+    page = f"<div><h1>Title</h1><p>{FIRST}</div><div>{f'<p>{SECOND}' * 3}</div><div>{MENU}</div>"
+    assert main_text(page, learned) == "\n".join(["Title", FIRST, *[SECOND] * 3])
+
+
 def test_labels_change_what_counts_as_content(spark):
     def page(seed: int) -> tuple[str, str]:
         wanted = " ".join(prose(seed, 15))
