@@ -54,7 +54,7 @@ PATTERNS: dict[str, tuple[regex.Pattern, Callable[[str], bool]]] = {
         bool,
     ),
     "ip": (regex.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}"), _is_ip),
-    "card": (regex.compile(r"[0-9](?:[ -]?[0-9])+"), _is_card),
+    "card": (regex.compile(r"[0-9](?:[ -]?[0-9])++"), _is_card),
     "phone": (regex.compile(r"\+[0-9][ ().0-9-]+[0-9]"), _is_phone),
 }
 

@@ -50,13 +50,7 @@ class Lattice:
     """
 
     def __init__(self, texts: Sequence[str]):
-        pause = [(-1, 0, 0, *_describe("\n"))] * _LOOK_BACK
-        stretches = [np.array(pause)]
-        for owner, text in enumerate(texts):
-            for start, end in _stretches(text):
-                tokens = _TOKEN.finditer(text, start, end)
-                stretches.append(np.array([(owner, *token.span(), *_describe(token[0])) for token in tokens] + pause))
-        table = np.concatenate(stretches).T
+        table = np.fromiter(_token_rows(texts), (np.int64, 11)).T
         self.owners, self.starts, self.ends = table[:3]
         self.breaks, self._cues, self._is_word = table[3:6].astype(bool)
         self._words, self._fine, self._coarse, self._digits, self._traits = table[6:].astype(np.uint64)
@@ -114,6 +108,15 @@ def has_cue(text: str) -> bool:
     return bool(_CUE.search(text))
 
 
+def _token_rows(texts: Sequence[str]) -> Iterator[tuple[int, ...]]:
+    pause = [(-1, 0, 0, *_describe("\n"))] * _LOOK_BACK
+    yield from pause
+    for owner, text in enumerate(texts):
+        for start, end in _stretches(text):
+            yield from ((owner, *token.span(), *_describe(token[0])) for token in _TOKEN.finditer(text, start, end))
+            yield from pause
+
+
 def _stretches(text: str) -> list[list[int]]:
     stretches = []
     for cue in _CUE.finditer(text):
