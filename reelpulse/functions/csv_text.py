@@ -42,6 +42,11 @@ def is_well_formed(content: Column, max_fields: int) -> Column:
     return content.rlike(rf"\A{record}(?:{_LINE_END}{record})*+\z")
 
 
+def ends_in_quotes(line: Column) -> Column:
+    """Whether a line that begins a record ends inside a quoted field."""
+    return ~line.rlike(rf"\A{_FIELD}(?:,{_FIELD})*+\z")
+
+
 def records_of(content: Column) -> Column:
     """The records of a well-formed file, header included and empty lines left out."""
     return F.regexp_extract_all(content, F.lit(rf"\G{_EMPTY_LINES}(?!\z)({_FIELD}(?:,{_FIELD})*+)"), 1)

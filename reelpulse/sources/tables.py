@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelpulse.errors import EmptyInputError, MissingInputError
-from reelpulse.sources import files
+from reelpulse.sources import files, large_csv
 from reelpulse.sources.schemas import INPUT_TABLES
 
 # The report days that a job is run for; None stands for all.
@@ -48,7 +48,7 @@ def _read_whole(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     if files.exists(spark, f"{path}.parquet"):
         return spark.read.schema(INPUT_TABLES[name]).parquet(f"{path}.parquet")
     if name in _PLAIN_FILES and files.exists(spark, path):
-        return _read_plain_files(spark, path, *_PLAIN_FILES[name])
+        return _read_plain_files(spark, path, name)
     if name == "insight_documents" and files.exists(spark, built := f"{data_dir}/niche_insights"):
         return _read_built_documents(spark, built)
     if name == "briefings" and files.exists(spark, built := f"{data_dir}/generated_briefings"):
@@ -67,11 +67,19 @@ def _read_built_documents(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def _read_plain_files(spark: SparkSession, folder: str, layout: str, key: str, time: str, text: str) -> DataFrame:
-    whole_files = spark.read.schema(f"value STRING, {layout}").text(folder, wholetext=True)
-    return whole_files.selectExpr(
+def _read_plain_files(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    layout, key, time, text = _PLAIN_FILES[name]
+    columns = (
         f"xxhash64(_metadata.file_path, _metadata.file_modification_time) AS {key}",
         "* EXCEPT (value)",
         f"_metadata.file_modification_time AS {time}",
         f"value AS {text}",
     )
+    whole_files = spark.read.schema(f"value STRING, {layout}").text(folder, wholetext=True)
+    if name != "raw_csv_files":
+        return whole_files.selectExpr(*columns)
+    is_large = f"_metadata.file_size > {large_csv.LARGEST_WHOLE_FILE}"
+    lines = spark.read.schema(f"value STRING, {layout}").text(folder, lineSep="\n").where(is_large)
+    place = "_metadata.file_size", "_metadata.file_block_start AS block", "monotonically_increasing_id() AS line"
+    small_files = whole_files.where(f"NOT {is_large}").selectExpr(*columns, "0L AS piece")
+    return small_files.unionByName(large_csv.in_pieces(lines.selectExpr(*columns, *place)))

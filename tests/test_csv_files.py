@@ -10,7 +10,7 @@ import pytest
 
 from reelpulse.errors import EmptyInputError, MissingInputError
 from reelpulse.plans.csv_files import jobs
-from reelpulse.sources import outputs
+from reelpulse.sources import large_csv, outputs
 from reelpulse.sources.schemas import COUNT_COLUMNS, RAW_COLUMNS
 from tests.support import assert_same_rows, by_plain_sql, csv_records, day, instant, land, records, stored_files, tuples
 
@@ -125,6 +125,20 @@ def test_plain_files_stand_for_the_table(spark, tmp_path):
     assert tuples(loaded, "report_date", "video_id", "title", "view_count") == [(day(1), "v1", "two\r\nlines", 7)]
 
 
+def test_large_plain_files_read_in_pieces_give_the_same_rows(spark, odd_dir, tmp_path, monkeypatch):
+    folder = tmp_path / "raw_csv_files" / "report_date=2025-06-01"
+    folder.mkdir(parents=True)
+    contents = {row["content"] for row in records(spark.read.parquet(f"{odd_dir}/raw_csv_files.parquet"))} - {None}
+    contents.add(",".join(RAW_COLUMNS) + '\nv1,5" disk,"a\n\n"",b\r\nc","d\n"' * 9 + "\n\n\n\n")
+    for number, content in enumerate(contents):
+        (folder / f"{number}.csv").write_bytes(content.encode())
+    whole = records(jobs.load_raw_csv(spark, str(tmp_path)))
+    monkeypatch.setattr(large_csv, "LARGEST_WHOLE_FILE", 200)
+    monkeypatch.setattr(large_csv, "LINES_PER_PIECE", 3)
+    assert len(whole) > 100
+    assert_same_rows(jobs.load_raw_csv(spark, str(tmp_path)), whole)
+
+
 def test_a_day_spread_over_many_files_keeps_its_order(spark, odd_dir, tmp_path, monkeypatch):
     monkeypatch.setitem(outputs.CSV.write_options, "maxRecordsPerFile", 20)
     spread = spark.newSession()
