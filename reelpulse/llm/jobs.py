@@ -50,7 +50,7 @@ def repetition_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_digests(spark: SparkSession, data_dir: str, vocabulary: str | None = None) -> DataFrame:
     """Encode every document and decode it again; returns the number of tokens and digests of both forms."""
-    return tokens.decode(tokens.encode(_texts(spark, data_dir), vocabulary), vocabulary).selectExpr(
+    return tokens.round_trip(_texts(spark, data_dir), vocabulary).selectExpr(
         "doc_id", "n_tokens", "sha2(token_ids, 256) AS ids_sha256", "sha2(decoded, 256) AS decoded_sha256"
     )
 

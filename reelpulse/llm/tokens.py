@@ -12,7 +12,6 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,7 +19,7 @@ from pyspark.sql import functions as F
 from reelpulse.errors import ConfigurationError
 from reelpulse.llm.byte_bpe import PrefixTable, Vocabulary
 from reelpulse.llm.frames import text_bytes, with_fields
-from reelpulse.llm.workers import cut_bytes, flat_bytes, in_slices, offsets_of, run_sums, struct_of
+from reelpulse.llm.workers import cut_bytes, flat_bytes, in_slices, run_sums, struct_of
 
 DEFAULT_VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 # The vocabulary's split pattern: contractions, letters, digits, other signs and white space are encoded apart.
@@ -31,6 +30,7 @@ _MAY_BEGIN_SPACE = np.isin(np.arange(256), [0x09, 0x0A, 0x0B, 0x0C, 0x0D, 0x20,
 _REMEMBERED_WORDS = 300_000
 _LONGEST_REMEMBERED = 40
 _ID = np.dtype("<u4")
+_DECODED = "decoded BINARY, n_unknown LONG"
 
 
 def encode(documents: DataFrame, vocabulary: str | None = None) -> DataFrame:
@@ -50,8 +50,19 @@ def decode(rows: DataFrame, vocabulary: str | None = None) -> DataFrame:
 
     Null decodes as empty, and bytes after the last whole id are ignored. Columns of these names are replaced.
     """
-    result_type = "decoded BINARY, n_unknown LONG"
-    return with_fields(rows, _on_executors(rows, vocabulary, Tokenizer.decode, result_type, _whole_ids()))
+    return with_fields(rows, _on_executors(rows, vocabulary, Tokenizer.decode, _DECODED, _whole_ids()))
+
+
+def round_trip(documents: DataFrame, vocabulary: str | None = None) -> DataFrame:
+    """:func:`encode` followed by :func:`decode`, in one Python worker per task instead of two."""
+
+    def both(tokenizer: Tokenizer, texts: pa.Array) -> pa.Array:
+        ids = tokenizer.encode(texts)
+        decoded, unknown = tokenizer.decode(ids).flatten()
+        return struct_of(token_ids=ids, decoded=decoded, n_unknown=unknown)
+
+    result = _on_executors(documents, vocabulary, both, f"token_ids BINARY, {_DECODED}", text_bytes("text"))
+    return _with_ids(with_fields(documents, result), F.col("token_ids"))
 
 
 def edit(rows: DataFrame, start: Column, end: Column, replacement: Column, vocabulary: str | None = None) -> DataFrame:
@@ -123,15 +134,20 @@ class Tokenizer:
         start = len(data) if start is None else min(max(start, 0), len(data))
         end = len(data) if end is None else min(max(end, start), len(data))
         cuts = np.intersect1d(_word_cuts(data, np.array([0, len(data)])), offsets)
-        left, right = cuts[cuts + 2 <= start].max(initial=0), cuts[cuts >= end].min()
+        left, right = cuts[cuts + 2 <= start].max(initial=0), cuts[cuts > end].min(initial=len(data))
         changed = data[left:start].tobytes() + (replacement or b"") + data[end:right].tobytes()
         before, after = np.searchsorted(offsets, [left, right]) * _ID.itemsize
         return packed[:before] + self.encode(pa.array([changed]))[0].as_py() + packed[after:]
 
 
 def _word_cuts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """The texts' ends, and every space before a character that is not white space: a piece always starts there."""
+    """Places where a piece starts whatever lies further away, so that both sides can be split on their own.
+
+    They are the texts' ends, a space before anything but white space, and the end of a run of ASCII letters.
+    """
+    is_letter = (data | 0x20) - np.uint8(ord("a")) < 26
     cut = np.zeros(len(data) + 1, bool)
+    cut[1:-1] = is_letter[:-1] & ~is_letter[1:] & (data[1:] < 0x80)
     spaces = np.flatnonzero(data[:-1] == 0x20)
     cut[spaces[~_MAY_BEGIN_SPACE[data[spaces + 1]]]] = True
     cut[bounds] = True

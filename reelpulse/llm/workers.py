@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from reelpulse.sources import files
 from reelpulse.sources.workspace import output_folder
 
-# Spark's batches are cut into slices of about this many bytes or list elements, which bounds the working arrays.
+# Spark's batches are cut into slices of about this many bytes, which bounds the working arrays.
 SLICE_SIZE = 1 << 20
 
 _PACKAGE = Path(__file__).parents[1]
@@ -46,8 +46,11 @@ def in_slices(rows: DataFrame, function: Callable[..., pa.Array], result_type: s
     result is marked as non-deterministic only so that a filter on it does not make Spark compute it twice.
     """
 
-    def apply(*arrays: pa.Array) -> pa.Array:
-        return pa.concat_arrays([function(*(array[part] for array in arrays)) for part in _slices(arrays[0])])
+    def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            arrays = batch if isinstance(batch, tuple) else (batch,)
+            for part in slices(arrays[0]):
+                yield function(*(array[part] for array in arrays))
 
     ship_package(rows.sparkSession)
     return F.arrow_udf(apply, result_type).asNondeterministic()(*columns)
@@ -86,8 +89,8 @@ def struct_of(**fields) -> pa.StructArray:
     return pa.StructArray.from_arrays(arrays, list(fields))
 
 
-def _slices(values: pa.Array) -> Iterator[slice]:
-    measure = pc.list_value_length if pa.types.is_list(values.type) else pc.binary_length
-    starts = offsets_of(measure(values).fill_null(0).to_numpy())[:-1]
+def slices(values: pa.Array) -> Iterator[slice]:
+    """Consecutive rows of a binary array, about :data:`SLICE_SIZE` bytes at a time."""
+    starts = offsets_of(pc.binary_length(values).fill_null(0).to_numpy())[:-1]
     cuts = np.flatnonzero(np.diff(starts // SLICE_SIZE)) + 1
     return itertools.starmap(slice, itertools.pairwise([0, *cuts.tolist(), len(values)]))

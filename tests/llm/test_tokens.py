@@ -85,7 +85,7 @@ def test_an_edit_equals_encoding_the_new_text(tokenizer, expected, before, old,
 def test_whole_texts_round_trip(spark, sample_dir, expected):
     sample = [row["text"] for row in records(spark.read.parquet(f"{sample_dir}/documents.parquet"))]
     texts = [*ODD_TEXTS * 2, "<|endoftext|>", "a" * 20_000, " " * 5000, "word, " * 300_000, *sample]
-    for row in records(tokens.decode(tokens.encode(with_clashes(numbered(spark, texts), "token_ids", "decoded")))):
+    for row in records(tokens.round_trip(with_clashes(numbered(spark, texts), "token_ids", "decoded"))):
         text = row["text"] or ""
         assert ids_of(row["token_ids"]) == expected(text)
         assert (row["n_tokens"], row["decoded"], row["n_unknown"]) == (len(row["token_ids"]) // 4, text.encode(), 0)
