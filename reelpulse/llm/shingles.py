@@ -5,7 +5,7 @@ import pyarrow as pa
 import xxhash
 
 from reelpulse.llm.words import Words
-from reelpulse.llm.workers import offsets_of
+from reelpulse.llm.workers import offsets_of, slices
 
 # Odd multipliers from the golden ratio, for 64 and for 32 bits.
 _MIX_64 = np.uint64(0x9E3779B97F4A7C15)
@@ -19,6 +19,10 @@ def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
 
     A text with fewer words has its whole sequence as its one shingle, and a text without words has none.
     """
+    return [members for part in slices(texts) for members in _shingle_sets(texts[part], width)]
+
+
+def _shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
     words = Words(texts, fold_case=True)
     padded = np.insert(words.hashes, np.repeat(words.firsts[1:], width - 1), 0)
     hashes = np.zeros(len(padded) - width + 1, np.uint64)
