@@ -42,7 +42,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each text by its packed token ids, and say whether they decode to it again."""
-    decoded = tokens.decode(tokens.encode(docs.select(COLUMNS)))
+    decoded = tokens.round_trip(docs.select(COLUMNS))
     intact = (F.col("decoded") == text_bytes("text")).alias("round_trip")
     return decoded.select("doc_id", "lang", "source", "n_chars", "n_tokens", "token_ids", intact)
 
