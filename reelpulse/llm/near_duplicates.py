@@ -31,7 +31,7 @@ from reelpulse.sources.workspace import checkpoint, measured_checkpoint, staged
 
 # A document is first compared in this many of its cut regions. That joins most of a crowd; the tiles do the rest.
 _FIRST_CUT_REGIONS = 3
-# A crowd with more blocks than this outside its largest component is searched for loners before it is tiled.
+# A crowd with more blocks than this outside its largest component is thinned out before it is tiled.
 _BLOCKS_WORTH_PRUNING = 4
 _BLOCK_BYTES = 4 << 20
 
@@ -205,7 +205,7 @@ def _tiles(crowds: DataFrame, candidates: DataFrame, forest: Forest) -> DataFram
     """Meetings of two blocks each, in which every block outside a crowd's largest component meets every other."""
     layout, widest = measured_checkpoint(_layout(crowds), "coalesce(max(outside), 0) AS outside")
     if widest["outside"] > _BLOCKS_WORTH_PRUNING:
-        crowds = checkpoint(crowds.join(_loners(crowds, candidates, forest), "doc_id", "left_anti"))
+        crowds = checkpoint(crowds.join(_contenders(crowds, candidates, forest), "doc_id", "left_semi"))
         layout = _layout(crowds)
     block = "IF(node = largest, outside + pmod(xxhash64(doc_id), inside), pmod(xxhash64(doc_id), outside))"
     partners = "array_remove(sequence(0, IF(node = largest, outside, outside + inside) - 1), block)"
@@ -218,21 +218,20 @@ def _tiles(crowds: DataFrame, candidates: DataFrame, forest: Forest) -> DataFram
     )
 
 
-def _loners(crowds: DataFrame, candidates: DataFrame, forest: Forest) -> DataFrame:
-    """Members of crowds with too many shingles of their own to have a link, such as short pages of one template."""
+def _contenders(crowds: DataFrame, candidates: DataFrame, forest: Forest) -> DataFrame:
+    """The members of crowds that have enough shingles in common with other components to have a link to one.
+
+    That rules out short pages of one template, and large groups that resemble each other only in part.
+    """
 
     def shingle_lists(texts: pa.Array) -> pa.Array:
         sets = shingles.shingle_sets(texts, forest.shingle_words)
         return pa.array([members.view(np.int64) for members in sets], pa.list_(pa.int64()))
 
-    texts = candidates.join(crowds, "doc_id", "left_semi")
-    return (
-        texts.select("doc_id", in_slices(texts, shingle_lists, "ARRAY<LONG>", F.col("text")).alias("members"))
-        .selectExpr("doc_id", "bigint(size(members)) AS size", "explode(members) AS shingle")
-        .groupBy("shingle")
-        .agg(*exprs("count(*) AS holders", "min(doc_id) AS doc_id", "min(size) AS size"))
-        .where("holders = 1")
-        .groupBy("doc_id", "size")
-        .agg(F.expr("count(*) AS own"))
-        .where(f"100 * (size - own) < {forest.min_percent} * size")
+    texts = candidates.join(crowds.select("doc_id", "node").distinct(), "doc_id")
+    held = texts.withColumn("members", in_slices(texts, shingle_lists, "ARRAY<LONG>", F.col("text"))).selectExpr(
+        "doc_id", "node", "bigint(size(members)) AS size", "explode(members) AS shingle"
     )
+    spread = held.groupBy("shingle").agg(F.expr("min(node) < max(node) AS mixed")).where("mixed")
+    in_common = lookup(held, spread, ["shingle"]).groupBy("doc_id", "size").count()
+    return in_common.where(f"100 * count >= {forest.min_percent} * size")

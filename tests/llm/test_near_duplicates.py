@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from reelpulse.llm import jobs, shingles
+from reelpulse.llm import jobs, near_duplicates, shingles
 from reelpulse.llm.near_duplicates import Forest, drop_near_duplicates, find_groups
 from tests.llm.corpus import ODD_TEXTS, by_statement, numbered, prose, with_clashes, words_in
 from tests.support import assert_same_rows, frame, tuples
@@ -53,6 +53,20 @@ def test_components_are_exact(spark, texts, forest):
     assert tuples(find_groups(numbered(spark, texts), forest)) == brute_force(texts, forest.shingle_words)
 
 
+def test_two_large_groups_that_resemble_each_other_cost_linear_work(spark, monkeypatch):
+    def counted_links(meetings, forest):
+        compared.append(meetings.count())
+        return links(meetings, forest)
+
+    compared, links = [], near_duplicates._links
+    monkeypatch.setattr(near_duplicates, "_links", counted_links)
+    texts = [" ".join([*prose(1, 75), *prose(2 + number % 2, 25), f"own{number}"]) for number in range(4000)]
+    groups = find_groups(numbered(spark, texts), Forest(block_size=100))
+    assert tuples(groups, "doc_id", "component_id") == [(number, number % 2) for number in range(4000)]
+    in_leaves, in_tiles = compared
+    assert in_leaves <= 5 * len(texts) and in_tiles == 0
+
+
 def test_signatures_agree_as_often_as_the_sets_are_similar():
     pairs = [" ".join(prose(seed, size)).encode() for seed in range(400) for size in (80, 100)]
     values = shingles.signatures(shingles.shingle_sets(pa.array(pairs), 1), 128)
