@@ -45,8 +45,11 @@ def delete_repeated_runs(documents: DataFrame, long_run: LongRun = LongRun()) ->
     """
     cuts = find_repeated_runs(documents, long_run)
     marked = attach(documents, cuts, doc_id=F.col("doc_id").cast("long"), version=_version())
-    outside_runs = "(line, place) -> NOT exists(deleted_runs, run -> place BETWEEN run.first_line AND run.last_line)"
-    remaining = f"array_join(filter(split(text, '\\n'), {outside_runs}), '\\n')"
+    gaps = """zip_with(
+        array_prepend(deleted_runs.last_line, -1),
+        array_append(deleted_runs.first_line, size(lines)),
+        (behind, ahead) -> slice(lines, behind + 2, ahead - behind - 1))"""
+    remaining = f"transform(array(split(text, '\\n')), lines -> array_join(flatten({gaps}), '\\n'))[0]"
     deleted = "aggregate(deleted_runs, 0L, (total, run) -> total + run.last_line - run.first_line + 1)"
     return marked.withColumns(
         {

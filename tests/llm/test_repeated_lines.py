@@ -44,6 +44,12 @@ def test_runs_are_maximal_and_name_their_source(spark):
     assert found[4]["deleted_runs"] == [{"first_line": 1, "last_line": 20_000, "source_doc_id": 3}]
 
 
+def test_a_very_long_text_with_very_many_runs(spark):
+    text = "\n".join(f"own {number}\na\nb\nc" for number in range(50_000))
+    ((shortened,),) = tuples(delete_repeated_runs(numbered(spark, [text])), "text")
+    assert shortened.split("\n") == ["own 0", *"abc", *(f"own {number}" for number in range(1, 50_000))]
+
+
 def test_only_window_minima_are_fingerprints_and_no_python_runs(spark, capsys):
     selected = fingerprints(numbered(spark, ["\n".join(prose(1, 3000))]), LongRun(9, 50))
     assert selected.count() == pytest.approx(3000 * 2 / (9 + 1), rel=0.1)
@@ -54,7 +60,7 @@ def test_only_window_minima_are_fingerprints_and_no_python_runs(spark, capsys):
 def test_null_ids_repeated_rows_and_clashing_columns(spark):
     text = "a\nb\nc"
     rows = frame(spark, "doc_id BIGINT, text STRING", [(None, text), *[(1, text), (2, text)] * 2, (2, "d")])
-    shortened = delete_repeated_runs(with_clashes(rows, "version", "line", "run", "place", "deleted_runs"))
+    shortened = delete_repeated_runs(with_clashes(rows, "version", "lines", "run", "ahead", "deleted_runs"))
     assert tuples(shortened, "doc_id", "text", "n_deleted_lines", "version") == [
         (None, text, 0, "mine"),
         *[(1, text, 0, "mine")] * 2,
