@@ -13,22 +13,23 @@ def suffix_array(symbols: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, n
     order = np.arange(len(symbols))
     ranks = np.empty(len(symbols), np.int32)
     tied, keys = order.copy(), owners << 32 | symbols
-    levels = []
+    levels, levels_tied = [], np.zeros(len(symbols), np.uint8)
     while len(tied):
         by_key = np.argsort(keys)
         order[tied] = order[tied][by_key]
         opens = np.r_[True, np.diff(keys[by_key]) != 0, True]
         ranks[order[tied]] = np.maximum.accumulate(np.where(opens[:-1], tied, 0))
         tied = tied[~(opens[:-1] & opens[1:])]
-        levels.append((ranks.copy(), tied.astype(np.int32)))
+        levels.append(ranks.copy())
+        levels_tied[tied] += 1
         starts = order[tied]
         keys = ranks[starts].astype(np.int64) << 32 | ranks[starts + (1 << len(levels) - 1)]
 
     # Equal ranks at level k mean 2 ** k equal symbols, so the lengths can be read off bit by bit.
     common = np.zeros(len(symbols), np.int64)
     while levels:
-        ranks, tied = levels.pop()
-        later = tied[tied > 0]
+        ranks = levels.pop()
+        later = np.flatnonzero(levels_tied[1:] > len(levels)) + 1
         equal = ranks[order[later] + common[later]] == ranks[order[later - 1] + common[later]]
         common[later[equal]] += 1 << len(levels)
     return order, common
