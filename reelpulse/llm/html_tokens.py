@@ -123,16 +123,17 @@ class _Tree:
             self.open("br", "")
 
     def settle(self) -> None:
-        """Pass roles down. An element with the title and most of the words wraps the page, whatever it is called."""
+        """Pass roles down. The titled article, its wrappers and code listings are no furniture by any name."""
         root, *others = self.elements
         for element in reversed(others):
             element.parent.words += element.words
             element.parent.has_title |= element.has_title or element.name in ("h1", "main")
         for element in others:
             parent = element.parent
-            wraps_page = element.has_title and 2 * element.words > root.words and element.name != "header"
+            is_main = element.name == "article" or (2 * element.words > root.words and element.name != "header")
+            exempt = (element.has_title and is_main) or (element.name == "span" and element.block == "pre")
             marked = element.furniture or (element.header and not parent.article)
-            element.furniture = parent.furniture or (marked and not wraps_page)
+            element.furniture = parent.furniture or (marked and not exempt)
             element.article = parent.article or (element.article and not element.furniture)
             element.link = parent.link or element.name == "a"
         self._titled_part().titled = True
@@ -160,7 +161,9 @@ def _roles(name: str, attributes: str) -> tuple[bool, bool, bool]:
     if name in ("html", "body"):
         return False, False, False
     values = {key.lower(): "".join(value) for key, *value in _ATTRIBUTE.findall(attributes)} if attributes else {}
-    words = _naming_words(" ".join(values[key] for key in ("class", "id", "role") if key in values))
+    # A heading's id is usually made from its own words.
+    naming = ("class", "role") if name in HEADINGS else ("class", "id", "role")
+    words = _naming_words(" ".join(values[key] for key in naming if key in values))
     hidden = "hidden" in values or values.get("aria-hidden") == "true" or _HIDING_STYLE.search(values.get("style", ""))
     return (
         bool(hidden) or name in _FURNITURE_TAGS or not words.isdisjoint(_FURNITURE_WORDS),

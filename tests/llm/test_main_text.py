@@ -83,6 +83,7 @@ def test_odd_pages(spark):
         "": "",
         f"<nav>{MENU}</nav><footer>{CHATTER}</footer>": "",
         "1 < 2 &#x1F642; &#" + "9" * 5000 + ";": "1 < 2 🙂 �",
+        "<h2 id=side-effects>Effects</h2><pre>x = 1  <span class=comment># one</span></pre>": "Effects\nx = 1 # one",
         "<p>kept<script>never closed <p>lost": "kept",
         "</div></p><P>cut off<a href='": "cut off",
         "<div>" * 50_000 + "deep": "deep",
