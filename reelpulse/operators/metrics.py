@@ -13,8 +13,6 @@ from reelpulse.sources.schemas import RAW_COLUMNS, RAW_VIDEO
 # How a raw value of each type is repaired: empty text is null, an unknown count 0, an unknown age one day.
 _REPAIRS = {"STRING": "IF({0} = '', NULL, {0})", "BIGINT": "coalesce({0}, 0)", "DOUBLE": "nanvl(coalesce({0}, 1D), 1D)"}
 
-_RANKS = {"rank_by_views": "view_count", "rank_by_engagement": "engagement_rate", "rank_by_growth": "views_per_day"}
-
 
 def repair(raw: DataFrame) -> DataFrame:
     """Give the raw columns their defaults. The id and all other columns stay as they are."""
@@ -74,7 +72,7 @@ def earliest_videos(snapshots: DataFrame) -> DataFrame:
 
 def with_video_ranks(videos: DataFrame) -> DataFrame:
     """Add each video's rank within its day by views, by engagement and by growth."""
-    return with_ranks(videos, DAY, **_RANKS)
+    return _ranked(videos)
 
 
 def analyzed_table(videos: DataFrame) -> DataFrame:
@@ -82,8 +80,14 @@ def analyzed_table(videos: DataFrame) -> DataFrame:
 
     Only the distinct combinations of the three figures are ranked, so the texts pass through a single join.
     """
-    figures = [*DAY, *_RANKS.values()]
+    figures = [*DAY, "view_count", "engagement_rate", "views_per_day"]
     combinations = videos.groupBy(*figures).agg(F.expr("count(*) AS videos"))
-    ranks = with_ranks(combinations, DAY, "videos", **_RANKS).drop("videos")
+    ranks = _ranked(combinations, "videos").drop("videos")
     rows = videos.select("report_date", *RAW_COLUMNS, "engagement_rate", "views_per_day")
     return lookup(rows, ranks, figures, "left")
+
+
+def _ranked(rows: DataFrame, weight: str = "1") -> DataFrame:
+    ranks = {"rank_by_views": "view_count", "rank_by_growth": "views_per_day", "rank_by_engagement": "engagement_rate"}
+    ranked = with_ranks(rows, DAY, weight, **ranks)
+    return ranked.select(*rows.columns, "rank_by_views", "rank_by_engagement", "rank_by_growth")

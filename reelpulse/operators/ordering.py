@@ -77,11 +77,15 @@ def rank_table(rows: DataFrame, by: Sequence[str], column: str, name: str, weigh
 def with_ranks(rows: DataFrame, by: Sequence[str], weight: str = "1", **ranks: str) -> DataFrame:
     """Add descending ranks, given as ``name="column"``. Ties share a rank and leave a gap; null has none.
 
-    A row stands for ``weight`` equal rows. The rows pass through one join per rank, so keep them narrow.
+    A row stands for ``weight`` equal rows. The rows pass through one join per rank, so keep them narrow, and
+    name last the column with the fewest values: by then Spark has measured its table and can broadcast it.
     """
     ranked = rows
     for name, column in ranks.items():
-        ranked = lookup(ranked, rank_table(rows, by, column, name, weight), [*by, column], "left")
+        # Null values need no partner, so a salt scatters them.
+        salted = ranked.withColumn("salt", F.when(F.isnull(column), F.hash(*rows.columns)).otherwise(0))
+        table = rank_table(rows, by, column, name, weight).withColumn("salt", F.isnull(name).cast("int"))
+        ranked = lookup(salted, table, [*by, column, "salt"], "left").drop("salt")
     return ranked
 
 

@@ -181,10 +181,11 @@ def last_briefings(documents: DataFrame, briefings: DataFrame) -> DataFrame:
     return documents.select(*NICHE_DAY, "document_id").join(last, "document_id").select(*NICHE_DAY, "text")
 
 
-def digest(documents: DataFrame, texts: DataFrame, url_prefix: str = WATCH_URL_PREFIX) -> DataFrame:
+def digest(documents: DataFrame, texts: DataFrame, url_prefix: str = WATCH_URL_PREFIX, *carried: str) -> DataFrame:
     """The entries of each document's digest, with the news in the briefing ``texts`` of its niche and day.
 
-    Every row carries the document's headline figures. A document without any entry has one row with a null section.
+    Every row has the document's headline figures and its ``carried`` columns. A document without any entry has one
+    row with a null section.
     """
     channel, rate = F.col("channel"), F.col("rate")
     amount, age = display.compact_count(F.col("amount")), display.age_label(F.col("age"))
@@ -201,7 +202,8 @@ def digest(documents: DataFrame, texts: DataFrame, url_prefix: str = WATCH_URL_P
         F.expr("nullif(thumbnail, '') AS thumbnail_url"),
     )
     news = news_items(texts, *NICHE_DAY).selectExpr("* EXCEPT (body)", "'news' AS section", "body AS detail")
-    return documents.select(*NICHE_DAY, *headline_figures()).join(stack(lists, news), list(NICHE_DAY), "left")
+    heads = documents.select(*NICHE_DAY, *carried, *headline_figures())
+    return heads.join(stack(lists, news), list(NICHE_DAY), "left")
 
 
 def digest_messages(digests: DataFrame) -> DataFrame:

@@ -5,12 +5,11 @@ from contextlib import contextmanager
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from reelpulse.errors import MissingInputError
 from reelpulse.operators import briefings, deliveries, metrics, reports
 from reelpulse.operators.insights import DOCUMENT_INPUTS, top_lists
-from reelpulse.operators.joins import lookup, stack
+from reelpulse.operators.joins import stack
 from reelpulse.operators.niches import NICHE_DAY
 from reelpulse.plans.reports.store import ReportStore
 from reelpulse.session import run_together
@@ -224,25 +223,18 @@ def _readable_documents(spark: SparkSession, data_dir: str, output: str, dates:
         yield parsed.where(documents.READABLE)
 
 
-def _latest_reports(stored: DataFrame) -> DataFrame:
-    """Each niche's latest readable document. Older days are parsed only where the newest has nothing readable."""
-    newest_days = stored.groupBy("niche").agg(F.expr("max(report_date) AS report_date"))
-    newest = checkpoint(documents.readable_documents(lookup(stored, newest_days, NICHE_DAY, "semi")))
-    unsettled = newest_days.join(newest, "niche", "anti").select("niche")
-    older = documents.readable_documents(lookup(stored, unsettled, ["niche"], "semi"))
-    return reports.latest_documents(newest if unsettled.isEmpty() else stack(newest, older))
-
-
 def _stored_digest(spark: SparkSession, data_dir: str, output: str, url_prefix: str) -> DataFrame:
+    """Store each niche's digest. Older documents are parsed only for the niches whose newest one is unreadable."""
     stored = _stored_documents(spark, data_dir)
-    latest = checkpoint(_latest_reports(stored))
-    niches = stored.select("niche").distinct().join(latest, "niche", "left")
-    unreported = niches.where("document_id IS NULL").select("niche")
-    texts = reports.last_briefings(latest, read_table(spark, data_dir, "briefings"))
-    entries = reports.digest(latest, texts, url_prefix)
-    digests, _ = run_together(
-        spark,
-        partial(publish, entries.join(latest.select("niche", "document_id"), "niche"), f"{output}/email_digest"),
-        partial(report_problems, unreported, f"{output}/niches_without_report", "niches without a report"),
-    )
+    with staged(documents.parse_documents(reports.latest_documents(stored))) as newest:
+        unsettled = newest.where(f"NOT {documents.READABLE}").select("niche")
+        older = reports.latest_documents(documents.readable_documents(stored.join(unsettled, "niche", "semi")))
+        latest = checkpoint(stack(newest.where(documents.READABLE), older))
+        unreported = unsettled.join(latest, "niche", "left").where("document_id IS NULL").select("niche")
+        texts = reports.last_briefings(latest, read_table(spark, data_dir, "briefings"))
+        digests, _ = run_together(
+            spark,
+            partial(publish, reports.digest(latest, texts, url_prefix, "document_id"), f"{output}/email_digest"),
+            partial(report_problems, unreported, f"{output}/niches_without_report", "niches without a report"),
+        )
     return digests

@@ -71,6 +71,18 @@ EXAMPLES = {
             ("bots", day(1), "views", 2, "x" * 40, "999"),
         ],
     ),
+    "deck_recommendations": Example(
+        {
+            "insight_documents": [
+                document(1, content_recommendations=[None, *"abcde"]),
+                (2, "z", day(1), instant(1), "{}"),
+            ]
+        },
+        [
+            *[("bots", day(1), position, text) for position, text in enumerate(["", *"abcd"], 1)],
+            ("z", day(1), 1, "This report has no recommendations."),
+        ],
+    ),
     "report_feed": Example(
         archive(watched("b", 50, title="Arm"), watched("a", 50), watched("c", 900, 999)),
         [
