@@ -4,6 +4,10 @@ Each iteration ends in a checkpoint in the shared folder, so the plan does not g
 executor costs one iteration at most. Only counts leave the executors.
 """
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,26 +16,34 @@ from reelpulse.sources.workspace import checkpoint, measured_checkpoint
 
 STEPS_BY_ID = 2
 
+# Once contraction has left no more edges than this, one task joins them: further steps would be all overhead.
+RESIDUE_EDGES = 100_000
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """Every ``node`` that is linked to another, with the least node it is connected to as its ``component``.
 
     This is randomised contraction (Bögeholz, Brand and Todor, "In-database connected component
     analysis", 2020). Each node merges into the neighbour of least hash, with a new hash every time.
-    A constant share of the nodes vanishes per step even on a chain, and the steps go on until no edge
-    is left. The first steps go by least id instead, which folds stars and cliques at once.
+    A constant share of the nodes vanishes per step even on a chain, and the steps go on until a small
+    residue is left. The first steps go by least id instead, which folds stars and cliques at once.
     """
     merges = []
     edges, remaining = _simple_edges(links)
-    while remaining:
+    while remaining > (RESIDUE_EDGES if merges else 0):
         leaders = checkpoint(_leaders(edges, step=len(merges)))
         merges.append(leaders)
         edges, remaining = _simple_edges(_merge_end(_merge_end(edges.where("node < other"), leaders), leaders))
 
+    by_id_alone = len(merges) <= STEPS_BY_ID
+    if remaining:
+        merges.append(_join_residue(edges))
     roots = merges.pop() if merges else edges.selectExpr("node", "other AS leader")
     for leaders in reversed(merges):
         onward = roots.selectExpr("node AS leader", "leader AS root")
         roots = lookup(leaders, onward, ["leader"], "left").selectExpr("node", "coalesce(root, leader) AS leader")
+    if by_id_alone:
+        return roots.withColumnRenamed("leader", "component")
     least = roots.groupBy("leader").agg(F.expr("min(node) AS component"))
     return lookup(roots, least, ["leader"]).select("node", "component")
 
@@ -53,6 +65,23 @@ def _leaders(edges: DataFrame, step: int) -> DataFrame:
     return edges.groupBy("node").agg(F.expr(f"least(min({priority('other')}), {priority('node')}).id AS leader"))
 
 
+def _join_residue(edges: DataFrame) -> DataFrame:
+    """The least node of each node's component as its ``leader``, for a few edges given in both directions."""
+
+    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = pa.Table.from_batches(batches)
+        nodes, ends = np.unique(np.concatenate([table["node"], table["other"]]), return_inverse=True)
+        (near, far), roots = ends.reshape(2, -1), np.arange(len(nodes))
+        while (roots[near] != roots[far]).any():
+            np.minimum.at(roots, roots[near], roots[far])
+            while (roots != roots[roots]).any():
+                roots = roots[roots]
+        kind = table["node"].type
+        yield pa.record_batch({"node": pa.array(nodes, kind), "leader": pa.array(nodes[roots], kind)})
+
+    return edges.repartition(1).mapInArrow(join, edges.withColumnRenamed("other", "leader").schema)
+
+
 def _merge_end(edges: DataFrame, leaders: DataFrame) -> DataFrame:
     """Replace one end of every edge by its leader, and turn the edge around."""
     return lookup(edges, leaders, ["node"]).selectExpr("other AS node", "leader AS other")

@@ -84,7 +84,9 @@ def test_clusters_from_stand_ins_equal_those_from_all_pairs(spark, monkeypatch,
     assert dict(tuples(clusters, "keyword_ord", "cluster_id")) == components_of(sets, links)
 
 
-def test_components_converge_on_a_long_chain_and_a_star(spark):
+@pytest.mark.parametrize("residue", [0, 100, graphs.RESIDUE_EDGES])
+def test_components_converge_on_a_long_chain_and_a_star(spark, monkeypatch, residue):
+    monkeypatch.setattr(graphs, "RESIDUE_EDGES", residue)
     links = [(node, node + 1) for node in range(200)] + [(5000, node) for node in range(1000, 1500)] + [(900, 901)] * 2
     found = graphs.connected_components(frame(spark, "node BIGINT, other BIGINT", [*links, (7777, 7777)]))
     assert dict(tuples(found)) == components_of({node for link in links for node in link}, links)
