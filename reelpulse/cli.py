@@ -20,6 +20,7 @@ _FLAGS = {
     "redo": ("--redo", {"action": "store_true", "help": "also run the stages that are finished"}),
     "strict": ("--strict", {"action": "store_true", "help": "fail on an unreadable document"}),
     "budget": ("--budget", {"type": int, "metavar": "UNITS", "help": "the daily quota"}),
+    "vocabulary": ("--vocabulary", {"metavar": "FILE", "help": "the tokenizer's vocabulary"}),
     "url_prefix": ("--url-prefix", {"help": "what a video's id is appended to in links"}),
 }
 
@@ -27,9 +28,9 @@ _FLAGS = {
 _PRIVATE_COLUMNS = ("address",)
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one job, then show its result or save it. Returns the exit status."""
-    jobs = all_jobs()
+def main(arguments: Sequence[str] | None = None, jobs: dict[str, Callable] | None = None) -> int:
+    """Run one of the ``jobs``, by default the video jobs, then show its result or save it. Returns the exit status."""
+    jobs = jobs or all_jobs()
     options = vars(_parser(jobs).parse_args(arguments))
     logging.basicConfig(format="%(levelname)s %(message)s")
     log = logging.getLogger("reelpulse")
@@ -51,7 +52,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 
 def _parser(jobs: dict[str, Callable]) -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="reelpulse", description="Video trend analytics on Spark.")
+    parser = argparse.ArgumentParser(prog="reelpulse", description="Run one job on Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in jobs.items():
         about = inspect.getdoc(job)

@@ -1,7 +1,7 @@
 """All jobs by name."""
 
 import inspect
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from importlib import import_module
 
 from pyspark.sql import DataFrame
@@ -23,11 +23,11 @@ JOB_MODULES = (
 )
 
 
-def all_jobs() -> dict[str, Callable[..., DataFrame]]:
+def all_jobs(modules: Sequence[str] = JOB_MODULES) -> dict[str, Callable[..., DataFrame]]:
     """The public functions of the job modules. Each takes a session and a data folder."""
     return {
         name: job
-        for module in JOB_MODULES
+        for module in modules
         for name, job in vars(import_module(module)).items()
         if inspect.isfunction(job) and job.__module__ == module and not name.startswith("_")
     }
