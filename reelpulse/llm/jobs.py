@@ -14,16 +14,12 @@ from reelpulse.llm import (
     tokens,
     vector_search,
 )
+from reelpulse.llm.frames import read
 from reelpulse.sources.workspace import checkpoint
 
 _HELD_OUT = "crc32(string(doc_id)) % 5 = 0"
 
 
-def read(spark: SparkSession, data_dir: str, table: str, *columns: str) -> DataFrame:
-    """The chosen columns of ``<table>.parquet`` in the data folder, or all of them."""
-    return spark.read.parquet(f"{data_dir}/{table}.parquet").select(*columns or "*")
-
-
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every 50th embedding, the five others of the highest inner product, in whole 256ths per component."""
     in_256ths = "transform(embedding, x -> IF(abs(x) < double('inf'), floor(256 * double(x)), NULL)) AS vector"
