@@ -8,9 +8,9 @@ through, repeated rows share one fate, and an empty table stays empty.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelpulse import cli
 from reelpulse.llm import mixing, near_duplicates, repeated_lines, repetition, tokens
-from reelpulse.llm.frames import text_bytes
-from reelpulse.llm.jobs import read
+from reelpulse.llm.frames import read, text_bytes
 from reelpulse.llm.words import WORD_PATTERN
 from reelpulse.sources import files
 from reelpulse.sources.workspace import output_folder
@@ -72,3 +72,7 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
                 files.rename(spark, f"{unfinished}/rows", table)
         docs = spark.read.parquet(table)
     return docs
+
+
+if __name__ == "__main__":
+    raise SystemExit(cli.main(jobs={"run": run}))
