@@ -93,17 +93,14 @@ def channel_leaderboard(
     The subscribers are those given with a channel's most viewed video. That video is looked for in the leading
     channels only, so all others are summed by hashing.
     """
-    channels = (
-        videos.where(f"{channel} IS NOT NULL")
-        .groupBy(channel, *by)
-        .agg(
-            F.expr(f"{exact_sum('view_count')} AS views"),
-            *exprs("count(video_id) AS video_count", "max(view_count) AS view_count"),
-            rounded_mean_rate("engagement_rate").alias("avg_engagement"),
-        )
+    named = videos.where(f"{channel} IS NOT NULL")
+    channels = named.groupBy(channel, *by).agg(
+        F.expr(f"{exact_sum('view_count')} AS views"),
+        *exprs("count(video_id) AS video_count", "max(view_count) AS view_count"),
+        rounded_mean_rate("engagement_rate").alias("avg_engagement"),
     )
     top = top_per_group(channels, by, f"views DESC, {channel}", settings.top_channels)
-    candidates = videos.select(*by, channel, "view_count", "video_id", "subscriber_count")
+    candidates = named.select(*by, channel, "view_count", "video_id", "subscriber_count")
     return (
         lookup(candidates, few_per_group(top, by), [*by, channel, "view_count"])
         .withColumn("total_views", F.expr(as_count("views")))

@@ -45,7 +45,9 @@ def test_scans_read_only_the_needed_columns(spark, sample_dir, plan_of, name, co
     assert set(re.findall(r"(\w+)#", ",".join(scans))) == columns
 
 
-@pytest.mark.parametrize("name", ["summary_stats", "video_ranks", "engagement_outlier", "rank_movers"])
+@pytest.mark.parametrize(
+    "name", ["summary_stats", "video_ranks", "engagement_outlier", "rank_movers", "channel_leaderboard"]
+)
 def test_branches_share_the_shuffle_that_drops_copies(spark, sample_dir, plan_of, name):
     shuffles = re.findall(r"- Exchange hashpartitioning\((.*)", plan_of(JOBS[name](spark, sample_dir), run=True))
     assert sum("report_date" in keys and "video_id" in keys for keys in shuffles) == 1
