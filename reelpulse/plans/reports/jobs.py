@@ -11,6 +11,7 @@ from reelpulse.operators import briefings, deliveries, metrics, reports
 from reelpulse.operators.insights import DOCUMENT_INPUTS, top_lists
 from reelpulse.operators.joins import stack
 from reelpulse.operators.niches import NICHE_DAY
+from reelpulse.operators.ordering import first_per_group
 from reelpulse.plans.reports.store import ReportStore
 from reelpulse.session import run_together
 from reelpulse.settings import DAY, DEFAULTS, WATCH_URL_PREFIX, Settings
@@ -223,14 +224,26 @@ def _readable_documents(spark: SparkSession, data_dir: str, output: str, dates:
         yield parsed.where(documents.READABLE)
 
 
-def _stored_digest(spark: SparkSession, data_dir: str, output: str, url_prefix: str) -> DataFrame:
-    """Store each niche's digest. Older documents are parsed only for the niches whose newest one is unreadable."""
-    stored = _stored_documents(spark, data_dir)
+@contextmanager
+def _latest_reports(stored: DataFrame) -> Iterator[DataFrame]:
+    """Each niche's latest readable document, or an unreadable one if it has no other.
+
+    Older documents are parsed only for the niches whose newest one is unreadable.
+    """
     with staged(documents.parse_documents(reports.latest_documents(stored))) as newest:
         unsettled = newest.where(f"NOT {documents.READABLE}").select("niche")
-        older = reports.latest_documents(documents.readable_documents(stored.join(unsettled, "niche", "semi")))
-        latest = checkpoint(stack(newest.where(documents.READABLE), older))
-        unreported = unsettled.join(latest, "niche", "left").where("document_id IS NULL").select("niche")
+        if unsettled.isEmpty():
+            yield newest
+            return
+        both = stack(newest, documents.parse_documents(stored.join(unsettled, "niche", "semi")))
+        order = f"{documents.READABLE} DESC, report_date DESC, {reports.LAST_WRITTEN}"
+        with staged(first_per_group(both, ["niche"], order)) as latest:
+            yield latest
+
+
+def _stored_digest(spark: SparkSession, data_dir: str, output: str, url_prefix: str) -> DataFrame:
+    with _latest_reports(_stored_documents(spark, data_dir)) as found:
+        latest, unreported = found.where(documents.READABLE), found.where(f"NOT {documents.READABLE}").select("niche")
         texts = reports.last_briefings(latest, read_table(spark, data_dir, "briefings"))
         digests, _ = run_together(
             spark,
