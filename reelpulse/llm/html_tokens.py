@@ -30,8 +30,9 @@ _FURNITURE_WORDS = frozenset(
 _HEADER_WORDS = frozenset(["head", "header"])
 # A class that begins like this describes the layout or the subject, as in "has-sidebar" or "tag-cookies".
 _DESCRIBING_WORDS = frozenset(["category", "has", "no", "tag", "with", "without"])
-# The titled part of a page is the smallest one that has the title and this many words more.
-_WORDS_UNDER_TITLE = 20
+# The titled part of a page is the smallest with the title and either a long text or a third of all the page's text.
+_SHORT_TEXT_WORDS = 20
+_LONG_TEXT_WORDS = 80
 
 _MARKUP = re.compile(
     r"""<(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+)(?:>|\Z)"""
@@ -69,6 +70,11 @@ class Token:
     text: str | None = None
     words: int = 0
 
+    @property
+    def plain_words(self) -> int:
+        """The number of words, unless they are a link or furniture."""
+        return 0 if self.element.link or self.element.furniture else self.words
+
 
 def tokenize(page: str) -> list[Token]:
     """The page's tags and decoded texts in order, without comments, scripts and styles. The time is linear."""
@@ -142,9 +148,16 @@ class _Tree:
 
     def _titled_part(self) -> Element:
         """The article or other container of the longest title; the whole page if there is no title."""
-        titles = [element for element in self.elements if element.name == "h1" and not element.furniture]
-        part = title = max(titles, key=lambda element: element.words, default=self.elements[0])
-        while part.parent and part.name != "article" and (part.header or part.words < title.words + _WORDS_UNDER_TITLE):
+        plain = Counter()
+        for token in self.tokens:
+            plain[token.element] += token.plain_words
+        for element in reversed(self.elements):
+            plain[element.parent] += plain[element]
+        root = self.elements[0]
+        titles = (element for element in self.elements if element.name == "h1" and plain[element])
+        part = title = max(titles, key=plain.get, default=root)
+        enough = plain[title] + min(max(plain[root] / 3, _SHORT_TEXT_WORDS), _LONG_TEXT_WORDS)
+        while part.parent and (part.parent.article if part.article else part.header or plain[part] < enough):
             part = part.parent
         return part
 
@@ -168,7 +181,7 @@ def _roles(name: str, attributes: str) -> tuple[bool, bool, bool]:
     return (
         bool(hidden) or name in _FURNITURE_TAGS or not words.isdisjoint(_FURNITURE_WORDS),
         name == "header" or not words.isdisjoint(_HEADER_WORDS),
-        name in ("article", "main") or values.get("role") == "main" or values.get("itemprop") == "articleBody",
+        "article" in (name, values.get("role")),
     )
 
 

@@ -25,17 +25,15 @@ from reelpulse.llm.workers import in_slices, ship_package
 _PROSE = HEADINGS.union("blockquote br dd dl dt figcaption figure inline li ol p pre table tbody td th tr ul".split())
 # The prior counts as so many observed tokens of each kind.
 _PRIOR_TOKENS = 20
+_COUNTS = "is_word BOOLEAN, zone STRING, titled BOOLEAN, role STRING, block STRING, inside LONG, total LONG"
 
 
 class Kind(NamedTuple):
-    """What decides a token's weight.
-
-    The ``zone`` is ``outside`` a marked article, else ``apart`` from the title's container, else ``inside`` the
-    marked article or ``unmarked``.
-    """
+    """What decides a token's weight. ``zone`` is inside or outside the page's marked article, or unmarked."""
 
     is_word: bool
     zone: str
+    titled: bool
     role: str
     block: str
 
@@ -66,7 +64,7 @@ def fit_weights(pages: DataFrame, label: str | None = None, max_pages: int = 500
     ship_package(pages.sparkSession)
     counts = (
         sample.repartition(pages.sparkSession.sparkContext.defaultParallelism)
-        .mapInArrow(_count_kinds, "is_word BOOLEAN, zone STRING, role STRING, block STRING, inside LONG, total LONG")
+        .mapInArrow(_count_kinds, _COUNTS)
         .groupBy(*Kind._fields)
         .sum("inside", "total")
     )
@@ -117,28 +115,32 @@ def _size(token: Token) -> int:
 
 
 def _marks_article(tokens: list[Token]) -> bool:
-    return any(token.words and token.element.article and not token.element.furniture for token in tokens)
+    """Whether the page marks an article that has the title or a third of the text, unlike a mere teaser."""
+    marked = [token for token in tokens if token.element.article and token.plain_words]
+    if any(token.element.block == "h1" for token in marked):
+        return True
+    return 3 * sum(token.words for token in marked) > sum(token.plain_words for token in tokens)
 
 
 def _kinds(tokens: list[Token], marked: bool) -> list[Kind]:
     kinds = []
     for token in tokens:
         element, is_word = token.element, token.text is not None
-        zone = "apart" if not element.titled else "inside" if marked else "unmarked"
-        if marked and not element.article:
-            zone = "outside"
+        zone = "unmarked" if not marked else "inside" if element.article else "outside"
         role = "furniture" if element.furniture else "link" if element.link else "plain"
-        is_inline = not is_word and element.name not in BLOCKS and element.block not in ("html", "body")
-        kinds.append(Kind(is_word, zone, role, "inline" if is_inline else element.block))
+        is_inline = not (is_word or element.link or element.name in BLOCKS or element.block in ("html", "body"))
+        kinds.append(Kind(is_word, zone, element.titled, role, "inline" if is_inline else element.block))
     return kinds
 
 
 def _prior_share(kind: Kind) -> float:
     if kind.role == "furniture":
         return 0.001 if kind.is_word else 0.9 if kind.zone == "inside" else 0.3
-    if kind.zone in ("inside", "outside"):
-        return 0.95 if kind.zone == "inside" else 0.05
-    if kind.role == "link" or (kind.zone == "apart" and kind.is_word):
+    if kind.zone == "outside":
+        return 0.05
+    if kind.zone == "inside" and kind.titled:
+        return 0.95
+    if kind.role == "link" or (kind.is_word and not kind.titled):
         return 0.1 if kind.is_word else 0.5
     return 0.95 if kind.block in _PROSE else 0.8 if kind.is_word else 0.3
 
@@ -167,10 +169,11 @@ def _labelled_region(tokens: list[Token], known: str | None) -> range:
         token = tokens[place]
         return not (token.words or token.element.furniture) and token.element.block in _PROSE
 
-    if known is None:
-        places = [at for at, token in enumerate(tokens) if token.words and token.element.article and _is_content(token)]
+    if known is None and _marks_article(tokens):
+        texts = (place for place, token in enumerate(tokens) if token.words and _is_content(token))
+        places = [place for place in texts if tokens[place].element.article and tokens[place].element.titled]
     else:
-        lines = {" ".join(line.split()) for line in known.split("\n")}
+        lines = {" ".join(line.split()) for line in (known or "").split("\n")}
         places = [place for block, text in _blocks(tokens) if text in lines for place in block]
     if not places:
         return range(0)

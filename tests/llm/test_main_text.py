@@ -17,6 +17,7 @@ MENU = "<ul>" + "<li><a href='/a?x>y'>Some link</a>" * 8 + "</ul>"
 STORY = f"""<h1>Fish &amp; chips</h1>
     <p>{FIRST}<div class='ad-slot'><a>Buy now</a></div><p><a>See</a>  <i>al</i>so
     {SECOND}<p>End."""
+ARTICLE = f"Fish & chips\n{FIRST}\nSee also {SECOND}\nEnd."
 LAYOUTS = {
     "semantic": f"""<header><h1>Site</h1>{MENU}</header><main><article>{STORY}<footer>Share this</footer></article>
         <section id=comments><article><p>{CHATTER}</p></article></section></main><aside><p>{CHATTER}</aside>""",
@@ -24,6 +25,7 @@ LAYOUTS = {
         <div class=post>{STORY}</div><div class=sidebar><p>{CHATTER}</div></div><form><p>{CHATTER}</form>""",
     "nameless": f"<div>{MENU}</div><div><div>{STORY}</div></div><div>{MENU}<div>All rights reserved</div></div>",
     "remarks": f"<main><div>{STORY}</div><div><h3>Readers say</h3>{f'<div><b>Reader</b><p>{CHATTER}</div>' * 9}</div>",
+    "teasers": f"<div>{STORY}</div><div>{'<article><h3><a>Next story</a></h3>Read on</article>' * 5}</div>",
     "table": f"<table><tr><td>{MENU}<td>{STORY}<td>{MENU}</table><script>document.write('<p>{CHATTER}')</script>",
     "wrapped": f"<form><nav>{MENU}</nav><div>{STORY}</div><!-- <p>{CHATTER} --><p hidden>{CHATTER}</form>",
 }
@@ -49,7 +51,7 @@ def test_words_earn_and_tags_cost(learned):
 @pytest.mark.parametrize("layout", LAYOUTS)
 def test_layouts_never_seen_in_training(learned, layout):
     for weights in (learned, Weights()):
-        assert main_text(LAYOUTS[layout], weights) == f"Fish & chips\n{FIRST}\nSee also {SECOND}\nEnd."
+        assert main_text(LAYOUTS[layout], weights) == ARTICLE
 
 
 def test_an_article_goes_on_beyond_the_container_of_its_title(learned):
@@ -57,6 +59,12 @@ def test_an_article_goes_on_beyond_the_container_of_its_title(learned):
     assert main_text(page, learned) == "\n".join(["Title", FIRST, *[SECOND] * 3])
 
 
+def test_weights_learned_from_a_mix_of_layouts_suit_them_all(spark):
+    pages = [f"{source}<!-- {copy} -->" for source in LAYOUTS.values() for copy in range(50)]
+    weights = fit_weights(frame(spark, "html STRING", zip(pages)))
+    assert {main_text(page, weights) for page in pages} == {ARTICLE}
+
+
 def test_labels_change_what_counts_as_content(spark):
     def page(seed: int) -> tuple[str, str]:
         wanted = " ".join(prose(seed, 15))
