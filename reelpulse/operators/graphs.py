@@ -5,6 +5,7 @@ executor costs one iteration at most. Only counts leave the executors.
 """
 
 from collections.abc import Iterator
+from contextlib import ExitStack
 
 import numpy as np
 import pyarrow as pa
@@ -12,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelpulse.operators.joins import lookup
-from reelpulse.sources.workspace import checkpoint, measured_checkpoint
+from reelpulse.sources.workspace import checkpoint, measured_checkpoint, staged
 
 STEPS_BY_ID = 2
 
@@ -30,11 +31,16 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     merges = []
     edges, remaining = _simple_edges(links)
-    while remaining > (RESIDUE_EDGES if merges else 0):
-        leaders = checkpoint(_leaders(edges, step=len(merges)))
-        merges.append(leaders)
-        edges, remaining = _simple_edges(_merge_end(_merge_end(edges.where("node < other"), leaders), leaders))
+    with ExitStack() as tables:
+        while remaining > (RESIDUE_EDGES if merges else 0):
+            leaders = tables.enter_context(staged(_leaders(edges, step=len(merges))))
+            merges.append(leaders)
+            edges, remaining = _simple_edges(_merge_end(_merge_end(edges.where("node < other"), leaders), leaders))
+        return checkpoint(_unfolded(merges, edges, remaining))
 
+
+def _unfolded(merges: list[DataFrame], edges: DataFrame, remaining: int) -> DataFrame:
+    """Follow each node through the ``merges`` and the ``remaining`` number of edges to its component."""
     by_id_alone = len(merges) <= STEPS_BY_ID
     if remaining:
         merges.append(_join_residue(edges))

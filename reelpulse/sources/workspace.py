@@ -37,7 +37,12 @@ def output_folder(spark: SparkSession, chosen: str | None = None) -> str:
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute the rows now and cut their lineage, keeping them in the shared folder."""
+    """Compute the rows now and cut their lineage, keeping them in the shared folder.
+
+    A checkpoint keeps its plan's estimated size, and a join's estimate is the product of its sides'. A loop that joins
+    its state to something made from that state must hold one side :func:`staged`, whose size is measured. Otherwise
+    the estimate's digits multiply with each step, until planning takes longer than any data would.
+    """
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
 

@@ -1,6 +1,7 @@
 """Set overlaps, components and centrality equal their brute-force versions, also around hot items."""
 
 import random
+import re
 from collections import Counter, defaultdict
 from itertools import combinations, permutations
 
@@ -170,3 +171,12 @@ def test_unlisted_searches_and_searches_that_add_nothing_are_not_planned(spark):
     hits = frame(spark, "keyword_ord BIGINT, report_date DATE, video_id STRING", finds * 2)
     assert tuples(searches.search_plan(keywords, hits)) == [(1, 1, "same", 1, 1, 1.0, 103)]
     assert tuples(searches.search_plan(keywords, hits, budget=102)) == []
+
+
+def test_many_contraction_steps_do_not_compound_the_size_estimate(spark, monkeypatch, capsys):
+    monkeypatch.setattr(graphs, "RESIDUE_EDGES", 0)
+    components = graphs.connected_components(spark.range(100).selectExpr("id AS node", "id + 1 AS other"))
+    assert tuples(components) == [(node, 0) for node in range(101)]
+    components.explain("cost")
+    estimates = re.findall(r"sizeInBytes=[\d.]+(?:E\+(\d+))?", capsys.readouterr().out)
+    assert max(int(exponent or 0) for exponent in estimates) < 200
