@@ -99,7 +99,7 @@ def _components(sets: DataFrame, texts: DataFrame, forest: Forest) -> list[DataF
     """The components found in the leaves, and those that the tiles make of them in turn."""
     with staged(_leaves(sets, forest)) as leaves, staged(_candidates(leaves, texts)) as candidates:
         in_leaves = candidates.selectExpr("explode(anchors) AS meeting", "doc_id AS node", "text")
-        first = checkpoint(connected_components(_links(in_leaves, forest)))
+        first = connected_components(_links(in_leaves, forest))
         crowds = checkpoint(_crowds(leaves, candidates, first, forest))
         return [first, connected_components(_links(_tiles(crowds, candidates, forest), forest))]
 
