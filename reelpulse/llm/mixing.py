@@ -1,16 +1,14 @@
-"""Mixing a corpus to target weights by iterative proportional fitting (Deming and Stephan, 1940).
+"""Mixing a corpus to target weights by iterative proportional fitting.
 
 Documents fall into *cells*, one for each combination of source, language and topic. The cells' sampling rates are
-scaled margin by margin, again and again, until the expected tokens meet the target of every source, language and topic
-at once. Each document is then drawn at its cell's rate.
+raked until the expected tokens meet the target of every source, language and topic at once, however many there are.
+Each document is then drawn at its cell's rate.
 
-Only token sums are shuffled, after partial aggregation, so a dominant source costs nothing extra. The fitting sees
-one row per combination of the values that the targets name, whatever the size of the corpus.
+Token sums are shuffled after partial aggregation, so a dominant source costs nothing extra. The documents themselves
+are shuffled only if the cells are too many to broadcast.
 """
 
-import logging
-import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,19 +17,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelpulse.llm.frames import attach, draw, spare_name, text_bytes, with_fields
+from reelpulse.llm.raking import calibrate
 from reelpulse.llm.words import Words
 from reelpulse.llm.workers import in_slices, struct_of
 from reelpulse.sources.workspace import checkpoint
 
 MARGINS = ("source", "lang", "topic")
-MAX_CELLS = 2_000_000
 
-_TOLERANCE = 1e-9
-_MAX_SWEEPS = 500
 _KEYWORD_BYTES = 6
 
-log = logging.getLogger(__name__)
-
 
 @dataclass(frozen=True)
 class Target:
@@ -40,6 +34,30 @@ class Target:
     weights: Mapping[str | None, float]
     rest: float = 0.0
 
+    def level(self, value: Column) -> Column:
+        """The place of a value among the named ones, from 1; 0 for the rest."""
+        named = F.array(*(F.array(F.lit(name).cast("string")) for name in self.weights)).cast("array<array<string>>")
+        return F.array_position(named, F.array(value))
+
+    def weight(self, level: Column, tokens: Column) -> Column:
+        """The weight of a level, whatever its tokens."""
+        return F.lit([float(weight) for weight in (self.rest, *self.weights.values())])[level]
+
+
+@dataclass(frozen=True)
+class Tempered:
+    """Every value of a column weighs its own tokens to the power ``exponent``, which tames the dominant ones."""
+
+    exponent: float = 0.7
+
+    def level(self, value: Column) -> Column:
+        """A 64-bit hash of the value, so that a cell's size is fixed."""
+        return F.xxhash64(value)
+
+    def weight(self, level: Column, tokens: Column) -> Column:
+        """The weight of a level that holds so many tokens."""
+        return F.pow(tokens, self.exponent)
+
 
 def describe(documents: DataFrame, topics: int = 8) -> DataFrame:
     """Add or replace the ``n_tokens`` and ``topic`` that mixing needs, for a table without better ones.
@@ -62,14 +80,14 @@ def describe(documents: DataFrame, topics: int = 8) -> DataFrame:
 
 def mix(
     documents: DataFrame,
-    targets: Mapping[str, Target] | None = None,
+    targets: Mapping[str, Target | Tempered] | None = None,
     budget: float = 0.5,
     max_rate: float = 1.0,
     seed: int = 0,
 ) -> DataFrame:
     """Add each row's calibrated ``rate`` and the ``copies`` drawn, for a mix of ``budget`` times the corpus's tokens.
 
-    ``targets`` maps columns to their weights, by default the :func:`tempered_targets` of source, language and topic.
+    ``targets`` maps columns to their weights, by default :class:`Tempered` ones for source, language and topic.
     No cell's rate exceeds ``max_rate``; above 1, documents are repeated. A value with too few tokens for its target
     gives all it can, and the others make up for it in proportion. Targets that contradict one another are met as
     nearly as the sweeps come, with a warning.
@@ -77,19 +95,18 @@ def mix(
     Null is a value like any other, and a null or negative ``n_tokens`` counts as 0. The draw depends on ``doc_id``
     and the seed alone, so repeated rows and rerun tasks agree. Columns of these names are replaced; all others stay.
     """
-    cells = token_cells(documents, list(targets or MARGINS))
-    targets = targets or tempered_targets(cells)
-    if math.prod(len(target.weights) + 1 for target in targets.values()) > MAX_CELLS:
-        raise ValueError(f"The targets name over {MAX_CELLS} combinations of values; leave the rare ones to `rest`.")
-    levels = {spare_name(): _level(column, target) for column, target in targets.items()}
-    pooled = cells.groupBy(*(level.alias(name) for name, level in levels.items())).sum("n_tokens")
-    table = pooled.toArrow().sort_by([(name, "ascending") for name in levels])
-
-    *numbers, tokens = (column.to_numpy() for column in table.columns)
-    weights = [np.array([*target.weights.values(), target.rest], float) for target in targets.values()]
-    rates = rake(tokens, numbers, weights, budget * tokens.sum(), max_rate)
-    plan = documents.sparkSession.createDataFrame(table.select(list(levels)).append_column("rate", pa.array(rates)))
-    rated = attach(documents, F.broadcast(plan), **levels)
+    targets = targets or dict.fromkeys(MARGINS, Tempered())
+    levels = {
+        f"level_{number}": target.level(F.col(column).cast("string"))
+        for number, (column, target) in enumerate(targets.items())
+    }
+    placed = documents.select(*(level.alias(margin) for margin, level in levels.items()), "n_tokens")
+    cells = checkpoint(placed.groupBy(*levels).agg(F.expr("sum(greatest(bigint(n_tokens), 0)) AS n_tokens")))
+    weights = {
+        margin: cells.groupBy(margin).agg(target.weight(F.col(margin), F.sum("n_tokens")).alias("weight"))
+        for margin, target in zip(levels, targets.values())
+    }
+    rated = attach(documents, calibrate(cells, weights, budget, max_rate), **levels)
     return rated.withColumn("copies", F.ceil(F.col("rate") - draw(seed, "doc_id")))
 
 
@@ -98,72 +115,3 @@ def mixed_documents(documents: DataFrame, **options) -> DataFrame:
     copy = spare_name()
     repeated = F.explode(F.expr("array_repeat(0, int(copies))")).alias(copy)
     return mix(documents, **options).select("*", repeated).drop(copy, "copies")
-
-
-def token_cells(documents: DataFrame, margins: Sequence[str] = MARGINS) -> DataFrame:
-    """The ``n_tokens`` of all documents, summed for each combination of the margins' values."""
-    groups = documents.groupBy(*(F.col(margin).cast("string").alias(margin) for margin in margins))
-    return checkpoint(groups.agg(F.expr("sum(greatest(bigint(n_tokens), 0)) AS n_tokens")))
-
-
-def tempered_targets(cells: DataFrame, exponent: float = 0.7, named_values: int = 120) -> dict[str, Target]:
-    """Targets in proportion to each value's tokens to the power ``exponent``, which tames dominant values.
-
-    Each margin names its ``named_values`` largest values. Any others keep their exact joint weight as the rest.
-    """
-    targets = {}
-    for margin in cells.drop("n_tokens").columns:
-        weights = cells.groupBy(F.col(margin).alias("value")).agg(F.pow(F.sum("n_tokens"), exponent).alias("weight"))
-        named = dict(weights.orderBy(F.desc("weight"), "value").take(named_values))
-        rest = 0.0
-        if len(named) == named_values:
-            rest = max(weights.agg(F.sum("weight")).first()[0] - sum(named.values()), 0.0)
-        targets[margin] = Target(named, rest)
-    return targets
-
-
-def rake(
-    tokens: np.ndarray, levels: Sequence[np.ndarray], weights: Sequence[np.ndarray], budget: float, max_rate: float
-) -> np.ndarray:
-    """The cells' rates. For each margin, ``levels`` has every cell's index into that margin's ``weights``."""
-    wanted = np.logical_and.reduce([weight[level] > 0 for level, weight in zip(levels, weights)])
-    supply = tokens * wanted * max_rate
-    budget = min(budget, supply.sum())
-    goals = [
-        _share_out(budget, weight, np.bincount(level, supply, len(weight))) for level, weight in zip(levels, weights)
-    ]
-
-    def expected(level: np.ndarray, goal: np.ndarray) -> np.ndarray:
-        return np.bincount(level, tokens * np.minimum(rates, max_rate), len(goal))
-
-    rates = wanted * (budget / max(tokens.sum(), 1))
-    for _ in range(_MAX_SWEEPS):
-        for level, goal in zip(levels, goals):
-            current = expected(level, goal)
-            factors = np.divide(goal, current, out=np.ones(len(goal)), where=current > 0)
-            rates = np.minimum(rates * factors[level], max_rate / _TOLERANCE)
-        gap = max(np.abs(expected(level, goal) - goal).sum() for level, goal in zip(levels, goals)) / max(budget, 1)
-        if gap <= _TOLERANCE:
-            break
-    else:
-        log.warning("The targets cannot all be met: the worst margin is off by %.2g of the budget.", gap)
-    return np.minimum(rates, max_rate)
-
-
-def _share_out(budget: float, weights: np.ndarray, supply: np.ndarray) -> np.ndarray:
-    """The budget in proportion to the weights, but never more than the supply."""
-    exhausted = weights <= 0
-    while not exhausted.all():
-        shares = weights * (budget - supply[exhausted].sum()) / weights[~exhausted].sum()
-        short = ~exhausted & (shares > supply)
-        if not short.any():
-            return np.where(exhausted, supply, shares)
-        exhausted |= short
-    return supply
-
-
-def _level(column: str, target: Target) -> Column:
-    """The place of a row's value among those the target names; the rest comes after them."""
-    named = F.array(*(F.array(F.lit(value).cast("string")) for value in target.weights)).cast("array<array<string>>")
-    place = F.array_position(named, F.array(F.col(column).cast("string")))
-    return F.pmod(place - 1, F.lit(len(target.weights) + 1))

@@ -4,9 +4,10 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from reelpulse.llm import mixing
-from reelpulse.llm.mixing import Target
+from reelpulse.llm import mixing, raking
+from reelpulse.llm.mixing import Target, Tempered
 from tests.llm.corpus import ODD_TEXTS, numbered, with_clashes, words_in
 from tests.support import frame, records, tuples
 
@@ -53,23 +54,40 @@ def test_all_margins_are_met_at_once(corpus, budget, max_rate):
 
 def test_raking_keeps_the_odds_ratio():
     levels = [np.array([0, 0, 1, 1]), np.array([0, 1, 0, 1])]
-    rates = mixing.rake(np.array([900, 100, 50, 150]), levels, [np.ones(2), np.array([3.0, 1])], 100, 10)
+    rates = raking.rake(np.array([900, 100, 50, 150]), levels, [np.ones(2), np.array([3.0, 1])], 100, 10)
     assert rates[0] * rates[3] == pytest.approx(rates[1] * rates[2])
 
 
 def test_scarce_unwanted_and_absent_values():
-    rates = mixing.rake(np.array([10, 1000, 1000, 500]), [np.arange(4)], [np.array([1.0, 1, 2, 0, 5])], 610, 1)
+    rates = raking.rake(np.array([10, 1000, 1000, 500]), [np.arange(4)], [np.array([1.0, 1, 2, 0, 5])], 610, 1)
     assert rates == pytest.approx([1, 0.2, 0.4, 0])
 
 
 def test_contradictory_targets_warn(caplog):
-    rates = mixing.rake(np.array([100, 100]), [np.arange(2)] * 2, [np.array([9.0, 1]), np.array([1.0, 9])], 100, 1)
+    rates = raking.rake(np.array([100, 100]), [np.arange(2)] * 2, [np.array([9.0, 1]), np.array([1.0, 9])], 100, 1)
     assert "cannot all be met" in caplog.text and 100 * rates.sum() == pytest.approx(100)
 
 
-def test_values_beyond_the_named_ones_keep_their_weight(spark):
-    cells = frame(spark, "source STRING, n_tokens BIGINT", [("a", 100), (None, 16), ("c", 4), ("d", 1)])
-    assert mixing.tempered_targets(cells, 0.5, named_values=2) == {"source": Target({"a": 10, None: 4}, rest=3)}
+def test_each_of_many_sources_gets_its_own_target(corpus):
+    hosts = corpus.withColumn("source", F.expr("IF(doc_id % 3 = 0, NULL, 'host ' || int(sqrt(doc_id * 10)))"))
+    rows = records(mixing.mix(with_clashes(hosts, "level_0", "weight"), budget=0.1).withColumn("once", F.lit(1)))
+    total = 0.1 * sum(row["n_tokens"] for row in rows)
+    assert len(tokens_by(rows, "source", "once")) > 500
+    for column in mixing.MARGINS:
+        weights = {value: tokens**0.7 for value, tokens in tokens_by(rows, column, "once").items()}
+        goals = {value: total * weight / sum(weights.values()) for value, weight in weights.items()}
+        assert dict(tokens_by(rows, column, "rate")) == pytest.approx(goals, rel=1e-6)
+
+
+def test_cells_too_many_for_memory_get_the_same_rates(corpus, monkeypatch):
+    """Both ways agree sweep by sweep. Books are too scarce for their weight, news is unwanted, and poems are absent."""
+    monkeypatch.setattr(raking, "_MAX_SWEEPS", 3)
+    targets = {"source": Target({"books": 9, "news": 0, "poems": 1}, rest=4), "topic": Tempered(0.0)}
+    as_arrays = tuples(mixing.mix(corpus, targets), "doc_id", "rate")
+    monkeypatch.setattr(raking, "CELLS_IN_MEMORY", 0)
+    as_table = tuples(mixing.mix(corpus, targets), "doc_id", "rate")
+    assert {0.0, 1.0} < {rate for _, rate in as_table}
+    assert np.allclose(as_table, as_arrays, rtol=0, atol=1e-12)
 
 
 def test_tokens_and_topics_of_texts(spark):
@@ -81,7 +99,9 @@ def test_tokens_and_topics_of_texts(spark):
     assert topics[0] == topics[1] != topics[2] and topics[3:7] == [None] * 4
 
 
-def test_nulls_repeated_rows_and_an_empty_table(spark):
+@pytest.mark.parametrize("cells_in_memory", [raking.CELLS_IN_MEMORY, 0])
+def test_nulls_repeated_rows_and_an_empty_table(spark, monkeypatch, cells_in_memory):
+    monkeypatch.setattr(raking, "CELLS_IN_MEMORY", cells_in_memory)
     schema = "doc_id BIGINT, source STRING, lang STRING, topic INT, n_tokens INT"
     rows = frame(spark, schema, [(None,) * 5, *[(1, "web", "en", 0, 10)] * 2])
     tokenless, first, second = tuples(mixing.mix(rows), "doc_id", "rate", "copies")
