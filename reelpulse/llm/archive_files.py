@@ -2,6 +2,7 @@
 
 import gzip
 import io
+import math
 import zlib
 from collections.abc import Callable, Iterator
 from typing import BinaryIO
@@ -11,9 +12,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from reelpulse.llm.workers import in_slices, ship_package
+from reelpulse.llm.workers import ship_package
 from reelpulse.sources import files
 
+FILE_BYTES = 64 << 20
+
 _GZIP_MAGIC = b"\x1f\x8b"
 _BATCH_BYTES = 4 << 20
 _BATCH_ROWS = 10_000
@@ -74,26 +77,46 @@ def split_http(block: bytes) -> tuple[bytes, bytes]:
     return block[: lines.tell()], block[lines.tell() :]
 
 
-def write_gzip_members(rows: DataFrame, record: Column, folder: str, suffix: str, level: int = 1) -> None:
-    """Write each ``record`` as a gzip member of its own, one file per task, into a folder that does not exist yet.
+def write_gzip_members(
+    rows: DataFrame, record: Column, folder: str, suffix: str, file_bytes: int = FILE_BYTES, level: int = 1
+) -> None:
+    """Write each ``record`` as a gzip member of its own into a folder that does not exist yet.
 
-    The members go through Spark's text sink, whose commit protocol discards the files of lost tasks. That sink ends
-    every value with a separator, so each member hands over its final zero byte for the sink to put back.
+    A task starts another file after about ``file_bytes``, so that a partition of any size can be read back. The
+    members go through Spark's text sink, whose commit protocol discards the files of lost tasks. That sink counts
+    values, not bytes, so it is given runs of members of a bounded size; only a record that is larger than a run can
+    make a file larger. It ends every value with a separator, so each run hands over its final zero byte for the sink
+    to put back.
     """
+    runs_per_file = math.ceil(file_bytes / _BATCH_BYTES)
 
-    def compress(records: pa.Array) -> pa.Array:
-        members = (zlib.compress(value.as_buffer(), level, wbits=31) for value in records)
-        padded = (member if member.endswith(b"\0") else member + zlib.compress(b"", wbits=31) for member in members)
-        return pa.array((member[:-1] for member in padded), pa.binary())
+    def compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        members = (zlib.compress(value.as_buffer(), level, wbits=31) for batch in batches for value in batch[0])
+        for run in _runs(members, file_bytes // runs_per_file):
+            padded = run if run.endswith(b"\0") else run + zlib.compress(b"", wbits=31)
+            yield pa.record_batch({"run": [padded[:-1]]})
 
     spark = rows.sparkSession
-    members = rows.select(in_slices(rows, compress, "BINARY", record).cast("string"))
-    members.write.text(folder, compression="none", lineSep="\0")
+    ship_package(spark)
+    runs = rows.select(record.alias("record")).mapInArrow(compress, "run BINARY").selectExpr("string(run)")
+    runs.write.option("maxRecordsPerFile", runs_per_file).text(folder, compression="none", lineSep="\0")
     for name in files.children(spark, folder):
         if name.startswith("part-"):
             files.rename(spark, f"{folder}/{name}", f"{folder}/{name.removesuffix('.txt')}{suffix}")
 
 
+def _runs(members: Iterator[bytes], size: int) -> Iterator[bytes]:
+    """Consecutive members joined, up to ``size`` bytes at a time; a larger one stands alone."""
+    run = bytearray()
+    for member in members:
+        if run and len(run) + len(member) > size:
+            yield bytes(run)
+            run.clear()
+        run += member
+    if run:
+        yield bytes(run)
+
+
 def _records(content: bytes, parser: Callable[[BinaryIO], Iterator[dict]]) -> Iterator[dict]:
     stream = io.BytesIO(content)
     try:

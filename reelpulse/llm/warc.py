@@ -6,7 +6,14 @@ from typing import BinaryIO
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelpulse.llm.archive_files import DamagedArchiveError, parse_files, read_declared, split_http, write_gzip_members
+from reelpulse.llm.archive_files import (
+    FILE_BYTES,
+    DamagedArchiveError,
+    parse_files,
+    read_declared,
+    split_http,
+    write_gzip_members,
+)
 
 # The columns that are stored as named fields of a record's header.
 HEADER_FIELDS = {
@@ -26,8 +33,8 @@ HEADER_FIELDS = {
 _COLUMN_OF = {name.lower().encode(): column for column, name in HEADER_FIELDS.items()} | {b"content-length": "length"}
 
 
-def write_warc(records: DataFrame, folder: str) -> None:
-    """Write ``.warc.gz`` files, with one gzip member per record, into a folder that does not exist yet.
+def write_warc(records: DataFrame, folder: str, file_bytes: int = FILE_BYTES) -> None:
+    """Write ``.warc.gz`` files of up to about ``file_bytes``, with one gzip member per record, into a new folder.
 
     ``records`` has ``http_head``, ``payload`` and any columns of :data:`HEADER_FIELDS`. Null fields are left out,
     a line break in a field becomes a space, and null bytes are empty. Other columns are ignored.
@@ -41,7 +48,7 @@ def write_warc(records: DataFrame, folder: str) -> None:
     length = F.concat(F.lit("Content-Length: "), F.octet_length(block).cast("string"))
     header = F.concat_ws("\r\n", F.lit("WARC/1.1"), *named, length).cast("binary")
     empty_line = F.lit(b"\r\n\r\n")
-    write_gzip_members(records, F.concat(header, empty_line, block, empty_line), folder, ".warc.gz")
+    write_gzip_members(records, F.concat(header, empty_line, block, empty_line), folder, ".warc.gz", file_bytes)
 
 
 def read_warc(archives: DataFrame) -> DataFrame:

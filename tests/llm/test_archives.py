@@ -2,6 +2,7 @@
 
 import gzip
 import hashlib
+import random
 import uuid
 
 import pytest
@@ -110,6 +111,16 @@ def test_very_large_and_null_records(spark, tmp_path):
     assert tuples(stored) == [(None, 0, None), ("a  b", 17 << 20, None)]
 
 
+@pytest.mark.parametrize("file_bytes", [200_000, 5 << 20])
+def test_one_large_partition_is_written_as_files_of_bounded_size(spark, tmp_path, file_bytes):
+    payloads = [(f"http://page/{number:03}", b"", random.Random(number).randbytes(40_000)) for number in range(300)]
+    rows = frame(spark, "target_uri STRING, http_head BINARY, payload BINARY", payloads).coalesce(1)
+    write_warc(rows, f"{tmp_path}/out", file_bytes)
+    sizes = sorted(path.stat().st_size for path in (tmp_path / "out").glob("*.warc.gz"))
+    assert file_bytes / 2 < sizes[1] and sizes[-1] <= file_bytes
+    assert tuples(read_warc(read_files(spark, f"{tmp_path}/out")), *rows.columns) == payloads
+
+
 def test_foreign_warc_files(spark):
     header = b"WARC/1.0\r\nwarc-type: resource\r\nContent-Type: text/plain;\r\n x=y\r\nContent-Length: 2\r\n\r\n"
     folded = header + b"hi\r\n\r\n"
