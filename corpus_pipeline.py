@@ -24,9 +24,10 @@ def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def delete_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete the runs of lines that occur earlier in the corpus, and the documents that this leaves without a word."""
-    shortened = repeated_lines.delete_repeated_runs(docs.select(COLUMNS))
-    remaining = shortened.where((F.col("n_deleted_lines") == 0) | F.col("text").rlike(WORD_PATTERN))
+    """Delete the lines and passages that occur earlier, and the documents that this leaves without a word."""
+    shortened = repeated_lines.delete_repeats(docs.select(COLUMNS))
+    untouched = (F.col("n_deleted_lines") == 0) & (F.size("deleted_passages") == 0)
+    remaining = shortened.where(untouched | F.col("text").rlike(WORD_PATTERN))
     return remaining.withColumn("n_chars", F.length("text").cast("long")).select(COLUMNS)
 
 

@@ -57,8 +57,8 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document without the runs of lines that occur earlier in the corpus, and where those were."""
-    return repeated_lines.delete_repeated_runs(_texts(spark, data_dir))
+    """Each document without the lines and passages that occur earlier in the corpus, and where those were."""
+    return repeated_lines.delete_repeats(_texts(spark, data_dir))
 
 
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Deleting runs of lines that the corpus already has, by winnowing (Schleimer, Wilkerson and Aiken, 2003).
+"""Deleting lines and passages that the corpus already has, by winnowing (Schleimer, Wilkerson and Aiken, 2003).
 
 A run of consecutive lines is *long* if it has enough lines or enough words. The shortest long run that starts at a
 line is that line's window, and the least line hash in a window is a fingerprint. Two copies of a long run hold the
@@ -9,7 +9,11 @@ with its earliest occurrence. No two positions are ever paired, so a line that a
 row per occurrence, and a copy is still found when the line's first occurrence has other neighbours. Matches that
 overlap or touch join into runs of any length.
 
-Everything here is built-in Spark SQL. Only hashes are shuffled until the cuts are applied to the texts.
+Passages may begin and end inside lines, so they are winnowed over words. Neighbouring windows that select the same
+word form a *stretch*. Equal stretches are matched whole, and single windows only where the stretches of one
+fingerprint differ. That finds every repeated window without a row per word of the corpus.
+
+Everything here is built-in Spark SQL. Texts are shuffled only to hash those single windows and to apply the cuts.
 """
 
 from dataclasses import dataclass
@@ -23,6 +27,11 @@ from reelpulse.operators.joins import lookup
 from reelpulse.sources.workspace import checkpoint, staged
 
 _RUNS = "ARRAY<STRUCT<first_line: INT, last_line: INT, source_doc_id: BIGINT>>"
+_PASSAGES = "ARRAY<STRUCT<first_word: INT, last_word: INT, source_doc_id: BIGINT>>"
+_WORDS = f"regexp_extract_all(text, r'{WORD_PATTERN}', 0)"
+# These two sizes change the work but not the result.
+_FINGERPRINT_WORDS = 10
+_WINDOWS_PER_SWEEP = 1024
 
 
 @dataclass(frozen=True)
@@ -33,6 +42,25 @@ class LongRun:
     min_words: int = 50
 
 
+def delete_repeats(documents: DataFrame, passage_words: int = LongRun.min_words) -> DataFrame:
+    """Delete from ``text`` every line that occurs earlier, and every such passage of ``passage_words`` words or more.
+
+    A line may be as short as one word, and the blank lines after it go with it. A passage may begin and end anywhere,
+    and is compared word by word whatever the white space. Both are sought in the texts as they came.
+
+    Adds the columns of :func:`delete_repeated_runs` for the lines, and treats order, nulls and repeated rows as it
+    does. Also adds or replaces ``deleted_passages``, each with its ``first_word`` and ``last_word`` from 0 and its
+    ``source_doc_id``. Passages and runs may overlap.
+    """
+    keys = {"doc_id": F.col("doc_id").cast("long"), "version": _version()}
+    runs, passages = find_repeated_lines(documents), find_repeated_passages(documents, passage_words)
+    cuts = runs.join(passages, list(keys), "full")
+    marked = attach(documents, cuts.withColumn("deleted_runs", F.expr("coalesce(deleted_runs, array())")), **keys)
+    lines = f"IF(deleted_passages IS NULL, split(text, '\\n'), {_lines_without_passages()})"
+    listed = F.expr(f"coalesce(deleted_passages, CAST(array() AS {_PASSAGES}))")
+    return _without_runs(marked, lines).withColumn("deleted_passages", listed)
+
+
 def delete_repeated_runs(documents: DataFrame, long_run: LongRun = LongRun()) -> DataFrame:
     """Delete from ``text`` every line in a long run that occurs earlier, in order of ``doc_id`` and line.
 
@@ -45,26 +73,43 @@ def delete_repeated_runs(documents: DataFrame, long_run: LongRun = LongRun()) ->
     """
     cuts = find_repeated_runs(documents, long_run)
     marked = attach(documents, cuts, doc_id=F.col("doc_id").cast("long"), version=_version())
-    gaps = """zip_with(
-        array_prepend(deleted_runs.last_line, -1),
-        array_append(deleted_runs.first_line, size(lines)),
-        (behind, ahead) -> slice(lines, behind + 2, ahead - behind - 1))"""
-    remaining = f"transform(array(split(text, '\\n')), lines -> array_join(flatten({gaps}), '\\n'))[0]"
-    deleted = "aggregate(deleted_runs, 0L, (total, run) -> total + run.last_line - run.first_line + 1)"
-    return marked.withColumns(
-        {
-            "text": F.expr(f"IF(deleted_runs IS NULL, text, {remaining})"),
-            "deleted_runs": F.expr(f"coalesce(deleted_runs, CAST(array() AS {_RUNS}))"),
-            "n_deleted_lines": F.expr(f"coalesce({deleted}, 0)"),
-        }
+    return _without_runs(marked, "split(text, '\\n')")
+
+
+def find_repeated_lines(documents: DataFrame) -> DataFrame:
+    """As :func:`find_repeated_runs`, for all lines that have a word. Each line is its own fingerprint."""
+    places = f"array_compact(transform(lines, (line, place) -> IF(line RLIKE r'{WORD_PATTERN}', place, NULL)))"
+    described = """(place, number) -> struct(
+        xxhash64(lines[place]) AS fingerprint,
+        hash(lines[place]) AS extension,
+        IF(number = 0, 0, place) AS first_line,
+        coalesce(get(places, number + 1), size(lines)) - 1 AS last_line)"""
+    lines = (
+        _versions(documents)
+        .selectExpr("doc_id", "version", "split(text, '\\n') AS lines")
+        .withColumn("places", F.expr(places))
+        .selectExpr("doc_id", "version", f"inline(transform(places, {described}))")
     )
+    with staged(lines) as positions, staged(_shared(positions)) as shared:
+        return checkpoint(_joined_into_runs(_later_occurrences(shared)))
+
+
+def find_repeated_passages(documents: DataFrame, passage_words: int = LongRun.min_words) -> DataFrame:
+    """The ``deleted_passages`` of each document that has any, by ``doc_id`` and ``version``."""
+    texts = _versions(documents)
+    with (
+        staged(_stretches(texts, passage_words)) as stretches,
+        staged(_shared(stretches)) as shared,
+        staged(_differing_windows(texts, shared, passage_words)) as windows,
+    ):
+        matches = _later_occurrences(shared, "word").unionByName(_later_occurrences(windows, "word"))
+        return checkpoint(_joined_into_runs(matches, "word").withColumnRenamed("deleted_runs", "deleted_passages"))
 
 
 def find_repeated_runs(documents: DataFrame, long_run: LongRun = LongRun()) -> DataFrame:
     """The ``deleted_runs`` of each document that has any, by ``doc_id`` and ``version``, a hash of its text."""
     with staged(fingerprints(documents, long_run)) as positions:
-        shared = positions.groupBy("fingerprint").count().where("count > 1").select("fingerprint")
-        with staged(_extensions(lookup(positions, shared, ["fingerprint"]), long_run)) as extensions:
+        with staged(_extensions(_shared(positions), long_run)) as extensions:
             return checkpoint(_joined_into_runs(_later_occurrences(extensions)))
 
 
@@ -95,8 +140,7 @@ def fingerprints(documents: DataFrame, long_run: LongRun = LongRun()) -> DataFra
         least(at, {reach}) AS centre,
         transform({around}, line -> line.about) AS context)"""
     return (
-        documents.select(F.col("doc_id").cast("long"), _version().alias("version"), "text")
-        .where("doc_id IS NOT NULL")
+        _versions(documents)
         .selectExpr("doc_id", "version", f"{lines} AS lines")
         .selectExpr("doc_id", "version", f"inline(transform({selected}, {position}))")
     )
@@ -106,6 +150,88 @@ def _version() -> Column:
     return F.xxhash64("text")
 
 
+def _versions(documents: DataFrame) -> DataFrame:
+    texts = documents.select(F.col("doc_id").cast("long"), _version().alias("version"), "text")
+    return texts.where("doc_id IS NOT NULL")
+
+
+def _shared(positions: DataFrame) -> DataFrame:
+    shared = positions.groupBy("fingerprint").count().where("count > 1").select("fingerprint")
+    return lookup(positions, shared, ["fingerprint"])
+
+
+def _stretches(texts: DataFrame, size: int) -> DataFrame:
+    """One row per stretch of windows of ``size`` words. A window selects its leftmost word of the least hash.
+
+    Inside a lambda ``slice`` copies its whole array, so each sweep works on its own part of the text.
+    """
+    gram = min(_FINGERPRINT_WORDS, size)
+    choices = size - gram + 1
+
+    def selection(start: str) -> str:
+        return f"""transform(array(slice(part, {start} + 1, {choices})), among -> struct(
+            {start} AS start, {start} + int(array_position(among, array_min(among))) - 1 AS at))"""
+
+    latest_first = f"""aggregate(
+        sequence(0, size(part) - {size}),
+        {selection("0")},
+        (chosen, start) -> IF(
+            chosen[0].at >= start AND part[start + {choices - 1}] >= part[chosen[0].at],
+            chosen,
+            concat({selection("start")}, chosen)))"""
+    sweep = f"""opening -> transform(
+        array(slice(hashes, opening + 1, {_WINDOWS_PER_SWEEP + size - 1})),
+        part -> struct(opening, part, {latest_first} AS chosen))[0]"""
+    openings = f"IF(size(hashes) >= {size}, sequence(0, size(hashes) - {size}, {_WINDOWS_PER_SWEEP}), NULL)"
+    return (
+        _with_hashes(texts)
+        .selectExpr("doc_id", "version", f"inline(transform({openings}, {sweep}))")
+        .selectExpr("*", "posexplode_outer(chosen) AS (number, one)")
+        .withColumn("stop", F.expr(f"coalesce(get(chosen, number - 1).start + {size - 1}, size(part))"))
+        .selectExpr(
+            "doc_id",
+            "version",
+            f"xxhash64(slice(part, one.at + 1, {gram})) AS fingerprint",
+            "xxhash64(slice(part, one.start + 1, stop - one.start)) AS extension",
+            "opening + one.start AS first_word",
+            "opening + stop - 1 AS last_word",
+        )
+    )
+
+
+def _with_hashes(texts: DataFrame) -> DataFrame:
+    return texts.withColumn("hashes", F.expr(f"transform({_WORDS}, word -> xxhash64(word))"))
+
+
+def _differing_windows(texts: DataFrame, stretches: DataFrame, size: int) -> DataFrame:
+    """The windows in the first copy of each stretch that shares its fingerprint with an unequal one."""
+    firsts = stretches.groupBy("fingerprint", "extension").agg(
+        F.expr("min(struct(doc_id, version, first_word, last_word)) AS place")
+    )
+    wanted = (
+        _shared(firsts.select("fingerprint", "place.*"))
+        .groupBy("doc_id", "version")
+        .agg(F.expr("collect_list(struct(fingerprint, first_word, last_word)) AS stretches"))
+    )
+    parts = """one -> struct(
+        one.fingerprint AS fingerprint,
+        one.first_word AS opening,
+        slice(hashes, one.first_word + 1, one.last_word - one.first_word + 1) AS part)"""
+    return (
+        _with_hashes(lookup(texts, wanted, ["doc_id", "version"]))
+        .selectExpr("doc_id", "version", f"inline(transform(stretches, {parts}))")
+        .selectExpr("*", f"explode(sequence(0, size(part) - {size})) AS start")
+        .selectExpr(
+            "doc_id",
+            "version",
+            "fingerprint",
+            f"xxhash64(slice(part, start + 1, {size})) AS extension",
+            "opening + start AS first_word",
+            f"opening + start + {size - 1} AS last_word",
+        )
+    )
+
+
 def _extensions(positions: DataFrame, long_run: LongRun) -> DataFrame:
     """The long runs that a position gives when extended by some lines to the left and some to the right."""
     widths = [(left, size) for size in range(1, long_run.min_lines + 1) for left in range(size)]
@@ -127,8 +253,8 @@ def _extensions(positions: DataFrame, long_run: LongRun) -> DataFrame:
     )
 
 
-def _later_occurrences(extensions: DataFrame) -> DataFrame:
-    place = "struct(doc_id, version, first_line)"
+def _later_occurrences(extensions: DataFrame, unit: str = "line") -> DataFrame:
+    place = f"struct(doc_id, version, first_{unit})"
     earliest = (
         extensions.groupBy("fingerprint", "extension")
         .agg(F.expr(f"min({place}) AS source"), F.expr("count(*) AS occurrences"))
@@ -137,16 +263,48 @@ def _later_occurrences(extensions: DataFrame) -> DataFrame:
     return lookup(extensions, earliest, ["fingerprint", "extension"]).where(f"{place} > source")
 
 
-def _joined_into_runs(matches: DataFrame) -> DataFrame:
-    in_order = "PARTITION BY doc_id, version ORDER BY first_line, last_line"
-    reached = f"max(last_line) OVER ({in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-    run = "struct(min(first_line) AS first_line, max(last_line) AS last_line, min(opening).doc_id AS source_doc_id)"
+def _joined_into_runs(matches: DataFrame, unit: str = "line") -> DataFrame:
+    first, last = f"first_{unit}", f"last_{unit}"
+    in_order = f"PARTITION BY doc_id, version ORDER BY {first}, {last}"
+    reached = f"max({last}) OVER ({in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    run = f"struct(min({first}) AS {first}, max({last}) AS {last}, min(opening).doc_id AS source_doc_id)"
     return (
-        matches.withColumn("opening", F.struct("first_line", "source.doc_id"))
-        .withColumn("opens", F.expr(f"coalesce(first_line > {reached} + 1, true)"))
+        matches.withColumn("opening", F.struct(first, "source.doc_id"))
+        .withColumn("opens", F.expr(f"coalesce({first} > {reached} + 1, true)"))
         .withColumn("number", F.expr(f"count_if(opens) OVER ({in_order})"))
         .groupBy("doc_id", "version", "number")
         .agg(F.expr(f"{run} AS run"))
         .groupBy("doc_id", "version")
         .agg(F.expr("sort_array(collect_list(run)) AS deleted_runs"))
     )
+
+
+def _lines_without_passages() -> str:
+    """The lines of ``text`` in their old places, less the ``deleted_passages``. A line that loses all words is null."""
+    pieces = rf"regexp_extract_all(text, r'{WORD_PATTERN}\s*', 0)"
+    kept = """zip_with(
+        array_prepend(deleted_passages.last_word, -1),
+        array_append(deleted_passages.first_word, size(pieces)),
+        (behind, ahead) -> array_join(slice(pieces, behind + 2, ahead - behind - 1), ''))"""
+    breaks = r"""transform(deleted_passages, cut -> repeat('\n', regexp_count(
+        array_join(slice(pieces, cut.first_word + 1, cut.last_word - cut.first_word + 1), ''), '\n')))"""
+    joined = f"array_join(zip_with({kept}, {breaks}, (part, ends) -> concat_ws('', part, ends)), '')"
+    shortened = rf"regexp_extract(text, r'\A\s*', 0) || transform(array({pieces}), pieces -> {joined})[0]"
+    return rf"""zip_with(split(text, '\n'), split({shortened}, '\n'),
+        (whole, rest) -> IF(rest = whole OR rest RLIKE r'{WORD_PATTERN}', rest, NULL))"""
+
+
+def _without_runs(marked: DataFrame, lines: str) -> DataFrame:
+    gaps = """zip_with(
+        array_prepend(deleted_runs.last_line, -1),
+        array_append(deleted_runs.first_line, size(lines)),
+        (behind, ahead) -> slice(lines, behind + 2, ahead - behind - 1))"""
+    remaining = f"transform(array({lines}), lines -> array_join(flatten({gaps}), '\\n'))[0]"
+    deleted = "aggregate(deleted_runs, 0L, (total, run) -> total + run.last_line - run.first_line + 1)"
+    return marked.withColumns(
+        {
+            "text": F.expr(f"IF(deleted_runs IS NULL, text, {remaining})"),
+            "deleted_runs": F.expr(f"coalesce(deleted_runs, CAST(array() AS {_RUNS}))"),
+            "n_deleted_lines": F.expr(f"coalesce({deleted}, 0)"),
+        }
+    )

@@ -19,6 +19,7 @@ def test_decisions_take_effect_and_a_second_run_resumes(spark, tmp_path):
     texts = {number: line(number) for number in range(100)}
     texts |= {100: "spam and eggs " * 40, 101: texts[1], 102: f"{line(102)}\n{texts[2]}", 103: f"{texts[3]} more"}
     texts |= {104: line(104, 5000), None: line(105), **dict(enumerate(ODD_TEXTS, 200))}
+    texts[106] = " ".join("edited" if place % 50 == 49 else word for place, word in enumerate(texts[4].split()))
     rows = list(zip(texts, texts.values(), cycle(["en", None]), cycle(["web", "web", None]), cycle([None])))
     documents = with_clashes(frame(spark, DOCUMENTS, [*rows, rows[0]]), "kept", "rate", "token_ids")
     documents.write.parquet(f"{tmp_path}/documents.parquet")
@@ -27,9 +28,10 @@ def test_decisions_take_effect_and_a_second_run_resumes(spark, tmp_path):
     tables = [spark.read.parquet(f"{tmp_path}/out/{name}.parquet") for name, _ in corpus_pipeline.STAGES[:-1]]
     assert {tuple(table.dtypes) for table in tables} == {tuple(frame(spark, DOCUMENTS, []).dtypes)}
     good, shortened, distinct, mixed = (dict(tuples(table, "doc_id", "text")) for table in tables)
-    assert good.keys() == {*range(100), 101, 102, 103, 104, None}
+    assert good.keys() == {*range(100), 101, 102, 103, 104, 106, None}
     assert good.keys() - shortened.keys() == {101} and shortened[102] == line(102)
-    assert shortened.keys() - distinct.keys() == {103}
+    assert shortened[103] == "more" and shortened[106] == texts[106]
+    assert shortened.keys() - distinct.keys() == {106}
     assert mixed.items() < distinct.items() and len(mixed) == pytest.approx(len(distinct) / 2, rel=0.5)
     assert {row["doc_id"] for row in encoded} == mixed.keys()
     assert all(row["round_trip"] and row["n_chars"] == len(mixed[row["doc_id"]]) for row in encoded)

@@ -4,7 +4,9 @@ import random
 
 import pytest
 
-from reelpulse.llm.repeated_lines import LongRun, delete_repeated_runs, fingerprints
+import corpus_pipeline
+from reelpulse.llm import jobs
+from reelpulse.llm.repeated_lines import LongRun, delete_repeated_runs, delete_repeats, fingerprints
 from tests.llm.corpus import ODD_TEXTS, numbered, prose, with_clashes, words_in
 from tests.support import frame, records, tuples
 
@@ -69,5 +71,47 @@ def test_null_ids_repeated_rows_and_clashing_columns(spark):
     ]
 
 
+def test_jobs_delete_short_lines_and_passages_inside_lines(spark, tmp_path):
+    passage = " ".join(prose(0, 55))
+    texts = [f"before {passage} after\nshort one\nshort two", f"left {passage} right", "own\nshort one\n\nshort two"]
+    texts += ["head " + passage.replace(" ", "\n", 2) + " tail", *(f"item {n}\nShare this" for n in range(30))]
+    expected = [texts[0], "left right", "own", "head \ntail", texts[4], *(f"item {n}" for n in range(1, 30))]
+    documents = numbered(spark, texts).selectExpr("*", "'en' AS lang", "'web' AS source", "0L AS n_chars")
+    documents.write.parquet(f"{tmp_path}/documents.parquet")
+    for shortened in (
+        jobs.deduplicated_lines(spark, str(tmp_path)),
+        corpus_pipeline.delete_repeated_lines(spark, documents, str(tmp_path)),
+    ):
+        assert tuples(shortened, "doc_id", "text") == list(enumerate(expected))
+
+
+@pytest.mark.parametrize("size", [4, 50])
+def test_same_words_as_a_search_through_all_lines_and_windows(spark, size):
+    chance = random.Random(size)
+    sources = [prose(0, 3000), ["a"] * 1200, ["b", "c", "d"] * 100, chance.choices("xy", k=1500)]
+    texts = [*ODD_TEXTS, " ".join(sources[0][:2200]), " ".join(sources[1])]
+    for _ in range(150):
+        parts = [words[chance.randrange(len(words)) :][: chance.randint(1, 90)] for words in chance.sample(sources, 3)]
+        texts.append("".join(chance.choice([*" " * 12, "\t", "\n", "\n\n"]) + word for part in parts for word in part))
+    texts += texts[-5:]
+    seen, expected = {}, []
+    for doc_id, text in enumerate(texts):
+        words, deleted, place = words_in(text), set(), 0
+        for line in (text or "").split("\n"):
+            if seen.setdefault(line, (doc_id, place)) != (doc_id, place):
+                deleted.update(range(place, place + len(words_in(line))))
+            place += len(words_in(line))
+        for place in range(len(words) - size + 1):
+            if seen.setdefault(tuple(words[place : place + size]), (doc_id, place)) != (doc_id, place):
+                deleted.update(range(place, place + size))
+        expected.append([word for place, word in enumerate(words) if place not in deleted])
+
+    rows = frame(spark, "doc_id BIGINT, text STRING", [(None, texts[-1]), *enumerate(texts), (20, texts[20])])
+    shortened = delete_repeats(with_clashes(rows, "version", "pieces", "cut", "rest", "deleted_passages"), size)
+    found = tuples(shortened, "doc_id", "text")
+    assert [words_in(text) for _, text in found] == [words_in(texts[-1]), *expected[:21], *expected[20:]]
+    assert [text for _, text in found[-5:]] == [""] * 5
+
+
 def test_empty_table(spark):
     assert tuples(delete_repeated_runs(numbered(spark, []))) == []
