@@ -105,10 +105,10 @@ def redact(documents: DataFrame) -> DataFrame:
 
 
 def _find(texts: pa.Array, model: SpanModel) -> pa.Array:
-    cued = np.flatnonzero(pc.match_substring_regex(texts, CUE_PATTERN))
-    strings = [text.decode(errors="replace") for text in texts.take(cued).to_pylist()]
+    places = np.arange(len(texts)) if model.everywhere else np.flatnonzero(pc.match_substring_regex(texts, CUE_PATTERN))
+    strings = [text.decode(errors="replace") for text in texts.take(places).to_pylist()]
     results = [[] for _ in range(len(texts))]
-    for place, text, decoded in zip(cued, strings, model.decode(strings)):
+    for place, text, decoded in zip(places, strings, model.decode(strings)):
         matched, covered = list(_matches(text)), np.zeros(len(text), bool)
         for span in matched:
             covered[span.start : span.end] = True

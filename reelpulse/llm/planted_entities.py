@@ -25,7 +25,7 @@ TEMPLATES = {
     "email": [
         "«{word}{|.|_|-|+}{d1-4}@{l3-8}{d0-1}.{word}.{com|org|net}»",
         "{|mailto:|<}«{l2-9}{|.|_}{word}@{l3-9}.{com|org|edu|io|de|co.uk}»",
-        "«{word} {at|[at]|(at)} {l3-9} {dot|[dot]|(dot)} {com|org|net}»",
+        "«{word} {at|AT|[at]|(at)} {l3-9} {dot|DOT|[dot]|(dot)} {com|org|net}»",
     ],
     "ip": [
         "«{octet}.{octet}.{octet}.{octet}»",

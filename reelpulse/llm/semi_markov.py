@@ -5,6 +5,7 @@ entity scores by the features of its whole span, two entities that touch score b
 score 0. Decoding finds the segmentation of the highest total, so boundaries and kinds are chosen together.
 """
 
+import warnings
 from bisect import bisect_left, bisect_right
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -32,11 +33,15 @@ class Span(NamedTuple):
 
 @dataclass(frozen=True)
 class SpanModel:
-    """The score of each feature for each kind, and of each kind ``touching`` a following one."""
+    """The score of each feature for each kind, and of each kind ``touching`` a following one.
+
+    With ``everywhere`` it also scores the spans that have no cue.
+    """
 
     kinds: tuple[str, ...]
     weights: np.ndarray
     touching: np.ndarray
+    everywhere: bool = False
 
     def scores(self, features: np.ndarray) -> np.ndarray:
         """Each candidate's score for each kind."""
@@ -44,7 +49,7 @@ class SpanModel:
 
     def decode(self, texts: Sequence[str]) -> list[list[Span]]:
         """The entities in the best segmentation of each text."""
-        lattice = Lattice(texts)
+        lattice = Lattice(texts, self.everywhere)
         # Leaving out a segment that scores less than this gains more than its neighbours can lose.
         hopeless = -2 * self.touching.max(initial=0)
         hopeful = [[] for _ in texts]
@@ -82,12 +87,23 @@ def best_segmentation(segments: list[tuple[int, int, int, float]], touching: np.
 
 
 def train(examples: Sequence[tuple[str, Sequence[Span]]], kinds: Sequence[str], epochs: int = 3) -> SpanModel:
-    """Maximise the likelihood of the examples' segmentations with AdaGrad. A span that is no candidate is outside."""
+    """Maximise the likelihood of the examples' segmentations with AdaGrad.
+
+    If any labelled span lacks a cue, the model scores spans everywhere. One that is too long, crosses a line break or
+    splits a token cannot be a segment, and counts as outside with a warning.
+    """
+    starts = range(0, len(examples), _EXAMPLES_PER_STEP)
+    steps = [examples[start : start + _EXAMPLES_PER_STEP] for start in starts]
+    for everywhere in (False, True):
+        batches = [_Batch(step, tuple(kinds), everywhere) for step in steps]
+        missed = sum(batch.missed for batch in batches)
+        if not missed:
+            break
+    else:
+        warnings.warn(f"{missed} labelled spans are not 1 to {MAX_TOKENS} whole tokens on one line.", stacklevel=2)
     shapes = (1 << FEATURE_BITS, len(kinds)), (len(kinds), len(kinds))
-    model = SpanModel(tuple(kinds), *(np.zeros(shape, np.float32) for shape in shapes))
+    model = SpanModel(tuple(kinds), *(np.zeros(shape, np.float32) for shape in shapes), everywhere)
     squares, touching_squares = (np.full(shape, 0.1, np.float32) for shape in shapes)
-    starts = range(0, len(examples), _EXAMPLES_PER_STEP)
-    batches = [_Batch(examples[start : start + _EXAMPLES_PER_STEP], model.kinds) for start in starts]
     for batch in [batch for batch in batches if len(batch.lines)] * epochs:
         expected, expected_touches = batch.expectations(model)
         surplus = expected - batch.truth
@@ -135,8 +151,8 @@ def marginals(scores: np.ndarray, touching: np.ndarray) -> tuple[np.ndarray, np.
 class _Batch:
     """The candidates of some examples, each placed by its line and its first token in that line."""
 
-    def __init__(self, examples: Sequence[tuple[str, Sequence[Span]]], kinds: tuple[str, ...]):
-        lattice = Lattice([text for text, _ in examples])
+    def __init__(self, examples: Sequence[tuple[str, Sequence[Span]]], kinds: tuple[str, ...], everywhere: bool):
+        lattice = Lattice([text for text, _ in examples], everywhere)
         lengths, firsts, features = zip(*lattice.candidates())
         self.lengths = np.repeat(lengths, [len(some) for some in firsts])
         self.features, firsts = np.hstack(features), np.concatenate(firsts)
@@ -145,10 +161,12 @@ class _Batch:
 
         owners, starts, ends = lattice.owners[firsts], lattice.starts[firsts], lattice.ends[firsts + self.lengths - 1]
         self.truth = np.zeros((len(firsts), len(kinds)), bool)
+        self.missed = 0
         for owner, (_, spans) in enumerate(examples):
             for span in spans:
                 candidate = (owners == owner) & (starts == span.start) & (ends == span.end)
                 self.truth[candidate, kinds.index(span.kind)] = True
+                self.missed += not candidate.any()
         rows, true_kinds = np.nonzero(self.truth)
         before, after = np.nonzero((firsts + self.lengths)[rows, None] == firsts[rows])
         self.true_touches = np.zeros((len(kinds), len(kinds)))

@@ -1,8 +1,8 @@
 """Candidate spans of personal data, and features that describe each span as a whole.
 
-A span is a candidate if it has at most :data:`MAX_TOKENS` tokens on one line and holds a *cue*, or starts just after
-one. A cue is what every kind of entity has in or before it: a digit, an at sign, an assignment or a form of address.
-Text far from any cue can only be outside every entity, so it is scanned but never tokenized.
+A candidate has at most :data:`MAX_TOKENS` tokens on one line. A *cue* is what most kinds of entity have in or before
+them: a digit, an at sign, an assignment or a form of address, in any case. A model whose training spans all had one
+scores the spans that hold a cue or start just after one. Any other model scores spans *everywhere*.
 """
 
 import re
@@ -14,7 +14,7 @@ import numpy as np
 
 MAX_TOKENS = 16
 FEATURE_BITS = 17
-CUE_PATTERN = r"[0-9@=:]|\b(?:(?:Mrs?|Ms|Dr|Prof|Dear|name|dot)\b|AKIA)"
+CUE_PATTERN = r"[0-9@=:]|\b(?:(?i:Mrs?|Ms|Dr|Prof|Dear|name|dot)\b|AKIA)"
 
 MONTHS = "January February March April May June July August September October November December".split()
 STREETS = "Street St Avenue Ave Road Rd Lane Drive Boulevard Blvd Court Place Way".split()
@@ -35,8 +35,9 @@ _SHAPE_OF = {word.lower(): shape for shape, words in _WORD_SHAPES.items() for wo
 
 _CUE = re.compile(CUE_PATTERN, re.ASCII)
 _TOKEN = re.compile(r"[^\W_]+|\n|\S")
-_CONTEXT_CHARS = 96
 _TOKENS_AFTER_CUE = 3
+# A cue with the rest of its line, and the further lines in which a span can start just after it.
+_CUED_LINES = re.compile(rf"(?:{CUE_PATTERN}).*(?=((?:\n.*){{0,{_TOKENS_AFTER_CUE - 1}}}))", re.ASCII)
 _LOOK_BACK = 4
 # What a span can contain, one bit each.
 _TRAITS = ["space", "word", "capital", "number", "over 255", "mixed", "sign", "street", "month", *"@.-+():/,"]
@@ -44,13 +45,15 @@ _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
 class Lattice:
-    """The tokens near the cues of some texts. Each has its text's number in ``owners``, a start and an end.
+    """The tokens of some texts. Each has its text's number in ``owners``, a start and an end.
 
+    Unless spans are sought ``everywhere``, lines in which no span can have a cue are left out.
     A line break is a token that no span may hold, and such breaks also part the stretches from one another.
     """
 
-    def __init__(self, texts: Sequence[str]):
-        table = np.fromiter(_token_rows(texts), (np.int64, 11)).T
+    def __init__(self, texts: Sequence[str], everywhere: bool = False):
+        self._everywhere = everywhere
+        table = np.fromiter(_token_rows(texts, everywhere), (np.int64, 11)).T
         self.owners, self.starts, self.ends = table[:3]
         self.breaks, self._cues, self._is_word = table[3:6].astype(bool)
         self._words, self._fine, self._coarse, self._digits, self._traits = table[6:].astype(np.uint64)
@@ -67,7 +70,7 @@ class Lattice:
             spaced = self._spaced[last] * np.uint64(length > 1)
             fine, coarse = _mix(fine, spaced, self._fine[last]), _mix(coarse, spaced, self._coarse[last])
             digits, traits = digits + self._digits[last], traits | self._traits[last] | spaced
-            cued = cued | self._cues[last]
+            cued = cued | self._cues[last] | self._everywhere
             span = first, last, fine, coarse, digits, traits
             yield length, first[cued], self._features(word_before, *(part[cued] for part in span))
             open_ended = ~self.breaks[last + 1]
@@ -104,23 +107,23 @@ class Lattice:
 
 
 def has_cue(text: str) -> bool:
-    """Whether any span of the text is a candidate."""
+    """Whether the text holds a cue."""
     return bool(_CUE.search(text))
 
 
-def _token_rows(texts: Sequence[str]) -> Iterator[tuple[int, ...]]:
+def _token_rows(texts: Sequence[str], everywhere: bool) -> Iterator[tuple[int, ...]]:
     pause = [(-1, 0, 0, *_describe("\n"))] * _LOOK_BACK
     yield from pause
     for owner, text in enumerate(texts):
-        for start, end in _stretches(text):
+        for start, end in [(0, len(text))] if everywhere else _stretches(text):
             yield from ((owner, *token.span(), *_describe(token[0])) for token in _TOKEN.finditer(text, start, end))
             yield from pause
 
 
 def _stretches(text: str) -> list[list[int]]:
     stretches = []
-    for cue in _CUE.finditer(text):
-        start, end = max(cue.start() - _CONTEXT_CHARS, 0), cue.end() + _CONTEXT_CHARS
+    for cue in _CUED_LINES.finditer(text):
+        start, end = text.rfind("\n", 0, cue.start()) + 1, cue.end(1)
         if stretches and start <= stretches[-1][1]:
             stretches[-1][1] = end
         else:

@@ -8,7 +8,8 @@ import numpy as np
 import pytest
 
 from reelpulse.llm import personal_data, planted_entities
-from reelpulse.llm.semi_markov import best_segmentation, marginals
+from reelpulse.llm.semi_markov import Span, best_segmentation, marginals, train
+from reelpulse.llm.span_features import Lattice
 from tests.llm.corpus import ODD_TEXTS, numbered, prose, with_clashes
 from tests.support import frame, records, tuples
 
@@ -122,6 +123,35 @@ def test_a_new_kind_is_learned_from_labels(spark):
     assert model.decode(["my badge B-7777 is lost", "my shelf B-7777 is full"]) == [[("badge", 9, 15)], []]
 
 
+def test_cues_count_in_any_case(spark, model):
+    # The address and the name are made up for the test.
+    texts = ["write to jane AT example DOT com", "ask dr. Imara Quell for it"]
+    redacted = personal_data.redact(personal_data.find_personal_data(numbered(spark, texts), model))
+    assert tuples(redacted, "doc_id", "text") == [(0, "write to [email]"), (1, "ask dr. [name] for it")]
+
+
+def test_long_tokens_beside_a_cue_stay_whole():
+    text = f"{'a' * 300}={'b' * 300}:\n\n{'c' * 300}"
+    lattice = Lattice([text])
+    assert (lattice.ends - lattice.starts)[~lattice.breaks].tolist() == [300, 1, 300, 1, 300]
+
+
+def test_labelled_spans_without_a_cue_are_learned_and_found(spark):
+    # The names are made up for the test.
+    rows = [(f"we met {word.title()} today", [("name", 7, 7 + len(word))]) for word in prose(0, 200)]
+    rows += [(f"we left {word} today", []) for word in prose(1, 100)]
+    schema = "text STRING, spans ARRAY<STRUCT<kind STRING, start INT, end INT>>"
+    model = personal_data.fit_to_labels(frame(spark, schema, rows))
+    found = personal_data.find_personal_data(numbered(spark, ["we met Imara there", "we left early", None]), model)
+    redacted = tuples(personal_data.redact(found), "doc_id", "text")
+    assert redacted == [(0, "we met [name] there"), (1, "we left early"), (2, None)]
+
+
+def test_a_label_that_cannot_be_a_segment_is_reported():
+    with pytest.warns(UserWarning, match="1 labelled spans"):
+        train([("two\nlines", [Span("name", 0, 9)])], ["name"])
+
+
 def test_empty_table(spark):
     nothing = numbered(spark, [])
     assert tuples(personal_data.find_personal_data(nothing, personal_data.fit_to_corpus(nothing, examples=50))) == []
