@@ -10,36 +10,81 @@ from reelpulse.sources.schemas import RAW_COLUMNS
 LARGEST_WHOLE_FILE = 64 << 20
 LINES_PER_PIECE = 50_000
 
-_IN_FILE = "PARTITION BY file_id ORDER BY block, line"
-_SO_FAR = f"({_IN_FILE} ROWS UNBOUNDED PRECEDING)"
-_BEFORE = f"({_IN_FILE} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+_IN_FILE = "PARTITION BY file_id ORDER BY block"
+_IN_BLOCK = "PARTITION BY file_id, block ORDER BY line"
+_SO_FAR = "ROWS UNBOUNDED PRECEDING"
+_BEFORE = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 
 
 def in_pieces(lines: DataFrame) -> DataFrame:
     """Join lines, given as ``content`` in the order of ``block`` and ``line``, into pieces that are CSV files again.
 
-    A piece must not end inside quotes. A line either leaves that state as it was, turns it over, or decides it
-    whatever it was, so the state follows from the last deciding line and the turns since.
+    A piece must not end inside quotes. Lines are ordered only within their block. One summary per block is brought
+    together to find the state and the line number with which each block starts.
     """
     content = F.col("content")
     effects = lines.withColumns(
         {
             "opens": csv_text.ends_in_quotes(content),
             "stays_open": csv_text.ends_in_quotes(F.concat(F.lit('"'), content)),
-            # Spark's line reader drops a byte order mark, which shows in the lines falling short of the file's size.
-            "had_mark": F.expr("sum(octet_length(content) + 1) OVER (PARTITION BY file_id) < file_size"),
+            "filled": ~content.isin("", "\r"),
+            "bytes": F.octet_length(content) + 1,
         }
     )
-    decided = f"last(IF(opens = stays_open, int(opens) - turns, NULL), true) OVER {_SO_FAR}"
-    last_record_end = f"max(IF(is_open, NULL, number)) OVER {_BEFORE}"
+    counts = _for_both_starts(f"count_if(filled OR open_after[{{start}}]) OVER ({_IN_BLOCK} {_SO_FAR})")
+    counted = _with_quote_states(effects, _IN_BLOCK).withColumn("numbers", F.expr(counts))
+    last_record_end = f"greatest(ended_before, max(IF(is_open, NULL, number)) OVER ({_IN_BLOCK} {_BEFORE}))"
     header = f"IF(piece = 0, IF(any(had_mark), '\\uFEFF', ''), '{','.join(RAW_COLUMNS)}\\n')"
     text = "array_join(sort_array(collect_list(struct(number, content))).content, '\\n')"
     return (
-        effects.withColumn("turns", F.expr(f"count_if(opens AND NOT stays_open) OVER {_SO_FAR}"))
-        .withColumn("is_open", F.expr(f"pmod(coalesce({decided}, 0) + turns, 2) = 1"))
-        .where("is_open OR content NOT IN ('', '\\r')")
-        .withColumn("number", F.expr(f"count(*) OVER {_SO_FAR}"))
+        counted.join(_block_starts(counted), ["file_id", "block"])
+        .selectExpr("*", "open_after[start] AS is_open", "lines_before + numbers[start] AS number")
+        .where("is_open OR filled")
         .withColumn("piece", F.expr(f"coalesce({last_record_end}, 0) div {LINES_PER_PIECE}"))
         .groupBy("file_id", "report_date", "landed_at", "piece")
         .agg(F.expr(f"{header} || {text} || '\\n' AS content"))
     )
+
+
+def _for_both_starts(expression: str) -> str:
+    """An array of the expression for a ``start`` outside quotes, 0, and inside, 1."""
+    return f"array({expression.format(start=0)}, {expression.format(start=1)})"
+
+
+def _with_quote_states(parts: DataFrame, order: str) -> DataFrame:
+    """Add ``open_after``: whether each line or block ends inside quotes, for both starts of the first one.
+
+    A part either leaves that state as it was, turns it over, or decides it whatever it was, so the state follows from
+    the last deciding part and the turns since.
+    """
+    so_far = f"OVER ({order} {_SO_FAR})"
+    return (
+        parts.withColumn("turns", F.expr(f"count_if(opens AND NOT stays_open) {so_far}"))
+        .withColumn("decided", F.expr(f"last(IF(opens = stays_open, int(opens) - turns, NULL), true) {so_far}"))
+        .withColumn("open_after", F.expr(_for_both_starts("pmod(coalesce(decided, {start}) + turns, 2) = 1")))
+    )
+
+
+def _block_starts(lines: DataFrame) -> DataFrame:
+    """Each block's state at its ``start``, the lines that count before it, and the last of them to end a record."""
+    blocks = lines.groupBy("file_id", "block", "file_size").agg(
+        F.expr("max_by(open_after[0], line) AS opens"),
+        F.expr("max_by(open_after[1], line) AS stays_open"),
+        F.expr("sum(bytes) AS bytes"),
+        F.expr(_for_both_starts("max(numbers[{start}])")).alias("sizes"),
+        F.expr(_for_both_starts("max(IF(open_after[{start}], NULL, numbers[{start}]))")).alias("ends"),
+    )
+    return (
+        _with_quote_states(blocks, _IN_FILE)
+        .withColumn("start", F.expr(f"int(lag(open_after[0], 1, false) OVER ({_IN_FILE}))"))
+        .withColumn("lines_before", F.expr(f"coalesce(sum(sizes[start]) OVER ({_IN_FILE} {_BEFORE}), 0)"))
+        .selectExpr(
+            "file_id",
+            "block",
+            "start",
+            "lines_before",
+            f"max(lines_before + ends[start]) OVER ({_IN_FILE} {_BEFORE}) AS ended_before",
+            # Spark's line reader drops a byte order mark, which shows in the lines falling short of the file's size.
+            "sum(bytes) OVER (PARTITION BY file_id) < file_size AS had_mark",
+        )
+    )

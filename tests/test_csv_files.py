@@ -3,6 +3,8 @@
 import csv
 import io
 import json
+import random
+import re
 from decimal import Decimal, InvalidOperation
 
 import pyarrow.parquet as pq
@@ -12,7 +14,18 @@ from reelpulse.errors import EmptyInputError, MissingInputError
 from reelpulse.plans.csv_files import jobs
 from reelpulse.sources import large_csv, outputs
 from reelpulse.sources.schemas import COUNT_COLUMNS, RAW_COLUMNS
-from tests.support import assert_same_rows, by_plain_sql, csv_records, day, instant, land, records, stored_files, tuples
+from tests.support import (
+    assert_same_rows,
+    by_plain_sql,
+    csv_records,
+    day,
+    frame,
+    instant,
+    land,
+    records,
+    stored_files,
+    tuples,
+)
 
 HEADER = ",".join(RAW_COLUMNS)
 
@@ -139,6 +152,30 @@ def test_large_plain_files_read_in_pieces_give_the_same_rows(spark, odd_dir, tmp
     assert_same_rows(jobs.load_raw_csv(spark, str(tmp_path)), whole)
 
 
+def test_lines_are_ordered_only_within_blocks_and_records_may_span_them(spark, monkeypatch, capsys):
+    monkeypatch.setattr(large_csv, "LINES_PER_PIECE", 4)
+    # The records are made up for the test, with quotes and empty lines in awkward places.
+    choices = ["v1,plain", "", "\r", 'v2,5" disk,"a\n\n"",b\r\nc","d\n"', 'v3,"\n\n\n"', '"\n"']
+    content = "\n".join(["", HEADER, *random.Random(0).choices(choices, k=60)])
+    rows = [
+        (size, day(1), instant(1), text, len(content), line // size, line)
+        for size in (1, 2, 3, 7, 1000)
+        for line, text in enumerate(content.split("\n"))
+    ]
+    schema = "file_id INT, report_date DATE, landed_at TIMESTAMP, content STRING, file_size INT, block INT, line INT"
+    pieces = large_csv.in_pieces(frame(spark, schema, rows))
+    pieces.explain()
+    line_windows = re.findall(r"windowspecdefinition\(([^()]*?), line#\d+ ASC", capsys.readouterr().out)
+    assert {re.sub(r"#\d+", "", keys) for keys in line_windows} == {"file_id, block"}
+
+    def parsed(text: str) -> list[list[str]]:
+        return list(filter(None, csv.reader(io.StringIO(text, newline=""), strict=True)))[1:]
+
+    found = tuples(pieces, "file_id", "piece", "content")
+    (texts,) = {tuple(text for key, _, text in found if key == size) for size in (1, 2, 3, 7, 1000)}
+    assert len(texts) > 10 and [record for text in texts for record in parsed(text)] == parsed(content)
+
+
 def test_a_day_spread_over_many_files_keeps_its_order(spark, odd_dir, tmp_path, monkeypatch):
     monkeypatch.setitem(outputs.CSV.write_options, "maxRecordsPerFile", 20)
     spread = spark.newSession()
