@@ -64,12 +64,12 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 @contextmanager
-def staged(rows: DataFrame) -> Iterator[DataFrame]:
+def staged(rows: DataFrame, compression: str | None = None) -> Iterator[DataFrame]:
     """Hold rows that many branches read in a Parquet table of their own, which is removed when the block ends.
 
     Unlike a cache it needs no memory and outlives any executor, and each branch reads only its own columns.
     """
     spark = rows.sparkSession
     with files.temporary_folder(spark, shared_folder(spark)) as folder:
-        rows.write.parquet(f"{folder}/rows")
+        rows.write.parquet(f"{folder}/rows", compression=compression)
         yield spark.read.schema(rows.schema).parquet(f"{folder}/rows")
