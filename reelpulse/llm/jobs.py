@@ -4,6 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelpulse.llm import (
+    chat_layouts,
+    chat_template,
+    hard_negatives,
     main_text,
     mixing,
     near_duplicates,
@@ -11,11 +14,12 @@ from reelpulse.llm import (
     quality_ranking,
     repeated_lines,
     repetition,
+    token_alignment,
     tokens,
     vector_search,
 )
 from reelpulse.llm.frames import read
-from reelpulse.sources.workspace import checkpoint
+from reelpulse.sources.workspace import checkpoint, staged
 
 _HELD_OUT = "crc32(string(doc_id)) % 5 = 0"
 
@@ -102,5 +106,28 @@ def mixture_draws(spark: SparkSession, data_dir: str) -> DataFrame:
     return mixing.mix(mixing.describe(documents).drop("text")).withColumn("kept", F.col("copies") > 0)
 
 
+def training_triples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every 100th embedding, its nearest rows of the same label and the hard negatives of each, in whole 256ths."""
+    vectors = hard_negatives.quantised(read(spark, data_dir, "embeddings"))
+    return hard_negatives.mine(vectors.where("vec_id % 100 = 0"), hard_negatives.build_index(vectors))
+
+
+def formatted_chats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each JSON ``record`` of ``chat_records``, whatever its layout, as training text with a loss mask."""
+    turns = chat_layouts.canonical_turns(read(spark, data_dir, "chat_records", "conv_id", "record"))
+    return chat_template.format_turns(turns).drop("record", "turns")
+
+
+def tokenizer_alignments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each document's tokens under two tokenizers align, and how usual its links are in the whole corpus."""
+    listed = token_alignment.align(_texts(spark, data_dir), listing=True)
+    digest = "IF(n_groups = 0, '', sha2(groups, 256)) AS groups_sha256"
+    with staged(listed.selectExpr("* EXCEPT (text, groups)", digest), compression="zstd") as aligned:
+        counted = token_alignment.with_link_counts(aligned, token_alignment.pair_counts(aligned))
+        return checkpoint(
+            counted.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+        )
+
+
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read(spark, data_dir, "documents", "doc_id", "text")

@@ -25,16 +25,24 @@ COLUMNS = {
     "quality_scores": "doc_id LONG, held_out BOOLEAN, score DOUBLE, predicted INT",
     "main_texts": "page_id LONG, url STRING, text STRING, n_chars LONG",
     "mixture_draws": "doc_id LONG, source STRING, lang STRING, n_tokens LONG, topic LONG, rate DOUBLE, copies LONG",
+    "training_triples": """anchor_id LONG, positive_id LONG, rank INT, negative_id LONG, positive_score LONG,
+        negative_score LONG""",
+    "formatted_chats": "conv_id LONG, fingerprint STRING, layout STRING, formatted STRING",
+    "tokenizer_alignments": """doc_id LONG, n_a LONG, n_b LONG, n_groups LONG, n_links LONG, n_best LONG,
+        count_sum LONG, groups_sha256 STRING""",
 }
 
 PERSONAL = "🙂 from 192.0.2.7 by ann@example.org with password=3fa9c1d27be04"
 TEXTS = [*enumerate([PERSONAL, *ODD_TEXTS]), (0, PERSONAL), (None, None)]
+VECTORS = [(0, [1.0], 1), (1, None, 1), (2, [0.5], 1), (2, [0.5], 1), (3, [0.25], 2)]
 TABLES = {
     "documents": ("doc_id LONG, text STRING, lang STRING, source STRING", TEXTS),
     "pages": ("page_id LONG, html STRING, url STRING", TEXTS),
     "labels": ("doc_id LONG, quality INT", [(1, 0), (1, 0), (2, None), (4, 1), (6, 1), (8, 0), (None, 1)]),
-    "embeddings": ("vec_id LONG, embedding ARRAY<FLOAT>", [(0, [1.0]), (1, None), (2, [0.5]), (2, [0.5])]),
+    "embeddings": ("vec_id LONG, embedding ARRAY<FLOAT>, label INT", VECTORS),
+    "chat_records": ("conv_id LONG, record STRING", TEXTS),
 }
+ROWS = {"nearest_vectors": 2, "training_triples": 1}
 CLASHING_NAMES = "vector score rank kept spans matched grade strength topic rate node version count".split()
 
 
@@ -65,7 +73,7 @@ def test_columns_and_number_of_rows(results, name, kind):
     columns, rows = results[name, kind].result()
     expected = [(field.name, field.dataType.simpleString()) for field in StructType.fromDDL(COLUMNS[name])]
     assert columns[: len(expected)] == expected
-    assert len(rows) == (0 if kind == "empty" else 1 if name == "nearest_vectors" else len(TEXTS))
+    assert len(rows) == (0 if kind == "empty" else ROWS.get(name, len(TEXTS)))
 
 
 def test_digests_of_tokens(results):
