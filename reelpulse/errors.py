@@ -13,5 +13,9 @@ class EmptyInputError(ReelpulseError):
     """The input exists but holds nothing to work on."""
 
 
+class ConflictError(ReelpulseError):
+    """Another writer changed the same days in the meantime. Nothing was stored, and the job can be run again."""
+
+
 class ConfigurationError(ReelpulseError):
     """A setting that the job needs is absent or unusable."""

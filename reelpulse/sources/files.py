@@ -1,10 +1,10 @@
 """The few file operations the jobs need, on any file system that Spark can reach."""
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from contextlib import closing, contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _locate(spark: SparkSession, path: str):
@@ -26,6 +26,24 @@ def children(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
+def count_matches(spark: SparkSession, pattern: str) -> int:
+    """How many files or folders a glob pattern matches."""
+    system, location = _locate(spark, pattern)
+    return len(system.globStatus(location) or ())
+
+
+def full_uri(spark: SparkSession, path: str) -> str:
+    """The absolute address of a path, with its file system and with special characters percent-encoded."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toUri().toASCIIString()
+
+
+def input_files(rows: DataFrame) -> list[str]:
+    """As ``rows.inputFiles()``, in one call to the JVM instead of one for each file."""
+    joined = rows.sparkSession._jvm.scala.Predef.genericWrapArray(rows._jdf.inputFiles()).mkString("\n")
+    return joined.split("\n") if joined else []
+
+
 def make_folder(spark: SparkSession, folder: str) -> None:
     """Create a folder with its parents, unless it exists."""
     system, location = _locate(spark, folder)
@@ -38,6 +56,13 @@ def touch(spark: SparkSession, path: str) -> None:
     system.createNewFile(location)
 
 
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """The content of a small file."""
+    system, location = _locate(spark, path)
+    with closing(system.open(location)) as stream:
+        return bytes(stream.readAllBytes())
+
+
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Create a small file. It is an error if the file exists."""
     system, location = _locate(spark, path)
@@ -52,6 +77,19 @@ def rename(spark: SparkSession, path: str, new_path: str) -> None:
         raise OSError(f"{path} could not be renamed to {new_path}.")
 
 
+def create_whole(spark: SparkSession, path: str, content: bytes) -> bool:
+    """Make a small file appear with all its content at once. False if its name is taken."""
+    with temporary_folder(spark, path.rpartition("/")[0]) as folder:
+        write_bytes(spark, f"{folder}/content", content)
+        try:
+            rename(spark, f"{folder}/content", path)
+        except OSError:
+            if exists(spark, path):
+                return False
+            raise
+    return True
+
+
 @contextmanager
 def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
     """A new folder with a random name inside ``parent``. That folder alone is removed when the block ends."""
@@ -62,3 +100,21 @@ def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
         yield folder
     finally:
         system.delete(location, True)
+
+
+class OwnPaths:
+    """The files and folders that one run of a job has made. They are the only ones that it may remove."""
+
+    def __init__(self):
+        self._made: set[str] = set()
+
+    def add(self, path: str) -> None:
+        """Note a path that did not exist until this run wrote it."""
+        self._made.add(path)
+
+    def remove_all_but(self, spark: SparkSession, needed: Collection[str]) -> None:
+        """Remove what this run made and no longer needs."""
+        for path in self._made.difference(needed):
+            system, location = _locate(spark, path)
+            system.delete(location, True)
+            self._made.remove(path)
