@@ -1,5 +1,8 @@
 """Shorthands for writing formulas as SQL text."""
 
+from collections.abc import Mapping
+from datetime import date
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -7,3 +10,9 @@ from pyspark.sql import functions as F
 def exprs(*formulas: str) -> list[Column]:
     """Columns from SQL formulas: what ``selectExpr`` does for ``select``, for use in ``agg``."""
     return [F.expr(formula) for formula in formulas]
+
+
+def per_day(numbers: Mapping[date, int]) -> Column:
+    """The number that a mapping gives for each row's ``report_date``; null for another day."""
+    entries = ", ".join(f"DATE '{day}', {number}" for day, number in numbers.items())
+    return F.expr(f"CAST(map({entries}) AS MAP<DATE, INT>)[report_date]")

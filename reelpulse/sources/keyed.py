@@ -1,6 +1,6 @@
 """A Parquet table of one current row per key, for results that are kept up to date by upserts."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -18,12 +18,14 @@ class KeyedTable:
 
     A load writes only the rows it changes and never touches an earlier folder, so it costs what it
     holds, and a stop in the middle of it loses nothing. The periodic full load bounds how many
-    folders a reader merges; folders before the newest full load are no longer read.
+    folders a reader merges; folders before the newest full load are no longer read, and those
+    that this object wrote are removed.
     """
 
     spark: SparkSession
     path: str
     key: tuple[str, ...]
+    _own: files.OwnPaths = field(default_factory=files.OwnPaths, init=False, repr=False, compare=False)
 
     def next_load(self) -> int:
         """The number after that of the newest completely written load; 0 for an empty table."""
@@ -40,17 +42,25 @@ class KeyedTable:
         if load and load % FULL_LOAD_EVERY == 0:
             earlier = self._before(load).withColumn("load", F.lit(load - 1))
             rows = self._newest(earlier.unionByName(rows.withColumn("load", F.lit(load))))
+        is_new = not files.exists(self.spark, self._folder(load))
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
         writer.mode("overwrite").parquet(self._folder(load))
+        if is_new:
+            self._own.add(self._folder(load))
+        # The loads that this one was built on stay, in case it is repeated.
+        self._own.remove_all_but(self.spark, [*self._folders_before(load), self._folder(load)])
 
     def _folder(self, load: int) -> str:
         return f"{self.path}/load={load}"
 
+    def _folders_before(self, load: int) -> list[str]:
+        last_full = max(load - 1, 0) // FULL_LOAD_EVERY * FULL_LOAD_EVERY
+        return [self._folder(number) for number in range(last_full, load)]
+
     def _before(self, load: int) -> DataFrame:
         if not load:
             raise MissingInputError(f"Nothing has been loaded into the table at {self.path}.")
-        last_full = (load - 1) // FULL_LOAD_EVERY * FULL_LOAD_EVERY
-        folders = [self._folder(number) for number in range(last_full, load)]
+        folders = self._folders_before(load)
         loads = self.spark.read.option("basePath", self.path).parquet(*folders)
         return self._newest(loads) if len(folders) > 1 else loads.drop("load")
 
