@@ -78,3 +78,14 @@ def catalog_view(catalog: DataFrame) -> DataFrame:
         "bigint(size(days)) AS days_seen",
         "peak_views",
     )
+
+
+def view_paths(snapshots: DataFrame) -> DataFrame:
+    """Per video, its ``first_date`` and ``last_date`` and all its ``sightings`` in order, each with its views."""
+    return snapshots.groupBy("video_id").agg(
+        *exprs(
+            "min(report_date) AS first_date",
+            "max(report_date) AS last_date",
+            "sort_array(collect_set(struct(report_date, view_count))) AS sightings",
+        )
+    )

@@ -4,7 +4,7 @@ Every function here takes the output of :func:`reelpulse.sources.responses.parse
 step keeps one winner per key, so copies of a response and the order of arrival change nothing.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelpulse.functions.expressions import exprs
@@ -92,36 +92,37 @@ def channel_subscribers(parsed: DataFrame) -> DataFrame:
     return first_per_group(counts, _CHANNEL, _NEWEST_ITEM).select(*_CHANNEL, "subscriber_count")
 
 
+def dated(details: DataFrame) -> DataFrame:
+    """Add ``published_ts`` and the exact ``age`` in days when fetched. Both are null for an undated video."""
+    parsed = details.withColumn("published_ts", parse_instant(F.col("published_at")))
+    return parsed.withColumn("age", days_between("published_ts", "fetched_at"))
+
+
 def with_age(details: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Add ``published_ts``, the age when fetched and ``in_lookback``.
 
     An age of 0.0 means undated, and such a video stays in the lookback. A dated one is at least 0.1 days old.
     """
-    age = F.col("age")
-    return (
-        details.withColumn("published_ts", parse_instant(F.col("published_at")))
-        .withColumn("age", days_between("published_ts", "fetched_at"))
-        .withColumns(
-            {
-                "days_since_published": F.when(age.isNull(), 0.0).otherwise(
-                    round_exact(F.greatest(age, F.lit(MINIMUM_AGE)), 1)
-                ),
-                "in_lookback": F.expr(f"coalesce(age <= {settings.lookback_days}, true)"),
-            }
-        )
-        .drop("age")
-    )
+    aged = dated(details).withColumns({"days_since_published": _stored_age(), "in_lookback": _in_lookback(settings)})
+    return aged.drop("age")
+
+
+def found_videos(hits: DataFrame, details: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """The :func:`dated` details of the found videos that lie in the lookback, each with the keyword credited for it."""
+    credits = credit_first_keyword(hits).select(*_VIDEO, "search_keyword")
+    return details.where(_in_lookback(settings)).withColumn("days_since_published", _stored_age()).join(credits, _VIDEO)
+
+
+def with_subscribers(videos: DataFrame, subscribers: DataFrame) -> DataFrame:
+    """Rows of the raw video table from :func:`found_videos`. An unknown channel has 0 subscribers."""
+    joined = lookup(videos, subscribers, _CHANNEL, "left")
+    return joined.fillna(0, "subscriber_count").selectExpr("report_date", *RAW_COLUMNS)
 
 
 def raw_videos(parsed: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """The raw video table: each day's found videos that have details and lie in the lookback."""
-    credits = credit_first_keyword(search_hits(parsed, settings)).select(*_VIDEO, "search_keyword")
-    videos = with_age(video_details(parsed), settings).where("in_lookback").join(credits, _VIDEO)
-    return (
-        lookup(videos, channel_subscribers(parsed), _CHANNEL, "left")
-        .fillna(0, "subscriber_count")
-        .selectExpr("report_date", *RAW_COLUMNS)
-    )
+    videos = found_videos(search_hits(parsed, settings), dated(video_details(parsed)), settings)
+    return with_subscribers(videos, channel_subscribers(parsed))
 
 
 def video_lookups(parsed: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
@@ -194,6 +195,14 @@ def audit(parsed: DataFrame) -> DataFrame:
     return counted.groupBy(*counted.columns).agg(F.expr("count(*) AS copies"))
 
 
+def _stored_age() -> Column:
+    return F.when(F.isnull("age"), 0.0).otherwise(round_exact(F.greatest("age", F.lit(MINIMUM_AGE)), 1))
+
+
+def _in_lookback(settings: Settings) -> Column:
+    return F.expr(f"age <= {settings.lookback_days} OR age IS NULL")
+
+
 def _channels_of(videos: DataFrame, parsed: DataFrame, *measures: str) -> DataFrame:
     channels = videos.groupBy(*_CHANNEL).agg(*exprs("count(*) AS video_count", *measures))
     answers = channel_subscribers(parsed).selectExpr(*_CHANNEL, "true AS answered")

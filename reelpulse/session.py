@@ -30,6 +30,15 @@ def build_session(master: str | None = None, conf: Mapping[str, str] | None = No
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def session_with(spark: SparkSession, defaults: Mapping[str, object]) -> SparkSession:
+    """A copy of the session with further settings. What the session names itself is kept."""
+    session = spark.newSession()
+    for setting, value in {**defaults, **spark.conf.getAll}.items():
+        if setting in defaults or setting.startswith("spark.reelpulse.") or session.conf.isModifiable(setting):
+            session.conf.set(setting, value)
+    return session
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Run independent actions at once, so that one's narrow stages do not idle the cluster. Returns their results."""
     with ThreadPoolExecutor(len(actions)) as pool:
