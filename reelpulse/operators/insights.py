@@ -9,37 +9,27 @@ from pyspark.sql import functions as F
 from reelpulse.functions.expressions import exprs
 from reelpulse.operators import recommendations, trends
 from reelpulse.operators.joins import side_by_side
+from reelpulse.operators.ordering import top_per_group
+from reelpulse.operators.partial_sums import report_figures
 from reelpulse.settings import DAY, DEFAULTS, Settings
 from reelpulse.sources.schemas import recency_fields
 
 # The columns of a video, beside its day and id, that go into a document.
 DOCUMENT_INPUTS = (*trends.VIEWS_LIST_COLUMNS, "subscriber_count", "is_tutorial")
 
-# Each list of the document: the section it holds and the column that orders it.
-_LISTS = {
-    "top_videos_by_views": (trends.top_by_views, "position"),
-    "top_videos_by_engagement": (trends.top_by_engagement, "position"),
-    "trending_keywords": (trends.trending_keywords, "position"),
-    "channel_leaderboard": (trends.channel_leaderboard, "position"),
-    "upload_trend": (trends.upload_trend, "weeks_ago"),
-}
+_LISTS = ("top_videos_by_views", "top_videos_by_engagement", "trending_keywords", "channel_leaderboard", "upload_trend")
 
 
 def top_lists(videos: DataFrame, by: Sequence[str] = DAY, settings: Settings = DEFAULTS) -> DataFrame:
-    """Per group, only the five lists that the charts and tables show. A list without entries is null."""
-    return side_by_side(by, *_list_parts(videos, by, settings))
+    """Per group, only the five lists that the charts and tables show. A list without entries may be null."""
+    return _facts(videos, by, settings).select(*by, *_LISTS)
 
 
 def insights_documents(
     videos: DataFrame, by: Sequence[str] = DAY, settings: Settings = DEFAULTS, generated_at: datetime | None = None
 ) -> DataFrame:
-    """One document per group, stamped ``generated_at`` or now. Every section reads ``videos``, so cache them."""
-    facts = side_by_side(
-        by,
-        *trends.summary_parts(videos, by, settings, *recommendations.rule_totals(settings)),
-        *_list_parts(videos, by, settings),
-        *recommendations.best_rated(videos, by),
-    )
+    """One document per group, stamped ``generated_at`` or now. ``videos`` are read six times, so stage them."""
+    facts = _facts(videos, by, settings)
     return facts.select(
         *by,
         F.lit((generated_at or datetime.now(timezone.utc)).isoformat()).alias("generated_at"),
@@ -53,5 +43,28 @@ def insights_documents(
     )
 
 
-def _list_parts(videos: DataFrame, by: Sequence[str], settings: Settings) -> list[DataFrame]:
-    return [trends.as_list(section(videos, by, settings), by, name, order) for name, (section, order) in _LISTS.items()]
+def _facts(videos: DataFrame, by: Sequence[str], settings: Settings) -> DataFrame:
+    keywords = trends.as_list(trends.trending_keywords(videos, by, settings), by, "trending_keywords")
+    return side_by_side(by, report_figures(videos, by, settings), _leading_videos(videos, by, settings), keywords)
+
+
+def _leading_videos(videos: DataFrame, by: Sequence[str], settings: Settings) -> DataFrame:
+    """Both top lists and the ``best`` rated video, which may have too few views for its list, from one pass."""
+    rankings = f"explode(array('views', IF(view_count >= {settings.view_floor}, 'engagement', 'little watched')))"
+    entered = videos.selectExpr(*by, "video_id", *trends.VIEWS_LIST_COLUMNS, f"{rankings} AS ranking")
+    order = f"IF(ranking = 'views', 0, engagement_rate) DESC, {trends.MOST_VIEWED}, title"
+    leading = top_per_group(entered, [*by, "ranking"], order, max(settings.top_videos, 1))
+
+    def listed(ranking: str, columns: Sequence[str]) -> str:
+        entries = f"collect_list(struct(position, struct(video_id, {', '.join(columns)}) AS entry))"
+        shown = f"ranking = '{ranking}' AND position <= {settings.top_videos}"
+        return f"sort_array({entries} FILTER (WHERE {shown})).entry AS top_videos_by_{ranking}"
+
+    rated = f"struct(-engagement_rate, {trends.MOST_VIEWED_FIELDS}, struct(engagement_rate, video_id, title) AS best)"
+    return leading.groupBy(*by).agg(
+        *exprs(
+            listed("views", trends.VIEWS_LIST_COLUMNS),
+            listed("engagement", trends.ENGAGEMENT_LIST_COLUMNS),
+            f"min({rated}).best AS best",
+        )
+    )

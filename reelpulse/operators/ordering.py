@@ -13,11 +13,14 @@ from pyspark.sql import functions as F
 from reelpulse.functions.expressions import exprs
 from reelpulse.operators.joins import few_per_group, lookup, stack
 
-# Bands grow by 1/64 each, so all positive BIGINT values fall into 2,800 of them.
-_VALUE_BAND = "coalesce(floor(signum(value) * log1p(abs(double(value))) * 64), 0)"
 _HASH_BANDS = 4096
 
 
+def band_of(value: str) -> str:
+    """SQL for a value's band. Bands grow by 1/64 each, so all positive BIGINT values fall into 2,800 of them."""
+    return f"coalesce(floor(signum({value}) * log1p(abs(double({value}))) * 64), 0)"
+
+
 def top_per_group(rows: DataFrame, by: Sequence[str], order: str, limit: int) -> DataFrame:
     """Each group's first ``limit`` rows in the SQL ``order``, with their ``position`` from 1.
 
@@ -45,7 +48,7 @@ def near_the_top(rows: DataFrame, by: Sequence[str], column: str, limit: int) ->
 
 
 def with_running_total(
-    amounts: DataFrame, by: Sequence[str], band: str = _VALUE_BAND, direction: str = "ASC"
+    amounts: DataFrame, by: Sequence[str], band: str = band_of("value"), direction: str = "ASC"
 ) -> DataFrame:
     """Add ``running``, the sum of ``amount`` over the group's rows up to and including this ``value``.
 
@@ -97,7 +100,7 @@ def quantile(rows: DataFrame, by: Sequence[str], column: str, fraction: float, w
     counts the bands, and a second looks only into the one or two that hold those values.
     """
     group = ", ".join(by)
-    banded = _weighted_values(rows, by, column, weight).withColumn("band", F.expr(_VALUE_BAND))
+    banded = _weighted_values(rows, by, column, weight).withColumn("band", F.expr(band_of("value")))
     wanted = (
         _band_starts(banded, by, "ASC")
         .withColumn("total", F.expr(f"sum(band_amount) OVER (PARTITION BY {group})"))

@@ -109,16 +109,25 @@ def channel_leaderboard(
     )
 
 
-def upload_trend(videos: DataFrame, by: Sequence[str] = DAY, settings: Settings = DEFAULTS) -> DataFrame:
-    """The number of videos of each age in whole buckets, by default weeks. Empty buckets are left out."""
+def age_bucket(settings: Settings) -> str:
+    """SQL for a video's age in whole buckets of the upload trend."""
+    return f"try_cast(floor(days_since_published / {settings.trend_bucket_days}) AS INT)"
+
+
+def bucket_label(settings: Settings) -> str:
+    """SQL for the label of the bucket ``weeks_ago``."""
     width = settings.trend_bucket_days
-    label = f"concat(weeks_ago * {width}L, '-', weeks_ago * {width}L + {width - 1}, 'd ago')"
     if width == 7:
-        label = "IF(weeks_ago = 0, 'This week', concat(weeks_ago, 'w ago'))"
+        return "IF(weeks_ago = 0, 'This week', concat(weeks_ago, 'w ago'))"
+    return f"concat(weeks_ago * {width}L, '-', weeks_ago * {width}L + {width - 1}, 'd ago')"
+
+
+def upload_trend(videos: DataFrame, by: Sequence[str] = DAY, settings: Settings = DEFAULTS) -> DataFrame:
+    """The number of videos of each age in whole buckets, by default weeks. Empty buckets are left out."""
     return (
         videos.where(f"days_since_published <= {settings.trend_days}")
-        .groupBy(*by, F.expr(f"try_cast(floor(days_since_published / {width}) AS INT) AS weeks_ago"))
-        .agg(*exprs(f"{label} AS label", "count(*) AS upload_count"))
+        .groupBy(*by, F.expr(f"{age_bucket(settings)} AS weeks_ago"))
+        .agg(*exprs(f"{bucket_label(settings)} AS label", "count(*) AS upload_count"))
     )
 
 

@@ -53,6 +53,12 @@ def test_branches_share_the_shuffle_that_drops_copies(spark, sample_dir, plan_of
     assert sum("report_date" in keys and "video_id" in keys for keys in shuffles) == 1
 
 
+def test_the_insights_take_six_scans_and_sum_by_hashing(spark, sample_dir, plan_of):
+    plan = plan_of(insights_documents(metrics.with_metrics(read_snapshots(spark, sample_dir))))
+    assert plan.count("FileScan") == 6
+    assert set(re.findall(r"(\w+)Aggregate.*partial_sum\(cast\(view_count", plan)) == {"Hash"}
+
+
 def test_bodies_are_parsed_once_and_cut_before_the_shuffle(spark, sample_dir, plan_of):
     plan = plan_of(JOBS["video_details"](spark, sample_dir))
     (parsing,) = (step for step in plan.splitlines() if "from_json" in step)
