@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from reelpulse.llm import planted_entities, semi_markov
 from reelpulse.llm.frames import bounded_sample, text_bytes
 from reelpulse.llm.semi_markov import Span, SpanModel
-from reelpulse.llm.span_features import CUE_PATTERN
 from reelpulse.llm.workers import in_slices
 
 _SPANS = "ARRAY<STRUCT<kind: STRING, start: LONG, end: LONG, by_pattern: BOOLEAN>>"
@@ -87,7 +86,8 @@ def find_personal_data(documents: DataFrame, model: SpanModel) -> DataFrame:
 
     A span has its ``kind``, its ``start`` and exclusive ``end`` in code points, and says if it came ``by_pattern``.
     Matches of one pattern never overlap, and one that fails its test is dropped without another try. The model's spans
-    are added unless a match already covers them. A null text has no spans. Each row stands alone.
+    are added unless a match already covers them. A null text has no spans. Each row stands alone, and an empty table
+    stays empty.
     """
     shared = documents.sparkSession.sparkContext.broadcast(model)
     spans = in_slices(documents, lambda texts: _find(texts, shared.value), _SPANS, text_bytes("text"))
@@ -105,11 +105,12 @@ def redact(documents: DataFrame) -> DataFrame:
 
 
 def _find(texts: pa.Array, model: SpanModel) -> pa.Array:
-    places = np.arange(len(texts)) if model.everywhere else np.flatnonzero(pc.match_substring_regex(texts, CUE_PATTERN))
-    strings = [text.decode(errors="replace") for text in texts.take(places).to_pylist()]
-    results = [[] for _ in range(len(texts))]
-    for place, text, decoded in zip(places, strings, model.decode(strings)):
-        matched, covered = list(_matches(text)), np.zeros(len(text), bool)
+    strings = [text.decode(errors="replace") for text in texts.to_pylist()]
+    # Every match of a pattern has a digit or an at sign. The model sees all texts.
+    may_match = pc.match_substring_regex(texts, "[0-9@]").to_pylist()
+    results = [[] for _ in strings]
+    for place, (text, decoded) in enumerate(zip(strings, model.decode(strings))):
+        matched, covered = list(_matches(text)) if may_match[place] else [], np.zeros(len(text), bool)
         for span in matched:
             covered[span.start : span.end] = True
         added = [span for span in decoded if not covered[span.start : span.end].all()]

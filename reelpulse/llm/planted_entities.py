@@ -9,10 +9,10 @@ import string
 from collections.abc import Sequence
 
 from reelpulse.llm.semi_markov import Span
-from reelpulse.llm.span_features import MONTHS, STREETS, has_cue
+from reelpulse.llm.span_features import MONTHS, STREETS, TITLES
 
 # In a template, «» enclose the entity, {a|b} is a choice, {d3} or {d1-4} are so many characters of an alphabet below,
-# {word} and {Word} come from the surrounding prose, and {octet}, {year}, {month} and {street} are what they say.
+# {word} and {Word} come from the prose around, and {octet}, {year}, {month}, {street} and {title} are what they say.
 _ALPHABETS = {
     "d": string.digits,
     "x": string.digits + "abcdef",
@@ -31,6 +31,7 @@ TEMPLATES = {
         "«{octet}.{octet}.{octet}.{octet}»",
         "«{octet}.{octet}.{octet}.{octet}»{|:8080|/24}",
         "«{x4}:{x3-4}:{x4}:{x1-4}:{x1-4}:{x4}:{x3-4}:{x4}»",
+        "«{2001|fe80|fd{x2}}{|:{x3-4}|:{x3-4}:{x1-4}}::{x1-4}»",
     ],
     "card": ["«{d16}»", "«{d15-16}»", "«{d4} {d4} {d4} {d4}»", "«{d4}-{d4}-{d4}-{d4}»", "«{d4} {d6} {d5}»"],
     "phone": [
@@ -62,9 +63,9 @@ TEMPLATES = {
         "«{d1-4} {Word} {street}, {Word}, {L2} {d5}»",
     ],
     "name": [
-        "{Mr|Mrs|Ms|Dr|Prof}{.|} «{Word} {Word}»",
-        "{Mr|Mrs|Ms|Dr|Prof}{.|} «{Word}» {word}",
-        "{my name is|My name is|Name:|Dear} «{Word} {Word}»",
+        "{title}{.|} «{Word} {Word}»",
+        "{title}{.|} «{Word}» {word}",
+        "{my name is|My name is|Name:|Dear|Signed,|Sincerely,} «{Word} {Word}»",
     ],
 }
 LOOK_ALIKES = [
@@ -76,6 +77,7 @@ LOOK_ALIKES = [
     "{d1-2}.{d1}.{d5}.{d1-4}",
     "{in|since|Copyright|(c)} {year}{|, {Word} {Word}}",
     "{year}-{year}",
+    "{year} {year} {year} {year}",
     "{|on |updated }{year}-{d2}-{d2}",
     "{|on }{d2}/{d2}/{year}",
     "{|on }{d1-2} {month} {year}",
@@ -96,6 +98,7 @@ LOOK_ALIKES = [
     "the {name|dot|key|token} {word} {Word}",
 ]
 
+_MAY_BE_PERSONAL = re.compile(rf"[0-9@=:]|\b(?:(?i:{'|'.join(TITLES)}|Dear|name|dot)\b|AKIA)")
 _FILLER = "Please write to us at the office, or ask for more on this and other matters. It was sent by them".split()
 _SLOT = re.compile(r"\{([^{}]*)\}")
 _CHARACTERS = re.compile(r"([a-zA-Z])(\d+)(?:-(\d+))?")
@@ -103,9 +106,9 @@ _CONTEXT_WORDS = 8
 
 
 def plant(passages: Sequence[str], count: int, seed: int = 0) -> list[tuple[str, list[Span]]]:
-    """``count`` short texts with their spans. Passages with a cue are not used, as they may hold real entities."""
+    """``count`` short texts with their spans. Passages that may hold real entities are not used."""
     chance = random.Random(seed)
-    carriers = [words for passage in passages if not has_cue(passage) and (words := passage.split())]
+    carriers = [words for text in passages if not _MAY_BE_PERSONAL.search(text) and (words := text.split())]
     chosen = (chance.choice(carriers) if carriers and number % 4 else _FILLER for number in range(count))
     return [_example(carrier, chance) for carrier in chosen]
 
@@ -131,7 +134,8 @@ def _example(carrier: list[str], chance: random.Random) -> tuple[str, list[Span]
 
 
 def _fill(template: str, vocabulary: list[str], chance: random.Random) -> str:
-    lists = {"word": vocabulary, "month": MONTHS, "street": STREETS, "octet": range(256), "year": range(1930, 2030)}
+    lists = {"word": vocabulary, "month": MONTHS, "street": STREETS, "title": TITLES}
+    lists |= {"octet": range(256), "year": range(1930, 2030)}
 
     def value(slot: re.Match) -> str:
         if "|" in slot[1]:

@@ -7,8 +7,9 @@ score 0. Decoding finds the segmentation of the highest total, so boundaries and
 
 import warnings
 from bisect import bisect_left, bisect_right
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from functools import cached_property, reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -19,6 +20,7 @@ _EXAMPLES_PER_STEP = 32
 _LEARNING_RATE = 0.7
 _NEGLIGIBLE = 1e-4
 _IMPOSSIBLE = -1e4
+_ROUNDING = 1e-3
 # Every span starts out unlikely, so that a shape never seen in training is no entity.
 _PRIOR_SCORE = -6.0
 
@@ -33,28 +35,35 @@ class Span(NamedTuple):
 
 @dataclass(frozen=True)
 class SpanModel:
-    """The score of each feature for each kind, and of each kind ``touching`` a following one.
-
-    With ``everywhere`` it also scores the spans that have no cue.
-    """
+    """The score of each feature for each kind, and of each kind ``touching`` a following one."""
 
     kinds: tuple[str, ...]
     weights: np.ndarray
     touching: np.ndarray
-    everywhere: bool = False
 
     def scores(self, features: np.ndarray) -> np.ndarray:
         """Each candidate's score for each kind."""
-        return sum(self.weights.take(ids, axis=0) for ids in features) + _PRIOR_SCORE
+        return self._sum(features) + _PRIOR_SCORE
 
     def decode(self, texts: Sequence[str]) -> list[list[Span]]:
-        """The entities in the best segmentation of each text."""
-        lattice = Lattice(texts, self.everywhere)
+        """The entities in the best segmentation of each whole text.
+
+        Every span is scored. A first sum takes each feature's best weight over all kinds, and only a span that this
+        bound leaves a chance is summed kind by kind, so the result is exact. Of equally good segmentations, the one
+        whose last entity ends last wins, then the shorter entity, then the later kind.
+        """
+        lattice = Lattice(texts)
         # Leaving out a segment that scores less than this gains more than its neighbours can lose.
         hopeless = -2 * self.touching.max(initial=0)
+        opening, closing = self.scores(lattice.start_features()), self._sum(lattice.end_features())
+        best_opening, best_closing = (reduce(np.maximum, scores.T) for scores in (opening, closing))
         hopeful = [[] for _ in texts]
-        for length, firsts, features in lattice.candidates():
-            scores = self.scores(features)
+        for length, whole, features in lattice.spans():
+            bound = best_opening[: len(whole)] + best_closing[length - 1 :][: len(whole)]
+            for ids in features:
+                bound += self._best_weights.take(ids)
+            firsts = np.flatnonzero(whole & (bound > hopeless - _ROUNDING))
+            scores = opening[firsts] + closing[firsts + length - 1] + self._sum(ids[firsts] for ids in features)
             rows, kinds = np.nonzero(scores > hopeless)
             for first, kind, score in zip(firsts[rows].tolist(), kinds.tolist(), scores[rows, kinds].tolist()):
                 hopeful[lattice.owners[first]].append((first + length, first, kind, score))
@@ -66,6 +75,13 @@ class SpanModel:
             for segments in hopeful
         ]
 
+    @cached_property
+    def _best_weights(self) -> np.ndarray:
+        return self.weights.max(axis=1)
+
+    def _sum(self, features: Iterable[np.ndarray]) -> np.ndarray:
+        return sum(self.weights.take(ids, axis=0) for ids in features)
+
 
 def best_segmentation(segments: list[tuple[int, int, int, float]], touching: np.ndarray) -> list[tuple]:
     """The disjoint ``segments``, given as stop, start, kind and score, with the highest total (Viterbi's recursion)."""
@@ -89,20 +105,15 @@ def best_segmentation(segments: list[tuple[int, int, int, float]], touching: np.
 def train(examples: Sequence[tuple[str, Sequence[Span]]], kinds: Sequence[str], epochs: int = 3) -> SpanModel:
     """Maximise the likelihood of the examples' segmentations with AdaGrad.
 
-    If any labelled span lacks a cue, the model scores spans everywhere. One that is too long, crosses a line break or
-    splits a token cannot be a segment, and counts as outside with a warning.
+    A labelled span that is too long, crosses a line break or splits a token cannot be a segment, and counts as outside
+    with a warning.
     """
     starts = range(0, len(examples), _EXAMPLES_PER_STEP)
-    steps = [examples[start : start + _EXAMPLES_PER_STEP] for start in starts]
-    for everywhere in (False, True):
-        batches = [_Batch(step, tuple(kinds), everywhere) for step in steps]
-        missed = sum(batch.missed for batch in batches)
-        if not missed:
-            break
-    else:
+    batches = [_Batch(examples[start : start + _EXAMPLES_PER_STEP], tuple(kinds)) for start in starts]
+    if missed := sum(batch.missed for batch in batches):
         warnings.warn(f"{missed} labelled spans are not 1 to {MAX_TOKENS} whole tokens on one line.", stacklevel=2)
     shapes = (1 << FEATURE_BITS, len(kinds)), (len(kinds), len(kinds))
-    model = SpanModel(tuple(kinds), *(np.zeros(shape, np.float32) for shape in shapes), everywhere)
+    model = SpanModel(tuple(kinds), *(np.zeros(shape, np.float32) for shape in shapes))
     squares, touching_squares = (np.full(shape, 0.1, np.float32) for shape in shapes)
     for batch in [batch for batch in batches if len(batch.lines)] * epochs:
         expected, expected_touches = batch.expectations(model)
@@ -151,8 +162,8 @@ def marginals(scores: np.ndarray, touching: np.ndarray) -> tuple[np.ndarray, np.
 class _Batch:
     """The candidates of some examples, each placed by its line and its first token in that line."""
 
-    def __init__(self, examples: Sequence[tuple[str, Sequence[Span]]], kinds: tuple[str, ...], everywhere: bool):
-        lattice = Lattice([text for text, _ in examples], everywhere)
+    def __init__(self, examples: Sequence[tuple[str, Sequence[Span]]], kinds: tuple[str, ...]):
+        lattice = Lattice([text for text, _ in examples])
         lengths, firsts, features = zip(*lattice.candidates())
         self.lengths = np.repeat(lengths, [len(some) for some in firsts])
         self.features, firsts = np.hstack(features), np.concatenate(firsts)

@@ -1,29 +1,27 @@
 """Candidate spans of personal data, and features that describe each span as a whole.
 
-A candidate has at most :data:`MAX_TOKENS` tokens on one line. A *cue* is what most kinds of entity have in or before
-them: a digit, an at sign, an assignment or a form of address, in any case. A model whose training spans all had one
-scores the spans that hold a cue or start just after one. Any other model scores spans *everywhere*.
+Every run of up to :data:`MAX_TOKENS` tokens on one line is a candidate. Some features depend only on where a span
+starts or ends and are made once per token. The others grow by one step for each further token, for all starts at once.
 """
 
-import re
-import zlib
 from collections.abc import Iterator, Sequence
-from functools import lru_cache
+from functools import cache, lru_cache
 
 import numpy as np
+import xxhash
 
 MAX_TOKENS = 16
-FEATURE_BITS = 17
-CUE_PATTERN = r"[0-9@=:]|\b(?:(?i:Mrs?|Ms|Dr|Prof|Dear|name|dot)\b|AKIA)"
+FEATURE_BITS = 18
 
 MONTHS = "January February March April May June July August September October November December".split()
 STREETS = "Street St Avenue Ave Road Rd Lane Drive Boulevard Blvd Court Place Way".split()
+TITLES = "Mr Mrs Ms Dr Prof Frau Herr Mme Monsieur Madame Señor Señora".split()
 
 # Words that have a shape of their own, by the name of that shape.
 _WORD_SHAPES = {
     "month": MONTHS,
     "street": STREETS,
-    "title": ["Mr", "Mrs", "Ms", "Dr", "Prof"],
+    "title": TITLES,
     "credential": ["password", "passwd", "pwd", "token", "secret", "key", "bearer"],
     "birth": ["born", "birth", "birthday", "dob"],
     "call": ["call", "fax", "mobile", "phone", "tel"],
@@ -33,127 +31,167 @@ _WORD_SHAPES = {
 }
 _SHAPE_OF = {word.lower(): shape for shape, words in _WORD_SHAPES.items() for word in words}
 
-_CUE = re.compile(CUE_PATTERN, re.ASCII)
-_TOKEN = re.compile(r"[^\W_]+|\n|\S")
-_TOKENS_AFTER_CUE = 3
-# A cue with the rest of its line, and the further lines in which a span can start just after it.
-_CUED_LINES = re.compile(rf"(?:{CUE_PATTERN}).*(?=((?:\n.*){{0,{_TOKENS_AFTER_CUE - 1}}}))", re.ASCII)
 _LOOK_BACK = 4
-# What a span can contain, one bit each.
-_TRAITS = ["space", "word", "capital", "number", "over 255", "mixed", "sign", "street", "month", *"@.-+():/,"]
+_PAUSE = "\n" * _LOOK_BACK
+_ACCESS_KEY_LENGTH = 20
+# What a character can be, and what a span can contain, one bit each.
+_IN_WORD, _VISIBLE, _DIGIT, _UPPER, _LOWER = (np.uint8(1 << bit) for bit in range(5))
+_TRAITS = ["space", "word", "capital", "number", "over 255", "mixed", "sign", "street", "month", "no year"]
+_TRAITS += "@.-+():/,"
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
 class Lattice:
-    """The tokens of some texts. Each has its text's number in ``owners``, a start and an end.
+    """The tokens of some texts: runs of letters and digits, and single signs.
 
-    Unless spans are sought ``everywhere``, lines in which no span can have a cue are left out.
-    A line break is a token that no span may hold, and such breaks also part the stretches from one another.
+    Each has its text's number in ``owners``, a start and an end. A line break is a token that no span may hold, and
+    such breaks also part the texts from one another.
     """
 
-    def __init__(self, texts: Sequence[str], everywhere: bool = False):
-        self._everywhere = everywhere
-        table = np.fromiter(_token_rows(texts, everywhere), (np.int64, 11)).T
-        self.owners, self.starts, self.ends = table[:3]
-        self.breaks, self._cues, self._is_word = table[3:6].astype(bool)
-        self._words, self._fine, self._coarse, self._digits, self._traits = table[6:].astype(np.uint64)
-        self._spaced = np.r_[True, self.starts[1:] != self.ends[:-1]].astype(np.uint64)
+    def __init__(self, texts: Sequence[str]):
+        joined = "".join(_PAUSE + text for text in texts) + "\n" * (MAX_TOKENS + 1)
+        starts, ends, self._words, classes = _tokenize(joined)
+        offsets = np.cumsum([len(_PAUSE), *(len(text) + len(_PAUSE) for text in texts)])
+        firsts = np.searchsorted(starts, offsets)
+        self.owners = np.repeat(np.arange(-1, len(offsets)), np.diff([0, *firsts, len(starts)]))
+        self.starts, self.ends = starts - offsets[self.owners], ends - offsets[self.owners]
+
+        # Ordinary words differ only in their case, so one of them is described for all.
+        special = (classes & _DIGIT > 0) | (ends - starts == _ACCESS_KEY_LENGTH) | (classes & _IN_WORD == 0)
+        special |= _shaped_words()[_ids(self._words)]
+        _, examples, forms = np.unique(self._words * special + classes, return_index=True, return_inverse=True)
+        described = np.array([_describe(joined[starts[one] : ends[one]]) for one in examples], np.uint64)
+        breaks, self._is_word, self._fine, self._coarse, self._digits, self._traits = described.T.take(forms, axis=1)
+        self.breaks = breaks > 0
+        self._spaced = np.r_[True, (starts[1:] != ends[:-1]) | self.breaks[1:] | self.breaks[:-1]].astype(np.uint64)
+        self._before = self._word_before()
+
+    def start_features(self) -> np.ndarray:
+        """For each token, the ids of the features that all spans starting there have; one row per feature."""
+        coarse, spaced, before = self._coarse, self._spaced, self._words[self._before]
+        features = [
+            _mix(1, np.zeros_like(coarse)),
+            _mix(2, np.roll(coarse, 1), spaced, coarse),
+            _mix(3, spaced, np.roll(spaced, 1), np.roll(self._is_word, 2)),
+            _mix(4, before, coarse),
+            _mix(5, before[self._before], before),
+        ]
+        return _ids(np.array(features))
 
-    def candidates(self) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-        """For each length in tokens: the length, the candidates' first tokens, and one row of ids per feature."""
-        first = np.flatnonzero(~self.breaks)
-        cued = np.logical_or.reduce([self._cues[first - back] for back in range(1, _TOKENS_AFTER_CUE + 1)])
-        fine, coarse, digits, traits = np.zeros((4, len(first)), np.uint64)
-        word_before = self._word_before()
+    def end_features(self) -> np.ndarray:
+        """The same for the spans that end at each token."""
+        spaced = np.roll(self._spaced, -1)
+        features = [
+            _mix(6, self._coarse, spaced, np.roll(self._coarse, -1)),
+            _mix(7, spaced, np.roll(spaced, -1), np.roll(self._is_word, -2)),
+        ]
+        return _ids(np.array(features))
+
+    def spans(self) -> Iterator[tuple[int, np.ndarray, list[np.ndarray]]]:
+        """For each length in tokens: the length, whether each token starts a candidate, and its other features."""
+        count = len(self.breaks) - MAX_TOKENS
+        fine, coarse, digits, traits = np.zeros((4, count), np.uint64)
+        introduced, whole = _mix(8, self._coarse[self._before[:count]]), np.ones(count, bool)
+        opening = self._fine, self._coarse, self._traits
+        following = tuple(values ^ self._spaced for values in opening)
         for length in range(1, MAX_TOKENS + 1):
-            last = first + length - 1
-            spaced = self._spaced[last] * np.uint64(length > 1)
-            fine, coarse = _mix(fine, spaced, self._fine[last]), _mix(coarse, spaced, self._coarse[last])
-            digits, traits = digits + self._digits[last], traits | self._traits[last] | spaced
-            cued = cued | self._cues[last] | self._everywhere
-            span = first, last, fine, coarse, digits, traits
-            yield length, first[cued], self._features(word_before, *(part[cued] for part in span))
-            open_ended = ~self.breaks[last + 1]
-            first, fine, coarse, digits, traits, cued = (
-                part[open_ended] for part in (first, fine, coarse, digits, traits, cued)
-            )
+            last = slice(length - 1, length - 1 + count)
+            next_fine, next_coarse, next_traits = (values[last] for values in (following if length > 1 else opening))
+            for state, value in ((fine, next_fine), (coarse, next_coarse), (introduced, next_coarse)):
+                state ^= value
+                state *= _MULTIPLIER
+            digits += self._digits[last]
+            traits |= next_traits
+            whole = whole & ~self.breaks[last]
+            hashed = traits * _MULTIPLIER
+            counted = (hashed + np.minimum(digits, 20)) * _MULTIPLIER
+            magnitude = np.frexp((self.ends[last] - self.starts[:count]).astype(np.float32))[1]
+            sizes = _ids(_mix(8 + length, np.arange(64, dtype=np.uint64)))
+            yield length, whole, [*map(_ids, (fine, coarse, introduced, hashed, counted)), sizes[magnitude]]
+
+    def candidates(self) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """For each length in tokens: the length, all candidates' first tokens, and one row of ids per feature."""
+        opening, closing = self.start_features(), self.end_features()
+        for length, whole, features in self.spans():
+            first = np.flatnonzero(whole)
+            inner = (ids[first] for ids in features)
+            yield length, first, np.vstack([opening[:, first], closing[:, first + length - 1], *inner])
 
     def _word_before(self) -> np.ndarray:
         """The nearest word before each token, looking past a few signs; token 0, a break, if there is none."""
         places = np.arange(len(self.owners))
-        nearest = np.maximum.accumulate(np.r_[0, np.where(self._is_word | self.breaks, places, 0)[:-1]])
+        nearest = np.maximum.accumulate(np.r_[0, np.where((self._is_word > 0) | self.breaks, places, 0)[:-1]])
         return np.where(places - nearest <= _LOOK_BACK, nearest, 0)
 
-    def _features(self, word_before, first, last, fine, coarse, digits, traits) -> np.ndarray:
-        before = word_before[first]
-        size = np.log2(self.ends[last] - self.starts[first]).astype(np.uint64)
-        features = [
-            (np.zeros_like(fine),),
-            (fine,),
-            (coarse,),
-            (traits,),
-            (traits, np.minimum(digits, 20)),
-            (size, (last - first).astype(np.uint64)),
-            (self._coarse[first - 1], self._spaced[first], self._coarse[first]),
-            (self._coarse[last], self._spaced[last + 1], self._coarse[last + 1]),
-            (self._spaced[first], self._spaced[first - 1], self._is_word[first - 2].astype(np.uint64)),
-            (self._spaced[last + 1], self._spaced[last + 2], self._is_word[last + 2].astype(np.uint64)),
-            (self._coarse[before], coarse),
-            (self._words[before], self._coarse[first]),
-            (self._words[word_before[before]], self._words[before]),
-        ]
-        hashes = np.array([_mix(np.full_like(fine, number), *parts) for number, parts in enumerate(features, 1)])
-        return (hashes * _MULTIPLIER >> np.uint64(64 - FEATURE_BITS)).astype(np.int32)
 
+def _tokenize(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Each token's start and end, a hash of it in any case, and its characters' classes with a bit for a capital."""
+    points = np.frombuffer(text.encode("utf-32-le", "replace"), "<u4").astype(np.intp)
+    present = np.flatnonzero(np.bincount(points))
+    class_of, value_of = np.zeros(present[-1] + 1, np.uint8), np.zeros(present[-1] + 1, np.uint64)
+    class_of[present], value_of[present] = zip(*map(_character, present.tolist()))
 
-def has_cue(text: str) -> bool:
-    """Whether the text holds a cue."""
-    return bool(_CUE.search(text))
+    classes = class_of[points]
+    joined = np.r_[False, classes[1:] & classes[:-1] & _IN_WORD > 0, False]
+    visible = classes & _VISIBLE > 0
+    starts, ends = np.flatnonzero(visible & ~joined[:-1]), np.flatnonzero(visible & ~joined[1:]) + 1
+    # Spaces are worth 0, so a sum from one start to the next is over the token alone. The order of a token's
+    # characters enters through the sum of each times its place.
+    values = value_of[points]
+    total = np.add.reduceat(values, starts)
+    placed = np.add.reduceat(values * np.arange(len(values), dtype=np.uint64), starts)
+    hashes = _mix(0, total, placed - total * starts.astype(np.uint64))
+    return starts, ends, hashes, np.bitwise_or.reduceat(classes, starts) | (classes[starts] & _UPPER) << 2
 
 
-def _token_rows(texts: Sequence[str], everywhere: bool) -> Iterator[tuple[int, ...]]:
-    pause = [(-1, 0, 0, *_describe("\n"))] * _LOOK_BACK
-    yield from pause
-    for owner, text in enumerate(texts):
-        for start, end in [(0, len(text))] if everywhere else _stretches(text):
-            yield from ((owner, *token.span(), *_describe(token[0])) for token in _TOKEN.finditer(text, start, end))
-            yield from pause
+@cache
+def _character(point: int) -> tuple[int, int]:
+    """A character's classes, and a hash that is the same for both its cases."""
+    character = chr(point)
+    if character.isspace() and character != "\n":
+        return 0, 0
+    case = _UPPER if character.isupper() else _LOWER * (character.islower() or character.istitle())
+    classes = _VISIBLE | _IN_WORD * character.isalnum() | _DIGIT * character.isdecimal() | case
+    return classes, _hash(character.lower())
 
 
-def _stretches(text: str) -> list[list[int]]:
-    stretches = []
-    for cue in _CUED_LINES.finditer(text):
-        start, end = text.rfind("\n", 0, cue.start()) + 1, cue.end(1)
-        if stretches and start <= stretches[-1][1]:
-            stretches[-1][1] = end
-        else:
-            stretches.append([start, end])
-    return stretches
+@cache
+def _shaped_words() -> np.ndarray:
+    """For the id of each word's hash, whether it may be a word with a shape of its own."""
+    return np.bincount(_ids(_tokenize(" ".join(_SHAPE_OF))[2]), minlength=1 << FEATURE_BITS) > 0
 
 
 @lru_cache(maxsize=1 << 15)
 def _describe(token: str) -> tuple[int, ...]:
-    """Whether a token is a break, a cue and a word; hashes of it and its two shapes; its digits and its traits."""
+    """Whether a token is a break and a word, hashes of its two shapes, its digits and its traits."""
     digits = sum(map(str.isdecimal, token))
     size = len(token).bit_length()
     if digits == len(token):
-        coarse, fine = "number", f"number {min(digits, 20)}"
-        traits = {coarse, "over 255" if digits > 3 or int(token) > 255 else ""}
-    elif digits or (token.startswith("AKIA") and len(token) == 20):
+        coarse, fine, is_year = "number", f"number {min(digits, 20)}", digits == 4 and token[:2] in ("19", "20")
+        traits = {coarse, "over 255" if digits > 3 or int(token) > 255 else "", "" if is_year else "no year"}
+    elif digits or (token.upper().startswith("AKIA") and len(token) == _ACCESS_KEY_LENGTH):
         coarse, fine, traits = "mixed", f"mixed {size} {token.isupper()} {token[0].isalpha()}", {"mixed"}
     elif token.isalnum():
         case = "capital" if token[0].isupper() else "word"
         coarse = _SHAPE_OF.get(token.lower(), case)
         fine, traits = f"{coarse} {case} {token.isupper()}", {coarse, case}
     else:
-        coarse = fine = token
+        coarse = fine = token.lower()
         traits = {token if token in _TRAITS else "sign"}
-    hashes = (zlib.crc32(name.encode(errors="replace")) for name in (token.lower(), fine, coarse))
     bits = sum(1 << place for place, trait in enumerate(_TRAITS) if trait in traits)
-    return token == "\n", has_cue(token), token.isalnum(), *hashes, digits, bits
+    return token == "\n", token.isalnum(), _hash(f"fine {fine}"), _hash(coarse), digits, bits
+
 
+def _hash(name: str) -> int:
+    return xxhash.xxh3_64_intdigest(name.encode(errors="replace"))
 
-def _mix(state: np.ndarray, *parts: np.ndarray) -> np.ndarray:
+
+def _mix(number: int, *parts: np.ndarray) -> np.ndarray:
+    state = np.uint64(_hash(str(number)))
     for part in parts:
-        state = (state ^ state >> np.uint64(29)) * _MULTIPLIER + part
+        state = ((state ^ state >> np.uint64(29)) + part) * _MULTIPLIER
     return state
+
+
+def _ids(hashes: np.ndarray) -> np.ndarray:
+    return (hashes >> np.uint64(64 - FEATURE_BITS)).view(np.int64)

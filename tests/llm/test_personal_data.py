@@ -91,6 +91,49 @@ def test_accuracy_on_held_out_examples(model):
     assert len(found & expected) >= 0.97 * max(len(found), len(expected))
 
 
+def test_decoding_with_the_bound_equals_decoding_from_all_scores(model):
+    texts = [text for text, _ in planted_entities.plant([" ".join(prose(3, 30))], 60, seed=2)] + ODD_TEXTS[1:]
+    lattice, segments = Lattice(texts), [[] for _ in texts]
+    for length, firsts, features in lattice.candidates():
+        for first, scores in zip(firsts.tolist(), model.scores(features).tolist()):
+            segments[lattice.owners[first]] += [(first + length, first, *scored) for scored in enumerate(scores)]
+    best = (best_segmentation(some, model.touching) for some in segments)
+    assert model.decode(texts) == [
+        [(model.kinds[kind], lattice.starts[first], lattice.ends[stop - 1]) for stop, first, kind, _ in chosen]
+        for chosen in best
+    ]
+    assert model.decode(texts) == [model.decode([text])[0] for text in texts]
+
+
+def test_ties_go_to_the_later_end_then_the_shorter_entity_then_the_later_kind():
+    tied = [(2, 0, 1, 1.0), (3, 0, 1, 1.0), (3, 1, 0, 1.0), (3, 1, 1, 1.0)]
+    assert best_segmentation(tied, np.zeros((2, 2))) == [tied[-1]]
+
+
+def test_accuracy_on_sentences_written_by_hand(model):
+    sentences = [
+        "The parcel went to «48 Alder Lane» by mistake.",
+        "If the line is busy, try «555-010-0142» after lunch.",
+        "Our thanks go to Frau «Imara Quell», who kept the minutes.",
+        "Signed, «Tobin Harrow»",
+        "The gateway answers on «2001:db8::1» only.",
+        "She was born on «14 March 1971» in a small town.",
+        "His form lists «078-05-1120» twice.",
+        "They charged «4111 1111 1111 1112» and it bounced.",
+        "Set pwd=«9c41be07aa3f» before the first start.",
+        "Reach me as «tobin (at) example (dot) net» any time.",
+        "Sales rose in 2019 2020 2021 2022 alike.",
+        "Chapter 12 covers the Northern Alps in 48 pages.",
+        "The train leaves at 07:45 from platform 3.",
+        "Add 2.5 kg of flour and 300 ml of milk.",
+        "Blue Harbour won 3-1 on 14 March 2021.",
+    ]
+    texts = [re.sub("[«»]", "", sentence) for sentence in sentences]
+    found = [[text[span.start : span.end] for span in spans] for text, spans in zip(texts, model.decode(texts))]
+    wrong = [pair for pair in zip(sentences, found) if re.findall("«(.*)»", pair[0]) != pair[1]]
+    assert len(wrong) <= 3, wrong
+
+
 def test_redaction_of_written_sentences_and_very_long_texts(spark, model):
     harmless = "Released under the Example License, Version 2.0 on 2021-03-04 for $1,250.50 at 10:30."
     long = "x" * 500_000 + " " + "9" * 50_000 + " and " + "12, " * 20_000
