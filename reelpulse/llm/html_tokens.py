@@ -3,6 +3,7 @@
 import html
 import re
 from collections import Counter
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import lru_cache
 
@@ -28,6 +29,16 @@ _FURNITURE_WORDS = frozenset(
     trending""".split()
 )
 _HEADER_WORDS = frozenset(["head", "header"])
+_ARTICLE_WORDS = frozenset("article articles blog content entry news post posts stories story".split())
+# Words that only say where or what sort of box an element is. Any other word beside a furniture word may name a
+# subject, as in "side-effects".
+_LAYOUT_WORDS = _ARTICLE_WORDS | frozenset(
+    """area bar block body bottom box button buttons col column container form icons inline inner item items left link
+    links list main media page panel reader right section site slot text thread top unit user widget wrap
+    wrapper""".split()
+)
+# How likely the text of an element with a furniture word is to be content: if nothing speaks for it, and if it does.
+_UNLIKELY, _LIKELY = 0.05, 0.9
 # A class that begins like this describes the layout or the subject, as in "has-sidebar" or "tag-cookies".
 _DESCRIBING_WORDS = frozenset(["category", "has", "no", "tag", "with", "without"])
 # The titled part of a page is the smallest with the title and either a long text or a third of all the page's text.
@@ -48,16 +59,22 @@ _OVERLONG_REFERENCE = re.compile(r"&#0*+(\d{1,8})\d*+")
 
 @dataclass(slots=True, eq=False)
 class Element:
-    """An element. In the end, ``furniture``, ``article``, ``link`` and ``titled`` hold for all inside it."""
+    """An element. In the end, ``furniture``, ``article``, ``link`` and ``titled`` hold for all inside it.
+
+    It is ``marked`` if its tag makes it furniture, and ``hint`` is a class, id or role that suggests so.
+    """
 
     name: str
     parent: "Element | None" = None
     block: str = "body"
-    furniture: bool = False
+    marked: bool = False
+    hint: str = ""
     header: bool = False
     article: bool = False
+    furniture: bool = False
     link: bool = False
     words: int = 0
+    link_words: int = 0
     has_title: bool = False
     titled: bool = False
 
@@ -76,8 +93,12 @@ class Token:
         return 0 if self.element.link or self.element.furniture else self.words
 
 
-def tokenize(page: str) -> list[Token]:
-    """The page's tags and decoded texts in order, without comments, scripts and styles. The time is linear."""
+def tokenize(page: str, content_share: Callable[[str, float], float] = lambda hint, prior: prior) -> list[Token]:
+    """The page's tags and decoded texts in order, without comments, scripts and styles. The time is linear.
+
+    An element with a hint is furniture if less than half of such text is content, by ``content_share`` of the hint and
+    of what the page itself suggests.
+    """
     tree, position = _Tree(), 0
     while match := _MARKUP.search(page, position):
         tree.add_text(page[position : match.start()])
@@ -93,7 +114,7 @@ def tokenize(page: str) -> list[Token]:
         elif not attributes.endswith("/"):
             position = _RAW_TEXT_END[name].search(page, position).end()
     tree.add_text(page[position:])
-    tree.settle()
+    tree.settle(content_share)
     return tree.tokens
 
 
@@ -128,23 +149,31 @@ class _Tree:
         elif name in BLOCKS:
             self.open("br", "")
 
-    def settle(self) -> None:
-        """Pass roles down. The titled article, its wrappers and code listings are no furniture by any name."""
-        root, *others = self.elements
+    def settle(self, content_share: Callable[[str, float], float]) -> None:
+        """Pass roles down. All hints count while the titled part is sought, and are then weighed one by one."""
+        others = self.elements[1:]
         for element in reversed(others):
+            element.link_words = element.words if element.name == "a" else element.link_words
             element.parent.words += element.words
+            element.parent.link_words += element.link_words
             element.parent.has_title |= element.has_title or element.name in ("h1", "main")
         for element in others:
-            parent = element.parent
-            is_main = element.name == "article" or (2 * element.words > root.words and element.name != "header")
-            exempt = (element.has_title and is_main) or (element.name == "span" and element.block == "pre")
-            marked = element.furniture or (element.header and not parent.article)
-            element.furniture = parent.furniture or (marked and not exempt)
-            element.article = parent.article or (element.article and not element.furniture)
-            element.link = parent.link or element.name == "a"
+            element.furniture = self._is_furniture(element, bool(element.hint))
+            element.article = element.parent.article or (element.article and not element.furniture)
+            element.link = element.parent.link or element.name == "a"
         self._titled_part().titled = True
         for element in others:
             element.titled |= element.parent.titled
+            if element.furniture:
+                by_hint = bool(element.hint) and content_share(element.hint, _prior_share(element)) < 0.5
+                element.furniture = self._is_furniture(element, by_hint)
+
+    def _is_furniture(self, element: Element, by_hint: bool) -> bool:
+        """The titled article, its wrappers and code listings are no furniture by any name."""
+        is_main = element.name == "article" or (2 * element.words > self.elements[0].words and element.name != "header")
+        exempt = (element.has_title and is_main) or (element.name == "span" and element.block == "pre")
+        marked = element.marked or by_hint or (element.header and not element.parent.article)
+        return element.parent.furniture or (marked and not exempt)
 
     def _titled_part(self) -> Element:
         """The article or other container of the longest title; the whole page if there is no title."""
@@ -169,23 +198,32 @@ class _Tree:
                 return left
 
 
-def _roles(name: str, attributes: str) -> tuple[bool, bool, bool]:
-    """Whether a tag marks furniture, a header and the article."""
+def _prior_share(element: Element) -> float:
+    """A hint is doubted where it may name a subject and its element is running text beside the title."""
+    names_subject = set(element.hint.split()).difference(_FURNITURE_WORDS, _HEADER_WORDS, _LAYOUT_WORDS)
+    is_running_text = element.name not in BLOCKS or 2 * element.link_words < element.words
+    return _LIKELY if names_subject and is_running_text and (element.titled or element.article) else _UNLIKELY
+
+
+def _roles(name: str, attributes: str) -> tuple[bool, str, bool, bool]:
+    """Whether a tag marks furniture, its hint at that, and whether it marks a header of the page and the article."""
     if name in ("html", "body"):
-        return False, False, False
+        return False, "", False, False
     values = {key.lower(): "".join(value) for key, *value in _ATTRIBUTE.findall(attributes)} if attributes else {}
     # A heading's id is usually made from its own words.
     naming = ("class", "role") if name in HEADINGS else ("class", "id", "role")
-    words = _naming_words(" ".join(values[key] for key in naming if key in values))
+    hint, heads_page = _read_names(" ".join(values[key] for key in naming if key in values))
     hidden = "hidden" in values or values.get("aria-hidden") == "true" or _HIDING_STYLE.search(values.get("style", ""))
-    return (
-        bool(hidden) or name in _FURNITURE_TAGS or not words.isdisjoint(_FURNITURE_WORDS),
-        name == "header" or not words.isdisjoint(_HEADER_WORDS),
-        "article" in (name, values.get("role")),
-    )
+    marked = bool(hidden) or name in _FURNITURE_TAGS
+    return marked, hint, name == "header" or heads_page, "article" in (name, values.get("role"))
 
 
 @lru_cache(maxsize=1024)
-def _naming_words(names: str) -> frozenset[str]:
+def _read_names(names: str) -> tuple[str, bool]:
+    """The words of the name that most plainly suggests furniture, and whether one names a header of the whole page."""
     parts = ([word.lower() for word in _NAME_WORD.findall(name)] for name in names.split())
-    return frozenset(word for words in parts if _DESCRIBING_WORDS.isdisjoint(words[:1]) for word in words)
+    telling = [words for words in parts if _DESCRIBING_WORDS.isdisjoint(words[:1])]
+    hints = (words for words in telling if not _FURNITURE_WORDS.isdisjoint(words))
+    hint = min(hints, key=lambda words: len(set(words) - _FURNITURE_WORDS - _LAYOUT_WORDS), default=[])
+    heads_page = any(_HEADER_WORDS.intersection(words) and _ARTICLE_WORDS.isdisjoint(words) for words in telling)
+    return " ".join(hint), heads_page

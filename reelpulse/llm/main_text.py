@@ -4,7 +4,7 @@ Every word of a page scores above zero and every tag below, and one linear scan
 highest total. The weights come from labelled pages: a word earns the share of such words that lay in the content
 region, and a tag costs the share of such tags that lay outside it. Tokens are told apart by their kind of block, by
 whether they are links or furniture such as menus and adverts, and by where they lie relative to the page's title
-and to its marked article.
+and to its marked article. A class or id only hints at furniture; pages of known text teach how far each one holds.
 """
 
 import itertools
@@ -47,10 +47,17 @@ class Weights:
 
     def of(self, kind: Kind) -> float:
         """The score of one word or tag."""
-        inside, total = self.counts.get(kind, (0, 0))
-        share = (inside + _PRIOR_TOKENS * _prior_share(kind)) / (total + _PRIOR_TOKENS)
+        share = self._share(kind, _prior_share(kind))
         return share if kind.is_word else self.tag_cost * (share - 1)
 
+    def content_share(self, hint: str, prior: float) -> float:
+        """The share of content among the words of elements that have this hint at furniture."""
+        return self._share(_hinted(hint), prior)
+
+    def _share(self, kind: Kind, prior: float) -> float:
+        inside, total = self.counts.get(kind, (0, 0))
+        return (inside + _PRIOR_TOKENS * prior) / (total + _PRIOR_TOKENS)
+
 
 def fit_weights(pages: DataFrame, label: str | None = None, max_pages: int = 5000) -> Weights:
     """Learn weights from at most ``max_pages`` rows of ``html``, chosen by a hash of their content.
@@ -76,7 +83,8 @@ def extract_main_text(pages: DataFrame, weights: Weights = Weights()) -> DataFra
 
     The text is the blocks that the best region touches, less the furniture among them. References are decoded, white
     space in a block becomes one space, and blocks are joined by ``\\n``. A null page or one with only furniture has
-    empty text. Of equally good regions the first wins. Columns of these names are replaced; all others stay.
+    empty text. Of equally good regions the first wins. An empty table stays empty. Columns of these names are
+    replaced; all others stay.
     """
 
     def extract(sources: pa.Array) -> pa.Array:
@@ -89,7 +97,7 @@ def extract_main_text(pages: DataFrame, weights: Weights = Weights()) -> DataFra
 
 def main_text(page: str, weights: Weights = Weights()) -> str:
     """The main text of one page."""
-    tokens = tokenize(page)
+    tokens = tokenize(page, weights.content_share)
     kinds = _kinds(tokens, _marks_article(tokens))
     weight_of = {kind: weights.of(kind) for kind in set(kinds)}
     region = best_region(weight_of[kind] * _size(token) for kind, token in zip(kinds, tokens))
@@ -110,7 +118,15 @@ def best_region(scores: Iterable[float]) -> range:
     return best
 
 
+def _hinted(hint: str) -> Kind:
+    return Kind(True, "unmarked", False, "hint", hint)
+
+
 def _size(token: Token) -> int:
+    """Furniture amid the article costs only its outer tags and a box around the title nothing, so neither splits it."""
+    element, parent = token.element, token.element.parent
+    if parent and (parent.titled or parent.article) and (parent.furniture or element.has_title and token.text is None):
+        return 0
     return 1 if token.text is None else token.words
 
 
@@ -182,6 +198,15 @@ def _labelled_region(tokens: list[Token], known: str | None) -> range:
     return range(first, last + 1)
 
 
+def _hinted_texts(tokens: list[Token]) -> Iterator[tuple[str, Token]]:
+    """Each text that lies in an element with a hint, after the innermost such hint."""
+    hints = {}
+    for token in tokens:
+        hint = hints.setdefault(token.element, token.element.hint or hints.get(token.element.parent))
+        if hint and token.words:
+            yield hint, token
+
+
 def _count_kinds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     inside, total = Counter(), Counter()
     for batch in batches:
@@ -189,6 +214,10 @@ def _count_kinds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             tokens = tokenize(page.as_py().decode(errors="replace"))
             if not (region := _labelled_region(tokens, known.as_py())):
                 continue
+            if content := " ".join((known.as_py() or "").split()):
+                for hint, token in _hinted_texts(tokens):
+                    total[_hinted(hint)] += token.words
+                    inside[_hinted(hint)] += token.words * (" ".join(token.text.split()) in content)
             for marked in {False, _marks_article(tokens)}:
                 for place, (kind, token) in enumerate(zip(_kinds(tokens, marked), tokens)):
                     total[kind] += _size(token)

@@ -59,6 +59,39 @@ def test_an_article_goes_on_beyond_the_container_of_its_title(learned):
     assert main_text(page, learned) == "\n".join(["Title", FIRST, *[SECOND] * 3])
 
 
+@pytest.mark.parametrize("wrapper", ["article", "div"])
+@pytest.mark.parametrize(
+    "markup, text",
+    [
+        (f"<section id=side-effects><h2>Effects</h2><p>{SECOND}</section>", f"Effects\n{SECOND}"),
+        (f"<div id=related-work><p>{SECOND}</div>", SECOND),
+        ("<p>It closed at <span class=share-price>ten euros</span> today.", "It closed at ten euros today."),
+        (f"<aside><ul>{'<li><a>Another story</a>' * 25}</ul></aside><p>{SECOND[:210]}.", f"{SECOND[:210]}."),
+        (f"<div class=related-topics>{MENU}</div><p>{SECOND}<div class=user-comments><p>{CHATTER}</div>", SECOND),
+    ],
+    ids=["section", "id", "inline", "aside", "furniture"],
+)
+def test_article_text_stays_whatever_its_name_and_beyond_furniture(learned, wrapper, markup, text):
+    story = f"<div class=post-header><h1>Title</h1></div><p>{FIRST}</p>{markup}"
+    page = f"<div class=site-header>{MENU}</div><{wrapper}>{story}</{wrapper}><div class=side-story><p>{CHATTER}</div>"
+    assert main_text(page, learned) == f"Title\n{FIRST}\n{text}"
+
+
+def test_labels_overrule_what_a_name_suggests(spark):
+    def page(seed: int) -> tuple[str, str]:
+        wanted = " ".join(prose(seed, 15))
+        parts = f"<div class=discussion>{wanted}</div><div class=promo-spring>Buy this today</div>"
+        return f"<article><p>{FIRST}</p>{parts}<p>{SECOND}</article>", f"{FIRST}\n{wanted}\n{SECOND}"
+
+    weights = fit_weights(frame(spark, "html STRING, answer STRING", map(page, range(10, 60))), label="answer")
+    source, wanted = page(99)
+    assert main_text(source, weights) == wanted and main_text(source) == f"{FIRST}\nBuy this today\n{SECOND}"
+
+
+def test_the_first_of_equal_regions_wins():
+    assert best_region([2, -5, 1, 1]) == range(1)
+
+
 def test_weights_learned_from_a_mix_of_layouts_suit_them_all(spark):
     pages = [f"{source}<!-- {copy} -->" for source in LAYOUTS.values() for copy in range(50)]
     weights = fit_weights(frame(spark, "html STRING", zip(pages)))
