@@ -13,15 +13,16 @@ from pyspark.sql import DataFrame
 from reelpulse.llm.archive_files import DamagedArchiveError, parse_files, read_declared, split_http
 
 # The fields of a header line in each version. Old crawlers left spaces in addresses and content types.
-_COMMON_FIELDS = rb"(?P<url>\S.*?) (?P<ip_address>\S+) (?P<archive_date>\d{8,17}) (?P<content_type>.{0,200}?)"
+_COMMON_FIELDS = rb"(?P<url>\S.*?) (?P<ip_address>\S+) (?P<archive_date>\d{8,17}) (?P<content_type>.*?)"
 _LENGTH_FIELD = rb" (?P<length>\d{1,18})\r?\n"
+_LAST_FIELDS = {
+    1: _LENGTH_FIELD,
+    2: rb" (?P<result_code>\d{1,3}|-) (?P<checksum>\S+) (?P<location>\S+) (?:\d+|-) (?P<filename>\S+)" + _LENGTH_FIELD,
+}
+# The end of the line is checked first, so that a long line which is no header is refused in one pass.
 HEADER_LINES = {
-    1: re.compile(_COMMON_FIELDS + _LENGTH_FIELD),
-    2: re.compile(
-        _COMMON_FIELDS
-        + rb" (?P<result_code>\d{1,3}|-) (?P<checksum>\S+) (?P<location>\S+) (?:\d+|-) (?P<filename>\S+)"
-        + _LENGTH_FIELD
-    ),
+    version: re.compile(rb"(?=.*(?P<last>%b))%b(?P=last)" % (last, _COMMON_FIELDS))
+    for version, last in _LAST_FIELDS.items()
 }
 _VERSION_BLOCK = b"filedesc://"
 

@@ -25,7 +25,7 @@ def convert(
     Of the responses with equal payloads of at least ``min_revisit_bytes``, the one of least ``precedence`` keeps its
     payload and the others become revisit records that refer to it. The precedence is a column over the result of
     :func:`as_warc_records`, by default the date; ties go to the least record id. A capture that is given twice is
-    written twice, under the same id.
+    written twice, under the same id. Other columns are ignored, and an empty table gives a folder without records.
 
     The files are read twice, first for headers and digests alone, so copies of a payload never meet. Returns the
     ``path``, ``offset`` and ``problem`` of every stretch that could not be read.

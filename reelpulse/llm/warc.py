@@ -14,6 +14,7 @@ from reelpulse.llm.archive_files import (
     split_http,
     write_gzip_members,
 )
+from reelpulse.llm.frames import attach
 
 # The columns that are stored as named fields of a record's header.
 HEADER_FIELDS = {
@@ -33,6 +34,18 @@ HEADER_FIELDS = {
 _COLUMN_OF = {name.lower().encode(): column for column, name in HEADER_FIELDS.items()} | {b"content-length": "length"}
 
 
+def resolve_revisits(records: DataFrame, *columns: str) -> DataFrame:
+    """Add or replace ``original``: the ``columns`` of the record that holds each record's payload.
+
+    That is the record that a revisit refers to, and otherwise the record itself. It is null if that record is not among
+    ``records``; of several under one id, the least counts. Every row stays, and a payload with very many revisits is
+    split over tasks. ``records`` are read twice, so store them first.
+    """
+    holders = records.where("record_type != 'revisit' AND record_id IS NOT NULL").groupBy("record_id")
+    originals = holders.agg(F.min(F.struct(*columns)).alias("original"))
+    return attach(records, originals, record_id=F.expr("IF(record_type = 'revisit', refers_to, record_id)"))
+
+
 def write_warc(records: DataFrame, folder: str, file_bytes: int = FILE_BYTES) -> None:
     """Write ``.warc.gz`` files of up to about ``file_bytes``, with one gzip member per record, into a new folder.
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from reelpulse.llm.arc import read_arc
 from reelpulse.llm.archive_files import read_files
 from reelpulse.llm.conversion import REVISIT_PROFILE, UNKNOWN_DATE, convert
-from reelpulse.llm.warc import read_warc, write_warc
+from reelpulse.llm.warc import read_warc, resolve_revisits, write_warc
 from tests.llm.corpus import with_clashes
 from tests.support import frame, records, tuples
 
@@ -48,6 +48,21 @@ def test_header_lines_of_both_versions(spark):
     ]
 
 
+def test_a_content_type_of_any_length_and_a_long_line_that_is_no_header(spark):
+    kind = "text/html; " + "x" * 5000
+    parts = arc(1, "long.arc", ("http://a.example/", b"body", "19961104142103", kind))
+    content = b"".join([*parts, b"a b 19961104142103 " * 50_000 + b"\n"])
+    found = tuples(read_arc(archives(spark, long=content)), "content_type", "problem")
+    assert found == [(None, "a header line is malformed"), (kind, None)]
+
+
+def test_revisits_are_resolved_to_the_record_with_the_payload(spark):
+    rows = [("a", "response", None, 9)] * 2 + [("b", "revisit", "a", 0), ("c", "revisit", None, 0)]
+    stored = frame(spark, "record_id STRING, record_type STRING, refers_to STRING, size INT", rows)
+    resolved = resolve_revisits(with_clashes(stored, "original"), "size")
+    assert tuples(resolved, "record_id", "original.size") == [("a", 9), ("a", 9), ("b", 9), ("c", None)]
+
+
 def test_conversion_round_trip(spark, tmp_path):
     old = arc(1, "old.arc", ("http://late/", HEAD + LARGE, "19990101"), ("http://small/1", HEAD + DECOY, "19990231"))
     new = arc(2, "new.arc", ("http://early/", HEAD + LARGE), ("http://small/2", HEAD + DECOY), ("ftp://file", LARGE))
