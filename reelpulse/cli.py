@@ -4,12 +4,12 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
-from dataclasses import fields
+from dataclasses import fields, replace
 from datetime import date
 from functools import partial
 
 from reelpulse.errors import ReelpulseError
-from reelpulse.registry import all_jobs
+from reelpulse.registry import FOLDER_JOB_MODULES, JOB_MODULES, all_jobs
 from reelpulse.session import build_session
 from reelpulse.settings import Settings
 
@@ -21,6 +21,11 @@ _FLAGS = {
     "strict": ("--strict", {"action": "store_true", "help": "fail on an unreadable document"}),
     "budget": ("--budget", {"type": int, "metavar": "UNITS", "help": "the daily quota"}),
     "vocabulary": ("--vocabulary", {"metavar": "FILE", "help": "the tokenizer's vocabulary"}),
+    "every": ("--every", {"metavar": "INTERVAL", "help": "keep following the folder, e.g. '10 minutes'"}),
+    "max_files": ("--max-files", {"type": int, "metavar": "N", "help": "the most files in one batch"}),
+    "archive_dir": ("--archive", {"metavar": "FOLDER", "help": "where files are moved once they are stored"}),
+    "rows_per_file": ("--rows-per-file", {"type": int, "metavar": "N", "help": "the size of compacted files"}),
+    "buckets": ("--buckets", {"type": int, "metavar": "N", "help": "the number of buckets of a new table"}),
     "url_prefix": ("--url-prefix", {"help": "what a video's id is appended to in links"}),
 }
 
@@ -30,17 +35,18 @@ _PRIVATE_COLUMNS = ("address",)
 
 def main(arguments: Sequence[str] | None = None, jobs: dict[str, Callable] | None = None) -> int:
     """Run one of the ``jobs``, by default the video jobs, then show its result or save it. Returns the exit status."""
-    jobs = jobs or all_jobs()
+    jobs = jobs or all_jobs([*JOB_MODULES, *FOLDER_JOB_MODULES])
     options = vars(_parser(jobs).parse_args(arguments))
     logging.basicConfig(format="%(levelname)s %(message)s")
     log = logging.getLogger("reelpulse")
     log.setLevel(logging.INFO)
 
+    job = jobs[options["job"]]
     parameters = {name: options[name] for name in _FLAGS if name in options}
     if tuning := {field.name: options[field.name] for field in fields(Settings) if field.name in options}:
-        parameters["settings"] = Settings(**tuning)
+        parameters["settings"] = replace(inspect.signature(job).parameters["settings"].default, **tuning)
     try:
-        result = jobs[options["job"]](build_session(options.get("master")), options["data"], **parameters)
+        result = job(build_session(options.get("master")), options["data"], **parameters)
     except ReelpulseError as error:
         log.error("%s", error)
         return 1
@@ -67,18 +73,18 @@ def _parser(jobs: dict[str, Callable]) -> argparse.ArgumentParser:
             if parameter in accepted:
                 command.add_argument(flag, dest=parameter, **details)
         if "settings" in accepted:
-            _add_settings(command)
+            _add_settings(command, accepted["settings"].default)
     return parser
 
 
-def _add_settings(command: argparse.ArgumentParser) -> None:
+def _add_settings(command: argparse.ArgumentParser, defaults: Settings) -> None:
     group = command.add_argument_group("settings")
     for field in fields(Settings):
-        flag = f"--{field.name.replace('_', '-')}"
-        if isinstance(field.default, tuple):
-            group.add_argument(flag, type=partial(_values, type(field.default[0])), help="comma-separated")
+        flag, default = f"--{field.name.replace('_', '-')}", getattr(defaults, field.name)
+        if isinstance(default, tuple):
+            group.add_argument(flag, type=partial(_values, type(default[0])), help="comma-separated")
         else:
-            group.add_argument(flag, type=type(field.default), metavar="N", help=f"default {field.default}")
+            group.add_argument(flag, type=type(default), metavar="N", help=f"default {default}")
 
 
 def _values(kind: type, text: str) -> tuple:

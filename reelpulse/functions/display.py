@@ -52,6 +52,11 @@ def age_label(age: Column) -> Column:
     )
 
 
+def age_in_days(age: Column) -> Column:
+    """An age as plain text has it: always in whole days, ``0d ago`` too."""
+    return join_text(F.when(age < 0, F.ceil(age)).otherwise(F.floor(age)), "d ago")
+
+
 def watch_url(video_id: Column, prefix: str = WATCH_URL_PREFIX) -> Column:
     """The address at which a video can be watched."""
     return join_text(prefix, video_id)

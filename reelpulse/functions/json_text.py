@@ -4,7 +4,7 @@ import uuid
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StructType
+from pyspark.sql.types import ArrayType, DataType, MapType, StructType
 
 _STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'unread')"
 
@@ -39,10 +39,24 @@ def json_object(text: str, fields: str) -> Column:
     )
 
 
+def members(parsed_map: str, wanted: str, value: str = "member.value") -> str:
+    """SQL for the members of a parsed object whose name matches ``wanted``, as a map from the name to a formula.
+
+    A name that the text repeats has its last value, and a member for which the formula is null is left out.
+    """
+    last = "filter(entries, (member, place) -> array_position(entries.key, member.key) = place + 1)"
+    distinct = f"reverse(transform(array(reverse(map_entries({parsed_map}))), entries -> {last})[0])"
+    chosen = f"transform(filter({distinct}, member -> member.key RLIKE r'{wanted}'), member -> (member.key, {value}))"
+    return f"map_filter(map_from_entries({chosen}), (name, found) -> found IS NOT NULL)"
+
+
 def _level_by_level(value: str, kind: DataType) -> str:
     """SQL that reads a value as ``kind``, taking each level's members as text first. A list comes already split."""
     if isinstance(kind, ArrayType):
         return f"transform({value}, entry -> {_level_by_level('entry', kind.elementType)})"
+    if isinstance(kind, MapType):
+        level = f"from_json({value}, 'MAP<STRING, STRING>', {_STRICT})"
+        return f"transform_values({level}, (name, member) -> {_level_by_level('member', kind.valueType)})"
     if not isinstance(kind, StructType):
         return f"try_cast({value} AS {kind.simpleString()})"
     shallow = ", ".join(f"{f.name} {'ARRAY<STRING>' if isinstance(f.dataType, ArrayType) else 'STRING'}" for f in kind)

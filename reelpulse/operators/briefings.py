@@ -12,6 +12,8 @@ from reelpulse.errors import ConfigurationError
 from reelpulse.functions.display import grouped_count, rate_text
 from reelpulse.functions.text import SPACE, join_text, strip, word_set
 from reelpulse.operators.joins import lookup
+from reelpulse.operators.ordering import first_per_group
+from reelpulse.operators.trends import as_list
 
 BULLET = "•"
 
@@ -118,6 +120,20 @@ def news_items(briefings: DataFrame, *keys: str) -> DataFrame:
     return items.select(*keys, F.expr("place + 1 AS position"), part(0).alias("headline"), part(1).alias("body"))
 
 
+def last_written(briefings: DataFrame) -> DataFrame:
+    """Each document's last briefing."""
+    return first_per_group(briefings, ["document_id"], "written_at DESC, briefing_id DESC")
+
+
+def news_by_document(documents: DataFrame, briefings: DataFrame) -> DataFrame:
+    """For each distinct document: whether it is ``briefed``, and the ``text`` and ``items`` of its last briefing."""
+    last = last_written(briefings).select("document_id", "text")
+    items = as_list(news_items(last, "document_id"), ["document_id"], "items")
+    return documents.join(last.join(items, "document_id", "left"), "document_id", "left").selectExpr(
+        "document_id", "text IS NOT NULL AS briefed", "coalesce(text, '') AS text", "coalesce(items, array()) AS items"
+    )
+
+
 def keyword_coverage(briefings: DataFrame, documents: DataFrame) -> DataFrame:
     """For each news item, which of the keywords that the model was shown it mentions as whole words."""
     keywords = documents.select("document_id", _prompt_keywords().alias("keywords")).distinct()

@@ -12,11 +12,12 @@ from pyspark.sql import functions as F
 from reelpulse.functions import display
 from reelpulse.functions.expressions import exprs
 from reelpulse.functions.text import join_text, shorten
-from reelpulse.operators.briefings import news_items
+from reelpulse.operators.briefings import last_written, news_items
 from reelpulse.operators.joins import lookup, stack
 from reelpulse.operators.niches import NICHE_DAY
 from reelpulse.operators.ordering import first_per_group
 from reelpulse.settings import DEFAULTS, WATCH_URL_PREFIX, Settings
+from reelpulse.sources.schemas import recency_fields
 
 ALL = 2**31 - 1
 
@@ -28,6 +29,7 @@ PROFILES = {
     "briefing": {"views": 10, "engagement": 10, "keywords": 10},
 }
 
+PLAIN_TEXT_KEYWORDS = 10
 ADVICE_CARDS = 5
 NO_ADVICE = "This report has no recommendations."
 
@@ -130,13 +132,16 @@ def headline_figures() -> list[Column]:
     ]
 
 
-def deck_summary(documents: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The figures of the title, summary and methodology slides. Without a top video its three columns are null."""
+def deck_summary(documents: DataFrame, keys: Sequence[str], settings: Settings = DEFAULTS) -> DataFrame:
+    """The figures of the title, summary and methodology slides, with a column for each recency window of ``settings``.
+
+    Without a top video its three columns are null.
+    """
 
     def of_top_video(name: str, default: str) -> Column:
         return F.expr(f"IF(size(top_videos_by_views) > 0, coalesce(top_videos_by_views[0].{name}, {default}), NULL)")
 
-    segments = documents.schema["recency_segments"].dataType.names
+    segments = recency_fields(settings.recency_days)
     return documents.select(
         *exprs(
             *keys,
@@ -147,7 +152,7 @@ def deck_summary(documents: DataFrame, keys: Sequence[str]) -> DataFrame:
         shorten(of_top_video("title", "''"), display.HIGHLIGHT_TITLE_WIDTH).alias("top_title"),
         of_top_video("channel_title", "''").alias("top_channel"),
         display.compact_count(of_top_video("view_count", "0")).alias("top_views_text"),
-        *exprs(*(f"coalesce(recency_segments.{name}, 0) AS {name}" for name in segments)),
+        *exprs(*(f"coalesce(recency_segments['{name}'], 0) AS {name}" for name in segments)),
     )
 
 
@@ -156,7 +161,7 @@ def deck_methodology(documents: DataFrame, keywords: DataFrame, settings: Settin
     searches = keywords.groupBy("niche").agg(
         F.expr("sort_array(collect_list(struct(keyword_ord, keyword))).keyword AS keywords_used")
     )
-    figures = deck_summary(documents, NICHE_DAY)
+    figures = deck_summary(documents, NICHE_DAY, settings)
     return lookup(figures, searches.where("niche IS NOT NULL"), ["niche"], "left").selectExpr(
         *NICHE_DAY,
         "date_collected",
@@ -177,27 +182,39 @@ def deck_recommendations(documents: DataFrame, keys: Sequence[str]) -> DataFrame
 
 def last_briefings(documents: DataFrame, briefings: DataFrame) -> DataFrame:
     """The ``text`` of the briefing written last about each document, by the document's niche and day."""
-    last = first_per_group(briefings, ["document_id"], "written_at DESC, briefing_id DESC")
+    last = last_written(briefings)
     return documents.select(*NICHE_DAY, "document_id").join(last, "document_id").select(*NICHE_DAY, "text")
 
 
+def figure_changes(figures: DataFrame) -> DataFrame:
+    """Add the ``previous_date`` on which the niche reported the same ``figure``, and its value's ``change`` since."""
+    before = "OVER (PARTITION BY niche, figure ORDER BY report_date)"
+    return figures.withColumns(
+        {"previous_date": F.expr(f"lag(report_date) {before}"), "change": F.expr(f"value - lag(value) {before}")}
+    )
+
+
 def digest(documents: DataFrame, texts: DataFrame, url_prefix: str = WATCH_URL_PREFIX, *carried: str) -> DataFrame:
     """The entries of each document's digest, with the news in the briefing ``texts`` of its niche and day.
 
     Every row has the document's headline figures and its ``carried`` columns. A document without any entry has one
-    row with a null section.
+    row with a null section. ``plain_detail`` is the ``detail`` for plain text, which gives every age in days.
     """
     channel, rate = F.col("channel"), F.col("rate")
-    amount, age = display.compact_count(F.col("amount")), display.age_label(F.col("age"))
-    detail = _by_section(
-        views=join_text(channel, " · ", amount, " views · ", age),
-        engagement=join_text(channel, " · ", display.rate_text(rate), " engagement · ", amount, " views · ", age),
-        channels=join_text(amount, " · ", F.col("videos"), " videos · ", display.rate_label(rate)),
-    )
+    amount = display.compact_count(F.col("amount"))
+
+    def detail(age: Column) -> Column:
+        return _by_section(
+            views=join_text(channel, " · ", amount, " views · ", age),
+            engagement=join_text(channel, " · ", display.rate_text(rate), " engagement · ", amount, " views · ", age),
+            channels=join_text(amount, " · ", F.col("videos"), " videos · ", display.rate_label(rate)),
+        )
+
     url = display.watch_url(F.col("item_key"), url_prefix)
     lists = entries(documents, NICHE_DAY, {**PROFILES["digest"], "advice": ALL}).select(
         *exprs(*NICHE_DAY, "section", "position", "name AS headline"),
-        detail.alias("detail"),
+        detail(display.age_label(F.col("age"))).alias("detail"),
+        detail(display.age_in_days(F.col("age"))).alias("plain_detail"),
         _by_section(views=url, engagement=url).alias("link"),
         F.expr("nullif(thumbnail, '') AS thumbnail_url"),
     )
@@ -209,11 +226,13 @@ def digest(documents: DataFrame, texts: DataFrame, url_prefix: str = WATCH_URL_P
 def digest_messages(digests: DataFrame) -> DataFrame:
     """One ``subject`` and plain-text ``body`` per niche and day, from the rows of :func:`digest`."""
     figures = "%s videos · %s channels · %s average views · %s average engagement"
+    detail = "nullif(coalesce(plain_detail, detail), '')"
     sections = (
-        digests.withColumn(
+        digests.where(f"NOT (section <=> 'keywords' AND position > {PLAIN_TEXT_KEYWORDS})")
+        .withColumn(
             "figures", F.format_string(figures, "videos_text", "channels_text", "avg_views_text", "engagement_text")
         )
-        .withColumn("text", F.expr(r"concat_ws('\n   ', concat(position, '. ', headline), nullif(detail, ''), link)"))
+        .withColumn("text", F.expr(rf"concat_ws('\n   ', concat(position, '. ', headline), {detail}, link)"))
         .groupBy(*NICHE_DAY, "figures")
         .pivot("section", list(DIGEST_HEADINGS))
         .agg(F.expr(r"array_join(sort_array(collect_list(struct(position, text))).text, '\n')"))

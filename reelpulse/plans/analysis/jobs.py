@@ -6,7 +6,8 @@ from reelpulse.operators import breakdowns, channels, metrics, niches, recommend
 from reelpulse.operators.insights import DOCUMENT_INPUTS, insights_documents
 from reelpulse.operators.ordering import near_the_top
 from reelpulse.settings import DAY, DEFAULTS, Settings
-from reelpulse.sources.outputs import JSON, publish_days
+from reelpulse.sources.dated import JSON
+from reelpulse.sources.outputs import publish_days
 from reelpulse.sources.tables import Dates, read_snapshots, read_table
 from reelpulse.sources.workspace import output_folder, staged
 

@@ -8,6 +8,7 @@ from reelpulse.plans.archive.store import SnapshotArchive, VideoCatalog
 from reelpulse.settings import DEFAULTS, Settings
 from reelpulse.sources import raw_csv
 from reelpulse.sources.arrivals import arrival_slices
+from reelpulse.sources.bucketed import BucketedTable
 from reelpulse.sources.outputs import publish
 from reelpulse.sources.progress import fingerprints
 from reelpulse.sources.responses import SOURCES, parse_responses, read_responses, table_of
@@ -39,6 +40,19 @@ def snapshot_archive_merge(
     return store.table.read(dates).select("report_date", "video_id", "source", "view_count")
 
 
+def bucket_snapshot_archive(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, dates: Dates = None, buckets: int | None = None
+) -> DataFrame:
+    """Store the snapshots without copies, bucketed and sorted by video, and return each video's path through them.
+
+    Given the output folder as their data, all other jobs drop copies and follow a video over time without a shuffle.
+    """
+    output = output_folder(spark, output_dir)
+    snapshots = read_snapshots(spark, data_dir, dates).dropDuplicates(["report_date", "video_id"])
+    BucketedTable.shaped_like(snapshots, f"{output}/video_snapshots.parquet", buckets).replace_days(snapshots)
+    return archive.view_paths(read_snapshots(spark, output))
+
+
 def video_catalog_upsert(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, loads: int = 2
 ) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from reelpulse.operators import calls, collection
+from reelpulse.plans.collection.store import CollectionStore
 from reelpulse.settings import DEFAULTS, Settings
 from reelpulse.sources.outputs import publish_days
 from reelpulse.sources.raw_csv import publish_csv
@@ -38,6 +39,26 @@ def collect_raw_videos(
     return stored.fillna("")
 
 
+def collect_into_buckets(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    settings: Settings = DEFAULTS,
+    dates: Dates = None,
+    buckets: int | None = None,
+) -> DataFrame:
+    """Store the parsed responses in ``collected``, bucketed by video, and write the raw video table to ``raw``.
+
+    :class:`~reelpulse.plans.collection.store.CollectionStore` then gives that table for any other lookback or number
+    of hits without parsing a response again.
+    """
+    output = output_folder(spark, output_dir)
+    store = CollectionStore(spark, output)
+    with staged_responses(read_responses(store.spark, data_dir, dates=dates), output) as parsed:
+        days = store.add(parsed, buckets)
+    return publish_days(store.raw_videos(settings, days), f"{output}/raw", days)
+
+
 def search_hits(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """List the videos that each day's searches returned, in their order."""
     return collection.search_hits(read_parsed(spark, data_dir, "search"), settings)

@@ -7,7 +7,8 @@ from reelpulse.operators.insights import insights_documents
 from reelpulse.session import run_together
 from reelpulse.settings import DEFAULTS, Settings
 from reelpulse.sources import raw_csv
-from reelpulse.sources.outputs import JSON, DatedTable, publish_days, report_problems
+from reelpulse.sources.dated import JSON, DatedTable
+from reelpulse.sources.outputs import publish_days, report_problems
 from reelpulse.sources.tables import Dates, read_snapshots, read_table, require_rows
 from reelpulse.sources.workspace import output_folder, staged
 

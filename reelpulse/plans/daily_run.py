@@ -14,7 +14,8 @@ from reelpulse.operators import collection, metrics, reports
 from reelpulse.operators.insights import insights_documents
 from reelpulse.settings import DAY, DEFAULTS, Settings
 from reelpulse.sources import schemas
-from reelpulse.sources.outputs import JSON, DatedTable, publish_days
+from reelpulse.sources.dated import JSON, DatedTable
+from reelpulse.sources.outputs import publish_days
 from reelpulse.sources.progress import Progress
 from reelpulse.sources.responses import Responses, all_calls, read_responses, staged_responses
 from reelpulse.sources.tables import Dates

@@ -6,7 +6,7 @@ from reelpulse.operators import estimates
 from reelpulse.operators.metrics import daily_videos
 from reelpulse.operators.trends import word_mentions
 from reelpulse.settings import DEFAULTS, Settings
-from reelpulse.sources.outputs import DatedTable
+from reelpulse.sources.dated import DatedTable
 from reelpulse.sources.tables import read_snapshots
 from reelpulse.sources.workspace import output_folder
 

@@ -14,7 +14,8 @@ from reelpulse.operators.joins import stack
 from reelpulse.operators.niches import NICHE_DAY, niche_videos
 from reelpulse.session import run_together
 from reelpulse.settings import DEFAULTS, WATCH_URL_PREFIX, Settings
-from reelpulse.sources.outputs import JSON, DatedTable, days_of, publish_days
+from reelpulse.sources.dated import JSON, DatedTable, days_of
+from reelpulse.sources.outputs import publish_days
 from reelpulse.sources.tables import Dates, read_snapshots, read_table
 from reelpulse.sources.workspace import output_folder, staged
 
@@ -52,7 +53,7 @@ def niche_report_run(
         partial(store, "chart_series", reports.chart_series(documents, NICHE_DAY)),
         partial(store, "deck_tables", reports.deck_tables(documents, NICHE_DAY)),
         partial(_store_briefings, documents, model or briefings.configured_model(spark), f"{output}/briefings", days),
-        partial(store, "deck_summary", reports.deck_summary(documents, NICHE_DAY)),
+        partial(store, "deck_summary", reports.deck_summary(documents, NICHE_DAY, settings)),
         partial(store, "deck_recommendations", reports.deck_recommendations(documents, NICHE_DAY)),
         partial(store, "deck_methodology", reports.deck_methodology(documents, keywords, settings)),
     )

@@ -1,26 +1,32 @@
 """The data behind every report. Drawing, laying out and mailing are left to the tools that read these tables."""
 
+import logging
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reelpulse.errors import MissingInputError
 from reelpulse.operators import briefings, deliveries, metrics, reports
-from reelpulse.operators.insights import DOCUMENT_INPUTS, top_lists
+from reelpulse.operators.insights import DOCUMENT_INPUTS, insights_documents, top_lists
 from reelpulse.operators.joins import stack
-from reelpulse.operators.niches import NICHE_DAY
+from reelpulse.operators.niches import NICHE_DAY, niche_videos
 from reelpulse.operators.ordering import first_per_group
 from reelpulse.plans.reports.store import ReportStore
 from reelpulse.session import run_together
 from reelpulse.settings import DAY, DEFAULTS, WATCH_URL_PREFIX, Settings
 from reelpulse.sources import documents
-from reelpulse.sources.outputs import DatedTable, days_of, publish, publish_days, report_problems
-from reelpulse.sources.schemas import INSIGHTS_LISTS
+from reelpulse.sources.briefing_files import read_briefing_files, write_briefing_files
+from reelpulse.sources.dated import DatedTable, days_of
+from reelpulse.sources.outputs import output_table, publish, publish_days, publish_rows, report_problems
+from reelpulse.sources.schemas import INSIGHTS_LISTS, recency_fields
 from reelpulse.sources.tables import Dates, read_snapshots, read_table
 from reelpulse.sources.workspace import checkpoint, output_folder, staged
 
+log = logging.getLogger(__name__)
+
 _BRIEFINGS_TABLE = """document_id BIGINT, niche STRING, report_date DATE, text STRING, status STRING,
     briefing_id BIGINT, written_at TIMESTAMP_LTZ"""
 
@@ -57,12 +63,26 @@ def deck_tables(spark: SparkSession, data_dir: str, output_dir: str | None = Non
         return publish_days(tables, f"{output}/deck_tables", _stored_documents(spark, data_dir, dates))
 
 
-def deck_summary(spark: SparkSession, data_dir: str, output_dir: str | None = None, dates: Dates = None) -> DataFrame:
-    """Write the headline figures of each niche and day's slides to ``deck_summary``."""
+def deck_summary(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    dates: Dates = None,
+    settings: Settings = DEFAULTS,
+) -> DataFrame:
+    """Write the headline figures of each niche and day's slides to ``deck_summary``.
+
+    Each recency window of ``settings`` gets a column. The stored table also has ``recency_segments``, with all windows
+    of each document, and there is a warning if a document has windows that the columns do not show.
+    """
     stored = _stored_documents(spark, data_dir, dates)
     current = reports.current_documents(documents.readable_documents(stored))
     path = f"{output_folder(spark, output_dir)}/deck_summary"
-    return publish_days(reports.deck_summary(current, NICHE_DAY), path, stored)
+    figures = publish_days(reports.deck_summary(current, [*NICHE_DAY, "recency_segments"], settings), path, stored)
+    unshown = F.array_except(F.map_keys("recency_segments"), F.lit(list(recency_fields(settings.recency_days))))
+    if other := figures.select(unshown).where(F.size(unshown) > 0).first():
+        log.warning("Some documents count %s, which only recency_segments in %s shows.", ", ".join(other[0]), path)
+    return figures.drop("recency_segments")
 
 
 def deck_recommendations(
@@ -87,7 +107,7 @@ def deck_methodology(
     keywords = read_table(spark, data_dir, "search_keywords")
     with _readable_documents(spark, data_dir, output, dates) as readable:
         slides = reports.deck_methodology(reports.current_documents(readable), keywords, settings)
-        return DatedTable(spark, f"{output}/deck_methodology", slides.schema).replace_rows(slides, ["niche"])
+        return publish_rows(slides, f"{output}/deck_methodology", ["niche"])
 
 
 def briefing_prompt_inputs(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -112,7 +132,7 @@ def generate_briefing(
     and the briefings of documents that are not in this run stay stored.
     """
     model = model or briefings.configured_model(spark)
-    table = DatedTable(spark, f"{output_folder(spark, output_dir)}/generated_briefings", _BRIEFINGS_TABLE)
+    table = output_table(spark, f"{output_folder(spark, output_dir)}/generated_briefings", _BRIEFINGS_TABLE)
     days = days_of(_stored_documents(spark, data_dir, dates))
     written = table.read(days).where("status = 'written'").select("document_id")
     with staged(_parsed_documents(spark, data_dir, dates).join(written, "document_id", "anti")) as due:
@@ -120,11 +140,28 @@ def generate_briefing(
         answers = briefings.write_briefings(prompts.select("document_id", *NICHE_DAY, "prompt"), model)
         skipped = documents.unreadable_documents(due).withColumnRenamed("verdict", "status")
         rows = stack(answers, skipped).fillna("", "text")
-        table.replace_rows(rows.selectExpr("*", "document_id AS briefing_id", "now() AS written_at"), ["document_id"])
+        stamped = rows.selectExpr("*", "document_id AS briefing_id", "now() AS written_at")
+        publish_rows(stamped, table.path, ["document_id"])
     of_this_run = table.read(days).join(_stored_documents(spark, data_dir, dates), "document_id", "semi")
     return of_this_run.drop("briefing_id", "written_at")
 
 
+def briefing_file_handover(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, dates: Dates = None
+) -> DataFrame:
+    """Keep each document's last briefing as a text file in ``briefing_files``, and read the files back as its news.
+
+    Other files there stay, hand-written ones too, and a missing or blank file means no news. The digest jobs take such
+    a folder in place of the ``briefings`` table.
+    """
+    folder = f"{output_folder(spark, output_dir)}/briefing_files"
+    known = _stored_documents(spark, data_dir, dates).select("document_id", "report_date").distinct()
+    last = briefings.last_written(read_table(spark, data_dir, "briefings"))
+    write_briefing_files(last.join(known, "document_id"), folder)
+    news = briefings.news_by_document(known, read_briefing_files(spark, folder))
+    return news.withColumnRenamed("briefed", "has_file")
+
+
 def briefing_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split each briefing into news items with a headline and a body."""
     return briefings.news_items(read_table(spark, data_dir, "briefings"), "briefing_id")
@@ -141,13 +178,37 @@ def latest_dated_report(
 ) -> DataFrame:
     """Add the documents to the store of dated reports, and read back each niche's latest."""
     store = ReportStore(spark, output_folder(spark, output_dir))
-    with staged(_parsed_documents(spark, data_dir, dates).where(documents.READABLE)) as readable:
+    given = _stored_documents(spark, data_dir, dates).withColumn("rebuilt", F.lit(False))
+    with staged(_for_the_store(given).where(documents.READABLE)) as readable:
         store.add(readable)
     return store.latest().select(
         *NICHE_DAY, "document_id", "written_at", "total_videos", "report_days", "replaced_reports"
     )
 
 
+def report_figure_history(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    settings: Settings = Settings(recency_days=(3, 14, 60)),
+    dates: Dates = None,
+) -> DataFrame:
+    """Keep old and new reports in one store, and follow each niche's headline figures from report to report.
+
+    New reports are built from the snapshots with the recency windows of ``settings``, and old ones keep their own.
+    Different windows are different figures. The whole store's history is written to ``figure_history``.
+    """
+    output = output_folder(spark, output_dir)
+    store = ReportStore(spark, output)
+    snapshots, keywords = read_snapshots(spark, data_dir, dates), read_table(spark, data_dir, "search_keywords")
+    old = _stored_documents(spark, data_dir, dates).withColumn("rebuilt", F.lit(False))
+    with staged(niche_videos(snapshots, keywords, *DOCUMENT_INPUTS)) as videos:
+        new = documents.as_stored(insights_documents(videos, NICHE_DAY, settings)).withColumn("rebuilt", F.lit(True))
+        with _without_unreadable(_for_the_store(stack(old, new)), output) as readable:
+            store.add(readable)
+    return publish(reports.figure_changes(store.figures()), f"{output}/figure_history")
+
+
 def email_digest(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, url_prefix: str = WATCH_URL_PREFIX
 ) -> DataFrame:
@@ -215,10 +276,20 @@ def _parsed_documents(spark: SparkSession, data_dir: str, dates: Dates = None) -
     return documents.parse_documents(_stored_documents(spark, data_dir, dates).dropDuplicates(["document_id"]))
 
 
+def _for_the_store(stored: DataFrame) -> DataFrame:
+    return documents.parse_documents(documents.with_figures(stored.dropDuplicates(["document_id"])))
+
+
+def _readable_documents(
+    spark: SparkSession, data_dir: str, output: str, dates: Dates = None
+) -> AbstractContextManager[DataFrame]:
+    return _without_unreadable(_parsed_documents(spark, data_dir, dates), output)
+
+
 @contextmanager
-def _readable_documents(spark: SparkSession, data_dir: str, output: str, dates: Dates = None) -> Iterator[DataFrame]:
-    """Each readable document once. The others are listed by day in ``unreadable_documents``."""
-    with staged(_parsed_documents(spark, data_dir, dates)) as parsed:
+def _without_unreadable(distinct: DataFrame, output: str) -> Iterator[DataFrame]:
+    """The readable ones of the parsed documents. The others are listed by day in ``unreadable_documents``."""
+    with staged(distinct) as parsed:
         unreadable = documents.unreadable_documents(parsed)
         report_problems(unreadable, f"{output}/unreadable_documents", "missing or malformed documents", parsed)
         yield parsed.where(documents.READABLE)

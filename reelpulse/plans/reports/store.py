@@ -1,41 +1,77 @@
-"""The store of dated reports: one current document per niche and day."""
+"""The store of dated reports: one current document per niche and day, whatever its recency windows."""
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reelpulse.errors import EmptyInputError
 from reelpulse.functions.expressions import exprs
-from reelpulse.operators.reports import current_documents, latest_documents
-from reelpulse.settings import RECENCY_DAYS
-from reelpulse.sources.outputs import DatedTable, days_of
-from reelpulse.sources.schemas import insights_table
-from reelpulse.sources.tables import require_rows
+from reelpulse.operators.joins import stack
+from reelpulse.operators.niches import NICHE_DAY
+from reelpulse.operators.ordering import first_per_group
+from reelpulse.operators.reports import LAST_WRITTEN
+from reelpulse.sources.dated import days_of
+from reelpulse.sources.schemas import STORED_INSIGHTS, ddl
+from reelpulse.sources.versioned import Load, Version, VersionedTable
 
-_SCHEMA = f"niche STRING, document_id BIGINT, written_at TIMESTAMP_LTZ, {insights_table(RECENCY_DAYS)}"
+_REPORT = f"""niche STRING, report_date DATE, document_id BIGINT, written_at TIMESTAMP_LTZ, rebuilt BOOLEAN,
+    figures MAP<STRING, DOUBLE>, {ddl(STORED_INSIGHTS)}"""
+_INDEX_ENTRY = "niche STRING, report_date DATE, report_days BIGINT, documents BIGINT"
 
 
 class ReportStore:
-    """The current ``reports`` laid out by day, beside a ``history`` of every document that was ever stored."""
+    """Three versioned tables: the ``history`` of all documents, the current ``reports``, and an ``index`` of niches.
+
+    The history only grows. Each of the other two notes the version of the history that it has taken in, in the same
+    step that changes its rows. So after a stop at any point readers see whole days, and the next write catches up.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.reports = DatedTable(spark, f"{folder}/reports", _SCHEMA)
-        self.history = DatedTable(spark, f"{folder}/report_history", _SCHEMA)
+        self.history = VersionedTable(spark, f"{folder}/report_history", _REPORT)
+        self.reports = VersionedTable(spark, f"{folder}/reports", _REPORT)
+        self.index = VersionedTable(spark, f"{folder}/report_index", _INDEX_ENTRY)
 
     def add(self, documents: DataFrame) -> None:
-        """Store distinct parsed documents. Each replaces only an earlier one of its own niche and day.
+        """Store distinct parsed documents with their figures. Each replaces only one of its own niche and day.
 
-        The history only ever grows and the touched days are rebuilt from it, so a stop at any point
-        loses nothing and the same call finishes the work.
+        The one written last counts, except that one ``rebuilt`` from the snapshots goes before any that was not.
         """
-        days = days_of(documents)
-        known = self.history.read(days)
+        known = self.history.read(days_of(documents))
         self.history.append(documents.join(known, "document_id", "anti").select(*known.columns))
-        self.reports.replace_days(current_documents(self.history.read(days)))
+        history = self.history.current()
+        for table, take_in in ((self.reports, self._update_reports), (self.index, self._update_index)):
+            if new_loads := history.added_after(table.current().notes.get("history", -1)):
+                take_in(history, new_loads)
 
     def latest(self) -> DataFrame:
-        """Each niche's report of the greatest day, with its number of ``report_days`` and ``replaced_reports``."""
-        reports = require_rows(self.reports.read(), f"The store at {self.reports.path} holds no report.")
-        counts = (
-            self.history.read()
-            .groupBy("niche")
-            .agg(*exprs("count(DISTINCT report_date) AS report_days", "count(*) - report_days AS replaced_reports"))
+        """Each niche's report of the greatest day, with its number of ``report_days`` and ``replaced_reports``.
+
+        The index is laid out by those days, so no other day's reports are read or even listed.
+        """
+        index = self.index.current()
+        if not index.loads:
+            raise EmptyInputError(f"The store at {self.reports.path} holds no report.")
+        entries = self.index.read_loads(index.loads).selectExpr(
+            *NICHE_DAY, "report_days", "documents - report_days AS replaced_reports"
+        )
+        return self.reports.read({load.day for load in index.loads}).join(entries, list(NICHE_DAY))
+
+    def figures(self) -> DataFrame:
+        """One row per current report and ``figure`` that it states, with its ``value``."""
+        return self.reports.read().selectExpr(*NICHE_DAY, "explode(figures) AS (figure, value)")
+
+    def _update_reports(self, history: Version, new_loads: list[Load]) -> None:
+        documents = self.history.read_loads(history.of({load.day for load in new_loads}))
+        current = first_per_group(documents, NICHE_DAY, f"rebuilt DESC, {LAST_WRITTEN}")
+        self.reports.replace_days(current, history=history.number)
+
+    def _update_index(self, history: Version, new_loads: list[Load]) -> None:
+        earlier = set(history.of({load.day for load in new_loads})).difference(new_loads)
+        documents = stack(
+            self.history.read_loads(new_loads).selectExpr(*NICHE_DAY, "true AS is_new"),
+            self.history.read_loads(earlier).selectExpr(*NICHE_DAY, "false AS is_new"),
+        )
+        gains = documents.groupBy(*NICHE_DAY).agg(
+            *exprs("bigint(every(is_new)) AS report_days", "count_if(is_new) AS documents")
         )
-        return latest_documents(reports).join(counts, "niche")
+        totals = "max(report_date) AS report_date", "sum(report_days) AS report_days", "sum(documents) AS documents"
+        entries = stack(self.index.read(), gains).groupBy("niche").agg(*exprs(*totals))
+        self.index.replace_days(entries, self.index.days(), history=history.number)

@@ -21,6 +21,8 @@ JOB_MODULES = (
     "reelpulse.plans.models.jobs",
     "reelpulse.streaming.jobs",
 )
+# Their jobs take a folder of landed files or another job's output instead of the input tables.
+FOLDER_JOB_MODULES = ("reelpulse.streaming.folder_jobs",)
 
 
 def all_jobs(modules: Sequence[str] = JOB_MODULES) -> dict[str, Callable[..., DataFrame]]:

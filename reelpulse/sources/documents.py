@@ -2,18 +2,22 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from reelpulse.functions.json_text import json_object
-from reelpulse.sources.schemas import INSIGHTS, INSIGHTS_LISTS, ddl
+from reelpulse.functions.json_text import json_object, members
+from reelpulse.sources.schemas import INSIGHTS, INSIGHTS_LISTS, STORED_INSIGHTS, ddl
 
 READABLE = "verdict IN ('ok', 'incomplete')"
 
+_WINDOW = r"\Alast_[0-9]+_days\z"
+
 
 def parse_documents(documents: DataFrame) -> DataFrame:
     """Replace ``body`` by the document's ten fields, a ``verdict`` and the names of the ``missing_fields``.
 
     The verdict is ``missing`` (no body), ``malformed`` (not a JSON object), ``incomplete`` or ``ok``.
-    A field of an unexpected type is null, but not missing.
+    A field of an unexpected type is null, but not missing. ``recency_segments`` is a map with the counts
+    of whatever windows the document has.
     """
     absent = ", ".join(
         f"IF(document.{name} IS NULL AND from_json(body, '{name} STRING').{name} IS NULL, '{name}', NULL)"
@@ -24,12 +28,36 @@ def parse_documents(documents: DataFrame) -> DataFrame:
                       WHEN size(missing_fields) > 0 THEN 'incomplete'
                       ELSE 'ok' END"""
     return (
-        documents.withColumn("document", json_object("body", ddl(INSIGHTS)))
+        documents.withColumn("document", json_object("body", ddl(STORED_INSIGHTS)))
         .withColumn("missing_fields", F.expr(f"IF(document IS NULL, NULL, array_compact(array({absent})))"))
         .selectExpr("* EXCEPT (body, document)", f"{verdict} AS verdict", "document.*")
+        .withColumn("recency_segments", F.expr(members("recency_segments", _WINDOW)))
     )
 
 
+def with_figures(documents: DataFrame) -> DataFrame:
+    """Add ``figures``: the total, the summary and the recency counts of each ``body`` by name, where they are numbers.
+
+    Nothing is converted or given a default, so a number in quotes is no figure.
+    """
+    summary = StructType.fromDDL(INSIGHTS["summary_stats"]).names
+    declared = f"total_videos DOUBLE, summary_stats STRUCT<{ddl(dict.fromkeys(summary, 'DOUBLE'))}>"
+    named = ", ".join(f"'{name}', read.summary_stats.{name}" for name in summary)
+    fixed = f"""transform(array(from_json(body, '{declared}', map('allowNonNumericNumbers', 'false'))),
+        read -> map_filter(map('total_videos', read.total_videos, {named}), (name, value) -> value IS NOT NULL))[0]"""
+    number = """IF(schema_of_variant(member.value) RLIKE '^(BIGINT|DECIMAL|DOUBLE)',
+        try_cast(member.value AS DOUBLE), NULL)"""
+    windows = members("from_json(body, 'recency_segments MAP<STRING, VARIANT>').recency_segments", _WINDOW, number)
+    return documents.withColumn("figures", F.expr(f"map_concat({fixed}, coalesce({windows}, map()))"))
+
+
+def as_stored(built: DataFrame) -> DataFrame:
+    """Freshly built documents of niches as rows of ``insight_documents``."""
+    body = f"to_json(struct({', '.join(INSIGHTS)}), map('ignoreNullFields', 'false'))"
+    rows = built.selectExpr("niche", "report_date", "to_timestamp_ltz(generated_at) AS written_at", f"{body} AS body")
+    return rows.selectExpr("xxhash64(niche, report_date, body) AS document_id", "*")
+
+
 def readable_documents(documents: DataFrame) -> DataFrame:
     """The documents whose body is a JSON object, parsed."""
     return parse_documents(documents).where(READABLE)

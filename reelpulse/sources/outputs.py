@@ -1,123 +1,33 @@
-"""Stored results: tables laid out by day, in which a rerun replaces only its own days, and plain tables."""
+"""Publishing results: by day, so that a rerun replaces only its own days or rows, or as plain tables."""
 
 import logging
-from collections.abc import Collection, Mapping, Sequence
-from dataclasses import dataclass, field
+from collections.abc import Collection, Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from reelpulse.sources import files
+from reelpulse.sources.dated import PARQUET, DatedTable, FileFormat, days_of
+from reelpulse.sources.versioned import VersionedTable
 from reelpulse.sources.workspace import checkpoint
 
 log = logging.getLogger(__name__)
 
+# Set to true, this makes new dated outputs versioned, so that they can be read while a job replaces their days.
+VERSIONED_OUTPUTS = "spark.reelpulse.versionedOutputs"
 
-@dataclass(frozen=True)
-class FileFormat:
-    """A Spark file format with the options that make writing and reading inverse to each other."""
-
-    name: str
-    write_options: Mapping[str, object] = field(default_factory=dict)
-    read_options: Mapping[str, object] = field(default_factory=dict)
-
-
-# Standard CSV: doubled quotes, nothing trimmed. A fixed line end keeps CR inside a value as it is.
-_CSV_DIALECT = {
-    "header": True,
-    "encoding": "UTF-8",
-    "escape": '"',
-    "lineSep": "\n",
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
-}
-
-PARQUET = FileFormat("parquet")
-JSON = FileFormat("json", {"ignoreNullFields": False, "encoding": "UTF-8"}, {"mode": "FAILFAST"})
-# Files with line breaks inside values cannot be split when read, so their size is limited when written.
-CSV = FileFormat(
-    "csv",
-    {**_CSV_DIALECT, "emptyValue": "", "maxRecordsPerFile": 1_000_000},
-    {**_CSV_DIALECT, "multiLine": True, "mode": "FAILFAST"},
-)
-
-
-def days_of(rows: DataFrame, day_column: str = "report_date") -> list[date]:
-    """The distinct days of a table, ascending. The calendar bounds their number."""
-    return sorted(rows.agg(F.collect_set(day_column)).first()[0])
-
-
-@dataclass(frozen=True)
-class DatedTable:
-    """A table with one folder per day."""
-
-    spark: SparkSession
-    path: str
-    schema: StructType | str
-    file_format: FileFormat = PARQUET
-    day_column: str = "report_date"
-
-    def folder(self, day: date) -> str:
-        """Where one day is stored."""
-        return f"{self.path}/{self.day_column}={day}"
-
-    def days(self) -> list[date]:
-        """The days that have a folder, ascending."""
-        prefix = f"{self.day_column}="
-        names = files.children(self.spark, self.path)
-        return [date.fromisoformat(name.removeprefix(prefix)) for name in names if name.startswith(prefix)]
-
-    def read(self, days: Collection[date] | None = None) -> DataFrame:
-        """The rows of the given days, or of all. Other days' folders are not even listed."""
-        schema = StructType.fromDDL(self.schema) if isinstance(self.schema, str) else self.schema
-        folders = [self.folder(day) for day in self.days() if days is None or day in days]
-        reader = self.spark.read.format(self.file_format.name).options(**self.file_format.read_options).schema(schema)
-        if folders:
-            reader = reader.option("basePath", self.path)
-        return reader.load(folders).selectExpr(*schema.names)
-
-    def append(self, rows: DataFrame) -> list[date]:
-        """Add rows to their days and return those days."""
-        return self._write(rows, "append")
-
-    def replace_days(
-        self, rows: DataFrame, covering: DataFrame | Collection[date] = (), order: Sequence[Column] = ()
-    ) -> list[date]:
-        """Replace every day that has a row in ``rows``, and return those days.
-
-        ``covering`` names the days the run was for, or is an input that has them. One that was stored
-        before and has no row now is emptied, so that no stale result outlives a rerun. With an
-        ``order``, a day is spread over files by range, and its files in name order follow that order.
-        """
-        stored = set(self.days())
-        written = self._write(rows, "overwrite", order)
-        untouched = stored.difference(written)
-        if untouched:
-            covered = days_of(covering, self.day_column) if isinstance(covering, DataFrame) else covering
-            for day in untouched.intersection(covered):
-                self._writer(rows.drop(self.day_column).limit(0), "overwrite").save(self.folder(day))
-        return written
-
-    def replace_rows(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
-        """Replace only the stored rows that agree with one of ``rows`` in day and ``key``, and return the new ones."""
-        fresh = checkpoint(rows)
-        carried = self.read(days_of(fresh, self.day_column)).join(fresh, [self.day_column, *key], "anti")
-        self.replace_days(fresh.unionByName(carried))
-        return fresh
-
-    def _writer(self, rows: DataFrame, mode: str) -> DataFrameWriter:
-        return rows.write.format(self.file_format.name).options(**self.file_format.write_options).mode(mode)
-
-    def _write(self, rows: DataFrame, mode: str, order: Sequence[Column] = ()) -> list[date]:
-        seen = Observation()
-        # Rebalancing gathers a small day into few files and still splits a large one over many tasks.
-        rows = rows.repartitionByRange(self.day_column, *order) if order else rows.hint("rebalance", self.day_column)
-        rows = rows.observe(seen, F.collect_set(self.day_column).alias("days"))
-        writer = self._writer(rows.sortWithinPartitions(self.day_column, *order), mode)
-        writer.option("partitionOverwriteMode", "dynamic").partitionBy(self.day_column).save(self.path)
-        return sorted(seen.get["days"])
+
+def output_table(
+    spark: SparkSession,
+    path: str,
+    schema: StructType | str,
+    file_format: FileFormat = PARQUET,
+    day_column: str = "report_date",
+) -> DatedTable:
+    """The dated output at ``path``: versioned if it is so already or the session asks for it, else plain folders."""
+    versioned = spark.conf.get(VERSIONED_OUTPUTS, "false").lower() == "true" or VersionedTable.exists(spark, path)
+    return (VersionedTable if versioned else DatedTable)(spark, path, schema, file_format, day_column)
 
 
 def publish_days(
@@ -128,10 +38,26 @@ def publish_days(
     order: Sequence[Column] = (),
 ) -> DataFrame:
     """Replace the rows' days in the dated table at ``path`` and return those days as stored."""
-    table = DatedTable(rows.sparkSession, path, rows.schema, file_format)
+    table = output_table(rows.sparkSession, path, rows.schema, file_format)
     return table.read(table.replace_days(rows, covering, order))
 
 
+def publish_rows(rows: DataFrame, path: str, key: Sequence[str]) -> DataFrame:
+    """Replace only the rows at ``path`` that agree with one of ``rows`` in day and ``key``, and return the new ones.
+
+    The other rows of those days cannot be computed again. So the change is made to a versioned master copy in
+    ``_master``, and the days that other tools read are then copied from it.
+    """
+    fresh, spark = checkpoint(rows), rows.sparkSession
+    days = days_of(fresh)
+    master, shown = VersionedTable(spark, f"{path}/_master", rows.schema), output_table(spark, path, rows.schema)
+    if unprotected := set(days).intersection(shown.days()).difference(master.days()):
+        master.append(shown.read(unprotected))
+    master.replace_rows(fresh, key, days)
+    shown.replace_days(master.read(days))
+    return fresh
+
+
 def publish(rows: DataFrame, path: str) -> DataFrame:
     """Replace the Parquet table at ``path`` and return it as stored."""
     rows.write.mode("overwrite").parquet(path)

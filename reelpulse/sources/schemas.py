@@ -49,6 +49,8 @@ INSIGHTS = {
     "content_recommendations": "ARRAY<STRING>",
 }
 INSIGHTS_LISTS = tuple(name for name, kind in INSIGHTS.items() if kind.startswith("ARRAY"))
+# A stored document may have been built with any recency windows.
+STORED_INSIGHTS = INSIGHTS | {"recency_segments": "MAP<STRING, BIGINT>"}
 
 
 def recency_fields(windows: Sequence[int]) -> dict[str, int]:

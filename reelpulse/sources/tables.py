@@ -1,18 +1,23 @@
 """The input tables: Parquet files or folders named ``<table>.parquet`` in one data folder.
 
-Two of them may instead be a folder ``<table>`` of the plain files they stand for:
-``raw_csv_files/report_date=2025-06-01/*.csv`` and ``insight_documents/niche=robots/report_date=2025-06-01/*.json``.
+Some may instead be a folder of the plain files they stand for: ``raw_csv_files/report_date=2025-06-01/*.csv``,
+``insight_documents/niche=robots/report_date=2025-06-01/*.json``, ``briefing_files`` and ``response_files``.
 The documents and briefings may also be the tables that earlier jobs wrote, so one job's output is the next one's data.
 """
 
 from collections.abc import Collection
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelpulse.errors import EmptyInputError, MissingInputError
-from reelpulse.sources import files, large_csv
+from reelpulse.sources import files, large_csv, response_files
+from reelpulse.sources.briefing_files import read_briefing_files
+from reelpulse.sources.bucketed import BucketedTable
+from reelpulse.sources.dated import FileFormat
+from reelpulse.sources.outputs import output_table
 from reelpulse.sources.schemas import INPUT_TABLES
 
 # The report days that a job is run for; None stands for all.
@@ -45,19 +50,34 @@ def require_rows(rows: DataFrame, problem: str) -> DataFrame:
 
 def _read_whole(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     path = f"{data_dir}/{name}"
+    if BucketedTable.exists(spark, f"{path}.parquet"):
+        return BucketedTable.open(spark, f"{path}.parquet").read()
     if files.exists(spark, f"{path}.parquet"):
         return spark.read.schema(INPUT_TABLES[name]).parquet(f"{path}.parquet")
     if name in _PLAIN_FILES and files.exists(spark, path):
         return _read_plain_files(spark, path, name)
     if name == "insight_documents" and files.exists(spark, built := f"{data_dir}/niche_insights"):
         return _read_built_documents(spark, built)
-    if name == "briefings" and files.exists(spark, built := f"{data_dir}/generated_briefings"):
-        return spark.read.schema(INPUT_TABLES[name]).parquet(built).drop("report_date")
+    if name.endswith("_responses") and files.exists(spark, folder := f"{data_dir}/response_files"):
+        return response_files.as_table(response_files.read_calls(spark, folder), name.removesuffix("_responses"))
+    if name == "briefings" and (found := _read_other_briefings(spark, data_dir)):
+        return reduce(DataFrame.unionByName, found)
     raise MissingInputError(f"The input table {name} was not found at {path}.parquet.")
 
 
+def _read_other_briefings(spark: SparkSession, data_dir: str) -> list[DataFrame]:
+    """Generated briefings and briefing files count side by side, so the one written or edited last is used."""
+    found = []
+    if files.exists(spark, built := f"{data_dir}/generated_briefings"):
+        schema = f"{INPUT_TABLES['briefings']}, report_date DATE"
+        found.append(output_table(spark, built, schema).read().drop("report_date"))
+    if files.exists(spark, folder := f"{data_dir}/briefing_files"):
+        found.append(read_briefing_files(spark, folder))
+    return found
+
+
 def _read_built_documents(spark: SparkSession, folder: str) -> DataFrame:
-    lines = spark.read.schema("value STRING, report_date DATE").text(folder)
+    lines = output_table(spark, folder, "value STRING, report_date DATE", FileFormat("text")).read()
     return lines.selectExpr("*", "json_tuple(value, 'niche', 'generated_at') AS (niche, generated_at)").selectExpr(
         "xxhash64(value, report_date) AS document_id",
         "niche",

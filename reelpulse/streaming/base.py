@@ -2,11 +2,13 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
+from functools import cached_property
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from reelpulse.session import session_with
 from reelpulse.settings import DEFAULTS, Settings
 from reelpulse.sources import files
 from reelpulse.sources.arrivals import ArrivalLedger, arrived_in
@@ -27,26 +29,25 @@ _STATE_ON_DISK = {
 }
 
 
-class StreamJob(ABC):
-    """A job that follows Parquet files landing in ``<landing_dir>/<table>.parquet/``.
+class FolderStream(ABC):
+    """A job that follows the files landing in a folder.
 
     Its tables and its checkpoint lie in ``<output_dir>/<name>``. Storing a batch twice has the effect
     of storing it once, so the job can be stopped at any point and started again on the same folders.
     """
 
     name: ClassVar[str]
-    # The input tables, each with the columns that the job reads.
-    inputs: ClassVar[Mapping[str, Sequence[str]]]
     output_mode: ClassVar[str] = "append"
 
     def __init__(self, spark: SparkSession, output_dir: str | None = None, settings: Settings = DEFAULTS):
         self.spark = spark
         self.folder = f"{output_folder(spark, output_dir)}/{self.name}"
+        self.checkpoint = f"{self.folder}/checkpoint"
         self.settings = settings
 
     @abstractmethod
-    def transform(self, streams: Streams) -> DataFrame:
-        """The stream whose batches are stored."""
+    def follow(self, session: SparkSession, landing_dir: str, options: Mapping[str, object]) -> DataFrame:
+        """The stream whose batches are stored, read with the given options of Spark's file source."""
 
     @abstractmethod
     def store(self, batch: DataFrame, batch_id: int) -> None:
@@ -56,22 +57,45 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The job's output as it is stored now."""
 
-    def start(self, landing_dir: str, every: str | None = None, max_files: int | None = None) -> StreamingQuery:
+    def start(
+        self, landing_dir: str, every: str | None = None, max_files: int | None = None, archive_dir: str | None = None
+    ) -> StreamingQuery:
         """Work through what has landed and stop; or, given an interval ``every``, keep looking for more.
 
-        ``max_files`` limits the files that one batch takes from each table.
+        ``max_files`` limits the files that one batch takes from each table. Given an ``archive_dir`` outside the
+        landing folder, Spark moves a batch's files there once a later batch has begun, which keeps listing cheap.
         """
-        session = self._stream_session()
-        streams = {table: self._follow(session, landing_dir, table, max_files) for table in self.inputs}
+        options = {"maxFilesPerTrigger": max_files} if max_files else {}
+        if archive_dir:
+            options |= {"cleanSource": "archive", "sourceArchiveDir": str(archive_dir)}
         return (
-            self.transform(streams)
+            self.follow(session_with(self.spark, _STATE_ON_DISK), str(landing_dir), options)
             .writeStream.outputMode(self.output_mode)
-            .option("checkpointLocation", f"{self.folder}/checkpoint")
+            .option("checkpointLocation", self.checkpoint)
             .trigger(**({"processingTime": every} if every else {"availableNow": True}))
             .foreachBatch(self.store)
             .start()
         )
 
+
+class StreamJob(FolderStream):
+    """A job that follows Parquet files landing in ``<landing_dir>/<table>.parquet/``."""
+
+    # The input tables, each with the columns that the job reads.
+    inputs: ClassVar[Mapping[str, Sequence[str]]]
+
+    @abstractmethod
+    def transform(self, streams: Streams) -> DataFrame:
+        """The stream whose batches are stored, from those of the input tables."""
+
+    def follow(self, session: SparkSession, landing_dir: str, options: Mapping[str, object]) -> DataFrame:
+        streams = {}
+        for table, columns in self.inputs.items():
+            files.make_folder(session, folder := f"{landing_dir}/{table}.parquet")
+            reader = session.readStream.schema(INPUT_TABLES[table]).options(**options)
+            streams[table] = reader.parquet(folder).selectExpr(*columns)
+        return self.transform(streams)
+
     def replay(self, data_dir: str, loads: int = 3) -> DataFrame:
         """Back-fill from archived tables: land their rows in order of arrival, catching up after each load.
 
@@ -90,22 +114,6 @@ class StreamJob(ABC):
             self.start(landing_dir).awaitTermination()
         return self.result()
 
-    def _stream_session(self) -> SparkSession:
-        """A copy of the session that keeps state on disk, unless the session names a state store itself."""
-        session = self.spark.newSession()
-        for setting, value in (_STATE_ON_DISK | self.spark.conf.getAll).items():
-            if setting in _STATE_ON_DISK or session.conf.isModifiable(setting):
-                session.conf.set(setting, value)
-        return session
-
-    def _follow(self, session: SparkSession, landing_dir: str, table: str, max_files: int | None) -> DataFrame:
-        folder = f"{landing_dir}/{table}.parquet"
-        files.make_folder(session, folder)
-        reader = session.readStream.schema(INPUT_TABLES[table])
-        if max_files:
-            reader = reader.option("maxFilesPerTrigger", max_files)
-        return reader.parquet(folder).selectExpr(*self.inputs[table])
-
 
 class UpsertJob(StreamJob):
     """A job whose stream aggregates by ``key``. The rows that a batch updates are upserted into a table."""
@@ -113,7 +121,7 @@ class UpsertJob(StreamJob):
     key: ClassVar[tuple[str, ...]]
     output_mode = "update"
 
-    @property
+    @cached_property
     def table(self) -> KeyedTable:
         """The stored row of every key."""
         return KeyedTable(self.spark, f"{self.folder}/table", self.key)

@@ -2,45 +2,97 @@
 
 A batch is appended to a journal laid out by day, and the days it touches are recomputed from the
 journal by the batch operators. Those drop copies, so a batch that is appended twice does no harm.
+The journal is compacted as it grows, so a day's files stay few however many batches land.
 """
 
 from datetime import date, timedelta
+from functools import cached_property
+from typing import ClassVar
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelpulse.functions.expressions import per_day
 from reelpulse.operators import collection, metrics, trends
 from reelpulse.operators.insights import DOCUMENT_INPUTS, insights_documents
 from reelpulse.operators.ordering import top_per_group
 from reelpulse.settings import DAY
 from reelpulse.sources import schemas
-from reelpulse.sources.outputs import JSON, DatedTable
+from reelpulse.sources.dated import JSON, DatedTable
+from reelpulse.sources.journal import ROWS_PER_FILE, Journal
+from reelpulse.sources.outputs import output_table, publish
 from reelpulse.sources.responses import SOURCES, parse_responses, table_of
 from reelpulse.sources.workspace import staged
 from reelpulse.streaming.base import StreamJob, Streams
 
+_COMPACTIONS = "report_date DATE, files_before BIGINT, files_after BIGINT, rows_before BIGINT, rows_after BIGINT"
+
 
 class JournalJob(StreamJob):
-    """A job that keeps all rows it has seen, by day."""
+    """A job that keeps all rows it has seen, by day. Rows of a day that agree in ``key`` are copies."""
+
+    key: ClassVar[tuple[str, ...]] = ("video_id",)
+    # A day is compacted as soon as so many batches have added to it since the last time.
+    compact_every = 8
+    rows_per_file = ROWS_PER_FILE
+
+    @cached_property
+    def journal(self) -> Journal:
+        """The rows of all batches so far."""
+        no_rows = {
+            table: self.spark.read.schema(schemas.INPUT_TABLES[table]).parquet().selectExpr(*columns)
+            for table, columns in self.inputs.items()
+        }
+        return Journal(self.spark, f"{self.folder}/journal", self.transform(no_rows).schema, self.key)
 
     def record(self, batch: DataFrame) -> tuple[list[date], DataFrame]:
         """Add a batch to the journal. Returns the days it touches and all their rows so far."""
-        journal = DatedTable(self.spark, f"{self.folder}/journal", batch.schema)
-        days = journal.append(batch)
-        return days, journal.read(days)
+        days = self.journal.table.append(batch)
+        self.compact(self.rows_per_file, self.compact_every)
+        return days, self.journal.table.read(days)
+
+    def compact(self, rows_per_file: int = ROWS_PER_FILE, min_loads: int = 1) -> DataFrame:
+        """Compact the journal. Each day's files and rows before and after are returned, and kept in ``compactions``."""
+        table = DatedTable(self.spark, f"{self.folder}/compactions", _COMPACTIONS)
+        done = [compaction._asdict() for compaction in self.journal.compact(rows_per_file, min_loads)]
+        return table.read(done and table.replace_days(self.spark.createDataFrame(pa.Table.from_pylist(done))))
+
+    def list_unused_files(self) -> DataFrame:
+        """Store in ``unused_files`` the ``location`` of everything that earlier runs left in the journal unread."""
+        locations = pa.table({"location": pa.array(self.journal.table.unused(), pa.string())})
+        return publish(self.spark.createDataFrame(locations).coalesce(1), f"{self.folder}/unused_files")
+
+
+class SnapshotJournal(JournalJob):
+    """Keeps the landed snapshot rows, and nothing else, compacted after every batch."""
+
+    name = "snapshot_journal"
+    inputs = {"video_snapshots": ("report_date", "* EXCEPT (report_date)")}
+    compact_every = 1
+
+    def transform(self, streams: Streams) -> DataFrame:
+        return streams["video_snapshots"]
+
+    def store(self, batch: DataFrame, batch_id: int) -> None:
+        self.record(batch)
+
+    def result(self) -> DataFrame:
+        file_counts = {day: self.journal.data_files(day) for day in self.journal.table.days()}
+        return self.journal.rows().withColumn("day_files", per_day(file_counts))
 
 
 class DailyRefresh(JournalJob):
     """Keeps each day's insights document current."""
 
     name = "daily_refresh"
-    inputs = {"video_snapshots": ("* EXCEPT (landed_at)",)}
+    inputs = SnapshotJournal.inputs
 
     @property
     def insights(self) -> DatedTable:
         """One JSON document per day."""
         schema = schemas.insights_table(self.settings.recency_days)
-        return DatedTable(self.spark, f"{self.folder}/insights", schema, JSON)
+        return output_table(self.spark, f"{self.folder}/insights", schema, JSON)
 
     def transform(self, streams: Streams) -> DataFrame:
         return streams["video_snapshots"]
@@ -60,11 +112,12 @@ class ContinuousCollection(JournalJob):
 
     name = "continuous_collection"
     inputs = {table_of(source): ("*",) for source in SOURCES}
+    key = ("source", "response_id")
 
     @property
     def raw_videos(self) -> DatedTable:
         """The raw video table."""
-        return DatedTable(self.spark, f"{self.folder}/raw", schemas.RAW_TABLE)
+        return output_table(self.spark, f"{self.folder}/raw", schemas.RAW_TABLE)
 
     def transform(self, streams: Streams) -> DataFrame:
         return parse_responses({source: streams[table_of(source)] for source in SOURCES}).drop("body")
@@ -94,7 +147,7 @@ class WordWindows(JournalJob):
     def top_words(self) -> DatedTable:
         """The leading words of each window."""
         schema = "window_end DATE, position INT, word STRING, mentions BIGINT"
-        return DatedTable(self.spark, f"{self.folder}/top_words", schema, day_column="window_end")
+        return output_table(self.spark, f"{self.folder}/top_words", schema, day_column="window_end")
 
     def transform(self, streams: Streams) -> DataFrame:
         return streams["video_snapshots"]

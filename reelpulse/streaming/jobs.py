@@ -6,7 +6,8 @@ To follow a live landing folder instead, call ``start`` on the job's class.
 from pyspark.sql import DataFrame, SparkSession
 
 from reelpulse.settings import DEFAULTS, Settings
-from reelpulse.streaming.by_day import ContinuousCollection, DailyRefresh, WordWindows
+from reelpulse.sources.journal import ROWS_PER_FILE
+from reelpulse.streaming.by_day import ContinuousCollection, DailyRefresh, SnapshotJournal, WordWindows
 from reelpulse.streaming.by_key import FetchHealth, LatestDetails, ListingSpells, ViewMilestones
 
 
@@ -17,6 +18,18 @@ def stream_daily_refresh(
     return DailyRefresh(spark, output_dir, settings).replay(data_dir)
 
 
+def compact_snapshot_journal(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, rows_per_file: int = ROWS_PER_FILE
+) -> DataFrame:
+    """Keep a journal of the landed snapshot rows small: after every batch, merge its loads and drop the copies.
+
+    Returns every row once, with the number of data files that its day has left.
+    """
+    job = SnapshotJournal(spark, output_dir)
+    job.rows_per_file = rows_per_file
+    return job.replay(data_dir)
+
+
 def stream_collect_videos(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:

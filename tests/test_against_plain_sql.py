@@ -15,6 +15,7 @@ PARTLY_STATED = {
     "build_insights_document": ("insights_figures", "generated_at"),
     "stream_daily_refresh": ("insights_figures", "generated_at"),
     "briefing_prompt_inputs": ("briefing_prompt_texts", "prompt"),
+    "compact_snapshot_journal": ("journal_rows", "day_files"),
 }
 # Jobs whose doubles depend on the order of the arithmetic. All others agree to the last bit.
 INEXACT = {"engagement_outlier", "view_curve_fit"}

@@ -6,7 +6,7 @@ import pytest
 
 from reelpulse.errors import EmptyInputError
 from reelpulse.plans import daily_run
-from reelpulse.sources.outputs import DatedTable
+from reelpulse.sources.dated import DatedTable
 from reelpulse.sources.progress import Progress
 from tests.support import (
     assert_same_rows,
