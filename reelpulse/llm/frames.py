@@ -1,11 +1,14 @@
 """DataFrame steps that several operators share."""
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 _DRAWS = 2**53
+_EARLY_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def read(spark: SparkSession, data_dir: str, table: str, *columns: str) -> DataFrame:
@@ -52,3 +55,16 @@ def bounded_sample(rows: DataFrame, key: str, size: int, seed: int = 0) -> DataF
 def text_bytes(column: str) -> Column:
     """A text column as UTF-8 bytes, with null as empty."""
     return F.coalesce(F.col(column).cast("string"), F.lit("")).cast("binary")
+
+
+@contextmanager
+def dropping_shuffle_files(spark: SparkSession) -> Iterator[None]:
+    """For steps that each store their result: Spark frees a step's shuffle files as soon as the step ends."""
+    if spark.conf.get(_EARLY_CLEANUP, None):
+        yield
+        return
+    spark.conf.set(_EARLY_CLEANUP, True)
+    try:
+        yield
+    finally:
+        spark.conf.unset(_EARLY_CLEANUP)

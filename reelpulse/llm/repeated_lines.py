@@ -9,9 +9,10 @@ with its earliest occurrence. No two positions are ever paired, so a line that a
 row per occurrence, and a copy is still found when the line's first occurrence has other neighbours. Matches that
 overlap or touch join into runs of any length.
 
-Passages may begin and end inside lines, so they are winnowed over words. Neighbouring windows that select the same
-word form a *stretch*. Equal stretches are matched whole, and single windows only where the stretches of one
-fingerprint differ. That finds every repeated window without a row per word of the corpus.
+Two additions catch what no run of lines holds. Lone repeated lines are matched one by one. Passages that begin and end
+inside lines are winnowed over words: neighbouring windows that select the same word form a *stretch*. Equal stretches
+are matched whole, and single windows only where the stretches of one fingerprint differ. That finds every repeated
+window without shuffling a row per word of the corpus.
 
 Everything here is built-in Spark SQL. Texts are shuffled only to hash those single windows and to apply the cuts.
 """
@@ -21,25 +22,29 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelpulse.llm.frames import attach
+from reelpulse.llm.frames import attach, dropping_shuffle_files, spare_name
 from reelpulse.llm.words import WORD_PATTERN
 from reelpulse.operators.joins import lookup
 from reelpulse.sources.workspace import checkpoint, staged
 
 _RUNS = "ARRAY<STRUCT<first_line: INT, last_line: INT, source_doc_id: BIGINT>>"
 _PASSAGES = "ARRAY<STRUCT<first_word: INT, last_word: INT, source_doc_id: BIGINT>>"
-_WORDS = f"regexp_extract_all(text, r'{WORD_PATTERN}', 0)"
+_WORDS = r"array_remove(split(regexp_replace(text, r'[\x09-\x0D]', ' '), ' '), '')"
 # These two sizes change the work but not the result.
 _FINGERPRINT_WORDS = 10
-_WINDOWS_PER_SWEEP = 1024
+_NEIGHBOURS_AT_A_GLANCE = 6
 
 
 @dataclass(frozen=True)
 class LongRun:
-    """A run is long with ``min_lines`` lines that have a word, or with ``min_words`` words in however few lines."""
+    """A run is long with ``min_lines`` lines that have a word, or with any ``min_words`` words in however few lines."""
 
     min_lines: int = 3
-    min_words: int = 50
+    min_words: int | None = 50
+
+    def is_met(self, lines: str, words: str) -> str:
+        """SQL for whether so many lines and words are a long run."""
+        return f"{lines} >= {self.min_lines}" + (f" OR {words} >= {self.min_words}" if self.min_words else "")
 
 
 def delete_repeats(documents: DataFrame, passage_words: int = LongRun.min_words) -> DataFrame:
@@ -53,7 +58,8 @@ def delete_repeats(documents: DataFrame, passage_words: int = LongRun.min_words)
     ``source_doc_id``. Passages and runs may overlap.
     """
     keys = {"doc_id": F.col("doc_id").cast("long"), "version": _version()}
-    runs, passages = find_repeated_lines(documents), find_repeated_passages(documents, passage_words)
+    with dropping_shuffle_files(documents.sparkSession):
+        runs, passages = find_repeated_lines(documents), find_repeated_passages(documents, passage_words)
     cuts = runs.join(passages, list(keys), "full")
     marked = attach(documents, cuts.withColumn("deleted_runs", F.expr("coalesce(deleted_runs, array())")), **keys)
     lines = f"IF(deleted_passages IS NULL, split(text, '\\n'), {_lines_without_passages()})"
@@ -61,6 +67,20 @@ def delete_repeats(documents: DataFrame, passage_words: int = LongRun.min_words)
     return _without_runs(marked, lines).withColumn("deleted_passages", listed)
 
 
+def without_scraps(documents: DataFrame, min_words: int = 50, min_share: float = 0.2) -> DataFrame:
+    """:func:`delete_repeats`, less the documents that it cuts to under ``min_words`` or ``min_share`` of their bytes.
+
+    What is left of those is the edits of a near copy, not a text. A document that loses nothing always stays.
+    """
+    before = spare_name()
+    shortened = delete_repeats(documents.withColumn(before, F.octet_length("text")))
+    # The generator keeps Spark from copying the cuts into the filter and so making them several times.
+    once = shortened.withColumn("text", F.explode(F.array("text")))
+    long_enough = F.col("text").rlike(rf"\A(?:\s*+{WORD_PATTERN}+){{{min_words}}}")
+    size = F.octet_length("text")
+    return once.where(size.eqNullSafe(F.col(before)) | long_enough & (size >= min_share * F.col(before))).drop(before)
+
+
 def delete_repeated_runs(documents: DataFrame, long_run: LongRun = LongRun()) -> DataFrame:
     """Delete from ``text`` every line in a long run that occurs earlier, in order of ``doc_id`` and line.
 
@@ -69,7 +89,8 @@ def delete_repeated_runs(documents: DataFrame, long_run: LongRun = LongRun()) ->
 
     Lines end at ``\\n`` and are compared exactly, by hash. Lines without a word neither count nor break a run, and go
     when they lie inside a match. Every row is returned: a full copy with empty text, a null text as null. A row with
-    a null id is left alone and is no source. Rows equal in id and text are one document and get the same result.
+    a null id is left alone and is no source. Rows equal in id and text are one document and get the same result. An
+    empty table stays empty.
     """
     cuts = find_repeated_runs(documents, long_run)
     marked = attach(documents, cuts, doc_id=F.col("doc_id").cast("long"), version=_version())
@@ -77,11 +98,13 @@ def delete_repeated_runs(documents: DataFrame, long_run: LongRun = LongRun()) ->
 
 
 def find_repeated_lines(documents: DataFrame) -> DataFrame:
-    """As :func:`find_repeated_runs`, for all lines that have a word. Each line is its own fingerprint."""
+    """The runs that :func:`find_repeated_runs` finds by their lines, joined with the repeated lines outside of them."""
+    long_runs = find_repeated_runs(documents, LongRun(min_words=None))
+    runs = long_runs.selectExpr("doc_id", "version", "inline(deleted_runs)")
     places = f"array_compact(transform(lines, (line, place) -> IF(line RLIKE r'{WORD_PATTERN}', place, NULL)))"
     described = """(place, number) -> struct(
         xxhash64(lines[place]) AS fingerprint,
-        hash(lines[place]) AS extension,
+        xxhash64(1, lines[place]) AS extension,
         IF(number = 0, 0, place) AS first_line,
         coalesce(get(places, number + 1), size(lines)) - 1 AS last_line)"""
     lines = (
@@ -91,7 +114,7 @@ def find_repeated_lines(documents: DataFrame) -> DataFrame:
         .selectExpr("doc_id", "version", f"inline(transform(places, {described}))")
     )
     with staged(lines) as positions, staged(_shared(positions)) as shared:
-        return checkpoint(_joined_into_runs(_later_occurrences(shared)))
+        return checkpoint(_joined_into_runs(runs.unionByName(_later_occurrences(shared))))
 
 
 def find_repeated_passages(documents: DataFrame, passage_words: int = LongRun.min_words) -> DataFrame:
@@ -120,11 +143,12 @@ def fingerprints(documents: DataFrame, long_run: LongRun = LongRun()) -> DataFra
     hash ``check``; ``centre`` is the line's own index in there.
     """
     reach = long_run.min_lines - 1
+    words = f"regexp_count(line, r'{WORD_PATTERN}')" if long_run.min_words else f"int(line RLIKE r'{WORD_PATTERN}')"
     described = f"""(line, place) -> struct(
         xxhash64(line) AS hash,
-        struct(place, regexp_count(line, r'{WORD_PATTERN}') AS words, xxhash64(1, line) AS check) AS about)"""
+        struct(place, {words} AS words, xxhash64(1, line) AS check) AS about)"""
     lines = f"filter(transform(split(text, '\\n'), {described}), line -> line.about.words > 0)"
-    is_long = f"seen.lines >= {long_run.min_lines} OR seen.words >= {long_run.min_words}"
+    is_long = long_run.is_met("seen.lines", "seen.words")
     window_minimum = f"""aggregate(
         slice(lines, start + 1, {long_run.min_lines}),
         struct(0 AS lines, 0 AS words, start AS least),
@@ -157,45 +181,40 @@ def _versions(documents: DataFrame) -> DataFrame:
 
 def _shared(positions: DataFrame) -> DataFrame:
     shared = positions.groupBy("fingerprint").count().where("count > 1").select("fingerprint")
-    return lookup(positions, shared, ["fingerprint"])
+    return _by_hash(positions, shared, "fingerprint")
+
+
+def _by_hash(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """Join on a 64-bit hash. Both sides are shuffled anew by its complement, so that a hot one can be split."""
+    return rows.join(table.withColumnRenamed(key, "sought"), F.expr(f"~{key} = ~sought")).drop("sought")
 
 
 def _stretches(texts: DataFrame, size: int) -> DataFrame:
     """One row per stretch of windows of ``size`` words. A window selects its leftmost word of the least hash.
 
-    Inside a lambda ``slice`` copies its whole array, so each sweep works on its own part of the text.
+    A word is selected if the words that it beats on its left and on its right together fill a window. Most words lose
+    to a close neighbour on both sides. The words pass through generated code as rows, and none of these is stored.
     """
     gram = min(_FINGERPRINT_WORDS, size)
-    choices = size - gram + 1
-
-    def selection(start: str) -> str:
-        return f"""transform(array(slice(part, {start} + 1, {choices})), among -> struct(
-            {start} AS start, {start} + int(array_position(among, array_min(among))) - 1 AS at))"""
-
-    latest_first = f"""aggregate(
-        sequence(0, size(part) - {size}),
-        {selection("0")},
-        (chosen, start) -> IF(
-            chosen[0].at >= start AND part[start + {choices - 1}] >= part[chosen[0].at],
-            chosen,
-            concat({selection("start")}, chosen)))"""
-    sweep = f"""opening -> transform(
-        array(slice(hashes, opening + 1, {_WINDOWS_PER_SWEEP + size - 1})),
-        part -> struct(opening, part, {latest_first} AS chosen))[0]"""
-    openings = f"IF(size(hashes) >= {size}, sequence(0, size(hashes) - {size}, {_WINDOWS_PER_SWEEP}), NULL)"
-    return (
-        _with_hashes(texts)
-        .selectExpr("doc_id", "version", f"inline(transform({openings}, {sweep}))")
-        .selectExpr("*", "posexplode_outer(chosen) AS (number, one)")
-        .withColumn("stop", F.expr(f"coalesce(get(chosen, number - 1).start + {size - 1}, size(part))"))
-        .selectExpr(
-            "doc_id",
-            "version",
-            f"xxhash64(slice(part, one.at + 1, {gram})) AS fingerprint",
-            "xxhash64(slice(part, one.start + 1, stop - one.start)) AS extension",
-            "opening + one.start AS first_word",
-            "opening + stop - 1 AS last_word",
-        )
+    reach = size - gram
+    beats = {"behind": "get(hashes, at - {}) > hash", "ahead": "get(hashes, at + {}) >= hash"}
+    room = {"behind": "at", "ahead": f"size(hashes) - {gram} - at"}
+    close = range(1, min(_NEIGHBOURS_AT_A_GLANCE, reach // 2) + 1)
+    stands_out = " OR ".join(" AND ".join(["true", *map(test.format, close)]) for test in beats.values())
+    words = _with_hashes(texts).selectExpr("doc_id", "version", "hashes", "posexplode_outer(hashes) AS (at, hash)")
+    words = words.where(f"({stands_out}) AND {room['ahead']} >= 0")
+    for side, test in beats.items():
+        losses = " ".join(f"WHEN NOT {test.format(beaten + 1)} THEN {beaten}" for beaten in range(reach + 1))
+        # A generator gets a method of its own in the generated code, which keeps it small enough to be compiled.
+        counted = f"{', '.join(words.columns)}, least(CASE {losses} END, {reach}, {room[side]}) AS {side}"
+        words = words.selectExpr(f"inline(array(struct({counted})))")
+    return words.where(f"behind + ahead >= {reach}").selectExpr(
+        "doc_id",
+        "version",
+        f"xxhash64(slice(hashes, at + 1, {gram})) AS fingerprint",
+        f"xxhash64(slice(hashes, at - behind + 1, behind + ahead + {gram})) AS extension",
+        "at - behind AS first_word",
+        f"at + ahead + {gram - 1} AS last_word",
     )
 
 
@@ -205,7 +224,7 @@ def _with_hashes(texts: DataFrame) -> DataFrame:
 
 def _differing_windows(texts: DataFrame, stretches: DataFrame, size: int) -> DataFrame:
     """The windows in the first copy of each stretch that shares its fingerprint with an unequal one."""
-    firsts = stretches.groupBy("fingerprint", "extension").agg(
+    firsts = stretches.groupBy("extension", "fingerprint").agg(
         F.expr("min(struct(doc_id, version, first_word, last_word)) AS place")
     )
     wanted = (
@@ -213,21 +232,17 @@ def _differing_windows(texts: DataFrame, stretches: DataFrame, size: int) -> Dat
         .groupBy("doc_id", "version")
         .agg(F.expr("collect_list(struct(fingerprint, first_word, last_word)) AS stretches"))
     )
-    parts = """one -> struct(
-        one.fingerprint AS fingerprint,
-        one.first_word AS opening,
-        slice(hashes, one.first_word + 1, one.last_word - one.first_word + 1) AS part)"""
     return (
         _with_hashes(lookup(texts, wanted, ["doc_id", "version"]))
-        .selectExpr("doc_id", "version", f"inline(transform(stretches, {parts}))")
-        .selectExpr("*", f"explode(sequence(0, size(part) - {size})) AS start")
+        .selectExpr("doc_id", "version", "hashes", "inline_outer(stretches)")
+        .selectExpr("*", f"explode(sequence(first_word, last_word - {size - 1})) AS start")
         .selectExpr(
             "doc_id",
             "version",
             "fingerprint",
-            f"xxhash64(slice(part, start + 1, {size})) AS extension",
-            "opening + start AS first_word",
-            f"opening + start + {size - 1} AS last_word",
+            f"xxhash64(slice(hashes, start + 1, {size})) AS extension",
+            "start AS first_word",
+            f"start + {size - 1} AS last_word",
         )
     )
 
@@ -241,10 +256,10 @@ def _extensions(positions: DataFrame, long_run: LongRun) -> DataFrame:
         positions.selectExpr("*", f"inline(array({choices}))")
         .where("start >= 0 AND start + size <= size(context)")
         .withColumn("run", F.expr("slice(context, greatest(start, 0) + 1, size)"))
-        .where(f"size = {long_run.min_lines} OR {words} >= {long_run.min_words}")
+        .where(long_run.is_met("size", words))
         .selectExpr(
             "fingerprint",
-            "xxhash64(run.check) AS extension",
+            "xxhash64(fingerprint, run.check) AS extension",
             "doc_id",
             "version",
             "run[0].place AS first_line",
@@ -254,23 +269,25 @@ def _extensions(positions: DataFrame, long_run: LongRun) -> DataFrame:
 
 
 def _later_occurrences(extensions: DataFrame, unit: str = "line") -> DataFrame:
-    place = f"struct(doc_id, version, first_{unit})"
-    earliest = (
-        extensions.groupBy("fingerprint", "extension")
-        .agg(F.expr(f"min({place}) AS source"), F.expr("count(*) AS occurrences"))
-        .where("occurrences > 1")
+    """The extensions that occur earlier, each with its ``source_doc_id``. The fingerprint guards against collisions."""
+    place = f"struct(doc_id, version, first_{unit}, fingerprint)"
+    counted = extensions.groupBy("extension").agg(F.expr(f"min({place}) AS source"), F.expr("count(*) AS occurrences"))
+    return (
+        _by_hash(extensions, counted.where("occurrences > 1"), "extension")
+        .where(f"{place} > source AND fingerprint ^ source.fingerprint = 0")
+        .selectExpr("doc_id", "version", f"first_{unit}", f"last_{unit}", "source.doc_id AS source_doc_id")
     )
-    return lookup(extensions, earliest, ["fingerprint", "extension"]).where(f"{place} > source")
 
 
 def _joined_into_runs(matches: DataFrame, unit: str = "line") -> DataFrame:
+    """Of the matches at a run's start, the longest names its source."""
     first, last = f"first_{unit}", f"last_{unit}"
-    in_order = f"PARTITION BY doc_id, version ORDER BY {first}, {last}"
+    in_order = f"PARTITION BY doc_id, version ORDER BY {first}, {last} DESC, source_doc_id"
     reached = f"max({last}) OVER ({in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-    run = f"struct(min({first}) AS {first}, max({last}) AS {last}, min(opening).doc_id AS source_doc_id)"
+    source = "min(IF(opens, source_doc_id, NULL)) AS source_doc_id"
+    run = f"struct(min({first}) AS {first}, max({last}) AS {last}, {source})"
     return (
-        matches.withColumn("opening", F.struct(first, "source.doc_id"))
-        .withColumn("opens", F.expr(f"coalesce({first} > {reached} + 1, true)"))
+        matches.withColumn("opens", F.expr(f"coalesce({first} > {reached} + 1, true)"))
         .withColumn("number", F.expr(f"count_if(opens) OVER ({in_order})"))
         .groupBy("doc_id", "version", "number")
         .agg(F.expr(f"{run} AS run"))

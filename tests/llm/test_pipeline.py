@@ -29,8 +29,8 @@ def test_decisions_take_effect_and_a_second_run_resumes(spark, tmp_path):
     assert {tuple(table.dtypes) for table in tables} == {tuple(frame(spark, DOCUMENTS, []).dtypes)}
     good, shortened, distinct, mixed = (dict(tuples(table, "doc_id", "text")) for table in tables)
     assert good.keys() == {*range(100), 101, 102, 103, 104, 106, None}
-    assert good.keys() - shortened.keys() == {101} and shortened[102] == line(102)
-    assert shortened[103] == "more" and shortened[106] == texts[106]
+    assert good.keys() - shortened.keys() == {101, 103} and shortened[102] == line(102)
+    assert shortened[106] == texts[106] and min(len(text.split()) for text in shortened.values()) >= 50
     assert shortened.keys() - distinct.keys() == {106}
     assert mixed.items() < distinct.items() and len(mixed) == pytest.approx(len(distinct) / 2, rel=0.5)
     assert {row["doc_id"] for row in encoded} == mixed.keys()
@@ -41,6 +41,15 @@ def test_decisions_take_effect_and_a_second_run_resumes(spark, tmp_path):
     assert stored_files(tmp_path / "out") == written
 
 
+@pytest.mark.parametrize("name", [name for name, _ in corpus_pipeline.STAGES])
+def test_each_stage_alone_takes_null_and_empty_texts(spark, tmp_path, name):
+    rows = [(number, text, None, None, None) for number, text in enumerate([None, None, "", "", " \n", line(0)])]
+    kept = dict(corpus_pipeline.STAGES)[name](spark, frame(spark, DOCUMENTS, rows), str(tmp_path))
+    ids = {doc_id for (doc_id,) in tuples(kept, "doc_id")}
+    expected = {5} if name == "quality_rules" else set(range(6))
+    assert ids <= expected if name == "source_mixing" else ids == expected
+
+
 def test_empty_table(spark, tmp_path):
     frame(spark, DOCUMENTS, []).write.parquet(f"{tmp_path}/documents.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()

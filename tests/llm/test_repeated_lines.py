@@ -1,11 +1,13 @@
 """Winnowing deletes exactly the lines that a search through all runs deletes."""
 
 import random
+import re
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
-from reelpulse.llm import jobs
+from reelpulse.llm import jobs, repeated_lines
 from reelpulse.llm.repeated_lines import LongRun, delete_repeated_runs, delete_repeats, fingerprints
 from tests.llm.corpus import ODD_TEXTS, numbered, prose, with_clashes, words_in
 from tests.support import frame, records, tuples
@@ -46,9 +48,10 @@ def test_runs_are_maximal_and_name_their_source(spark):
     assert found[4]["deleted_runs"] == [{"first_line": 1, "last_line": 20_000, "source_doc_id": 3}]
 
 
-def test_a_very_long_text_with_very_many_runs(spark):
+@pytest.mark.parametrize("delete", [delete_repeated_runs, delete_repeats])
+def test_a_very_long_text_with_very_many_runs(spark, delete):
     text = "\n".join(f"own {number}\na\nb\nc" for number in range(50_000))
-    ((shortened,),) = tuples(delete_repeated_runs(numbered(spark, [text])), "text")
+    ((shortened,),) = tuples(delete(numbered(spark, [text])), "text")
     assert shortened.split("\n") == ["own 0", *"abc", *(f"own {number}" for number in range(1, 50_000))]
 
 
@@ -78,11 +81,29 @@ def test_jobs_delete_short_lines_and_passages_inside_lines(spark, tmp_path):
     expected = [texts[0], "left right", "own", "head \ntail", texts[4], *(f"item {n}" for n in range(1, 30))]
     documents = numbered(spark, texts).selectExpr("*", "'en' AS lang", "'web' AS source", "0L AS n_chars")
     documents.write.parquet(f"{tmp_path}/documents.parquet")
-    for shortened in (
-        jobs.deduplicated_lines(spark, str(tmp_path)),
-        corpus_pipeline.delete_repeated_lines(spark, documents, str(tmp_path)),
-    ):
-        assert tuples(shortened, "doc_id", "text") == list(enumerate(expected))
+    assert tuples(jobs.deduplicated_lines(spark, str(tmp_path)), "doc_id", "text") == list(enumerate(expected))
+
+    # With enough words of its own, no document is a scrap, and the pipeline's stage makes the same cuts.
+    padded = documents.withColumn("text", F.expr("repeat(doc_id || 'a ' || doc_id || 'b ', 25) || '\\n' || text"))
+    kept = tuples(corpus_pipeline.delete_repeated_lines(spark, padded, str(tmp_path)), "doc_id", "text")
+    assert [text.partition("\n")[2] for _, text in kept] == expected
+
+
+def test_runs_are_winnowed_from_lines_without_python(spark, monkeypatch, capsys):
+    def explained(store):
+        def explain_and_store(rows):
+            rows.explain()
+            return store(rows)
+
+        return explain_and_store
+
+    for name in ("staged", "checkpoint"):
+        monkeypatch.setattr(repeated_lines, name, explained(getattr(repeated_lines, name)))
+    shortened = delete_repeats(numbered(spark, ["a", "a\nb\nc", "own\na\nb\nc"]))
+    shortened.explain()
+    assert not re.search("Python|Arrow|Pandas", capsys.readouterr().out)
+    # The run is traced to the document that has all of it, not to the first that has its first line.
+    assert tuples(shortened, "doc_id", "deleted_runs")[2][1] == [{"first_line": 1, "last_line": 3, "source_doc_id": 1}]
 
 
 @pytest.mark.parametrize("size", [4, 50])
