@@ -2,7 +2,8 @@
 
 A stage takes a session, the documents that the stage before it kept, and the data folder. All but the last return
 the columns of ``documents``; other columns are dropped. Null texts fail the quality rules, nulls elsewhere pass
-through, repeated rows share one fate, and an empty table stays empty.
+through, and the later stages take a null text as one without words. Of tied copies the least id stays, repeated rows
+share one fate, very long texts are processed whole, and an empty table stays empty.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +12,6 @@ from pyspark.sql import functions as F
 from reelpulse import cli
 from reelpulse.llm import mixing, near_duplicates, repeated_lines, repetition, tokens
 from reelpulse.llm.frames import read, text_bytes
-from reelpulse.llm.words import WORD_PATTERN
 from reelpulse.sources import files
 from reelpulse.sources.workspace import output_folder
 
@@ -24,10 +24,8 @@ def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def delete_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete the lines and passages that occur earlier, and the documents that this leaves without a word."""
-    shortened = repeated_lines.delete_repeats(docs.select(COLUMNS))
-    untouched = (F.col("n_deleted_lines") == 0) & (F.size("deleted_passages") == 0)
-    remaining = shortened.where(untouched | F.col("text").rlike(WORD_PATTERN))
+    """Delete the lines and passages that occur earlier, and the documents of which this leaves only a scrap."""
+    remaining = repeated_lines.without_scraps(docs.select(COLUMNS))
     return remaining.withColumn("n_chars", F.length("text").cast("long")).select(COLUMNS)
 
 
