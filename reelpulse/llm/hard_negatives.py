@@ -44,7 +44,7 @@ class Mining(NamedTuple):
 
 
 def quantised(embeddings: DataFrame, steps: int = 256) -> DataFrame:
-    """Add or replace ``vector``: each component of ``embedding`` in whole ``steps``, rounded down; null if not finite."""
+    """Add or replace ``vector``: the ``embedding`` in whole ``steps``, rounded down; null where not finite."""
     whole = f"transform(embedding, x -> IF(abs(x) < double('inf'), floor({steps} * double(x)), NULL))"
     return embeddings.withColumn("vector", F.expr(whole))
 

@@ -48,9 +48,9 @@ def align(documents: DataFrame, a: str | None = None, b: str | None = None, list
     """Encode a space and each whole ``text`` by the tokenizer files ``a`` and ``b``, and align the two results.
 
     The files are byte-level ``tokenizers`` JSON or SentencePiece models, by default two in ``$TOKENIZER_DIR``. Special
-    tokens are not used, and their strings are plain text. Adds ``a_ids`` and ``b_ids``, packed as little-endian unsigned
-    32-bit integers; ``path``, one byte per link as in :class:`~reelpulse.llm.shared_cuts.Paths`; and the counts ``n_a``,
-    ``n_b``, ``n_groups`` and ``n_links``. With ``listing``, ``groups`` spells the groups out as ``a1,a2|b1;a3|b2,b3``.
+    tokens are not used, and their strings are plain text. Adds ``a_ids`` and ``b_ids``, packed as little-endian
+    unsigned 32-bit integers; ``path``, one byte per link as in :class:`Paths`; and the counts ``n_a``, ``n_b``,
+    ``n_groups`` and ``n_links``. With ``listing``, ``groups`` spells the groups out as ``a1,a2|b1;a3|b2,b3``.
 
     A text that is null or empty, or that the tokens of either side do not spell exactly, has no tokens. Each row stands
     alone, so repeated rows agree and an empty table stays empty. Columns of these names are replaced; all others stay.
