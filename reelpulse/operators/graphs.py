@@ -39,11 +39,37 @@ def connected_components(links: DataFrame) -> DataFrame:
         return checkpoint(_unfolded(merges, edges, remaining))
 
 
+def spanning_links(links: DataFrame) -> DataFrame:
+    """Links that connect the same nodes, without a shuffle: in each task, every node's to the least of its component.
+
+    A task passes its links on once it knows more nodes than the last step of :func:`connected_components` can have.
+    """
+    most_nodes = max(RESIDUE_EDGES, 100_000)
+
+    def span(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = []
+        for batch in batches:
+            table = pa.Table.from_batches([*known, batch])
+            nodes, ends = np.unique(np.concatenate([table["node"], table["other"]]), return_inverse=True)
+            (near, far), roots = ends.reshape(2, -1), np.arange(len(nodes))
+            while (roots[near] != roots[far]).any():
+                np.minimum.at(roots, np.maximum(roots[near], roots[far]), np.minimum(roots[near], roots[far]))
+                while (roots != roots[roots]).any():
+                    roots = roots[roots]
+            known = [pa.record_batch({"node": nodes, "other": nodes[roots]}, batch.schema)]
+            if len(nodes) > most_nodes:
+                yield known.pop()
+        yield from known
+
+    ends = links.select("node", "other")
+    return ends.mapInArrow(span, ends.schema)
+
+
 def _unfolded(merges: list[DataFrame], edges: DataFrame, remaining: int) -> DataFrame:
     """Follow each node through the ``merges`` and the ``remaining`` number of edges to its component."""
     by_id_alone = len(merges) <= STEPS_BY_ID
     if remaining:
-        merges.append(_join_residue(edges))
+        merges.append(spanning_links(edges.repartition(1)).withColumnRenamed("other", "leader"))
     roots = merges.pop() if merges else edges.selectExpr("node", "other AS leader")
     for leaders in reversed(merges):
         onward = roots.selectExpr("node AS leader", "leader AS root")
@@ -71,23 +97,6 @@ def _leaders(edges: DataFrame, step: int) -> DataFrame:
     return edges.groupBy("node").agg(F.expr(f"least(min({priority('other')}), {priority('node')}).id AS leader"))
 
 
-def _join_residue(edges: DataFrame) -> DataFrame:
-    """The least node of each node's component as its ``leader``, for a few edges given in both directions."""
-
-    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = pa.Table.from_batches(batches)
-        nodes, ends = np.unique(np.concatenate([table["node"], table["other"]]), return_inverse=True)
-        (near, far), roots = ends.reshape(2, -1), np.arange(len(nodes))
-        while (roots[near] != roots[far]).any():
-            np.minimum.at(roots, roots[near], roots[far])
-            while (roots != roots[roots]).any():
-                roots = roots[roots]
-        kind = table["node"].type
-        yield pa.record_batch({"node": pa.array(nodes, kind), "leader": pa.array(nodes[roots], kind)})
-
-    return edges.repartition(1).mapInArrow(join, edges.withColumnRenamed("other", "leader").schema)
-
-
 def _merge_end(edges: DataFrame, leaders: DataFrame) -> DataFrame:
     """Replace one end of every edge by its leader, and turn the edge around."""
     return lookup(edges, leaders, ["node"]).selectExpr("other AS node", "leader AS other")

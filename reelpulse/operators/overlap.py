@@ -21,6 +21,9 @@ CROWD_SIZE = 64
 # An owner with at most this many crowded items is narrow: it is matched through the subsets of those items.
 NARROW_ITEMS = 8
 
+# An owner with at most this many crowded items takes them along to its meetings, where the shared ones are counted.
+CARRIED_ITEMS = 64
+
 # How many of its commonest items an owner compares when it looks for owners that can stand in for it.
 # On any further item it stays a partner itself, so this bounds work per owner and leaves the result alone.
 STAND_IN_DEPTH = 1000
@@ -63,7 +66,10 @@ def contending_pairs(sized: DataFrame, keep: int, min_similarity: float = 0.0) -
     the same crowded items, a smaller set is more similar, so the first ``keep`` by size and id stand in for the rest.
     Narrow owners meet the stand-ins of each subset of their crowded items, which is linear work however freely those
     items combine. A pair with a broad owner meets on single items, after exact bounds have ruled out what they can.
-    Pairs below ``min_similarity`` may be left out. Every count is exact.
+    Pairs below ``min_similarity`` may be left out.
+
+    Every pair comes with its exact count, and may come a second time with a lower one. The pairs counted in tiles are
+    not shuffled here, so the caller can cut them to a top list or a spanning forest before they leave their task.
     """
     crowded = sized.where(f"holders > {CROWD_SIZE}")
     commonest = checkpoint(top_per_group(crowded, ["owner"], "holders DESC, item", STAND_IN_DEPTH))
@@ -80,7 +86,10 @@ def contending_pairs(sized: DataFrame, keep: int, min_similarity: float = 0.0) -
 def most_similar(memberships: DataFrame, limit: int) -> DataFrame:
     """Each owner's ``limit`` closest others: by Jaccard similarity, then shared items, then least id."""
     pairs = contending_pairs(with_sizes(memberships), limit + 1)
-    return top_per_group(pairs, ["owner"], "similarity DESC, shared DESC, other", limit)
+    closest = "similarity DESC, shared DESC, other"
+    # A pair comes at most twice, so twice as many rows hold the exact counts of all that can win.
+    counted = top_per_group(pairs, ["owner"], closest, 2 * limit).groupBy(*_PAIR).agg(F.expr("max(shared) AS shared"))
+    return top_per_group(with_jaccard(counted), ["owner"], closest, limit)
 
 
 def _narrow_pairs(rare: DataFrame, profiles: DataFrame, keep: int) -> DataFrame:
@@ -115,10 +124,16 @@ def _broad_pairs(shared: DataFrame, commonest: DataFrame, keep: int, min_similar
     firsts = top_per_group(kinds, ["item", "kind"], "size, owner", keep)
     stand_ins = firsts.selectExpr("owner", "item", "true AS stands")
     crowded = shared.where(f"holders > {CROWD_SIZE}").drop("common")
+    carried = (
+        commonest.groupBy("owner")
+        .agg(F.expr("sort_array(collect_list(struct(position, item))).item AS common"))
+        .where(f"size(common) <= {min(CARRIED_ITEMS, STAND_IN_DEPTH - 1)}")
+    )
     placed = checkpoint(
         crowded.join(commonest.select("owner", "item", "position"), ["owner", "item"], "left")
         .join(stand_ins, ["owner", "item"], "left")
         .selectExpr(*crowded.columns, "coalesce(position, size) AS reach", "stands OR position IS NULL AS stands")
+        .transform(lookup, carried, ["owner"], "left")
     )
     seekers = (
         lookup(placed, bars.select("owner", "similarity"), ["owner"], "left")
@@ -127,13 +142,24 @@ def _broad_pairs(shared: DataFrame, commonest: DataFrame, keep: int, min_similar
     )
     partners = placed.where("stands")
     at_best = "least(reach, other_reach)"
-    on_crowded = stack(
-        _meet(seekers.where("broad"), partners, "reach"),
-        _meet(seekers.where("NOT broad"), partners.where("broad"), "reach"),
-    ).where(f"owner != other AND {at_best} / (size + other_size - {at_best}) >= bar")
 
-    met = stack(on_rare, on_crowded.select(*_PAIR)).groupBy(*_PAIR).agg(F.expr("coalesce(max(shared), 0) AS shared"))
-    return _plus_shared_items(met, crowded)
+    def meet_if_either(condition: str, among: str, *columns: str) -> DataFrame:
+        """The pairs of owners ``among`` whom one or both fulfil a condition."""
+        some, others = seekers.where(among), partners.where(among)
+        return stack(
+            _meet(some.where(condition), others, "reach", *columns),
+            _meet(some.where(f"NOT ({condition})"), others.where(condition), "reach", *columns),
+        ).where(f"owner != other AND {at_best} / (size + other_size - {at_best}) >= bar")
+
+    in_tiles = (
+        meet_if_either("broad", "common IS NOT NULL", "common")
+        .selectExpr(*_PAIR, "item", "bar", "explode(array(array_intersect(common, other_common))) AS both")
+        .withColumn("shared", F.expr("bigint(size(both))"))
+        .where(f"element_at(both, -1) = item AND {_JACCARD} >= bar")
+    )
+    uncounted = stack(on_rare, meet_if_either("common IS NULL", "true").select(*_PAIR))
+    met = uncounted.groupBy(*_PAIR).agg(F.expr("coalesce(max(shared), 0) AS shared"))
+    return stack(_plus_shared_items(met, crowded), in_tiles.select(*_PAIR, "shared"))
 
 
 def _plus_shared_items(pairs: DataFrame, memberships: DataFrame) -> DataFrame:

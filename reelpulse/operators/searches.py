@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from reelpulse.functions.expressions import exprs
 from reelpulse.operators.calls import DAILY_ALLOWANCE
 from reelpulse.operators.coverage import greedy_cover
-from reelpulse.operators.graphs import connected_components
+from reelpulse.operators.graphs import connected_components, spanning_links
 from reelpulse.operators.joins import lookup, side_by_side
 from reelpulse.operators.overlap import contending_pairs, overlaps, with_jaccard, with_sizes
 from reelpulse.sources.workspace import checkpoint
@@ -82,7 +82,7 @@ def search_clusters(hits: DataFrame, min_similarity: float = 0.1) -> DataFrame:
     found = _found_videos(hits)
     pairs = contending_pairs(found, 1, min_similarity)
     links = pairs.where(f"shared >= {min_similarity} * (size + other_size - shared)")
-    components = connected_components(links.selectExpr("owner AS node", "other"))
+    components = connected_components(spanning_links(links.selectExpr("owner AS node", "other")))
     members = checkpoint(
         lookup(found, components.withColumnRenamed("node", "owner"), ["owner"], "left").selectExpr(
             "owner AS keyword_ord", "coalesce(component, owner) AS cluster_id", "item"

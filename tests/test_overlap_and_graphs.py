@@ -33,6 +33,17 @@ def components_of(nodes, links) -> dict:
     return {node: min(group) for node, group in groups.items()}
 
 
+def closest_sets(sets: dict[int, set], limit: int) -> list[tuple]:
+    expected = []
+    for owner, items in sets.items():
+        scores = [
+            (-len(items & theirs) / len(items | theirs), -len(items & theirs), other) for other, theirs in sets.items()
+        ]
+        closest = [(other, -shared) for _, shared, other in sorted(scores) if shared and other != owner]
+        expected += [(owner, position, *pair) for position, pair in enumerate(closest[:limit], 1)]
+    return expected
+
+
 def test_overlaps_are_exact_across_tiles(spark, monkeypatch):
     monkeypatch.setattr(overlap, "TILE_SIZE", 16)
     sets = random_sets(1)
@@ -46,15 +57,25 @@ def test_most_similar_is_exact(spark, monkeypatch, limit, crowd, depth):
     monkeypatch.setattr(overlap, "STAND_IN_DEPTH", depth)
     monkeypatch.setattr(overlap, "CROWD_SIZE", crowd)
     sets = random_sets(limit)
-    expected = []
-    for owner, items in sets.items():
-        scores = [
-            (-len(items & theirs) / len(items | theirs), -len(items & theirs), other) for other, theirs in sets.items()
-        ]
-        closest = [(other, -shared) for _, shared, other in sorted(scores) if shared and other != owner]
-        expected += [(owner, position, *pair) for position, pair in enumerate(closest[:limit], 1)]
     found = overlap.most_similar(memberships(spark, sets), limit)
-    assert tuples(found, "owner", "position", "other", "shared") == expected
+    assert tuples(found, "owner", "position", "other", "shared") == closest_sets(sets, limit)
+
+
+def test_dense_sets_are_cut_to_top_lists_before_the_shuffle(spark, capsys):
+    chance = random.Random(4)
+    sets = {owner: set(chance.sample(range(60), 10 + owner % 2 * 10)) for owner in range(1000)}
+    found = overlap.most_similar(memberships(spark, sets), 5).select("owner", "position", "other", "shared")
+    assert sorted(map(tuple, found.collect())) == closest_sets(sets, 5)
+    found.explain("formatted")
+    stages = re.findall(r"ShuffleQueryStage .*rowCount=([0-9.E+]+)", capsys.readouterr().out)
+    # Nine in ten of the million pairs share an item.
+    assert 0 < sum(map(float, stages)) < 300 * len(sets)
+
+
+def test_only_a_spanning_forest_leaves_a_task(spark):
+    links = spark.range(0, 90_000, numPartitions=2).selectExpr("id div 300 AS node", "id % 300 AS other")
+    spanning = graphs.spanning_links(links.where("node % 2 = other % 2"))
+    assert tuples(spanning) == sorted([(node, node % 2) for node in range(300)] * 2)
 
 
 def test_holders_of_a_hot_item_do_not_all_meet(spark):
