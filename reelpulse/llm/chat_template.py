@@ -105,12 +105,13 @@ def format_turns(conversations: DataFrame, template: Template = Template()) -> D
     )
 
 
-def read_back(formatted: DataFrame, template: Template = Template()) -> DataFrame:
+def read_back(formatted: DataFrame, template: Template = Template(), gathered: bool = False) -> DataFrame:
     """Audit formatted parts: per ``conv_id``, what their ``formatted`` texts and masks alone say, in order of ``part``.
 
     ``turns_sha256`` is taken over the role, a line break, the text and a line break of each of the ``n_turns``, and
     ``loss_sha256`` over the ``loss_chars`` code points of :func:`trained_text`. A null text counts as empty. A digest
-    is sequential by nature, so a conversation streams through one task, a part at a time.
+    is sequential by nature, so a conversation streams through one task, a part at a time. Parts that are still
+    ``gathered`` where :func:`gather_turns` left them are not shuffled again.
     """
     schema = to_arrow_schema(StructType.fromDDL(_DIGESTS))
 
@@ -135,4 +136,5 @@ def read_back(formatted: DataFrame, template: Template = Template()) -> DataFram
 
     ship_package(formatted.sparkSession)
     parts = formatted.selectExpr("bigint(conv_id) AS conv_id", "part", "formatted", "loss_mask")
-    return parts.repartition("conv_id").sortWithinPartitions("conv_id", "part").mapInArrow(digest_all, _DIGESTS)
+    together = parts if gathered else parts.repartition("conv_id")
+    return together.sortWithinPartitions("conv_id", "part").mapInArrow(digest_all, _DIGESTS)
