@@ -7,8 +7,8 @@ from reelpulse.operators.insights import insights_documents
 from reelpulse.session import run_together
 from reelpulse.settings import DEFAULTS, Settings
 from reelpulse.sources import raw_csv
-from reelpulse.sources.dated import JSON, DatedTable
-from reelpulse.sources.outputs import publish_days, report_problems
+from reelpulse.sources.dated import JSON
+from reelpulse.sources.outputs import output_table, publish_days, report_problems
 from reelpulse.sources.tables import Dates, read_snapshots, read_table, require_rows
 from reelpulse.sources.workspace import output_folder, staged
 
@@ -23,7 +23,7 @@ def load_raw_csv(spark: SparkSession, data_dir: str, output_dir: str | None = No
     rejects, path = raw_csv.rejected_files(checked), f"{output_folder(spark, output_dir)}/rejected_files"
     count = report_problems(rejects, path, "CSV files", covering=csv_files)
     require_rows(checked.where("verdict = 'ok'"), f"No raw CSV file in {data_dir} has a row; {count} were rejected.")
-    accepted = raw_csv.accepted_files(csv_files, DatedTable(spark, path, rejects.schema).read(dates))
+    accepted = raw_csv.accepted_files(csv_files, output_table(spark, path, rejects.schema).read(dates))
     return metrics.repair(raw_csv.typed_records(accepted).drop("field_count"))
 
 

@@ -5,6 +5,7 @@ journal by the batch operators. Those drop copies, so a batch that is appended t
 The journal is compacted as it grows, so a day's files stay few however many batches land.
 """
 
+from collections.abc import Collection
 from datetime import date, timedelta
 from functools import cached_property
 from typing import ClassVar
@@ -23,6 +24,7 @@ from reelpulse.sources.dated import JSON, DatedTable
 from reelpulse.sources.journal import ROWS_PER_FILE, Journal
 from reelpulse.sources.outputs import output_table, publish
 from reelpulse.sources.responses import SOURCES, parse_responses, table_of
+from reelpulse.sources.versioned import VersionedTable
 from reelpulse.sources.workspace import staged
 from reelpulse.streaming.base import StreamJob, Streams
 
@@ -52,6 +54,12 @@ class JournalJob(StreamJob):
         self.compact(self.rows_per_file, self.compact_every)
         return days, self.journal.table.read(days)
 
+    def refresh(self, output: DatedTable, rows: DataFrame, covering: Collection[date] = ()) -> None:
+        """Replace days of an output. In a versioned one, what a batch replaces stays readable until the next batch."""
+        if isinstance(output, VersionedTable):
+            output.sweep()
+        output.replace_days(rows, covering)
+
     def compact(self, rows_per_file: int = ROWS_PER_FILE, min_loads: int = 1) -> DataFrame:
         """Compact the journal. Each day's files and rows before and after are returned, and kept in ``compactions``."""
         table = DatedTable(self.spark, f"{self.folder}/compactions", _COMPACTIONS)
@@ -88,7 +96,7 @@ class DailyRefresh(JournalJob):
     name = "daily_refresh"
     inputs = SnapshotJournal.inputs
 
-    @property
+    @cached_property
     def insights(self) -> DatedTable:
         """One JSON document per day."""
         schema = schemas.insights_table(self.settings.recency_days)
@@ -101,7 +109,7 @@ class DailyRefresh(JournalJob):
         days, snapshots = self.record(batch)
         if days:
             with staged(metrics.daily_videos(snapshots, *DOCUMENT_INPUTS)) as videos:
-                self.insights.replace_days(insights_documents(videos, DAY, self.settings))
+                self.refresh(self.insights, insights_documents(videos, DAY, self.settings))
 
     def result(self) -> DataFrame:
         return self.insights.read()
@@ -114,7 +122,7 @@ class ContinuousCollection(JournalJob):
     inputs = {table_of(source): ("*",) for source in SOURCES}
     key = ("source", "response_id")
 
-    @property
+    @cached_property
     def raw_videos(self) -> DatedTable:
         """The raw video table."""
         return output_table(self.spark, f"{self.folder}/raw", schemas.RAW_TABLE)
@@ -125,7 +133,7 @@ class ContinuousCollection(JournalJob):
     def store(self, batch: DataFrame, batch_id: int) -> None:
         days, parsed = self.record(batch)
         if days:
-            self.raw_videos.replace_days(collection.raw_videos(parsed, self.settings), covering=days)
+            self.refresh(self.raw_videos, collection.raw_videos(parsed, self.settings), days)
 
     def result(self) -> DataFrame:
         return self.raw_videos.read()
@@ -143,7 +151,7 @@ class WordWindows(JournalJob):
         """Every word's mentions per day."""
         return DatedTable(self.spark, f"{self.folder}/daily_counts", "report_date DATE, word STRING, mentions BIGINT")
 
-    @property
+    @cached_property
     def top_words(self) -> DatedTable:
         """The leading words of each window."""
         schema = "window_end DATE, position INT, word STRING, mentions BIGINT"
@@ -168,9 +176,8 @@ class WordWindows(JournalJob):
             .groupBy("window_end", "word")
             .agg(F.expr("sum(mentions) AS mentions"))
         )
-        self.top_words.replace_days(
-            top_per_group(windows, ["window_end"], "mentions DESC, word", self.settings.top_keywords)
-        )
+        leading = top_per_group(windows, ["window_end"], "mentions DESC, word", self.settings.top_keywords)
+        self.refresh(self.top_words, leading)
 
     def result(self) -> DataFrame:
         return self.top_words.read()

@@ -12,7 +12,7 @@ import pytest
 
 from reelpulse.errors import EmptyInputError, MissingInputError
 from reelpulse.plans.csv_files import jobs
-from reelpulse.sources import large_csv, outputs
+from reelpulse.sources import dated, large_csv
 from reelpulse.sources.schemas import COUNT_COLUMNS, RAW_COLUMNS
 from tests.support import (
     assert_same_rows,
@@ -177,7 +177,7 @@ def test_lines_are_ordered_only_within_blocks_and_records_may_span_them(spark, m
 
 
 def test_a_day_spread_over_many_files_keeps_its_order(spark, odd_dir, tmp_path, monkeypatch):
-    monkeypatch.setitem(outputs.CSV.write_options, "maxRecordsPerFile", 20)
+    monkeypatch.setitem(dated.CSV.write_options, "maxRecordsPerFile", 20)
     spread = spark.newSession()
     spread.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
 
