@@ -24,12 +24,13 @@ from pyspark.sql import functions as F
 
 from reelpulse.llm.frames import attach, dropping_shuffle_files, spare_name
 from reelpulse.llm.words import WORD_PATTERN
-from reelpulse.operators.joins import lookup
+from reelpulse.operators.joins import lookup, stack
 from reelpulse.sources.workspace import checkpoint, staged
 
 _RUNS = "ARRAY<STRUCT<first_line: INT, last_line: INT, source_doc_id: BIGINT>>"
 _PASSAGES = "ARRAY<STRUCT<first_word: INT, last_word: INT, source_doc_id: BIGINT>>"
 _WORDS = r"array_remove(split(regexp_replace(text, r'[\x09-\x0D]', ' '), ' '), '')"
+_HAS_WORD = r"trim(LEADING ' \t\u000B\u000C\r' FROM line) != ''"
 # These two sizes change the work but not the result.
 _FINGERPRINT_WORDS = 10
 _NEIGHBOURS_AT_A_GLANCE = 6
@@ -101,7 +102,7 @@ def find_repeated_lines(documents: DataFrame) -> DataFrame:
     """The runs that :func:`find_repeated_runs` finds by their lines, joined with the repeated lines outside of them."""
     long_runs = find_repeated_runs(documents, LongRun(min_words=None))
     runs = long_runs.selectExpr("doc_id", "version", "inline(deleted_runs)")
-    places = f"array_compact(transform(lines, (line, place) -> IF(line RLIKE r'{WORD_PATTERN}', place, NULL)))"
+    places = f"array_compact(transform(lines, (line, place) -> IF({_HAS_WORD}, place, NULL)))"
     described = """(place, number) -> struct(
         xxhash64(lines[place]) AS fingerprint,
         xxhash64(1, lines[place]) AS extension,
@@ -125,7 +126,8 @@ def find_repeated_passages(documents: DataFrame, passage_words: int = LongRun.mi
         staged(_shared(stretches)) as shared,
         staged(_differing_windows(texts, shared, passage_words)) as windows,
     ):
-        matches = _later_occurrences(shared, "word").unionByName(_later_occurrences(windows, "word"))
+        within_documents = _later_occurrences(windows.where("recurs"), "word")
+        matches = stack(_later_occurrences(shared, "word"), _in_later_documents(windows), within_documents)
         return checkpoint(_joined_into_runs(matches, "word").withColumnRenamed("deleted_runs", "deleted_passages"))
 
 
@@ -143,7 +145,7 @@ def fingerprints(documents: DataFrame, long_run: LongRun = LongRun()) -> DataFra
     hash ``check``; ``centre`` is the line's own index in there.
     """
     reach = long_run.min_lines - 1
-    words = f"regexp_count(line, r'{WORD_PATTERN}')" if long_run.min_words else f"int(line RLIKE r'{WORD_PATTERN}')"
+    words = f"regexp_count(line, r'{WORD_PATTERN}')" if long_run.min_words else f"int({_HAS_WORD})"
     described = f"""(line, place) -> struct(
         xxhash64(line) AS hash,
         struct(place, {words} AS words, xxhash64(1, line) AS check) AS about)"""
@@ -219,18 +221,24 @@ def _stretches(texts: DataFrame, size: int) -> DataFrame:
 
 
 def _with_hashes(texts: DataFrame) -> DataFrame:
-    return texts.withColumn("hashes", F.expr(f"transform({_WORDS}, word -> xxhash64(word))"))
+    """A hash is the lower the longer its word. Long words seldom tie in a window, so fewer are selected."""
+    hashed = "shiftrightunsigned(xxhash64(word), 8) | shiftleft(bigint(~octet_length(word)), 56)"
+    return texts.withColumn("hashes", F.expr(f"transform({_WORDS}, word -> {hashed})"))
 
 
 def _differing_windows(texts: DataFrame, stretches: DataFrame, size: int) -> DataFrame:
-    """The windows in the first copy of each stretch that shares its fingerprint with an unequal one."""
+    """The windows in the first copy of each stretch that shares its fingerprint with an unequal one.
+
+    A window can occur twice under one id only if its fingerprint ``recurs`` there.
+    """
     firsts = stretches.groupBy("extension", "fingerprint").agg(
         F.expr("min(struct(doc_id, version, first_word, last_word)) AS place")
     )
     wanted = (
         _shared(firsts.select("fingerprint", "place.*"))
+        .withColumn("recurs", F.expr("count(*) OVER (PARTITION BY doc_id, fingerprint) > 1"))
         .groupBy("doc_id", "version")
-        .agg(F.expr("collect_list(struct(fingerprint, first_word, last_word)) AS stretches"))
+        .agg(F.expr("collect_list(struct(fingerprint, recurs, first_word, last_word)) AS stretches"))
     )
     return (
         _with_hashes(lookup(texts, wanted, ["doc_id", "version"]))
@@ -240,6 +248,7 @@ def _differing_windows(texts: DataFrame, stretches: DataFrame, size: int) -> Dat
             "doc_id",
             "version",
             "fingerprint",
+            "recurs",
             f"xxhash64(slice(hashes, start + 1, {size})) AS extension",
             "start AS first_word",
             f"start + {size - 1} AS last_word",
@@ -279,6 +288,19 @@ def _later_occurrences(extensions: DataFrame, unit: str = "line") -> DataFrame:
     )
 
 
+def _in_later_documents(windows: DataFrame) -> DataFrame:
+    """The windows that a document of a lower id has too. A least id, unlike a position, needs no sorting."""
+    counted = windows.groupBy("extension", F.expr("hash(fingerprint) AS guard")).agg(
+        F.expr("min(doc_id) AS source_doc_id"), F.expr("count(*) AS occurrences")
+    )
+    guarded = windows.withColumn("fingerprint", F.hash("fingerprint"))
+    return (
+        _by_hash(guarded, counted.where("occurrences > 1"), "extension")
+        .where("doc_id > source_doc_id AND fingerprint ^ guard = 0")
+        .select("doc_id", "version", "first_word", "last_word", "source_doc_id")
+    )
+
+
 def _joined_into_runs(matches: DataFrame, unit: str = "line") -> DataFrame:
     """Of the matches at a run's start, the longest names its source."""
     first, last = f"first_{unit}", f"last_{unit}"
