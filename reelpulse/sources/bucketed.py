@@ -71,7 +71,8 @@ class BucketedTable:
     def replace_days(self, rows: DataFrame, covering: Collection[date] = ()) -> None:
         """Replace every day that has a row in ``rows``, and empty the others that the run was ``covering``."""
         name = self._declare()
-        arranged = rows.select(*self.spark.table(name).columns).repartition(self.buckets, "video_id")
+        bucket = F.expr(f"pmod(hash(video_id), {self.buckets})")
+        arranged = rows.select(*self.spark.table(name).columns).repartition("report_date", bucket)
         stored = set(covering).intersection(DatedTable(self.spark, self.path, self.columns).days())
         arranged.write.insertInto(name, overwrite=True)
         no_rows = f"SELECT {', '.join(['NULL'] * (len(arranged.columns) - 1))} WHERE false"
