@@ -11,21 +11,16 @@ are shuffled only if the cells are too many to broadcast.
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelpulse.llm.frames import attach, draw, spare_name, text_bytes, with_fields
-from reelpulse.llm.raking import calibrate
-from reelpulse.llm.words import Words
-from reelpulse.llm.workers import in_slices, struct_of
+from reelpulse.llm.frames import attach, draw, spare_name
+from reelpulse.llm.raking import MAX_SWEEPS, calibrate
+from reelpulse.llm.topics import Clustering, fit_topics, with_topics
 from reelpulse.sources.workspace import checkpoint
 
 MARGINS = ("source", "lang", "topic")
 
-_KEYWORD_BYTES = 6
-
 
 @dataclass(frozen=True)
 class Target:
@@ -62,20 +57,10 @@ class Tempered:
 def describe(documents: DataFrame, topics: int = 8) -> DataFrame:
     """Add or replace the ``n_tokens`` and ``topic`` that mixing needs, for a table without better ones.
 
-    Tokens are the words of the whole ``text``. The topic is one of ``topics`` buckets, picked by a hash of the text's
-    most frequent long word; ties go to the least hash. It is null for a text without a long word.
+    Tokens are the words of the whole ``text``. Each language's texts are clustered into so many ``topics``, numbered
+    from its largest; see :mod:`reelpulse.llm.topics`. The topic is null for a text without a word of four bytes.
     """
-
-    def measure(texts: pa.Array) -> pa.Array:
-        words = Words(texts, fold_case=True)
-        long = words.ends - words.starts >= _KEYWORD_BYTES
-        keywords = words.owners[long] << 32 | (words.hashes[long] >> np.uint64(32)).astype(np.int64)
-        keywords, counts = np.unique(keywords, return_counts=True)
-        best = np.zeros(len(texts), np.int64)
-        np.maximum.at(best, keywords >> 32, counts << 32 | ~keywords & 0xFFFFFFFF)
-        return struct_of(n_tokens=words.counts, topic=pa.array((best & 0xFFFFFFFF) % topics, mask=best == 0))
-
-    return with_fields(documents, in_slices(documents, measure, "n_tokens LONG, topic LONG", text_bytes("text")))
+    return with_topics(documents, fit_topics(documents, Clustering(topics)))
 
 
 def mix(
@@ -84,16 +69,19 @@ def mix(
     budget: float = 0.5,
     max_rate: float = 1.0,
     seed: int = 0,
+    max_sweeps: int = MAX_SWEEPS,
 ) -> DataFrame:
     """Add each row's calibrated ``rate`` and the ``copies`` drawn, for a mix of ``budget`` times the corpus's tokens.
 
     ``targets`` maps columns to their weights, by default :class:`Tempered` ones for source, language and topic.
     No cell's rate exceeds ``max_rate``; above 1, documents are repeated. A value with too few tokens for its target
     gives all it can, and the others make up for it in proportion. Targets that contradict one another are met as
-    nearly as the sweeps come, with a warning.
+    nearly as ``max_sweeps`` come, with a warning. ``margin_gap``, the same in every row, is the share of the budget by
+    which the worst margin still misses its goals.
 
     Null is a value like any other, and a null or negative ``n_tokens`` counts as 0. The draw depends on ``doc_id``
-    and the seed alone, so repeated rows and rerun tasks agree. Columns of these names are replaced; all others stay.
+    and the seed alone, so repeated rows and rerun tasks agree. An empty table stays empty. Columns of these names are
+    replaced; all others stay.
     """
     targets = targets or dict.fromkeys(MARGINS, Tempered())
     levels = {
@@ -106,12 +94,12 @@ def mix(
         margin: cells.groupBy(margin).agg(target.weight(F.col(margin), F.sum("n_tokens")).alias("weight"))
         for margin, target in zip(levels, targets.values())
     }
-    rated = attach(documents, calibrate(cells, weights, budget, max_rate), **levels)
+    rated = attach(documents, calibrate(cells, weights, budget, max_rate, max_sweeps), **levels)
     return rated.withColumn("copies", F.ceil(F.col("rate") - draw(seed, "doc_id")))
 
 
 def mixed_documents(documents: DataFrame, **options) -> DataFrame:
-    """Each row as many times as :func:`mix` draws it, with its own columns and its ``rate``."""
+    """Each row as many times as :func:`mix` draws it, with its own columns, its ``rate`` and the ``margin_gap``."""
     copy = spare_name()
     repeated = F.explode(F.expr("array_repeat(0, int(copies))")).alias(copy)
     return mix(documents, **options).select("*", repeated).drop(copy, "copies")

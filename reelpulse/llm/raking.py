@@ -7,6 +7,7 @@ each step is a sum per level and a join; both ways reach the same rates.
 
 import logging
 from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -19,27 +20,41 @@ from reelpulse.sources.workspace import checkpoint, measured_checkpoint, staged
 
 # Up to this many cells, of 8 bytes per margin and rate, are raked as arrays and broadcast.
 CELLS_IN_MEMORY = 500_000
+MAX_SWEEPS = 500
 
 _TOLERANCE = 1e-9
-_MAX_SWEEPS = 500
 
 log = logging.getLogger(__name__)
 
 
-def calibrate(cells: DataFrame, weights: Mapping[str, DataFrame], budget: float, max_rate: float) -> DataFrame:
-    """Each cell's levels and ``rate``, for a sample of ``budget`` times all tokens.
+class Raked(NamedTuple):
+    """The cells' ``rates``, and the ``gap``: the share of the budget by which the worst margin misses its goals."""
+
+    rates: np.ndarray
+    gap: float
+
+
+def calibrate(
+    cells: DataFrame, weights: Mapping[str, DataFrame], budget: float, max_rate: float, max_sweeps: int = MAX_SWEEPS
+) -> DataFrame:
+    """Each cell's levels and ``rate``, for a sample of ``budget`` times all tokens, and the ``margin_gap`` of the fit.
 
     ``cells`` is a stored table of ``n_tokens`` and one whole number per margin. ``weights`` has, for each of those
     margins, a table of that column and the ``weight`` of each of its levels.
     """
     size, tokens = cells.agg(*exprs("count(*)", "coalesce(sum(n_tokens), 0)")).first()
     fit = _rake_as_arrays if size <= CELLS_IN_MEMORY else _rake_as_table
-    return fit(cells, weights, budget, tokens, max_rate)
+    return fit(cells, weights, budget, tokens, max_rate, max_sweeps)
 
 
 def rake(
-    tokens: np.ndarray, levels: Sequence[np.ndarray], weights: Sequence[np.ndarray], budget: float, max_rate: float
-) -> np.ndarray:
+    tokens: np.ndarray,
+    levels: Sequence[np.ndarray],
+    weights: Sequence[np.ndarray],
+    budget: float,
+    max_rate: float,
+    max_sweeps: int = MAX_SWEEPS,
+) -> Raked:
     """The cells' rates for ``budget`` tokens. Per margin, ``levels`` has every cell's index into its ``weights``."""
     wanted = np.logical_and.reduce([weight[level] > 0 for level, weight in zip(levels, weights)])
     supply = tokens * wanted * max_rate
@@ -51,17 +66,18 @@ def rake(
     def expected(level: np.ndarray, goal: np.ndarray) -> np.ndarray:
         return np.bincount(level, tokens * np.minimum(rates, max_rate), len(goal))
 
+    def gap() -> float:
+        return max(np.abs(expected(level, goal) - goal).sum() for level, goal in zip(levels, goals)) / max(budget, 1)
+
     rates = wanted * (budget / max(tokens.sum(), 1))
-    for _ in range(_MAX_SWEEPS):
+    for _ in range(max_sweeps):
         for level, goal in zip(levels, goals):
             current = expected(level, goal)
             factors = np.divide(goal, current, out=np.ones(len(goal)), where=current > 0)
             rates = np.minimum(rates * factors[level], max_rate / _TOLERANCE)
-        gap = max(np.abs(expected(level, goal) - goal).sum() for level, goal in zip(levels, goals)) / max(budget, 1)
-        if gap <= _TOLERANCE:
+        if gap() <= _TOLERANCE:
             break
-    _warn_if_unmet(gap)
-    return np.minimum(rates, max_rate)
+    return Raked(np.minimum(rates, max_rate), _reported(gap()))
 
 
 def _share_out(budget: float, weights: np.ndarray, supply: np.ndarray) -> np.ndarray:
@@ -77,19 +93,19 @@ def _share_out(budget: float, weights: np.ndarray, supply: np.ndarray) -> np.nda
 
 
 def _rake_as_arrays(
-    cells: DataFrame, weights: Mapping[str, DataFrame], budget: float, tokens: int, max_rate: float
+    cells: DataFrame, weights: Mapping[str, DataFrame], budget: float, tokens: int, max_rate: float, max_sweeps: int
 ) -> DataFrame:
     table = cells.toArrow().sort_by([(margin, "ascending") for margin in weights])
     margins = {margin: levels.toArrow().sort_by(margin) for margin, levels in weights.items()}
     places = [np.searchsorted(levels[margin], table[margin]) for margin, levels in margins.items()]
     shares = [levels["weight"].to_numpy() for levels in margins.values()]
-    rates = rake(table["n_tokens"].to_numpy(), places, shares, budget * tokens, max_rate)
+    rates, gap = rake(table["n_tokens"].to_numpy(), places, shares, budget * tokens, max_rate, max_sweeps)
     rated = table.select(list(weights)).append_column("rate", pa.array(rates))
-    return F.broadcast(cells.sparkSession.createDataFrame(rated))
+    return F.broadcast(cells.sparkSession.createDataFrame(rated).withColumn("margin_gap", F.lit(gap)))
 
 
 def _rake_as_table(
-    cells: DataFrame, weights: Mapping[str, DataFrame], budget: float, tokens: int, max_rate: float
+    cells: DataFrame, weights: Mapping[str, DataFrame], budget: float, tokens: int, max_rate: float, max_sweeps: int
 ) -> DataFrame:
     cells = cells.withColumn("wanted", F.lit(True))
     for margin, levels in weights.items():
@@ -103,15 +119,16 @@ def _rake_as_table(
         goals = _goals(checkpoint(cells.groupBy(margin).agg(F.expr(supply)).join(levels, margin)), total)
         rated = lookup(rated, goals.selectExpr(margin, f"goal AS {margin}_goal"), [margin])
     rated = checkpoint(rated)
-    for _ in range(_MAX_SWEEPS):
+    for _ in range(max_sweeps):
         gap = 0.0
         for margin in weights:
             rated, missed = _scaled_to_goal(rated, margin, max_rate)
             gap = max(gap, missed / max(total, 1))
         if gap <= _TOLERANCE:
             break
-    _warn_if_unmet(gap)
-    return rated.selectExpr(*weights, f"least(rate, {max_rate}D) AS rate")
+    rated = rated.withColumn("rate", F.expr(f"least(rate, {max_rate}D)"))
+    gap = max(_missed_tokens(rated, margin) for margin in weights) / max(total, 1)
+    return rated.select(*weights, "rate", F.lit(_reported(gap)).alias("margin_gap"))
 
 
 def _goals(levels: DataFrame, budget: float) -> DataFrame:
@@ -139,6 +156,12 @@ def _scaled_to_goal(cells: DataFrame, margin: str, max_rate: float) -> tuple[Dat
     return scaled.drop("missed"), step["missed"]
 
 
-def _warn_if_unmet(gap: float) -> None:
+def _missed_tokens(cells: DataFrame, margin: str) -> float:
+    levels = cells.groupBy(margin).agg(F.expr(f"abs(sum(n_tokens * rate) - max({margin}_goal)) AS missed"))
+    return levels.agg(F.expr("coalesce(sum(missed), 0D)")).first()[0]
+
+
+def _reported(gap: float) -> float:
     if gap > _TOLERANCE:
         log.warning("The targets cannot all be met: the worst margin is off by %.2g of the budget.", gap)
+    return float(gap)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from reelpulse.llm import mixing, raking
 from reelpulse.llm.mixing import Target, Tempered
+from reelpulse.llm.topics import Clustering, fit_topics, with_topics
 from tests.llm.corpus import ODD_TEXTS, numbered, with_clashes, words_in
 from tests.support import frame, records, tuples
 
@@ -54,18 +55,34 @@ def test_all_margins_are_met_at_once(corpus, budget, max_rate):
 
 def test_raking_keeps_the_odds_ratio():
     levels = [np.array([0, 0, 1, 1]), np.array([0, 1, 0, 1])]
-    rates = raking.rake(np.array([900, 100, 50, 150]), levels, [np.ones(2), np.array([3.0, 1])], 100, 10)
+    rates = raking.rake(np.array([900, 100, 50, 150]), levels, [np.ones(2), np.array([3.0, 1])], 100, 10).rates
     assert rates[0] * rates[3] == pytest.approx(rates[1] * rates[2])
 
 
 def test_scarce_unwanted_and_absent_values():
-    rates = raking.rake(np.array([10, 1000, 1000, 500]), [np.arange(4)], [np.array([1.0, 1, 2, 0, 5])], 610, 1)
+    rates = raking.rake(np.array([10, 1000, 1000, 500]), [np.arange(4)], [np.array([1.0, 1, 2, 0, 5])], 610, 1).rates
     assert rates == pytest.approx([1, 0.2, 0.4, 0])
 
 
 def test_contradictory_targets_warn(caplog):
-    rates = raking.rake(np.array([100, 100]), [np.arange(2)] * 2, [np.array([9.0, 1]), np.array([1.0, 9])], 100, 1)
+    rates, gap = raking.rake(np.array([100, 100]), [np.arange(2)] * 2, [np.array([9.0, 1]), np.array([1.0, 9])], 100, 1)
     assert "cannot all be met" in caplog.text and 100 * rates.sum() == pytest.approx(100)
+    assert gap == pytest.approx(1.6)
+
+
+def test_rates_equal_those_of_raking_row_by_row(corpus):
+    rows = [{**row, "plain": 1.0} for row in records(mixing.mix(corpus.where("doc_id < 2000"), budget=0.2))]
+    total = 0.2 * sum(row["n_tokens"] for row in rows)
+    weights = {
+        column: {value: tokens**0.7 for value, tokens in tokens_by(rows, column, "plain").items()}
+        for column in mixing.MARGINS
+    }
+    for column in mixing.MARGINS * 50:
+        current, whole = tokens_by(rows, column, "plain"), sum(weights[column].values())
+        for row in rows:
+            row["plain"] *= total * weights[column][row[column]] / whole / current[row[column]]
+    assert [row["rate"] for row in rows] == pytest.approx([row["plain"] for row in rows], rel=1e-7)
+    assert max(row["margin_gap"] for row in rows) <= 1e-9
 
 
 def test_each_of_many_sources_gets_its_own_target(corpus):
@@ -81,19 +98,19 @@ def test_each_of_many_sources_gets_its_own_target(corpus):
 
 def test_cells_too_many_for_memory_get_the_same_rates(corpus, monkeypatch):
     """Both ways agree sweep by sweep. Books are too scarce for their weight, news is unwanted, and poems are absent."""
-    monkeypatch.setattr(raking, "_MAX_SWEEPS", 3)
     targets = {"source": Target({"books": 9, "news": 0, "poems": 1}, rest=4), "topic": Tempered(0.0)}
-    as_arrays = tuples(mixing.mix(corpus, targets), "doc_id", "rate")
+    as_arrays = tuples(mixing.mix(corpus, targets, max_sweeps=3), "doc_id", "rate", "margin_gap")
     monkeypatch.setattr(raking, "CELLS_IN_MEMORY", 0)
-    as_table = tuples(mixing.mix(corpus, targets), "doc_id", "rate")
-    assert {0.0, 1.0} < {rate for _, rate in as_table}
+    as_table = tuples(mixing.mix(corpus, targets, max_sweeps=3), "doc_id", "rate", "margin_gap")
+    assert {0.0, 1.0} < {rate for _, rate, _ in as_table} and as_table[0][2] > 1e-9
     assert np.allclose(as_table, as_arrays, rtol=0, atol=1e-12)
 
 
 def test_tokens_and_topics_of_texts(spark):
     texts = ["Turbine blades and turbine towers", "a turbine", "filler " * 300_000, *ODD_TEXTS]
     documents = with_clashes(numbered(spark, texts), "topic")
-    described = tuples(mixing.describe(documents, 1000), "doc_id", "n_tokens", "topic")
+    model = fit_topics(documents.where("doc_id < 7"), Clustering(topics=2))
+    described = tuples(with_topics(documents, model), "doc_id", "n_tokens", "topic")
     assert [count for _, count, _ in described] == [len(words_in(text)) for text in texts]
     topics = [topic for *_, topic in described]
     assert topics[0] == topics[1] != topics[2] and topics[3:7] == [None] * 4
