@@ -3,10 +3,13 @@
 import zlib
 from statistics import fmean
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from reelpulse.llm import jobs, quality_ranking
+from reelpulse.llm.quality_features import text_features
 from tests.llm.corpus import ODD_TEXTS, numbered, prose, with_clashes
 from tests.support import frame, records, tuples
 
@@ -41,6 +44,23 @@ def test_preferences_order_unseen_texts(spark):
     assert [doc_id for _, doc_id in tuples(ranked, "strength", "doc_id")] == [4, 3, 2, 1, 0]
 
 
+def test_the_fit_equals_plain_descent_on_the_pairwise_logistic_loss(spark):
+    texts = [" ".join(prose(seed, 20 + seed) + ["$$$"] * (seed % 7)) for seed in range(12)] + [""]
+    pairs = [(one, other) for one in range(13) for other in range(13) if one % 7 < other % 7 or one == other + 5]
+    features = text_features(pa.array(texts, pa.binary())).astype(float)
+    differences = np.array([features[better] - features[worse] for better, worse in pairs])
+    step, weights = 4 * len(pairs) / np.linalg.norm(differences, 2) ** 2, np.zeros(features.shape[1])
+    velocity = np.zeros_like(weights)
+    for _ in range(20_000):
+        upsets = 1 / (1 + np.exp(differences @ weights))
+        velocity = 0.99 * velocity + step * (upsets @ differences / len(pairs) - 1e-4 * weights)
+        weights += velocity
+
+    preferences = frame(spark, "better STRING, worse STRING", [(texts[one], texts[other]) for one, other in pairs])
+    ranked = quality_ranking.with_strength(numbered(spark, texts), quality_ranking.fit_to_preferences(preferences))
+    assert [found for _, found in tuples(ranked, "doc_id", "strength")] == pytest.approx(features @ weights, abs=1e-3)
+
+
 def test_the_cut_is_an_exact_quantile_and_keeps_ties(spark):
     ranked = frame(spark, "strength DOUBLE", [(value,) for value in (-900.0, -1.0, 2.0, 2.0, 900.0)])
     judged = quality_ranking.with_verdict(with_clashes(ranked, "score", "kept", "corpus"), 0.5, score_at_cut=0.3)
