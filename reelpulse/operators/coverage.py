@@ -11,6 +11,8 @@ from reelpulse.sources.workspace import checkpoint
 
 # How many of the most promising owners one pass over the memberships looks at closely.
 SHORTLIST_SIZE = 128
+# At most this many combinations of them are fetched. Sixteen owners cannot have more, however many items there are.
+MAX_OVERLAPS = 1 << 16
 
 
 class Choice(NamedTuple):
@@ -25,17 +27,17 @@ def greedy_cover(memberships: DataFrame, limit: int) -> list[Choice]:
 
     A gain never rises (Minoux, 1978), so one pass serves many choices: those on the shortlist go on while the best of
     them still beats what the first owner off the list had at the start. Only the sizes of the overlaps within the
-    shortlist leave the executors.
+    shortlist leave the executors; where those are too many, the list is halved, which costs passes but changes nothing.
     """
     chosen: list[Choice] = []
+    size = SHORTLIST_SIZE
     while len(chosen) < limit:
-        gains = memberships.groupBy("owner").count().orderBy(F.desc("count"), "owner").take(SHORTLIST_SIZE + 1)
+        gains = memberships.groupBy("owner").count().orderBy(F.desc("count"), "owner").take(size + 1)
         if not gains:
             break
-        shortlist, rivals = dict(gains[:SHORTLIST_SIZE]), dict(gains[SHORTLIST_SIZE:])
-        holders = memberships.where(F.col("owner").isin(list(shortlist))).groupBy("item")
-        overlaps = holders.agg(F.expr("sort_array(collect_list(owner)) AS owners")).groupBy("owners").count()
-        choices = _choose(shortlist, rivals, overlaps.collect(), limit - len(chosen))
+        while len(overlaps := _overlaps(memberships, dict(gains[:size]))) > MAX_OVERLAPS:
+            size //= 2
+        choices = _choose(dict(gains[:size]), dict(gains[size:]), overlaps, limit - len(chosen))
         chosen += choices
         if len(chosen) < limit:
             covered = memberships.where(F.col("owner").isin([choice.owner for choice in choices])).select("item")
@@ -43,6 +45,13 @@ def greedy_cover(memberships: DataFrame, limit: int) -> list[Choice]:
     return chosen
 
 
+def _overlaps(memberships: DataFrame, shortlist: dict[int, int]) -> list:
+    """How many items each combination of the listed owners has to itself; one row too many if they exceed the bound."""
+    holders = memberships.where(F.col("owner").isin(list(shortlist))).groupBy("item")
+    overlaps = holders.agg(F.expr("sort_array(collect_list(owner)) AS owners")).groupBy("owners").count()
+    return overlaps.take(MAX_OVERLAPS + 1)
+
+
 def _choose(shortlist: dict[int, int], rivals: dict[int, int], overlaps: list, limit: int) -> list[Choice]:
     uncovered = {tuple(owners): items for owners, items in overlaps}
     overlaps_of = defaultdict(list)

@@ -176,6 +176,20 @@ def test_greedy_cover_is_exact_beyond_the_shortlist(spark, monkeypatch):
     assert coverage.greedy_cover(memberships(spark, sets), 100) == greedy_choices(sets, 100)
 
 
+def test_greedy_cover_fetches_a_bounded_number_of_overlaps(spark, monkeypatch):
+    def counted_choice(shortlist, rivals, overlaps, limit):
+        fetched.append(len(overlaps))
+        return choose(shortlist, rivals, overlaps, limit)
+
+    fetched, choose = [], coverage._choose
+    monkeypatch.setattr(coverage, "_choose", counted_choice)
+    monkeypatch.setattr(coverage, "MAX_OVERLAPS", 20)
+    rng = random.Random(6)
+    sets = {owner: set(rng.sample(range(400), 120)) for owner in range(30)}
+    assert coverage.greedy_cover(memberships(spark, sets), 5) == greedy_choices(sets, 5)
+    assert 0 < max(fetched) <= 20
+
+
 def test_search_plan_fits_the_budget(spark, sample_dir):
     finds = defaultdict(set)
     for hit in by_plain_sql("search_hits", sample_dir):
