@@ -28,13 +28,12 @@ def in_pieces(lines: DataFrame) -> DataFrame:
             "opens": csv_text.ends_in_quotes(content),
             "stays_open": csv_text.ends_in_quotes(F.concat(F.lit('"'), content)),
             "filled": ~content.isin("", "\r"),
-            "bytes": F.octet_length(content) + 1,
         }
     )
     counts = _for_both_starts(f"count_if(filled OR open_after[{{start}}]) OVER ({_IN_BLOCK} {_SO_FAR})")
     counted = _with_quote_states(effects, _IN_BLOCK).withColumn("numbers", F.expr(counts))
     last_record_end = f"greatest(ended_before, max(IF(is_open, NULL, number)) OVER ({_IN_BLOCK} {_BEFORE}))"
-    header = f"IF(piece = 0, IF(any(had_mark), '\\uFEFF', ''), '{','.join(RAW_COLUMNS)}\\n')"
+    header = f"IF(piece = 0, '', '{','.join(RAW_COLUMNS)}\\n')"
     text = "array_join(sort_array(collect_list(struct(number, content))).content, '\\n')"
     return (
         counted.join(_block_starts(counted), ["file_id", "block"])
@@ -67,10 +66,9 @@ def _with_quote_states(parts: DataFrame, order: str) -> DataFrame:
 
 def _block_starts(lines: DataFrame) -> DataFrame:
     """Each block's state at its ``start``, the lines that count before it, and the last of them to end a record."""
-    blocks = lines.groupBy("file_id", "block", "file_size").agg(
+    blocks = lines.groupBy("file_id", "block").agg(
         F.expr("max_by(open_after[0], line) AS opens"),
         F.expr("max_by(open_after[1], line) AS stays_open"),
-        F.expr("sum(bytes) AS bytes"),
         F.expr(_for_both_starts("max(numbers[{start}])")).alias("sizes"),
         F.expr(_for_both_starts("max(IF(open_after[{start}], NULL, numbers[{start}]))")).alias("ends"),
     )
@@ -84,7 +82,5 @@ def _block_starts(lines: DataFrame) -> DataFrame:
             "start",
             "lines_before",
             f"max(lines_before + ends[start]) OVER ({_IN_FILE} {_BEFORE}) AS ended_before",
-            # Spark's line reader drops a byte order mark, which shows in the lines falling short of the file's size.
-            "sum(bytes) OVER (PARTITION BY file_id) < file_size AS had_mark",
         )
     )

@@ -100,6 +100,8 @@ def _read_plain_files(spark: SparkSession, folder: str, name: str) -> DataFrame:
         return whole_files.selectExpr(*columns)
     is_large = f"_metadata.file_size > {large_csv.LARGEST_WHOLE_FILE}"
     lines = spark.read.schema(f"value STRING, {layout}").text(folder, lineSep="\n").where(is_large)
-    place = "_metadata.file_size", "_metadata.file_block_start AS block", "monotonically_increasing_id() AS line"
-    small_files = whole_files.where(f"NOT {is_large}").selectExpr(*columns, "0L AS piece")
+    place = "_metadata.file_block_start AS block", "monotonically_increasing_id() AS line"
+    # A byte order mark names a file's encoding and is no part of its text. Spark drops it only when it reads by line.
+    unmarked = F.expr(f"IF(startswith({text}, '\\uFEFF'), substr({text}, 2), {text})")
+    small_files = whole_files.where(f"NOT {is_large}").selectExpr(*columns, "0L AS piece").withColumn(text, unmarked)
     return small_files.unionByName(large_csv.in_pieces(lines.selectExpr(*columns, *place)))

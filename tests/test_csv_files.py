@@ -1,6 +1,7 @@
 """CSV files are read as Python's csv module reads them, and exported without loss."""
 
 import csv
+import gzip
 import io
 import json
 import random
@@ -152,6 +153,19 @@ def test_large_plain_files_read_in_pieces_give_the_same_rows(spark, odd_dir, tmp
     assert_same_rows(jobs.load_raw_csv(spark, str(tmp_path)), whole)
 
 
+@pytest.mark.parametrize("largest_whole_file", [0, large_csv.LARGEST_WHOLE_FILE])
+def test_a_byte_order_mark_is_dropped_whatever_the_size_and_packing(spark, tmp_path, monkeypatch, largest_whole_file):
+    monkeypatch.setattr(large_csv, "LARGEST_WHOLE_FILE", largest_whole_file)
+    for marks in range(3):
+        folder = tmp_path / "raw_csv_files" / f"report_date={day(1 + marks)}"
+        folder.mkdir(parents=True)
+        content = ("\ufeff" * marks + f"{HEADER}\nv1,title\n").encode()
+        (folder / "plain.csv").write_bytes(content)
+        (folder / "packed.csv.gz").write_bytes(gzip.compress(content))
+    audit = tuples(jobs.csv_file_audit(spark, str(tmp_path)), "report_date", "verdict", "record_count")
+    assert audit == [(day(1), "ok", 1)] * 2 + [(day(2), "ok", 1)] * 2 + [(day(3), "bad_header", 0)] * 2
+
+
 def test_lines_are_ordered_only_within_blocks_and_records_may_span_them(spark, monkeypatch, capsys):
     monkeypatch.setattr(large_csv, "LINES_PER_PIECE", 4)
     # The records are made up for the test, with quotes and empty lines in awkward places.
