@@ -103,7 +103,8 @@ def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def mixture_draws(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's rate in a balanced mix of half the corpus's words, and how many copies of it were drawn."""
     documents = read(spark, data_dir, "documents", "doc_id", "text", "source", "lang")
-    return mixing.mix(mixing.describe(documents).drop("text")).withColumn("kept", F.col("copies") > 0)
+    described = checkpoint(mixing.describe(documents).drop("text"))
+    return mixing.mix(described).withColumn("kept", F.col("copies") > 0)
 
 
 def training_triples(spark: SparkSession, data_dir: str) -> DataFrame:
