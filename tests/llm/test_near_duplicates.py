@@ -53,6 +53,11 @@ def test_components_are_exact(spark, texts, forest):
     assert tuples(find_groups(numbered(spark, texts), forest)) == brute_force(texts, forest.shingle_words)
 
 
+def test_the_job_on_four_words_equals_comparing_all_pairs(spark, texts, tmp_path):
+    numbered(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")
+    assert tuples(jobs.near_duplicate_groups(spark, str(tmp_path))) == brute_force(texts, 4)
+
+
 def test_two_large_groups_that_resemble_each_other_cost_linear_work(spark, monkeypatch):
     def counted_links(meetings, forest):
         compared.append(meetings.count())
