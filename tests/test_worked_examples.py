@@ -51,7 +51,68 @@ LISTS = {
     "channel_leaderboard": [{"channel_title": "c" * 31, "total_views": 1_250_000}],
 }
 
+PUBLISH_TIMES = {
+    "edge": "2025-03-03T14:00:00+02:00",
+    "future": "2025-06-02T12:00:00Z",
+    "old": "2025-03-03T11:00:00",
+    "tie": "2025-06-01T06:00:00Z",
+    "wrong": "2025-02-30T00:00:00Z",
+}
+WATCH = "https://video.example/watch?v="
+
 EXAMPLES = {
+    "first_keyword_credit": Example(
+        {
+            "search_responses": [
+                search(1, 2, ["a", "b", "B"]),
+                search(2, 1, ["superseded"]),
+                *[search(3, 1, [*["b"] * 49, "a", "beyond fifty"])] * 2,
+            ],
+            "video_responses": [response(1, [video("a")]), response(2, [video("b")], on=2)],
+        },
+        [
+            (day(1), "B", 2, "keyword 2", 3, 1, False),
+            (day(1), "a", 1, "keyword 1", 50, 2, True),
+            (day(1), "b", 1, "keyword 1", 1, 2, False),
+        ],
+    ),
+    "channel_lookup_list": Example(
+        {
+            "video_responses": [
+                *[response(1, [video("a", channelId="old"), video("b", channelId="c"), video("d", channelId="")])] * 2,
+                response(2, [video("a", channelId="c"), video("e", channelId="C")]),
+            ],
+            "channel_responses": [
+                response(1, [channel("c", "0"), channel("idle", "5")]),
+                response(2, [channel("C", "7")], on=2),
+            ],
+        },
+        [(day(1), "C", 1, False), (day(1), "c", 2, True)],
+    ),
+    "video_age_lookback": Example(
+        {"video_responses": [response(0, [video(name, publishedAt=text) for name, text in PUBLISH_TIMES.items()])]},
+        [
+            (day(1), "edge", instant(-89), 90.0, True),
+            (day(1), "future", instant(2), 0.1, True),
+            (day(1), "old", instant(-89, 11), 90.0, False),
+            (day(1), "tie", instant(1, 6), 0.2, True),
+            (day(1), "wrong", None, 0.0, True),
+        ],
+    ),
+    "video_display_columns": Example(
+        archive(
+            watched("a", 25, 2500, title="x" * 44 + " yz", days_since_published=1.9),
+            watched("b", 53_125, 1_250_000, title="x" * 40, days_since_published=30.0),
+            watched("c", 0, 999_999, days_since_published=0.9),
+            snapshot("d", days_since_published=29.9),
+        ),
+        [
+            (day(1), "a", "2K", "1.0%", "1.0%", "x" * 40 + "…", "x" * 44 + "…", "yesterday", f"{WATCH}a"),
+            (day(1), "b", "1.2M", "4.2%", "4.25%", "x" * 40, "x" * 40, "4w ago", f"{WATCH}b"),
+            (day(1), "c", "1000K", "0.0%", "0.0%", "", "", "today", f"{WATCH}c"),
+            (day(1), "d", "0", "0.0%", "0.0%", "", "", "29d ago", f"{WATCH}d"),
+        ],
+    ),
     "chart_series": Example(
         {"insight_documents": [document(1, **LISTS, trending_keywords=[{"word": "arm", "count": 1200}] * 16)] * 2},
         [
