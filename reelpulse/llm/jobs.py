@@ -104,7 +104,7 @@ def mixture_draws(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's rate in a balanced mix of half the corpus's words, and how many copies of it were drawn."""
     documents = read(spark, data_dir, "documents", "doc_id", "text", "source", "lang")
     described = checkpoint(mixing.describe(documents).drop("text"))
-    return mixing.mix(described).withColumn("kept", F.col("copies") > 0)
+    return mixing.mix(described).selectExpr(*described.columns, "rate", "copies", "copies > 0 AS kept", "margin_gap")
 
 
 def training_triples(spark: SparkSession, data_dir: str) -> DataFrame:
