@@ -3,48 +3,50 @@
 A path is relative to the folder. Names that begin with a dot or an underscore are passed over, so a file can be written
 under such a name and renamed when it is complete. Spark's scans skip files of no bytes, but an empty file means
 something here. Those are taken from Spark's own list of the files, and have null ``text`` and ``modified_at``.
+
+Files named ``*.gz`` are unpacked here and not by Spark's text source, where a single damaged one fails the whole scan
+and so would stop a stream at the same batch after every restart. An error in reading the bytes still fails the task.
 """
 
 import json
 import re
 import uuid
+import zlib
 from collections.abc import Iterator, Mapping
 from urllib.parse import urlsplit
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelpulse.sources import files
 
-_CONTENTS = (
-    "_metadata.file_path AS path",
-    "_metadata.file_modification_time AS modified_at",
-    "nullif(make_valid_utf8(value), '') AS text",
-)
+_BINARY_FILES = "path STRING, modificationTime TIMESTAMP, length LONG, content BINARY"
+_CONTENTS = ("_metadata.file_path AS path", "_metadata.file_modification_time AS modified_at", "content")
 
 
 def read_text_files(spark: SparkSession, folder: str, names: str) -> DataFrame:
-    """One row per file under ``folder`` whose name matches the glob ``names``. Compressed files are unpacked.
+    """One row per file under ``folder`` whose name matches the glob ``names``.
 
+    A gzipped file that is cut off gives the text that it still holds, and what is not valid gzip is taken as it is.
     Bytes that are not UTF-8 become U+FFFD. A filter on ``path`` spares opening the other files.
     """
-    scan = spark.read.format("text").options(**_options(names)).load(folder)
+    scan = spark.read.format("binaryFile").options(**_options(names)).load(folder)
+    contents = _relative(scan.selectExpr(*_CONTENTS), folder)
     listed = spark.createDataFrame(pa.table({"path": pa.array(files.input_files(scan), pa.string())}))
-    with_bytes = spark.read.format("binaryFile").options(**_options(names)).load(folder).selectExpr(_CONTENTS[0])
-    empty = _relative(listed, folder).join(_relative(with_bytes, folder), "path", "anti")
-    return _relative(scan.selectExpr(*_CONTENTS), folder).unionByName(empty, allowMissingColumns=True)
+    return _texts(contents, _relative(listed, folder))
 
 
-def follow_text_files(spark: SparkSession, folder: str, names: str, options: Mapping[str, object]) -> DataFrame:
-    """The stream of the files that land in ``folder``, however old they are. See :func:`with_empty_files`."""
-    reader = spark.readStream.format("text").options(**_options(names), maxFileAge="36500d", **options)
-    return _relative(reader.load(folder).selectExpr(*_CONTENTS), folder)
+def follow_files(spark: SparkSession, folder: str, names: str, options: Mapping[str, object]) -> DataFrame:
+    """The stream of the files that land in ``folder``, however old, as bytes. :func:`texts_of_batch` reads those."""
+    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILES)
+    scan = reader.options(**_options(names), maxFileAge="36500d", **options).load(folder)
+    return _relative(scan.selectExpr(*_CONTENTS), folder)
 
 
-def with_empty_files(batch: DataFrame, batch_id: int, folder: str, checkpoint: str) -> DataFrame:
-    """A batch of :func:`follow_text_files` with its files of no bytes, which only the stream's checkpoint names."""
+def texts_of_batch(batch: DataFrame, batch_id: int, folder: str, checkpoint: str) -> DataFrame:
+    """A batch of :func:`follow_files` as :func:`read_text_files` gives it. The checkpoint names its empty files."""
     spark = batch.sparkSession
 
     def last_entry(number: int) -> int:
@@ -55,7 +57,7 @@ def with_empty_files(batch: DataFrame, batch_id: int, folder: str, checkpoint: s
     entries = (f"{checkpoint}/sources/0/{number}" for number in range(first, last_entry(batch_id) + 1))
     logs = [entry if files.exists(spark, entry) else f"{entry}.compact" for entry in entries]
     listed = spark.read.schema("path STRING, batchId LONG").json(logs).where(f"batchId >= {first}").select("path")
-    return batch.unionByName(_relative(listed.distinct(), folder).join(batch, "path", "anti"), allowMissingColumns=True)
+    return _texts(batch, _relative(listed.distinct(), folder))
 
 
 def write_text_files(rows: DataFrame, folder: str) -> int:
@@ -92,7 +94,35 @@ def write_text_files(rows: DataFrame, folder: str) -> int:
 
 
 def _options(names: str) -> dict[str, object]:
-    return {"wholetext": True, "recursiveFileLookup": True, "pathGlobFilter": names}
+    return {"recursiveFileLookup": True, "pathGlobFilter": names}
+
+
+def _texts(contents: DataFrame, listed: DataFrame) -> DataFrame:
+    """The text of every ``listed`` file. Only the gzipped ones leave the JVM."""
+    packed = F.col("path").endswith(".gz")
+    unpacked = contents.where(~packed).union(contents.where(packed).withColumn("content", _gunzip("content")))
+    texts = unpacked.selectExpr("path", "modified_at", "nullif(make_valid_utf8(string(content)), '') AS text")
+    return texts.unionByName(listed.join(contents, "path", "anti"), allowMissingColumns=True)
+
+
+def _gunzip(column: str) -> Column:
+    """The members of a gzip file, joined, as far as they go. From a damaged one on, the bytes stay as they are."""
+
+    def unpack(rest: bytes) -> bytes:
+        members = []
+        while rest:
+            member = zlib.decompressobj(wbits=zlib.MAX_WBITS | 16)
+            try:
+                members.append(member.decompress(rest))
+            except zlib.error:
+                break
+            rest = member.unused_data.lstrip(b"\0")
+        return b"".join([*members, rest])
+
+    def unpack_all(contents: pa.Array) -> pa.Array:
+        return pa.array([unpack(content.as_py()) for content in contents], pa.binary())
+
+    return F.arrow_udf(unpack_all, "BINARY")(column)
 
 
 def _relative(rows: DataFrame, folder: str) -> DataFrame:

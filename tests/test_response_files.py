@@ -97,6 +97,23 @@ def test_hand_landed_files_one_per_batch(spark, tmp_path):
     assert not packed.exists() and list((tmp_path / "archive").rglob(packed.name))
 
 
+def test_damaged_gzip_files_are_reported_and_stop_nothing(spark, tmp_path):
+    body = json.dumps({"items": [video("a")]})
+    # Deliberately corrupted. Without compression the text lies in the file as it is, before 8 bytes of checks.
+    whole = gzip.compress(body.encode(), compresslevel=0)
+    altered = whole.replace(b"100", b"999")
+    usable = [whole, whole + bytes(512), body.encode(), gzip.compress(b"{") + gzip.compress(body[1:].encode())]
+    unusable = {whole[:-28]: body[:-20], whole[:5]: None, b"": None, altered: altered.decode(errors="replace")}
+    for number, content in enumerate([*usable, *unusable]):
+        put(tmp_path / "in", f"source=video/report_date=2025-06-01/response_id={number}.json.gz", content)
+
+    expected = list(enumerate([body] * len(usable) + list(unusable.values())))
+    assert tuples(read_calls(spark, f"{tmp_path}/in"), "response_id", "body") == expected
+    assert tuples(ingest_response_files(spark, f"{tmp_path}/in", tmp_path), "response_id", "body") == expected
+    skipped = spark.read.parquet(f"{tmp_path}/response_intake/skipped_responses")
+    assert tuples(skipped, "response_id") == [(number,) for number, _ in expected[len(usable) :]]
+
+
 def test_unreadable_facts_are_named_and_broken_bytes_are_replaced(spark, tmp_path):
     problems = {"report_date=2025-06-01": "source", "source=video,report_date=soon": "report_date"}
     for fact in ("response_id", "fetched_at", "http_status"):
