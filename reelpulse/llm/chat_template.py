@@ -5,13 +5,13 @@ with ``<|``. Inside a text, a backslash is put after each ``<`` that is followed
 between them. So no text can open or close a turn, and taking one backslash away there restores it.
 
 Formatting is the same for a whole conversation and for its consecutive parts, whose texts and masks simply join. A
-conversation of any length can therefore be kept as rows of bounded size.
+conversation of any length can therefore be kept as rows of bounded size, and be formatted by many tasks.
 """
 
 import hashlib
 import itertools
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from urllib.parse import unquote_plus
 
@@ -23,6 +23,13 @@ from pyspark.sql.types import StructType
 
 from reelpulse.llm.frames import spare_name
 from reelpulse.llm.workers import ship_package, slices
+from reelpulse.operators.joins import stack
+from reelpulse.sources.workspace import checkpoint
+
+# These sizes change the work but not the formatted text. At most so many conversations, the longest, are spread.
+TURNS_PER_PART = 256
+TURNS_PER_TASK = 16_384
+_SPREAD_CONVERSATIONS = 4096
 
 _NEEDS_ESCAPE = r"<(?=\\*+\|)"
 _ESCAPED = re.compile(r"<\\(?=\\*+\|)")
@@ -58,19 +65,34 @@ def trained_text(formatted: str, loss_mask: Sequence[dict]) -> str:
     return "".join(_ESCAPED.sub("<", span) for span in spans)
 
 
-def gather_turns(rows: DataFrame, turns_per_part: int = 256) -> DataFrame:
-    """From rows of ``conv_id``, ``turn``, ``role`` and ``text`` to each conversation's ``turns``, in numbered parts.
+def gather_turns(
+    rows: DataFrame, turns_per_part: int = TURNS_PER_PART, turns_per_task: int = TURNS_PER_TASK
+) -> DataFrame:
+    """From rows of ``conv_id``, ``turn``, ``role`` and ``text`` to each conversation's ``turns``, by rising ``part``.
 
     Rows are taken by turn, a null turn last, then by role and text. Repeated rows all stay, a null role or text is
-    empty, and the rows without an id form one conversation. A long one is sorted on disk, never held whole.
+    empty, and the rows without an id form one conversation. One of more than ``turns_per_task`` rows is ordered by
+    many tasks, even if they all have the same turn; the numbers of its parts then have gaps. Other columns are
+    ignored, and an empty table stays empty.
     """
-    filled = rows.selectExpr("conv_id", "turn", "coalesce(role, '') AS role", "coalesce(text, '') AS text")
-    place = F.expr("row_number() OVER (PARTITION BY conv_id ORDER BY turn NULLS LAST, role, text) - 1")
-    return (
-        filled.withColumn("place", place)
-        .groupBy("conv_id", F.expr(f"place div {turns_per_part} AS part"))
-        .agg(F.expr("sort_array(collect_list(struct(place, struct(role, text) AS said))).said AS turns"))
+    return stack(*_parts_by_length(rows, turns_per_part, turns_per_task))
+
+
+def format_and_audit(
+    rows: DataFrame,
+    prepare: Callable[[DataFrame], DataFrame] = lambda parts: parts,
+    template: Template = Template(),
+    turns_per_task: int = TURNS_PER_TASK,
+) -> DataFrame:
+    """:func:`gather_turns`, :func:`format_turns` and :func:`read_back`, with one shuffle for ordinary conversations.
+
+    ``prepare`` may rewrite the ``turns`` before they are formatted, row by row and without a shuffle. Of a very long
+    conversation, only the digest is left to a single task.
+    """
+    ordinary, *spread = (
+        format_turns(prepare(parts), template) for parts in _parts_by_length(rows, TURNS_PER_PART, turns_per_task)
     )
+    return read_back(stack(ordinary, *(parts.repartition("conv_id") for parts in spread)), template, gathered=True)
 
 
 def format_turns(conversations: DataFrame, template: Template = Template()) -> DataFrame:
@@ -110,8 +132,8 @@ def read_back(formatted: DataFrame, template: Template = Template(), gathered: b
 
     ``turns_sha256`` is taken over the role, a line break, the text and a line break of each of the ``n_turns``, and
     ``loss_sha256`` over the ``loss_chars`` code points of :func:`trained_text`. A null text counts as empty. A digest
-    is sequential by nature, so a conversation streams through one task, a part at a time. Parts that are still
-    ``gathered`` where :func:`gather_turns` left them are not shuffled again.
+    is sequential by nature, so a conversation streams through one task, a part at a time. If each conversation is
+    ``gathered`` in one partition already, nothing is shuffled.
     """
     schema = to_arrow_schema(StructType.fromDDL(_DIGESTS))
 
@@ -138,3 +160,28 @@ def read_back(formatted: DataFrame, template: Template = Template(), gathered: b
     parts = formatted.selectExpr("bigint(conv_id) AS conv_id", "part", "formatted", "loss_mask")
     together = parts if gathered else parts.repartition("conv_id")
     return together.sortWithinPartitions("conv_id", "part").mapInArrow(digest_all, _DIGESTS)
+
+
+def _parts_by_length(rows: DataFrame, turns_per_part: int, turns_per_task: int) -> list[DataFrame]:
+    """The parts of the ordinary conversations, each in one partition; then those of the very long ones, if any."""
+    filled = rows.selectExpr("conv_id", "turn", "coalesce(role, '') AS role", "coalesce(text, '') AS text")
+    key = F.xxhash64("conv_id")
+    sizes = filled.groupBy(key.alias("key")).count().where(f"count > {turns_per_task}")
+    longest = [row["key"] for row in sizes.orderBy(F.desc("count"), "key").take(_SPREAD_CONVERSATIONS)]
+
+    place = F.expr("row_number() OVER (PARTITION BY conv_id ORDER BY turn NULLS LAST, role, text) - 1")
+    placed = [filled.where(~key.isin(longest)).withColumn("place", place)]
+    if longest:
+        placed.append(_placed_by_range(filled.where(key.isin(longest))))
+    turns = F.expr("sort_array(collect_list(struct(place, struct(role, text) AS said))).said AS turns")
+    return [some.groupBy("conv_id", F.expr(f"place div {turns_per_part} AS part")).agg(turns) for some in placed]
+
+
+def _placed_by_range(rows: DataFrame) -> DataFrame:
+    """Add a rising ``place`` by a distributed sort, and store it, since another sort would cut other ranges.
+
+    Equal rows are told apart by the partition that they came from, so that they too can fall into several ranges.
+    """
+    traced = rows.withColumn("origin", F.spark_partition_id())
+    ordered = traced.orderBy("conv_id", F.asc_nulls_last("turn"), "role", "text", "origin")
+    return checkpoint(ordered.withColumn("place", F.monotonically_increasing_id()).drop("origin"))

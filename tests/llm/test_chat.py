@@ -7,7 +7,7 @@ import random
 import pytest
 
 from reelpulse.llm.chat_layouts import LAYOUTS, Each, Field, Layout, Registry, Turn, canonical_turns, layout_catalog
-from reelpulse.llm.chat_template import Template, format_turns, gather_turns, read_back, trained_text
+from reelpulse.llm.chat_template import Template, format_and_audit, format_turns, gather_turns, read_back, trained_text
 from tests.llm.corpus import ODD_TEXTS, with_clashes
 from tests.support import frame, records, tuples
 
@@ -146,3 +146,27 @@ def test_a_hot_conversation_is_kept_in_parts_and_read_back_whole(spark):
         turns = "".join(f"{role}\n{text}\n" for role, text in talk)
         assert found == [len(talk), sha256(turns), len(trained), sha256(trained)]
     assert not talks and read_back(format_turns(gather_turns(table.limit(0)))).isEmpty()
+
+
+@pytest.mark.parametrize(
+    "conv_id, turn, text",
+    [("7L", "id", "'<|é' || id"), ("NULL", "nullif(id % 3, 0)", "string(id)"), ("7L", "0", "'a'")],
+)
+def test_a_very_long_conversation_is_spread_over_tasks_and_keeps_its_digests(spark, conv_id, turn, text):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    rows = session.range(0, 4500, numPartitions=8).selectExpr(
+        f"IF(id < 4000, {conv_id}, id div 5) AS conv_id", f"{turn} AS turn", "'assistant' AS role", f"{text} AS text"
+    )
+    parts = gather_turns(with_clashes(rows, "key", "origin", "count"), turns_per_part=10, turns_per_task=1000)
+    tasks = parts.selectExpr("spark_partition_id() AS task", "size(turns) AS turns").groupBy("task").sum("turns")
+    loads = [turns for _, turns in tasks.collect()]
+    assert sum(loads) == 4500 and max(loads) < 1000
+
+    talks = {}
+    for row in sorted(records(rows), key=lambda row: (row["turn"] is None, row["turn"], row["text"])):
+        talks.setdefault(row["conv_id"], []).append(row["text"])
+    expected = {(key, len(texts), sha256("".join(texts))) for key, texts in talks.items()}
+    for audited in (format_and_audit(rows, turns_per_task=1000), read_back(format_turns(parts))):
+        found = tuples(audited, "conv_id", "n_turns", "loss_sha256")
+        assert set(found) == expected and len(found) == len(expected)
