@@ -122,3 +122,22 @@ def test_unreadable_facts_are_named_and_broken_bytes_are_replaced(spark, tmp_pat
         put(tmp_path, f"{name}.json", b"cut \xc3")
     found = tuples(read_calls(spark, str(tmp_path)), "path", "problem", "body")
     assert found == sorted((f"{name}.json", problem, "cut �") for name, problem in problems.items())
+
+
+def test_no_job_sends_the_listed_files_back_from_the_executors(spark, tmp_path):
+    class Watching(ResponseIntake):
+        def store(self, batch, batch_id):
+            (running,) = self.session.streams.active
+            jobs = spark.sparkContext.statusTracker().getJobIdsForGroup(str(running.runId))
+            seen.append((jobs, batch.count()))
+
+        def follow(self, session, landing_dir, options):
+            self.session = session
+            return super().follow(session, landing_dir, options)
+
+    seen = []
+    for numbers in (range(40), range(40, 90)):
+        for number in numbers:
+            put(tmp_path / "in", f"source=video/report_date=2025-06-01/response_id={number}.json", b"{}")
+        Watching(spark, tmp_path).start(tmp_path / "in").awaitTermination()
+    assert seen == [([], 40), ([], 50)]
