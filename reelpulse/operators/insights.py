@@ -1,14 +1,18 @@
 """The insights document: all sections of one report nested in one row."""
 
 from collections.abc import Sequence
+from contextlib import AbstractContextManager
 from datetime import datetime, timezone
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelpulse.functions.expressions import exprs
 from reelpulse.operators import recommendations, trends
+from reelpulse.operators.groups import GroupBuckets
 from reelpulse.operators.joins import side_by_side
+from reelpulse.operators.niches import NICHE_DAY, niche_videos, with_niche
 from reelpulse.operators.ordering import top_per_group
 from reelpulse.operators.partial_sums import report_figures
 from reelpulse.settings import DAY, DEFAULTS, Settings
@@ -43,6 +47,15 @@ def insights_documents(
     )
 
 
+def niche_documents(
+    snapshots: DataFrame, keywords: DataFrame, settings: Settings = DEFAULTS
+) -> AbstractContextManager[DataFrame]:
+    """The :func:`insights_documents` of every niche and day, held until the block ends."""
+    buckets = GroupBuckets(with_niche(snapshots, keywords), NICHE_DAY)
+    build = partial(insights_documents, settings=settings, generated_at=datetime.now(timezone.utc))
+    return buckets.summarized(niche_videos(snapshots, keywords, *DOCUMENT_INPUTS, buckets=buckets), build)
+
+
 def _facts(videos: DataFrame, by: Sequence[str], settings: Settings) -> DataFrame:
     keywords = trends.as_list(trends.trending_keywords(videos, by, settings), by, "trending_keywords")
     return side_by_side(by, report_figures(videos, by, settings), _leading_videos(videos, by, settings), keywords)

@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 from reelpulse.functions.expressions import exprs
 from reelpulse.settings import DAY
 
+# The column by which groups are bucketed. It is never null, and only plain equality lets a join use the buckets.
+BUCKET_KEY = "bucket_key"
+
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``rows``, in which a key may be hot, to a ``table`` with few rows per key. Null matches null.
@@ -20,7 +23,8 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     upstream, which would stop two branches of a plan from sharing one shuffle.
     """
     renamed = {key: f"_{key}" for key in keys}
-    condition = F.expr(" AND ".join(f"{key} <=> {other}" for key, other in renamed.items()))
+    matches = (f"{key} {'=' if key == BUCKET_KEY else '<=>'} {other}" for key, other in renamed.items())
+    condition = F.expr(" AND ".join(matches))
     return rows.join(table.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from reelpulse.functions.expressions import exprs
 from reelpulse.functions.numbers import as_count, exact_sum
+from reelpulse.operators.groups import PLACE_COLUMNS, GroupBuckets
 from reelpulse.operators.joins import few_per_group, lookup
 from reelpulse.operators.metrics import daily_videos
 from reelpulse.operators.ordering import with_ranks
@@ -28,9 +29,14 @@ def with_niche(rows: DataFrame, keywords: DataFrame) -> DataFrame:
     return lookup(rows, niches, ["search_keyword"])
 
 
-def niche_videos(snapshots: DataFrame, keywords: DataFrame, *columns: str) -> DataFrame:
-    """Each day's videos that have a ``niche``, once, with the chosen metrics."""
-    return daily_videos(with_niche(snapshots, keywords), "niche", *columns)
+def niche_videos(
+    snapshots: DataFrame, keywords: DataFrame, *columns: str, buckets: GroupBuckets | None = None
+) -> DataFrame:
+    """Each day's videos that have a ``niche``, once, with the chosen metrics; dealt into ``buckets`` if given."""
+    rows = with_niche(snapshots, keywords)
+    if buckets:
+        rows, columns = buckets.deal(rows, "video_id"), (*columns, *PLACE_COLUMNS)
+    return daily_videos(rows, "niche", *columns)
 
 
 def compare_niches(videos: DataFrame) -> DataFrame:

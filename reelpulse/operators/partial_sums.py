@@ -65,9 +65,11 @@ def report_figures(videos: DataFrame, by: Sequence[str], settings: Settings) ->
 
 def _marks(videos: DataFrame, by: Sequence[str], settings: Settings) -> DataFrame:
     """Per group, the ``low_band`` and ``high_band`` of its two middle videos, its ``best_rate`` and its ``leaders``."""
+    # Grouping sets would do the same, but make Spark forget how the rows are partitioned.
+    band, title = f"IF(of_band, {band_of('view_count')}, NULL)", "IF(of_band, NULL, channel_title)"
     cells = (
-        videos.withColumn("band", F.expr(band_of("view_count")))
-        .groupingSets([[*by, "band"], [*by, "channel_title"]], *by, "band", "channel_title")
+        videos.withColumn("of_band", F.expr("explode(array(true, false))"))
+        .groupBy(*exprs(*by, f"{band} AS band", f"{title} AS channel_title"))
         .agg(
             *exprs("count(*) AS videos", "count(video_id) AS video_count", f"{exact_sum('view_count')} AS views"),
             *exprs("max(view_count) AS top_views", "max(engagement_rate) AS best_rate"),

@@ -9,15 +9,15 @@ from pyspark.sql import functions as F
 
 from reelpulse.errors import MissingInputError
 from reelpulse.operators import briefings, reports
-from reelpulse.operators.insights import DOCUMENT_INPUTS, insights_documents
+from reelpulse.operators.insights import niche_documents
 from reelpulse.operators.joins import stack
-from reelpulse.operators.niches import NICHE_DAY, niche_videos
+from reelpulse.operators.niches import NICHE_DAY, with_niche
 from reelpulse.session import run_together
 from reelpulse.settings import DEFAULTS, WATCH_URL_PREFIX, Settings
 from reelpulse.sources.dated import JSON, DatedTable, days_of
 from reelpulse.sources.outputs import publish_days
 from reelpulse.sources.tables import Dates, read_snapshots, read_table
-from reelpulse.sources.workspace import output_folder, staged
+from reelpulse.sources.workspace import output_folder
 
 _BRIEFINGS_TABLE = "niche STRING, report_date DATE, prompt_digest STRING, text STRING, status STRING"
 
@@ -44,9 +44,9 @@ def niche_report_run(
     def store(name: str, rows: DataFrame) -> DataFrame:
         return publish_days(rows, f"{output}/{name}", days)
 
-    with staged(niche_videos(snapshots, keywords, *DOCUMENT_INPUTS)) as videos:
-        documents = publish_days(insights_documents(videos, NICHE_DAY, settings), f"{output}/insights", days, JSON)
-        _require_documents(documents, videos, dates or ())
+    with niche_documents(snapshots, keywords, settings) as built:
+        documents = publish_days(built, f"{output}/insights", days, JSON)
+    _require_documents(documents, with_niche(snapshots, keywords), dates or ())
 
     charts, deck, texts, *_ = run_together(
         spark,

@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pytest
 
+from reelpulse.operators import insights
 from reelpulse.session import build_session
 from tests.odd_tables import write_odd_tables
 
@@ -50,3 +51,18 @@ def large_dir(data_root) -> str:
 def odd_dir(spark, tmp_path_factory) -> str:
     """A folder with small input tables in which almost every row is odd in some way."""
     return write_odd_tables(tmp_path_factory.mktemp("odd"))
+
+
+@pytest.fixture
+def document_shuffles(monkeypatch, capsys) -> list[int]:
+    """For each plan of insights documents made during the test, the shuffles that its sections take."""
+    counts, side_by_side = [], insights.side_by_side
+
+    def counted(by, *sections):
+        for section in sections:
+            section.explain()
+        counts.append(capsys.readouterr().out.count("Exchange"))
+        return side_by_side(by, *sections)
+
+    monkeypatch.setattr(insights, "side_by_side", counted)
+    return counts

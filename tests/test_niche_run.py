@@ -72,3 +72,9 @@ def test_single_jobs_read_the_output_of_the_one_before(spark, data, tmp_path):
     reports.generate_briefing(spark, output, output, lambda prompt: "• **Arms** — are back")
     ((niche, body),) = tuples(reports.digest_messages(spark, output, output), "niche", "body")
     assert niche == "robots" and "News\n1. Arms\n   are back" in body and "1. Robot arms" in body
+
+
+def test_small_niches_are_reported_without_shuffling_their_videos_again(spark, data, document_shuffles):
+    reported = niche_report_run(spark, data).select("niche", "report_date").distinct()
+    assert tuples(reported) == [("games", day(1)), ("robots", day(1)), ("robots", day(2))]
+    assert document_shuffles == [0]
