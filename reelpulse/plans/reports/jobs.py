@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from reelpulse.errors import MissingInputError
 from reelpulse.operators import briefings, deliveries, metrics, reports
-from reelpulse.operators.insights import DOCUMENT_INPUTS, insights_documents, top_lists
+from reelpulse.operators.insights import DOCUMENT_INPUTS, niche_documents, top_lists
 from reelpulse.operators.joins import stack
-from reelpulse.operators.niches import NICHE_DAY, niche_videos
+from reelpulse.operators.niches import NICHE_DAY
 from reelpulse.operators.ordering import first_per_group
 from reelpulse.plans.reports.store import ReportStore
 from reelpulse.session import run_together
@@ -202,8 +202,8 @@ def report_figure_history(
     store = ReportStore(spark, output)
     snapshots, keywords = read_snapshots(spark, data_dir, dates), read_table(spark, data_dir, "search_keywords")
     old = _stored_documents(spark, data_dir, dates).withColumn("rebuilt", F.lit(False))
-    with staged(niche_videos(snapshots, keywords, *DOCUMENT_INPUTS)) as videos:
-        new = documents.as_stored(insights_documents(videos, NICHE_DAY, settings)).withColumn("rebuilt", F.lit(True))
+    with niche_documents(snapshots, keywords, settings) as built:
+        new = documents.as_stored(built).withColumn("rebuilt", F.lit(True))
         with _without_unreadable(_for_the_store(stack(old, new)), output) as readable:
             store.add(readable)
     return publish(reports.figure_changes(store.figures()), f"{output}/figure_history")

@@ -134,3 +134,10 @@ def test_the_digest_takes_hand_written_files_and_has_its_own_plain_text_rules(sp
     ]
     (_, message), (_, without_file) = tuples(jobs.digest_messages(spark, data), "niche", "body")
     assert "1. Mine" in message and "45d ago" in message and message.endswith("10. w10") and "News" not in without_file
+
+
+def test_new_reports_are_built_without_shuffling_their_videos_again(spark, tmp_path, document_shuffles):
+    data = land(tmp_path, video_snapshots=aged(1, 2.0, 20.0) * 2, search_keywords=KEYWORDS, insight_documents=[])
+    figures = dict(tuples(jobs.report_figure_history(spark, data), "figure", "value"))
+    assert (figures["total_videos"], figures["last_3_days"], figures["last_60_days"]) == (2, 1, 2)
+    assert document_shuffles == [0]
