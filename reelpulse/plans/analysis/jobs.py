@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from reelpulse.operators import breakdowns, channels, metrics, niches, recommendations, trends
-from reelpulse.operators.insights import DOCUMENT_INPUTS, insights_documents
+from reelpulse.operators.insights import DOCUMENT_INPUTS, insights_documents, niche_documents
 from reelpulse.operators.ordering import near_the_top
 from reelpulse.settings import DAY, DEFAULTS, Settings
 from reelpulse.sources.dated import JSON
@@ -38,8 +38,8 @@ def niche_insights_documents(
     """
     path = f"{output_folder(spark, output_dir)}/niche_insights"
     snapshots, keywords = read_snapshots(spark, data_dir, dates), read_table(spark, data_dir, "search_keywords")
-    with staged(niches.niche_videos(snapshots, keywords, *DOCUMENT_INPUTS)) as videos:
-        return publish_days(insights_documents(videos, niches.NICHE_DAY, settings), path, snapshots, JSON)
+    with niche_documents(snapshots, keywords, settings) as documents:
+        return publish_days(documents, path, snapshots, JSON)
 
 
 def video_metrics(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -123,3 +123,10 @@ def test_a_niche_document_is_that_of_its_rows_alone(spark, odd_dir, tmp_path):
         documents = by_plain_sql("insights_figures", land(tmp_path / str(place), video_snapshots=own))
         expected += [{"niche": niche, **document} for document in documents]
     assert_same_rows(jobs.niche_insights_documents(spark, odd_dir).drop("generated_at"), expected)
+
+
+def test_niche_documents_are_built_without_shuffling_their_videos_again(spark, tmp_path, document_shuffles):
+    rows = [snapshot(f"v{number}", search_keyword="robot" if number % 3 else "chess") for number in range(9)]
+    data = land(tmp_path, video_snapshots=rows * 2, search_keywords=[(1, "robot", "robots"), (2, "chess", "games")])
+    assert tuples(jobs.niche_insights_documents(spark, data), "niche", "total_videos") == [("games", 3), ("robots", 6)]
+    assert document_shuffles == [0]
