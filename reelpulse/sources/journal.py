@@ -101,7 +101,10 @@ class Journal:
         for day, count in file_counts.items():
             starts[day], total = total, total + count
         file = per_day(starts) + F.pmod(F.hash(*self.key), per_day(file_counts))
-        return self.table.write_loads(self._distinct(loads).repartitionById(total, file), self.key, _COMPACTED)
+        # Copies belong to the same file, so the shuffle that forms the files also brings them together.
+        dealt = self.table.read_loads(loads).withColumn("_file", file).repartitionById(total, "_file")
+        distinct = dealt.dropDuplicates(["report_date", *self.key, "_file"]).drop("_file")
+        return self.table.write_loads(distinct, self.key, _COMPACTED)
 
 
 def _is_compacted(load: Load) -> bool:

@@ -94,8 +94,9 @@ class VersionedTable(DatedTable):
         """A load's folder, or the pattern of a day's plain files."""
         return f"{self.folder(load.day)}/{'part-*' if load.name == PLAIN_FILES else f'load={load.name}'}"
 
-    def append(self, rows: DataFrame) -> list[date]:
-        added = self.write_loads(self._spread(rows))
+    def append(self, rows: DataFrame, gather: bool = True) -> list[date]:
+        """As in a plain table. Without ``gather`` nothing is shuffled, and a day gets a file from each partition."""
+        added = self.write_loads(self._spread(rows) if gather else rows)
         if added:
             self.switch(added)
         return [load.day for load in added]

@@ -50,7 +50,8 @@ class JournalJob(StreamJob):
 
     def record(self, batch: DataFrame) -> tuple[list[date], DataFrame]:
         """Add a batch to the journal. Returns the days it touches and all their rows so far."""
-        days = self.journal.table.append(batch)
+        # A batch that is compacted at once need not be gathered into few files first.
+        days = self.journal.table.append(batch, gather=self.compact_every > 1)
         self.compact(self.rows_per_file, self.compact_every)
         return days, self.journal.table.read(days)
 

@@ -7,6 +7,7 @@ from reelpulse.errors import MissingInputError
 from reelpulse.sources import files, keyed
 from reelpulse.sources.dated import DatedTable
 from reelpulse.sources.journal import Journal
+from reelpulse.sources.versioned import VersionedTable
 from reelpulse.streaming.by_day import DailyRefresh, SnapshotJournal
 from reelpulse.streaming.folder_jobs import compact_refresh_journal
 from reelpulse.streaming.jobs import compact_snapshot_journal
@@ -95,3 +96,18 @@ def test_a_keyed_table_drops_its_own_superseded_loads(spark, tmp_path, monkeypat
         table.upsert(spark.range(load, load + 1), load)
     assert sorted(path.name for path in tmp_path.iterdir()) == ["load=0", "load=4", "load=5"]
     assert table.read().count() == 6
+
+
+def test_a_batch_is_shuffled_once_on_its_way_into_compacted_files(spark, tmp_path, monkeypatch, capsys):
+    write_loads = VersionedTable.write_loads
+
+    def explained(table, rows, *arguments):
+        rows.explain()
+        return write_loads(table, rows, *arguments)
+
+    monkeypatch.setattr(VersionedTable, "write_loads", explained)
+    job = SnapshotJournal(spark, tmp_path)
+    job.store(frame(spark, "video_snapshots", [snapshot("a"), snapshot("b"), snapshot("a"), snapshot("a", 2)]), 0)
+    assert capsys.readouterr().out.count("Exchange") == 1
+    stored = tuples(job.result(), "report_date", "video_id", "day_files")
+    assert stored == [(day(1), "a", 1), (day(1), "b", 1), (day(2), "a", 1)]
