@@ -1,6 +1,7 @@
 """Performance broken down by search, recency, format and time of publishing."""
 
-from itertools import combinations
+from collections import Counter
+from itertools import product
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,14 +9,17 @@ from pyspark.sql import functions as F
 from reelpulse.functions.expressions import exprs
 from reelpulse.functions.numbers import as_count, exact_sum, mean_rate
 from reelpulse.functions.times import parse_instant, wall_clock
-from reelpulse.operators.joins import side_by_side
+from reelpulse.operators.joins import side_by_side, stack
 from reelpulse.operators.ordering import median
 from reelpulse.settings import DAY, RECENCY_DAYS
 from reelpulse.sources.workspace import checkpoint
 
 RECENCY_NAMES = ("week", "month", "quarter")
 
-_DIMENSIONS = ("search_keyword", "recency", "is_tutorial")
+_SEARCH = (*DAY, "all_keywords", "search_keyword")
+# The bit of each pair of recency and format, which are given as SQL.
+_RECENCIES = tuple(f"'{name}'" for name in (*RECENCY_NAMES, "older"))
+_CELLS = {cell: 1 << place for place, cell in enumerate(product(_RECENCIES, ("false", "true", "NULL")))}
 _SLOT = ("weekday", "hour")
 
 
@@ -23,33 +27,61 @@ def performance_cube(videos: DataFrame) -> DataFrame:
     """Each day's figures for every subset of keyword, recency and format.
 
     ``level`` has a bit for each dimension that is summed over (4, 2 and 1), which tells a subtotal from
-    a null keyword. Videos are summed per channel first, so only those sums are multiplied by eight.
+    a null keyword. Each pair of recency and format is one bit of a mask of ``cells``. A channel is reduced to the
+    mask of all its videos and counts in every subtotal that covers one of those cells. So neither videos nor
+    channels are multiplied by eight: the subtotals are formed after the last shuffle, from sums per mask.
     """
     bands = " ".join(
         f"WHEN days_since_published <= {days} THEN '{name}'" for days, name in zip(RECENCY_DAYS, RECENCY_NAMES)
     )
-    cells = (
+    bits = " ".join(
+        f"WHEN recency = {recency} AND is_tutorial <=> {tutorial} THEN {bit}"
+        for (recency, tutorial), bit in _CELLS.items()
+    )
+    placed = (
         videos.withColumn("recency", F.expr(f"CASE {bands} ELSE 'older' END"))
-        .groupBy(*DAY, *_DIMENSIONS, "channel_title")
+        .selectExpr("*", f"CASE {bits} ELSE 0 END AS cells", "explode(array(false, true)) AS all_keywords")
+        .withColumn("search_keyword", F.expr("IF(all_keywords, NULL, search_keyword)"))
+    )
+    channels = placed.groupBy(*_SEARCH, "channel_title").agg(F.expr("bit_or(cells) AS cells"))
+    sums = (
+        stack(placed.selectExpr(*_SEARCH, "cells", "true AS is_video", "view_count", "engagement_rate"), channels)
+        .groupBy(*_SEARCH, "cells")
         .agg(
             *exprs(
-                "count(*) AS videos",
+                "count(is_video) AS videos",
+                "count(channel_title) AS channels",
                 f"{exact_sum('view_count')} AS views",
                 "sum(rint(engagement_rate * 100)) AS hundredths",
             )
         )
     )
-    subsets = [[*DAY, *kept] for size in range(len(_DIMENSIONS) + 1) for kept in combinations(_DIMENSIONS, size)]
-    cube = cells.groupingSets(subsets, *DAY, *_DIMENSIONS).agg(
-        *exprs(
-            "int(grouping_id()) AS level",
-            "sum(videos) AS video_count",
-            "count(DISTINCT channel_title) AS channel_count",
-            f"{as_count('sum(views)')} AS total_views",
-            "sum(hundredths) / sum(videos) / 100 AS mean_engagement",
+    cube = (
+        sums.repartition(*_SEARCH)
+        .selectExpr("*", f"inline({_subtotals()})")
+        .where("(cells & covered) != 0")
+        .groupBy(*_SEARCH, "level", "recency", "is_tutorial")
+        .agg(
+            *exprs(
+                "sum(videos) AS video_count",
+                "coalesce(sum(channels), 0) AS channel_count",
+                f"{as_count('sum(views)')} AS total_views",
+                "sum(hundredths) / sum(videos) / 100 AS mean_engagement",
+            )
         )
     )
-    return cube.selectExpr("report_date", "level", "* EXCEPT (report_date, level)")
+    level = "level + IF(all_keywords, 4, 0) AS level"
+    return cube.selectExpr("report_date", level, "* EXCEPT (report_date, level, all_keywords)")
+
+
+def _subtotals() -> str:
+    """SQL for the array of all combinations of recency and format, each with its level and the cells ``covered``."""
+    covered = Counter()
+    for (recency, tutorial), bit in _CELLS.items():
+        for level, kept in enumerate(product((recency, "NULL"), (tutorial, "NULL"))):
+            covered[level, *kept] += bit
+    entry = "struct({} AS level, string({}) AS recency, boolean({}) AS is_tutorial, {} AS covered)"
+    return f"array({', '.join(entry.format(*subtotal, mask) for subtotal, mask in covered.items())})"
 
 
 def by_publish_time(videos: DataFrame) -> DataFrame:

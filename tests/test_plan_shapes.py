@@ -10,7 +10,7 @@ from reelpulse.operators.joins import lookup
 from reelpulse.registry import all_jobs
 from reelpulse.sources.responses import read_parsed
 from reelpulse.sources.tables import read_snapshots
-from tests.support import day
+from tests.support import day, land, snapshot, tuples
 
 JOBS = all_jobs()
 
@@ -107,3 +107,24 @@ def test_a_hot_key_is_split_even_against_a_table_grouped_by_that_key(session, pl
         "IF(id % 3 = 0, 0, id) AS key", "xxhash64(id) AS payload"
     )
     assert "skew=true" in plan_of(lookup(rows, rows.groupBy("key").count(), ["key"]), run=True)
+
+
+def test_the_cube_forms_its_subtotals_after_the_last_shuffle(spark, tmp_path, plan_of):
+    rows = [
+        snapshot("a", channel_title="Alpha", search_keyword="robot", days_since_published=1.0, view_count=1),
+        snapshot("b", channel_title="Alpha", search_keyword="robot", days_since_published=20.0, view_count=2),
+        snapshot("c", channel_title="Alpha", days_since_published=1.0, view_count=4),
+        snapshot("d", days_since_published=99.0, view_count=8),
+    ]
+    cube = JOBS["performance_cube"](spark, land(tmp_path, video_snapshots=rows * 2))
+    plan = plan_of(cube, run=True)
+    assert "Expand" not in plan and "ReusedExchange" in plan and plan.index("Generate inline") < plan.index("Exchange")
+    figures = ("level", "search_keyword", "recency", "video_count", "channel_count", "total_views")
+    assert set(tuples(cube.where("level IN (3, 5, 7)"), *figures)) == {
+        (3, "robot", None, 2, 1, 3),
+        (3, None, None, 2, 1, 12),
+        (5, None, "week", 2, 1, 5),
+        (5, None, "month", 1, 1, 2),
+        (5, None, "older", 1, 0, 8),
+        (7, None, None, 4, 1, 15),
+    }
