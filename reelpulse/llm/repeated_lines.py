@@ -11,13 +11,15 @@ overlap or touch join into runs of any length.
 
 Two additions catch what no run of lines holds. Lone repeated lines are matched one by one. Passages that begin and end
 inside lines are winnowed over words: neighbouring windows that select the same word form a *stretch*. Equal stretches
-are matched whole, and single windows only where the stretches of one fingerprint differ. That finds every repeated
-window without shuffling a row per word of the corpus.
+are matched whole. Single windows are matched only where unequal stretches agree in the fingerprint and in a *flank*,
+the words next to it on one side. Every window holds a whole flank, so that finds every repeated window without
+shuffling a row per word of the corpus, or a row per window around a common phrase.
 
 Everything here is built-in Spark SQL. Texts are shuffled only to hash those single windows and to apply the cuts.
 """
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,7 +27,8 @@ from pyspark.sql import functions as F
 from reelpulse.llm.frames import attach, dropping_shuffle_files, spare_name
 from reelpulse.llm.words import WORD_PATTERN
 from reelpulse.operators.joins import lookup, stack
-from reelpulse.sources.workspace import checkpoint, staged
+from reelpulse.sources import workspace
+from reelpulse.sources.workspace import checkpoint
 
 _RUNS = "ARRAY<STRUCT<first_line: INT, last_line: INT, source_doc_id: BIGINT>>"
 _PASSAGES = "ARRAY<STRUCT<first_word: INT, last_word: INT, source_doc_id: BIGINT>>"
@@ -35,6 +38,9 @@ _HAS_WORD = r"trim(LEADING ' \t\u000B\u000C\r' FROM line) != ''"
 _FINGERPRINT_WORDS = 10
 _NEIGHBOURS_AT_A_GLANCE = 6
 
+# The tables staged here hold hashes and positions, for which a dictionary takes long to build and saves little.
+staged = partial(workspace.staged, dictionary=False)
+
 
 @dataclass(frozen=True)
 class LongRun:
@@ -63,7 +69,9 @@ def delete_repeats(documents: DataFrame, passage_words: int = LongRun.min_words)
         runs, passages = find_repeated_lines(documents), find_repeated_passages(documents, passage_words)
     cuts = runs.join(passages, list(keys), "full")
     marked = attach(documents, cuts.withColumn("deleted_runs", F.expr("coalesce(deleted_runs, array())")), **keys)
-    lines = f"IF(deleted_passages IS NULL, split(text, '\\n'), {_lines_without_passages()})"
+    whole = "split(text, '\\n')"
+    no_line_stays = f"get(deleted_runs, 0).first_line = 0 AND get(deleted_runs, 0).last_line = size({whole}) - 1"
+    lines = f"IF(deleted_passages IS NULL OR {no_line_stays}, {whole}, {_lines_without_passages()})"
     listed = F.expr(f"coalesce(deleted_passages, CAST(array() AS {_PASSAGES}))")
     return _without_runs(marked, lines).withColumn("deleted_passages", listed)
 
@@ -103,16 +111,20 @@ def find_repeated_lines(documents: DataFrame) -> DataFrame:
     long_runs = find_repeated_runs(documents, LongRun(min_words=None))
     runs = long_runs.selectExpr("doc_id", "version", "inline(deleted_runs)")
     places = f"array_compact(transform(lines, (line, place) -> IF({_HAS_WORD}, place, NULL)))"
-    described = """(place, number) -> struct(
-        xxhash64(lines[place]) AS fingerprint,
-        xxhash64(1, lines[place]) AS extension,
-        IF(number = 0, 0, place) AS first_line,
-        coalesce(get(places, number + 1), size(lines)) - 1 AS last_line)"""
     lines = (
         _versions(documents)
         .selectExpr("doc_id", "version", "split(text, '\\n') AS lines")
         .withColumn("places", F.expr(places))
-        .selectExpr("doc_id", "version", f"inline(transform(places, {described}))")
+        .selectExpr("*", "posexplode_outer(places) AS (number, place)")
+        .where("place IS NOT NULL")
+        .selectExpr(
+            "doc_id",
+            "version",
+            "xxhash64(lines[place]) AS fingerprint",
+            "xxhash64(1, lines[place]) AS extension",
+            "IF(number = 0, 0, place) AS first_line",
+            "coalesce(get(places, number + 1), size(lines)) - 1 AS last_line",
+        )
     )
     with staged(lines) as positions, staged(_shared(positions)) as shared:
         return checkpoint(_joined_into_runs(runs.unionByName(_later_occurrences(shared))))
@@ -124,10 +136,11 @@ def find_repeated_passages(documents: DataFrame, passage_words: int = LongRun.mi
     with (
         staged(_stretches(texts, passage_words)) as stretches,
         staged(_shared(stretches)) as shared,
-        staged(_differing_windows(texts, shared, passage_words)) as windows,
+        staged(_sources(shared, "word", "last_word", "behind", "left_flank", "right_flank")) as sources,
+        staged(_differing_windows(texts, sources.select("source.*"), passage_words)) as windows,
     ):
         within_documents = _later_occurrences(windows.where("recurs"), "word")
-        matches = stack(_later_occurrences(shared, "word"), _in_later_documents(windows), within_documents)
+        matches = stack(_after_sources(shared, sources, "word"), _in_later_documents(windows), within_documents)
         return checkpoint(_joined_into_runs(matches, "word").withColumnRenamed("deleted_runs", "deleted_passages"))
 
 
@@ -150,26 +163,39 @@ def fingerprints(documents: DataFrame, long_run: LongRun = LongRun()) -> DataFra
         xxhash64(line) AS hash,
         struct(place, {words} AS words, xxhash64(1, line) AS check) AS about)"""
     lines = f"filter(transform(split(text, '\\n'), {described}), line -> line.about.words > 0)"
+    selected = f"array_distinct(array_compact(transform(lines, (opening, start) -> {_window_minimum(long_run)})))"
+    return (
+        _versions(documents)
+        .selectExpr("doc_id", "version", f"{lines} AS lines")
+        .selectExpr("doc_id", "version", "lines.hash AS hashes", "lines.about AS about", f"{selected} AS selected")
+        .selectExpr("*", "explode_outer(selected) AS at")
+        .where("at IS NOT NULL")
+        .selectExpr(
+            "doc_id",
+            "version",
+            "hashes[at] AS fingerprint",
+            f"least(at, {reach}) AS centre",
+            f"slice(about, greatest(at - {reach}, 0) + 1, least(at, {reach}) + 1 + {reach}) AS context",
+        )
+    )
+
+
+def _window_minimum(long_run: LongRun) -> str:
+    """The index of the rightmost least hash in the window of ``lines`` at ``start``; null if no window starts there."""
+    size = long_run.min_lines
+    window = f"slice(lines, start + 1, {size})"
+    if not long_run.min_words:
+        from_end = f"int(array_position(reverse({window}.hash), array_min({window}.hash)))"
+        return f"IF(start + {size} <= size(lines), start + {size} - {from_end}, NULL)"
     is_long = long_run.is_met("seen.lines", "seen.words")
-    window_minimum = f"""aggregate(
-        slice(lines, start + 1, {long_run.min_lines}),
+    return f"""aggregate(
+        {window},
         struct(0 AS lines, 0 AS words, start AS least),
         (seen, line) -> IF({is_long}, seen, struct(
             seen.lines + 1 AS lines,
             seen.words + line.about.words AS words,
             IF(line.hash <= lines[seen.least].hash, start + seen.lines, seen.least) AS least)),
         seen -> IF({is_long}, seen.least, NULL))"""
-    selected = f"array_distinct(array_compact(transform(lines, (opening, start) -> {window_minimum})))"
-    around = f"slice(lines, greatest(at - {reach}, 0) + 1, least(at, {reach}) + 1 + {reach})"
-    position = f"""at -> struct(
-        lines[at].hash AS fingerprint,
-        least(at, {reach}) AS centre,
-        transform({around}, line -> line.about) AS context)"""
-    return (
-        _versions(documents)
-        .selectExpr("doc_id", "version", f"{lines} AS lines")
-        .selectExpr("doc_id", "version", f"inline(transform({selected}, {position}))")
-    )
 
 
 def _version() -> Column:
@@ -207,35 +233,63 @@ def _stretches(texts: DataFrame, size: int) -> DataFrame:
     words = words.where(f"({stands_out}) AND {room['ahead']} >= 0")
     for side, test in beats.items():
         losses = " ".join(f"WHEN NOT {test.format(beaten + 1)} THEN {beaten}" for beaten in range(reach + 1))
-        # A generator gets a method of its own in the generated code, which keeps it small enough to be compiled.
-        counted = f"{', '.join(words.columns)}, least(CASE {losses} END, {reach}, {room[side]}) AS {side}"
-        words = words.selectExpr(f"inline(array(struct({counted})))")
-    return words.where(f"behind + ahead >= {reach}").selectExpr(
+        words = _select_apart(words, *words.columns, f"least(CASE {losses} END, {reach}, {room[side]}) AS {side}")
+    left, right = _flank_sizes(size)
+    return _select_apart(
+        words.where(f"behind + ahead >= {reach}"),
         "doc_id",
         "version",
         f"xxhash64(slice(hashes, at + 1, {gram})) AS fingerprint",
         f"xxhash64(slice(hashes, at - behind + 1, behind + ahead + {gram})) AS extension",
         "at - behind AS first_word",
         f"at + ahead + {gram - 1} AS last_word",
+        "behind",
+        f"IF(behind >= {left}, hash(slice(hashes, at - {left} + 1, {left})), NULL) AS left_flank",
+        f"IF(ahead >= {right}, hash(slice(hashes, at + {gram} + 1, {right})), NULL) AS right_flank",
     )
 
 
+def _select_apart(rows: DataFrame, *columns: str) -> DataFrame:
+    """Select through a generator. It gets a method of its own, which keeps the code small enough to be compiled."""
+    return rows.selectExpr(f"inline(array(struct({', '.join(columns)})))")
+
+
+def _flank_sizes(size: int) -> tuple[int, int]:
+    """A window has either so many words to the left of its fingerprint, or so many to the right, and never both."""
+    reach = max(size - _FINGERPRINT_WORDS, 0)
+    return reach // 2, reach - reach // 2 + 1
+
+
 def _with_hashes(texts: DataFrame) -> DataFrame:
     """A hash is the lower the longer its word. Long words seldom tie in a window, so fewer are selected."""
     hashed = "shiftrightunsigned(xxhash64(word), 8) | shiftleft(bigint(~octet_length(word)), 56)"
     return texts.withColumn("hashes", F.expr(f"transform({_WORDS}, word -> {hashed})"))
 
 
-def _differing_windows(texts: DataFrame, stretches: DataFrame, size: int) -> DataFrame:
-    """The windows in the first copy of each stretch that shares its fingerprint with an unequal one.
+def _halves(stretches: DataFrame, size: int) -> DataFrame:
+    """The windows of each stretch that hold its left flank, and those that hold its right one.
 
-    A window can occur twice under one id only if its fingerprint ``recurs`` there.
+    The ``fingerprint`` of a half covers its flank too. Equal windows lie in halves of equal fingerprints.
     """
-    firsts = stretches.groupBy("extension", "fingerprint").agg(
-        F.expr("min(struct(doc_id, version, first_word, last_word)) AS place")
+    turn = f"first_word + behind - {_flank_sizes(size)[0]}"
+    halves = f"""stack(2,
+        0, left_flank, first_word, least(last_word, {turn} + {size - 1}),
+        1, right_flank, greatest(first_word, {turn} + 1), last_word) AS (side, flank, first_word, last_word)"""
+    return (
+        stretches.selectExpr("doc_id", "version", "fingerprint", halves)
+        .where("flank IS NOT NULL")
+        .withColumn("fingerprint", F.xxhash64("fingerprint", "side", "flank"))
+        .drop("side", "flank")
     )
+
+
+def _differing_windows(texts: DataFrame, firsts: DataFrame, size: int) -> DataFrame:
+    """The windows in the first copy of each stretch whose fingerprint and flank an unequal stretch has too.
+
+    A window can occur twice under one id only if its fingerprint ``recurs`` there.
+    """
     wanted = (
-        _shared(firsts.select("fingerprint", "place.*"))
+        _shared(_halves(firsts, size))
         .withColumn("recurs", F.expr("count(*) OVER (PARTITION BY doc_id, fingerprint) > 1"))
         .groupBy("doc_id", "version")
         .agg(F.expr("collect_list(struct(fingerprint, recurs, first_word, last_word)) AS stretches"))
@@ -278,12 +332,22 @@ def _extensions(positions: DataFrame, long_run: LongRun) -> DataFrame:
 
 
 def _later_occurrences(extensions: DataFrame, unit: str = "line") -> DataFrame:
-    """The extensions that occur earlier, each with its ``source_doc_id``. The fingerprint guards against collisions."""
-    place = f"struct(doc_id, version, first_{unit}, fingerprint)"
-    counted = extensions.groupBy("extension").agg(F.expr(f"min({place}) AS source"), F.expr("count(*) AS occurrences"))
+    """The extensions that occur earlier, each with its ``source_doc_id``."""
+    return _after_sources(extensions, _sources(extensions, unit), unit)
+
+
+def _sources(extensions: DataFrame, unit: str, *carried: str) -> DataFrame:
+    """Each distinct extension with its number of ``occurrences`` and the earliest of them as ``source``."""
+    source = F.struct("doc_id", "version", f"first_{unit}", "fingerprint", *carried)
+    return extensions.groupBy("extension").agg(F.min(source).alias("source"), F.expr("count(*) AS occurrences"))
+
+
+def _after_sources(extensions: DataFrame, sources: DataFrame, unit: str) -> DataFrame:
+    """The extensions that come after their source. The fingerprint guards against collisions."""
+    place, earliest = (f"struct({of}doc_id, {of}version, {of}first_{unit})" for of in ("", "source."))
     return (
-        _by_hash(extensions, counted.where("occurrences > 1"), "extension")
-        .where(f"{place} > source AND fingerprint ^ source.fingerprint = 0")
+        _by_hash(extensions, sources.where("occurrences > 1"), "extension")
+        .where(f"{place} > {earliest} AND fingerprint ^ source.fingerprint = 0")
         .selectExpr("doc_id", "version", f"first_{unit}", f"last_{unit}", "source.doc_id AS source_doc_id")
     )
 
@@ -302,17 +366,16 @@ def _in_later_documents(windows: DataFrame) -> DataFrame:
 
 
 def _joined_into_runs(matches: DataFrame, unit: str = "line") -> DataFrame:
-    """Of the matches at a run's start, the longest names its source."""
+    """Of the matches at a run's start, the longest names its source. A run ends at what is reached before the next."""
     first, last = f"first_{unit}", f"last_{unit}"
     in_order = f"PARTITION BY doc_id, version ORDER BY {first}, {last} DESC, source_doc_id"
-    reached = f"max({last}) OVER ({in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-    source = "min(IF(opens, source_doc_id, NULL)) AS source_doc_id"
-    run = f"struct(min({first}) AS {first}, max({last}) AS {last}, {source})"
+    furthest = f"max({last}) OVER ({in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND {{}}) AS {{}}"
+    run = f"struct({first}, coalesce(lead(reached) OVER ({in_order}), ending) AS {last}, source_doc_id) AS run"
+    ends = furthest.format("1 PRECEDING", "reached"), furthest.format("UNBOUNDED FOLLOWING", "ending")
     return (
-        matches.withColumn("opens", F.expr(f"coalesce({first} > {reached} + 1, true)"))
-        .withColumn("number", F.expr(f"count_if(opens) OVER ({in_order})"))
-        .groupBy("doc_id", "version", "number")
-        .agg(F.expr(f"{run} AS run"))
+        matches.selectExpr("*", *ends)
+        .where(f"reached IS NULL OR {first} > reached + 1")
+        .selectExpr("doc_id", "version", run)
         .groupBy("doc_id", "version")
         .agg(F.expr("sort_array(collect_list(run)) AS deleted_runs"))
     )
@@ -325,8 +388,8 @@ def _lines_without_passages() -> str:
         array_prepend(deleted_passages.last_word, -1),
         array_append(deleted_passages.first_word, size(pieces)),
         (behind, ahead) -> array_join(slice(pieces, behind + 2, ahead - behind - 1), ''))"""
-    breaks = r"""transform(deleted_passages, cut -> repeat('\n', regexp_count(
-        array_join(slice(pieces, cut.first_word + 1, cut.last_word - cut.first_word + 1), ''), '\n')))"""
+    breaks = r"""transform(deleted_passages, cut -> repeat('\n', size(split(
+        array_join(slice(pieces, cut.first_word + 1, cut.last_word - cut.first_word + 1), ''), '\n')) - 1))"""
     joined = f"array_join(zip_with({kept}, {breaks}, (part, ends) -> concat_ws('', part, ends)), '')"
     shortened = rf"regexp_extract(text, r'\A\s*', 0) || transform(array({pieces}), pieces -> {joined})[0]"
     return rf"""zip_with(split(text, '\n'), split({shortened}, '\n'),

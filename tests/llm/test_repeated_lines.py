@@ -134,5 +134,52 @@ def test_same_words_as_a_search_through_all_lines_and_windows(spark, size):
     assert [text for _, text in found[-5:]] == [""] * 5
 
 
+def amid_own_words(number: int, words: list[str]) -> str:
+    own = [f"{number}.{place}" for place in range(120)]
+    return " ".join([*own[:60], *words, *own[60:]])
+
+
+def test_a_common_phrase_is_not_matched_window_by_window(spark, monkeypatch):
+    counts, differing_windows = [], repeated_lines._differing_windows
+
+    def counted(*arguments):
+        windows = differing_windows(*arguments)
+        counts.append(windows.count())
+        return windows
+
+    monkeypatch.setattr(repeated_lines, "_differing_windows", counted)
+    phrase = ["notwithstanding", *"abcdefghijklmnopqrstuvwx"]
+    texts = [amid_own_words(number, phrase) for number in range(100)]
+    assert tuples(repeated_lines.find_repeated_passages(numbered(spark, texts))) == []
+    assert counts == [0]
+
+
+@pytest.mark.parametrize("size", [11, 13, 50])
+def test_a_shortest_passage_is_found_wherever_its_fingerprint_lies(spark, size):
+    passages = [[f"{at}-{place}" + "x" * 20 * (place == at) for place in range(size)] for at in range(size)]
+    texts = [amid_own_words(number, words) for number, words in enumerate(passages * 2)]
+    found = repeated_lines.find_repeated_passages(numbered(spark, texts), size)
+    assert tuples(found, "doc_id", "deleted_passages") == [
+        (size + at, [{"first_word": 60, "last_word": 59 + size, "source_doc_id": at}]) for at in range(size)
+    ]
+
+
+def test_the_code_that_sweeps_the_words_is_small_enough_to_be_compiled(spark, capsys):
+    texts = spark.range(2).selectExpr("id AS doc_id", "id AS version", "nullif(string(id), '0') AS text")
+    repeated_lines._stretches(texts, 50).explain("codegen")
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+    # The JVM only interprets methods of over 8,000 bytes.
+    assert 1000 < max(map(int, sizes)) <= 8000
+
+
+@pytest.mark.parametrize("min_lines", [1, 3])
+def test_windows_of_lines_alone_select_as_with_a_word_count_out_of_reach(spark, min_lines):
+    chance = random.Random(min_lines)
+    texts = [*ODD_TEXTS, *("\n".join(chance.choices(["", *"abcd"], k=chance.randint(1, 12))) for _ in range(100))]
+    alone, with_words = (fingerprints(numbered(spark, texts), LongRun(min_lines, words)) for words in (None, 10**9))
+    selection = ["doc_id", "fingerprint", "centre", "context.place", "context.check"]
+    assert sorted(alone.select(selection).collect()) == sorted(with_words.select(selection).collect())
+
+
 def test_empty_table(spark):
     assert tuples(delete_repeated_runs(numbered(spark, []))) == []
