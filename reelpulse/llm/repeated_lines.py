@@ -13,7 +13,7 @@ Two additions catch what no run of lines holds. Lone repeated lines are matched
 inside lines are winnowed over words: neighbouring windows that select the same word form a *stretch*. Equal stretches
 are matched whole. Single windows are matched only where unequal stretches agree in the fingerprint and in a *flank*,
 the words next to it on one side. Every window holds a whole flank, so that finds every repeated window without
-shuffling a row per word of the corpus, or a row per window around a common phrase.
+shuffling a row per word of the corpus, per window around a common phrase, or per turn of a phrase that loops.
 
 Everything here is built-in Spark SQL. Texts are shuffled only to hash those single windows and to apply the cuts.
 """
@@ -32,14 +32,18 @@ from reelpulse.sources.workspace import checkpoint
 
 _RUNS = "ARRAY<STRUCT<first_line: INT, last_line: INT, source_doc_id: BIGINT>>"
 _PASSAGES = "ARRAY<STRUCT<first_word: INT, last_word: INT, source_doc_id: BIGINT>>"
-_WORDS = r"array_remove(split(regexp_replace(text, r'[\x09-\x0D]', ' '), ' '), '')"
+# A split at one plain character runs no regular expression, so only texts with rarer white space pay for one.
+_SPACED = r"""IF(contains(text, '\r') OR contains(text, '\t') OR contains(text, '\u000B') OR contains(text, '\u000C'),
+    regexp_replace(text, r'[\x09-\x0D]', ' '), array_join(split(text, '\n'), ' '))"""
+_WORDS = f"array_remove(split({_SPACED}, ' '), '')"
 _HAS_WORD = r"trim(LEADING ' \t\u000B\u000C\r' FROM line) != ''"
-# These two sizes change the work but not the result.
+# These three sizes change the work but not the result.
 _FINGERPRINT_WORDS = 10
 _NEIGHBOURS_AT_A_GLANCE = 6
+_CROWD_SIZE = 1000
 
-# The tables staged here hold hashes and positions, for which a dictionary takes long to build and saves little.
-staged = partial(workspace.staged, dictionary=False)
+# The tables staged here hold hashes and positions, for which dictionaries and statistics take long and save little.
+staged = partial(workspace.staged, dictionary=False, statistics=False)
 
 
 @dataclass(frozen=True)
@@ -135,12 +139,12 @@ def find_repeated_passages(documents: DataFrame, passage_words: int = LongRun.mi
     texts = _versions(documents)
     with (
         staged(_stretches(texts, passage_words)) as stretches,
-        staged(_shared(stretches)) as shared,
+        staged(_shared(stretches.where("NOT echo").drop("echo"))) as shared,
         staged(_sources(shared, "word", "last_word", "behind", "left_flank", "right_flank")) as sources,
         staged(_differing_windows(texts, sources.select("source.*"), passage_words)) as windows,
     ):
-        within_documents = _later_occurrences(windows.where("recurs"), "word")
-        matches = stack(_after_sources(shared, sources, "word"), _in_later_documents(windows), within_documents)
+        echoes = stretches.where("echo").select("doc_id", "version", "first_word", "last_word")
+        matches = stack(_after_sources(shared, sources, "word"), _later_windows(windows, passage_words), echoes)
         return checkpoint(_joined_into_runs(matches, "word").withColumnRenamed("deleted_runs", "deleted_passages"))
 
 
@@ -207,8 +211,9 @@ def _versions(documents: DataFrame) -> DataFrame:
     return texts.where("doc_id IS NOT NULL")
 
 
-def _shared(positions: DataFrame) -> DataFrame:
-    shared = positions.groupBy("fingerprint").count().where("count > 1").select("fingerprint")
+def _shared(positions: DataFrame, *added: str) -> DataFrame:
+    """The positions whose fingerprint another has too. The ``added`` columns may use its ``count``."""
+    shared = positions.groupBy("fingerprint").count().where("count > 1").selectExpr("fingerprint", *added)
     return _by_hash(positions, shared, "fingerprint")
 
 
@@ -222,6 +227,9 @@ def _stretches(texts: DataFrame, size: int) -> DataFrame:
 
     A word is selected if the words that it beats on its left and on its right together fill a window. Most words lose
     to a close neighbour on both sides. The words pass through generated code as rows, and none of these is stored.
+
+    An ``echo`` repeats the stretch just before it, and the word in front of it too, so it carries on a passage that is
+    already repeated. Of consecutive echoes only the last has a row, which tells how far that passage reaches.
     """
     gram = min(_FINGERPRINT_WORDS, size)
     reach = size - gram
@@ -234,9 +242,11 @@ def _stretches(texts: DataFrame, size: int) -> DataFrame:
     for side, test in beats.items():
         losses = " ".join(f"WHEN NOT {test.format(beaten + 1)} THEN {beaten}" for beaten in range(reach + 1))
         words = _select_apart(words, *words.columns, f"least(CASE {losses} END, {reach}, {room[side]}) AS {side}")
+    echo = f"ahead = {reach} AND {_repeats_itself('at - 2 * (behind + 1)', size)} AS echo"
+    selected = _select_apart(words.where(f"behind + ahead >= {reach}"), *words.columns, echo)
     left, right = _flank_sizes(size)
     return _select_apart(
-        words.where(f"behind + ahead >= {reach}"),
+        selected.where(f"NOT (echo AND {_repeats_itself('at - behind - 1', size)})"),
         "doc_id",
         "version",
         f"xxhash64(slice(hashes, at + 1, {gram})) AS fingerprint",
@@ -246,9 +256,16 @@ def _stretches(texts: DataFrame, size: int) -> DataFrame:
         "behind",
         f"IF(behind >= {left}, hash(slice(hashes, at - {left} + 1, {left})), NULL) AS left_flank",
         f"IF(ahead >= {right}, hash(slice(hashes, at + {gram} + 1, {right})), NULL) AS right_flank",
+        "echo",
     )
 
 
+def _repeats_itself(start: str, size: int) -> str:
+    """SQL for whether a window and a period from ``start`` on recur one period of ``behind + 1`` words later."""
+    earlier, later = (f"slice(hashes, {start} + {shift}, behind + {size + 1})" for shift in ("1", "behind + 2"))
+    return f"IF(get(hashes, {start}) = hash, {earlier} = {later}, false)"
+
+
 def _select_apart(rows: DataFrame, *columns: str) -> DataFrame:
     """Select through a generator. It gets a method of its own, which keeps the code small enough to be compiled."""
     return rows.selectExpr(f"inline(array(struct({', '.join(columns)})))")
@@ -286,26 +303,25 @@ def _halves(stretches: DataFrame, size: int) -> DataFrame:
 def _differing_windows(texts: DataFrame, firsts: DataFrame, size: int) -> DataFrame:
     """The windows in the first copy of each stretch whose fingerprint and flank an unequal stretch has too.
 
-    A window can occur twice under one id only if its fingerprint ``recurs`` there.
+    Equal windows have one fingerprint, so either all of them are ``crowded`` or none is.
     """
     wanted = (
-        _shared(_halves(firsts, size))
-        .withColumn("recurs", F.expr("count(*) OVER (PARTITION BY doc_id, fingerprint) > 1"))
+        _shared(_halves(firsts, size), f"count > {_CROWD_SIZE} AS crowded")
         .groupBy("doc_id", "version")
-        .agg(F.expr("collect_list(struct(fingerprint, recurs, first_word, last_word)) AS stretches"))
+        .agg(F.expr("collect_list(struct(fingerprint, crowded, first_word, last_word)) AS stretches"))
     )
     return (
-        _with_hashes(lookup(texts, wanted, ["doc_id", "version"]))
+        lookup(texts, wanted, ["doc_id", "version"])
+        .withColumn("hashes", F.expr(f"transform({_WORDS}, word -> xxhash64(word))"))
         .selectExpr("doc_id", "version", "hashes", "inline_outer(stretches)")
         .selectExpr("*", f"explode(sequence(first_word, last_word - {size - 1})) AS start")
         .selectExpr(
             "doc_id",
             "version",
             "fingerprint",
-            "recurs",
+            "crowded",
             f"xxhash64(slice(hashes, start + 1, {size})) AS extension",
             "start AS first_word",
-            f"start + {size - 1} AS last_word",
         )
     )
 
@@ -352,21 +368,24 @@ def _after_sources(extensions: DataFrame, sources: DataFrame, unit: str) -> Data
     )
 
 
-def _in_later_documents(windows: DataFrame) -> DataFrame:
-    """The windows that a document of a lower id has too. A least id, unlike a position, needs no sorting."""
-    counted = windows.groupBy("extension", F.expr("hash(fingerprint) AS guard")).agg(
-        F.expr("min(doc_id) AS source_doc_id"), F.expr("count(*) AS occurrences")
-    )
-    guarded = windows.withColumn("fingerprint", F.hash("fingerprint"))
-    return (
-        _by_hash(guarded, counted.where("occurrences > 1"), "extension")
-        .where("doc_id > source_doc_id AND fingerprint ^ guard = 0")
-        .select("doc_id", "version", "first_word", "last_word", "source_doc_id")
+def _later_windows(windows: DataFrame, size: int) -> DataFrame:
+    """The windows that occur earlier. A few copies are sorted in one task; crowds take a join that can be split."""
+    in_order = "PARTITION BY extension, fingerprint ORDER BY doc_id, version, first_word ROWS UNBOUNDED PRECEDING"
+    last_word = F.expr(f"first_word + {size - 1} AS last_word")
+    few = (
+        windows.where("NOT crowded")
+        .selectExpr("*", f"rank() OVER ({in_order}) AS copy", f"min(doc_id) OVER ({in_order}) AS source_doc_id")
+        .where("copy > 1")
+        .select("doc_id", "version", "first_word", last_word, "source_doc_id")
     )
+    return stack(few, _later_occurrences(windows.where("crowded").select("*", last_word), "word"))
 
 
 def _joined_into_runs(matches: DataFrame, unit: str = "line") -> DataFrame:
-    """Of the matches at a run's start, the longest names its source. A run ends at what is reached before the next."""
+    """Of the matches at a run's start, the longest names its source. A run ends at what is reached before the next.
+
+    A match without a source carries on the run before it, however far back that is.
+    """
     first, last = f"first_{unit}", f"last_{unit}"
     in_order = f"PARTITION BY doc_id, version ORDER BY {first}, {last} DESC, source_doc_id"
     furthest = f"max({last}) OVER ({in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND {{}}) AS {{}}"
@@ -374,7 +393,7 @@ def _joined_into_runs(matches: DataFrame, unit: str = "line") -> DataFrame:
     ends = furthest.format("1 PRECEDING", "reached"), furthest.format("UNBOUNDED FOLLOWING", "ending")
     return (
         matches.selectExpr("*", *ends)
-        .where(f"reached IS NULL OR {first} > reached + 1")
+        .where(f"source_doc_id IS NOT NULL AND (reached IS NULL OR {first} > reached + 1)")
         .selectExpr("doc_id", "version", run)
         .groupBy("doc_id", "version")
         .agg(F.expr("sort_array(collect_list(run)) AS deleted_runs"))
@@ -383,7 +402,7 @@ def _joined_into_runs(matches: DataFrame, unit: str = "line") -> DataFrame:
 
 def _lines_without_passages() -> str:
     """The lines of ``text`` in their old places, less the ``deleted_passages``. A line that loses all words is null."""
-    pieces = rf"regexp_extract_all(text, r'{WORD_PATTERN}\s*', 0)"
+    pieces = r"regexp_extract_all(text, r'\S++\s*+', 0)"
     kept = """zip_with(
         array_prepend(deleted_passages.last_word, -1),
         array_append(deleted_passages.first_word, size(pieces)),

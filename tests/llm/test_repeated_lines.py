@@ -164,6 +164,41 @@ def test_a_shortest_passage_is_found_wherever_its_fingerprint_lies(spark, size):
     ]
 
 
+def test_a_phrase_that_loops_takes_a_few_rows_and_is_cut_to_its_end(spark):
+    periods = [1, 2, 7, 40, 41]
+    loops = [[f"{period}-{place % period}" for place in range(3000)] for period in periods]
+    texts = [amid_own_words(number, [*words, f"pause{number}", *words[:500]]) for number, words in enumerate(loops)]
+    documents = numbered(spark, texts)
+    assert repeated_lines._stretches(repeated_lines._versions(documents), 50).count() < 30 * len(texts)
+    found = tuples(repeated_lines.find_repeated_passages(documents), "doc_id", "deleted_passages")
+    assert [[tuple(passage.values()) for passage in passages] for _, passages in found] == [
+        [(60 + period, 3059, doc_id), (3061, 3560, doc_id)] for doc_id, period in enumerate(periods)
+    ]
+
+
+@pytest.mark.parametrize("crowd_size", [1, 10, 1000])
+def test_rare_and_crowded_windows_name_their_first_document(spark, monkeypatch, crowd_size):
+    monkeypatch.setattr(repeated_lines, "_CROWD_SIZE", crowd_size)
+    common, rare = ([f"{name}{place}" for place in range(50)] for name in ("common", "rare"))
+    held = [[*common, "and", *common], *[common] * 20, [*rare, "or", *rare], rare]
+    rows = [(number, amid_own_words(number, words)) for number, words in enumerate(held)]
+    found = repeated_lines.find_repeated_passages(frame(spark, "doc_id BIGINT, text STRING", rows * 2))
+    assert tuples(found.selectExpr("doc_id", "inline(deleted_passages)")) == [
+        (0, 111, 160, 0),
+        *((doc_id, 60, 109, 0) for doc_id in range(1, 21)),
+        (21, 111, 160, 21),
+        (22, 60, 109, 21),
+    ]
+
+
+def test_ascii_white_space_and_no_other_parts_the_words_of_a_passage(spark):
+    spaces, others = " \n\t\r\v\f", "\x1c\x85\xa0\u2003"
+    texts = [gap.join([f"own{number}", *"abcd", f"end{number}"]) for number, gap in enumerate(spaces + others)]
+    cut = [f"own{number}{gap}end{number}" for number, gap in enumerate(spaces)]
+    found = tuples(delete_repeats(numbered(spark, texts), 4), "doc_id", "text")
+    assert [text for _, text in found] == [texts[0], *cut[1:], *texts[len(spaces) :]]
+
+
 def test_the_code_that_sweeps_the_words_is_small_enough_to_be_compiled(spark, capsys):
     texts = spark.range(2).selectExpr("id AS doc_id", "id AS version", "nullif(string(id), '0') AS text")
     repeated_lines._stretches(texts, 50).explain("codegen")
