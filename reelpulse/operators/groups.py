niche_report_run: stop rereading snapshots and stored documents

Symptom: The chain scanned the snapshots four times, parsed its stored JSON documents ten times and built every briefing prompt twice.
Evidence: On 1,227,465 snapshot rows it read 14,101,943 rows. Three snapshot scans only listed the days, sized the buckets and looked for missing documents; each JSON scan read all 106 MB.
Fix: One small table of row counts per day and search answers those three questions. The stored documents are parsed once into a temporary Parquet table for all reports, and prompts are matched to earlier briefings only if there are any.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1821 -> 1594 s, shuffle 3.59 -> 3.63 GB, spill 0.00 -> 0.00 GB, read 14.23 -> 4.79 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 482 -> 482 MB; at 6 GB of input CPU 6505 -> 5620 s, shuffle 20.94 -> 21.18 GB, spill 0.00 -> 0.00 GB, read 85.86 -> 29.96 GB, longest task 12 -> 17 s, peak JVM execution memory of a task 512 -> 512 MB; with hot keys, at 1 GB of input CPU 1692 -> 1620 s, shuffle 3.59 -> 3.63 GB, spill 0.00 -> 0.00 GB, read 14.21 -> 4.81 GB, longest task 11 -> 13 s, peak JVM execution memory of a task 482 -> 482 MB.

@@ -27,12 +27,15 @@ PLACE_COLUMNS = (BUCKET_KEY, "scattered")
 
 
 class GroupBuckets:
-    """A layout for the groups ``by`` of some rows, with as many buckets as their number calls for."""
+    """A layout for the groups ``by`` of some rows, with as many buckets as their number calls for.
 
-    def __init__(self, rows: DataFrame, by: Sequence[str]):
+    A row stands for ``weight`` rows of its group, so the layout can be made from counts that were taken already.
+    """
+
+    def __init__(self, rows: DataFrame, by: Sequence[str], weight: str = "1"):
         self.spark, self.by = rows.sparkSession, tuple(by)
         large = f"collect_list(hash) FILTER (WHERE count > {LARGEST_WHOLE_GROUP})"
-        sizes = rows.groupBy(F.xxhash64(*by).alias("hash")).count()
+        sizes = rows.groupBy(F.xxhash64(*by).alias("hash")).agg(F.expr(f"sum({weight}) AS count"))
         total, self.large = sizes.agg(*exprs("coalesce(sum(count), 0)", large)).first()
         self.count = max(math.ceil(total / ROWS_PER_BUCKET), self.spark.sparkContext.defaultParallelism)
 

@@ -48,10 +48,14 @@ def insights_documents(
 
 
 def niche_documents(
-    snapshots: DataFrame, keywords: DataFrame, settings: Settings = DEFAULTS
+    snapshots: DataFrame, keywords: DataFrame, settings: Settings = DEFAULTS, sizes: DataFrame | None = None
 ) -> AbstractContextManager[DataFrame]:
-    """The :func:`insights_documents` of every niche and day, held until the block ends."""
-    buckets = GroupBuckets(with_niche(snapshots, keywords), NICHE_DAY)
+    """The :func:`insights_documents` of every niche and day, held until the block ends.
+
+    A caller that holds the snapshots' ``search_sizes`` can pass them as ``sizes``, which saves a scan.
+    """
+    counted, weight = (snapshots, "1") if sizes is None else (sizes, "row_count")
+    buckets = GroupBuckets(with_niche(counted, keywords), NICHE_DAY, weight)
     build = partial(insights_documents, settings=settings, generated_at=datetime.now(timezone.utc))
     return buckets.summarized(niche_videos(snapshots, keywords, *DOCUMENT_INPUTS, buckets=buckets), build)
 

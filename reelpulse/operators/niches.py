@@ -29,6 +29,11 @@ def with_niche(rows: DataFrame, keywords: DataFrame) -> DataFrame:
     return lookup(rows, niches, ["search_keyword"])
 
 
+def search_sizes(snapshots: DataFrame) -> DataFrame:
+    """The ``row_count`` of each day and search keyword, copies included. It tells which days and niches there are."""
+    return snapshots.groupBy(*DAY, "search_keyword").agg(F.expr("count(*) AS row_count"))
+
+
 def niche_videos(
     snapshots: DataFrame, keywords: DataFrame, *columns: str, buckets: GroupBuckets | None = None
 ) -> DataFrame:

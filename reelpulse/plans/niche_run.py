@@ -11,13 +11,13 @@ from reelpulse.errors import MissingInputError
 from reelpulse.operators import briefings, reports
 from reelpulse.operators.insights import niche_documents
 from reelpulse.operators.joins import stack
-from reelpulse.operators.niches import NICHE_DAY, with_niche
+from reelpulse.operators.niches import NICHE_DAY, search_sizes, with_niche
 from reelpulse.session import run_together
 from reelpulse.settings import DEFAULTS, WATCH_URL_PREFIX, Settings
 from reelpulse.sources.dated import JSON, DatedTable, days_of
 from reelpulse.sources.outputs import publish_days
 from reelpulse.sources.tables import Dates, read_snapshots, read_table
-from reelpulse.sources.workspace import output_folder
+from reelpulse.sources.workspace import output_folder, staged
 
 _BRIEFINGS_TABLE = "niche STRING, report_date DATE, prompt_digest STRING, text STRING, status STRING"
 
@@ -39,15 +39,30 @@ def niche_report_run(
     """
     output = f"{output_folder(spark, output_dir)}/niche_reports"
     snapshots, keywords = read_snapshots(spark, data_dir, dates), read_table(spark, data_dir, "search_keywords")
-    days = days_of(snapshots) if dates is None else sorted(dates)
+    with staged(search_sizes(snapshots)) as sizes:
+        days = days_of(sizes) if dates is None else sorted(dates)
+        with niche_documents(snapshots, keywords, settings, sizes) as built:
+            stored = publish_days(built, f"{output}/insights", days, JSON)
+        # Every scan of JSON parses all of it, so the stored documents are parsed once for all the reports.
+        with staged(stored) as documents:
+            _require_documents(documents, with_niche(sizes, keywords), dates or ())
+            return _store_reports(documents, keywords, output, days, model, settings, url_prefix)
+
+
+def _store_reports(
+    documents: DataFrame,
+    keywords: DataFrame,
+    output: str,
+    days: Collection[date],
+    model: briefings.LanguageModel | None,
+    settings: Settings,
+    url_prefix: str,
+) -> DataFrame:
+    spark = documents.sparkSession
 
     def store(name: str, rows: DataFrame) -> DataFrame:
         return publish_days(rows, f"{output}/{name}", days)
 
-    with niche_documents(snapshots, keywords, settings) as built:
-        documents = publish_days(built, f"{output}/insights", days, JSON)
-    _require_documents(documents, with_niche(snapshots, keywords), dates or ())
-
     charts, deck, texts, *_ = run_together(
         spark,
         partial(store, "chart_series", reports.chart_series(documents, NICHE_DAY)),
@@ -68,8 +83,8 @@ def niche_report_run(
     ).select(*NICHE_DAY, "output", "section", "position", "headline", "detail", "link", "thumbnail_url")
 
 
-def _require_documents(documents: DataFrame, videos: DataFrame, dates: Collection[date]) -> None:
-    if lost := videos.select(*NICHE_DAY).distinct().join(documents, list(NICHE_DAY), "anti").first():
+def _require_documents(documents: DataFrame, searches: DataFrame, dates: Collection[date]) -> None:
+    if lost := searches.select(*NICHE_DAY).distinct().join(documents, list(NICHE_DAY), "anti").first():
         raise MissingInputError(f"The insights document of {lost['niche']} for {lost['report_date']} is missing.")
     if dates and (absent := set(dates).difference(days_of(documents))):
         raise MissingInputError(f"There is no insights document for {min(absent)}: no niche has a video on that day.")
@@ -83,6 +98,8 @@ def _store_briefings(
     prompts = briefings.prompt_inputs(documents, *NICHE_DAY).selectExpr(
         *NICHE_DAY, "sha2(prompt, 256) AS prompt_digest", "prompt"
     )
-    done = table.read(days).where("status = 'written'").join(prompts, same_prompt, "semi")
+    written = table.read(days).where("status = 'written'")
+    # Matching the earlier briefings builds every prompt again, which is wasted if there are none.
+    done = written.limit(0) if written.isEmpty() else written.join(prompts, same_prompt, "semi")
     asked = briefings.write_briefings(prompts.join(done, same_prompt, "anti"), model)
     return table.read(table.replace_days(stack(done, asked), days))

@@ -11,7 +11,9 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark import Accumulator
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -89,6 +91,17 @@ def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
     return sorted(values, key=lambda row: [(value is not None, value) for value in row])
 
 
+def counting_reads(rows: DataFrame, reads: Accumulator) -> DataFrame:
+    """The same rows, of which each adds one to ``reads`` whenever it is read."""
+
+    @F.udf("boolean")
+    def counted(_):
+        reads.add(1)
+        return True
+
+    return rows.where(counted.asNondeterministic()("report_date"))
+
+
 def stored_files(folder: Path) -> set[Path]:
     """The data files under a folder. Every write names its files anew, so an equal set means nothing was written."""
     return set(folder.rglob("part-*"))

@@ -4,7 +4,7 @@ import pytest
 
 from reelpulse.operators import groups
 from reelpulse.operators.insights import DOCUMENT_INPUTS, insights_documents, niche_documents
-from reelpulse.operators.niches import NICHE_DAY, niche_videos, with_niche
+from reelpulse.operators.niches import NICHE_DAY, niche_videos, search_sizes, with_niche
 from tests.support import assert_same_rows, frame, snapshot, tuples
 
 
@@ -37,6 +37,13 @@ def test_only_a_large_group_is_spread_over_tasks(tables):
     assert tasks.count("games") == 1 and tasks.count("robots") >= 4
 
 
+def test_counts_per_search_give_the_same_layout_as_the_rows(tables):
+    snapshots, keywords = tables
+    of_rows = groups.GroupBuckets(with_niche(snapshots, keywords), NICHE_DAY)
+    of_counts = groups.GroupBuckets(with_niche(search_sizes(snapshots), keywords), NICHE_DAY, "row_count")
+    assert (of_counts.count, of_counts.large) == (of_rows.count, of_rows.large) and len(of_counts.large) == 1
+
+
 def test_small_and_large_niches_get_the_documents_of_unbucketed_rows(spark, tables):
     expected = insights_documents(niche_videos(*tables, *DOCUMENT_INPUTS), NICHE_DAY)
     registered = spark.catalog.listTables()

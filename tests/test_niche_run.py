@@ -6,11 +6,13 @@ import uuid
 import pytest
 
 from reelpulse.errors import MissingInputError
+from reelpulse.operators import briefings
+from reelpulse.plans import niche_run
 from reelpulse.plans.analysis.jobs import niche_insights_documents
 from reelpulse.plans.niche_run import niche_report_run
 from reelpulse.plans.reports import jobs as reports
 from reelpulse.settings import Settings
-from tests.support import day, land, snapshot, stored_files, tuples
+from tests.support import counting_reads, day, land, snapshot, stored_files, tuples
 
 
 @pytest.fixture
@@ -66,6 +68,41 @@ def test_a_date_without_a_document_is_an_error(spark, data):
         niche_report_run(spark, data, dates=[day(9)])
 
 
+def test_snapshots_are_read_twice_and_documents_and_prompts_once(spark, data, monkeypatch):
+    def reads_of(module, name, wanted=lambda *arguments: True):
+        reads, original = spark.sparkContext.accumulator(0), getattr(module, name)
+
+        def counted(*arguments):
+            rows = original(*arguments)
+            return counting_reads(rows, reads) if wanted(*arguments) else rows
+
+        monkeypatch.setattr(module, name, counted)
+        return reads
+
+    snapshots = reads_of(niche_run, "read_snapshots")
+    documents = reads_of(niche_run, "publish_days", lambda rows, path, *rest: path.endswith("/insights"))
+    prompts = reads_of(briefings, "prompt_inputs")
+    niche_report_run(spark, data)
+    assert (snapshots.value, documents.value, prompts.value) == (2 * 8, 3, 3)
+
+
+def test_a_day_whose_videos_have_lost_their_niche_is_emptied(spark, data, tmp_path):
+    niche_report_run(spark, data, tmp_path)
+    snapshots = [snapshot(None, 1, search_keyword="robot"), snapshot("r1", 2), snapshot("r2", 2, search_keyword="")]
+    keywords = [(1, "robot", "robots"), (2, "robot", "games"), (3, "", "blank")]
+    odd = land(tmp_path / "odd", video_snapshots=snapshots * 2, search_keywords=keywords)
+    assert set(tuples(niche_report_run(spark, odd, tmp_path), "niche", "report_date")) == {("robots", day(1))}
+    summaries = spark.read.parquet(f"{tmp_path}/niche_reports/deck_summary")
+    assert tuples(summaries, "niche", "report_date", "videos_text") == [("robots", day(1), "1")]
+
+
+def test_a_document_that_was_not_stored_is_an_error(spark, data, monkeypatch):
+    publish = niche_run.publish_days
+    monkeypatch.setattr(niche_run, "publish_days", lambda rows, *rest: publish(rows.where("niche != 'games'"), *rest))
+    with pytest.raises(MissingInputError, match="document of games for 2025-06-01 is missing"):
+        niche_report_run(spark, data)
+
+
 def test_single_jobs_read_the_output_of_the_one_before(spark, data, tmp_path):
     output = str(tmp_path / "out")
     niche_insights_documents(spark, data, output, dates=[day(2)])
