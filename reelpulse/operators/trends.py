@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from reelpulse.functions.expressions import exprs
 from reelpulse.functions.numbers import as_count, exact_sum, rounded_mean_rate, whole_mean
 from reelpulse.functions.text import is_meaningful, word_candidates, words_of
-from reelpulse.operators.joins import few_per_group, lookup, side_by_side
+from reelpulse.operators.joins import BUCKET_KEY, few_per_group, lookup, side_by_side
 from reelpulse.operators.ordering import quantile, top_per_group
 from reelpulse.settings import DAY, DEFAULTS, Settings
 from reelpulse.sources.schemas import recency_fields
@@ -37,6 +37,9 @@ SUMMARY_COLUMNS = ("avg_views", "median_views", "avg_engagement_rate", "max_view
 MOST_VIEWED = "view_count DESC, video_id NULLS LAST"
 MOST_VIEWED_FIELDS = "~view_count, video_id IS NULL, video_id"
 
+# A word's place in its title is an INT, so no title has more places than this.
+_PLACES_PER_TITLE = 2**31
+
 
 def top_by_views(videos: DataFrame, by: Sequence[str] = DAY, settings: Settings = DEFAULTS) -> DataFrame:
     """The most viewed videos."""
@@ -68,8 +71,25 @@ def trending_keywords(videos: DataFrame, by: Sequence[str] = DAY, settings: Sett
 
     Carrying a video's id through the count would make Spark sort every mention instead of hashing
     it. So words are counted with their greatest views only, and what still ties is settled by
-    reading again just the titles that have the views of a leading word.
+    reading again just the titles that have the views of a leading word. Groups that lie whole in
+    a bucket need no second reading: their videos are ranked in place, and a rank can be hashed.
     """
+    counted = _words_of_whole_groups if BUCKET_KEY in by else _words_of_spread_groups
+    ranked = counted(videos, by, settings)
+    top = top_per_group(ranked, by, "count DESC, views DESC, first_met, word", settings.top_keywords)
+    return top.selectExpr(*by, "position", "word", "count")
+
+
+def _words_of_whole_groups(videos: DataFrame, by: Sequence[str], settings: Settings) -> DataFrame:
+    """Each word's ``count`` and greatest ``views``, and where it is ``first_met`` from the most viewed title on."""
+    video_rank = F.expr(f"rank() OVER (PARTITION BY {', '.join(by)} ORDER BY {MOST_VIEWED})")
+    words = word_mentions(videos.withColumn("video_rank", video_rank), settings)
+    first_met = f"min(video_rank * {_PLACES_PER_TITLE}L + place) AS first_met"
+    return words.groupBy(*by, "word").agg(*exprs("count(*) AS count", "max(view_count) AS views", first_met))
+
+
+def _words_of_spread_groups(videos: DataFrame, by: Sequence[str], settings: Settings) -> DataFrame:
+    """The same for groups of any size, but ``first_met`` is sought only where it can decide a leading position."""
     words = word_mentions(videos, settings)
     counts = words.groupBy(*by, "word").agg(*exprs("count(*) AS count", "max(view_count) AS views"))
     leading = top_per_group(counts, by, "count DESC, views DESC", settings.top_keywords)
@@ -80,9 +100,7 @@ def trending_keywords(videos: DataFrame, by: Sequence[str] = DAY, settings: Sett
         .groupBy(*by, "word")
         .agg(F.expr(f"min(struct({MOST_VIEWED_FIELDS}, place)) AS first_met"))
     )
-    ranked = counts.join(first_met, [*by, "word"], "left")
-    top = top_per_group(ranked, by, "count DESC, views DESC, first_met, word", settings.top_keywords)
-    return top.selectExpr(*by, "position", "word", "count")
+    return counts.join(first_met, [*by, "word"], "left")
 
 
 def channel_leaderboard(

@@ -2,9 +2,10 @@
 
 import pytest
 
-from reelpulse.operators import groups
+from reelpulse.operators import groups, insights
 from reelpulse.operators.insights import DOCUMENT_INPUTS, insights_documents, niche_documents
 from reelpulse.operators.niches import NICHE_DAY, niche_videos, search_sizes, with_niche
+from reelpulse.settings import Settings
 from tests.support import assert_same_rows, frame, snapshot, tuples
 
 
@@ -53,6 +54,35 @@ def test_small_and_large_niches_get_the_documents_of_unbucketed_rows(spark, tabl
     assert spark.catalog.listTables() == registered
 
 
+def test_whole_groups_read_their_titles_once_and_settle_ties_as_spread_ones_do(spark, monkeypatch, capsys):
+    def explained(by, figures, leading, words, side_by_side=insights.side_by_side):
+        words.explain()
+        scans.append(capsys.readouterr().out.count("FileScan"))
+        return side_by_side(by, figures, leading, words)
+
+    # Made-up videos: one id with two titles, videos without an id, and missing titles and views.
+    videos = [
+        ("z", "Zebra yak zebra", 9),
+        ("b", "Owl newt", 5),
+        ("a", "Wolf bee", 5),
+        ("a", "The viper ant", 5),
+        (None, "Cat asp", 5),
+        (None, "Dog", 5),
+        ("c", "Eel cat", None),
+        ("d", None, 7),
+        ("e", "", 7),
+    ]
+    rows = [snapshot(key, search_keyword="zoo", title=title, view_count=views) for key, title, views in videos]
+    tables = frame(spark, "video_snapshots", rows * 2), frame(spark, "search_keywords", [(1, "zoo", "animals")])
+    settings, scans = Settings(top_keywords=10), []
+    spread = insights_documents(niche_videos(*tables, *DOCUMENT_INPUTS), NICHE_DAY, settings)
+    monkeypatch.setattr(insights, "side_by_side", explained)
+    with niche_documents(*tables, settings) as whole:
+        assert_same_rows(whole.select("trending_keywords"), spread.select("trending_keywords"))
+        assert tuples(whole, "trending_keywords.word") == [("zebra cat yak wolf bee viper ant owl newt dog".split(),)]
+    assert scans == [1]
+
+
 def test_no_videos_give_no_documents(spark, tables):
     with niche_documents(frame(spark, "video_snapshots", []), tables[1]) as documents:
         assert documents.isEmpty()
